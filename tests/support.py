@@ -27,9 +27,14 @@ def applied(spark: SparkSession, function: Callable[[Column], Column], texts: It
     return [value for (value,) in rows.select(function(F.col("text"))).collect()]
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples in sorted order, nulls first."""
+    return sorted(rows, key=_sort_key)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    return sorted(map(tuple, rows.select(*(columns or rows.columns)).collect()), key=_sort_key)
+    return in_order(map(tuple, rows.select(*(columns or rows.columns)).collect()))
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -59,7 +64,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _sort_key(row: tuple) -> list:
