@@ -1,16 +1,19 @@
 """Ordered rules and small dictionaries as column expressions."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SQL_TYPES = {str: "string", int: "int", float: "double"}
 
-def any_of(tests: Iterable[Column]) -> Column:
+
+def any_of(tests: Sequence[Column]) -> Column:
     """True where at least one of the tests is."""
-    return reduce(or_, tests, F.lit(False))
+    return reduce(or_, tests) if tests else F.lit(False)
 
 
 def first_match(rules: Iterable[tuple[Column, object]]) -> Column:
@@ -20,5 +23,10 @@ def first_match(rules: Iterable[tuple[Column, object]]) -> Column:
 
 
 def looked_up(key: Column, dictionary: Mapping) -> Column:
-    """The dictionary's value for ``key``, or null."""
-    return F.try_element_at(F.create_map(*(F.lit(part) for entry in dictionary.items() for part in entry)), key)
+    """The value for ``key`` in a dictionary of texts or numbers, or null."""
+    if not dictionary:
+        return F.lit(None)
+    key_type, value_type = (_SQL_TYPES[type(part)] for part in next(iter(dictionary.items())))
+    # One JSON text, which Spark folds into a constant, is much quicker to plan than a literal for every entry.
+    entries = F.from_json(F.lit(json.dumps(dictionary)), f"map<string, {value_type}>")
+    return F.try_element_at(entries.cast(f"map<{key_type}, {value_type}>"), key)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ def keyword_score(condition: Column | str, grades: Sequence[Grade] = GRADES) ->
 
     Keywords are plain substrings: "bought 1999" scores 99, and "damaged" scores 82 because it contains "aged".
     """
-    text = F.lower(condition)
+    # Text that can't be null spares each of the many tests its null handling in the generated code.
+    text = F.coalesce(F.lower(condition), F.lit(""))
 
     def earns(grade: Grade) -> Column:
         return any_of([*map(text.contains, grade.keywords), *(text == wording for wording in grade.whole_texts)])
@@ -38,7 +40,10 @@ def percent_score(
 
     def earns(grade: Grade) -> Column:
         bands = "|".join(_DASH.join(map(re.escape, band.split("-"))) for band in grade.percents)
-        return F.rlike(condition, F.lit(rf"(?=\d)(?:{bands}){_PERCENT_SIGN}"))
+        # Looking for the digits that all of the bands start with is far cheaper than trying the pattern.
+        leading_digits = commonprefix(grade.percents).partition("-")[0]
+        is_candidate = F.contains(condition, F.lit(leading_digits))
+        return is_candidate & F.rlike(condition, F.lit(rf"(?=\d)(?:{bands}){_PERCENT_SIGN}"))
 
     fixed = [(F.upper(brand) == name, score) for name, score in brand_scores.items()]
     return first_match([*fixed, *((earns(grade), grade.score) for grade in grades if grade.percents)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pledgelake.functions.amounts import finite
-from pledgelake.functions.text import strip, whole
+from pledgelake.functions.text import if_whole, strip, whole
 
 _THAI_DIGITS = "๐๑๒๓๔๕๖๗๘๙"
 _DIGITS = "(?:[0-9๐-๙]++(?:_[0-9๐-๙]++)*+)"
@@ -17,26 +17,21 @@ _DECIMAL = rf"[+-]?(?:{_DIGITS}(?:\.{_DIGITS}?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGIT
 _YEAR = r"(?!0000)\d{4}"
 
 
-def _if_whole(text: Column, pattern: str) -> Column:
-    """The text if all of it matches, else empty text, which no cast accepts."""
-    return F.regexp_extract(text, whole(pattern), 0)
-
-
 def parse_amount(text: Column | str) -> Column:
     """A finite decimal number, which may be written with commas, an exponent, underscores or Thai digits."""
-    number = _if_whole(strip(F.replace(text, F.lit(","))), _DECIMAL)
+    number = if_whole(strip(F.replace(text, F.lit(","))), _DECIMAL)
     return finite(F.translate(number, f"{_THAI_DIGITS}_", "0123456789").try_cast("double"))
 
 
 def parse_date(text: Column | str) -> Column:
     """A Gregorian date written as day/month/year or year-month-day. Buddhist-era years aren't shifted."""
     year_first = F.regexp_replace(strip(text), whole(r"(\d\d?)/(\d\d?)/(\d{4})"), "$3-$2-$1")
-    return _if_whole(year_first, rf"{_YEAR}-\d\d?-\d\d?").try_cast("date")
+    return if_whole(year_first, rf"{_YEAR}-\d\d?-\d\d?").try_cast("date")
 
 
 def parse_wall_time(text: Column) -> Column:
     """A time like ``2025-03-09 14:05:00``, with up to six digits of fraction."""
-    return _if_whole(text, rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{{1,6}})?").try_cast("timestamp_ntz")
+    return if_whole(text, rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{{1,6}})?").try_cast("timestamp_ntz")
 
 
 def parse_as(text: Column, kind: T.DataType) -> Column:
@@ -45,7 +40,7 @@ def parse_as(text: Column, kind: T.DataType) -> Column:
         case T.StringType():
             return text
         case T.IntegralType():
-            return _if_whole(text, r"[+-]?\d+").try_cast(kind)
+            return if_whole(text, r"[+-]?\d+").try_cast(kind)
         case T.DoubleType():
             return parse_amount(text)
         case T.DateType():

@@ -31,12 +31,12 @@ def first_letter(normalized: Column) -> Column:
 
 
 def shape_family(normalized: Column) -> Column:
-    """The family of the year-code table in which to look up the stamp's letter; null if it has no letter."""
-    unshaped = F.when(normalized.rlike("[0-9]"), "without_shape_new").otherwise("without_shape_old")
+    """The family of the year-code table in which to look up the letter of a stamp that has one."""
     return (
         F.when(normalized.contains("SQUARE"), "square_shape")
         .when(normalized.contains("CIRCLE"), "circle_shape")
-        .when(normalized.rlike("[A-Z]"), unshaped)
+        .when(normalized.rlike("[0-9]"), "without_shape_new")
+        .otherwise("without_shape_old")
     )
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
+ASCII_WHITE_SPACE = "\t\n\v\f\r "
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    f"{ASCII_WHITE_SPACE}\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
@@ -26,17 +27,28 @@ def free_standing(pattern: str) -> str:
     return f"(?<!{_WORD_CHARACTER})(?:{pattern})(?!{_WORD_CHARACTER})"
 
 
-def find(text: Column, pattern: str, group: int = 0) -> Column:
+def find(text: Column | str, pattern: str, group: int = 0) -> Column:
     """The leftmost match of ``pattern``, or one of its groups; null without a match."""
     return empty_to_null(F.regexp_extract(text, pattern, group))
 
 
+def if_whole(text: Column | str, pattern: str) -> Column:
+    """The text if all of it matches ``pattern``, else null.
+
+    Put this before a ``try_cast``: Spark passes null through for free, but raises and catches for every bad text.
+    """
+    return find(text, whole(pattern))
+
+
 def strip(text: Column | str) -> Column:
     """Remove outer white space of every kind, where ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # The cost of btrim grows with its list of characters, and ASCII text needs only the short list.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """Null in place of empty text. Text of only spaces isn't empty."""
     return F.nullif(text, F.lit(""))
 
 
@@ -55,7 +67,7 @@ def snake_case(name: Column | str) -> Column:
     return F.btrim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
 
 
-def format_word_caps(text: Column | str) -> Column:
+def format_word_caps(text: Column) -> Column:
     """Tidy spacing, and capitalise each run of letters in every word that isn't written in capitals.
 
     ``' pale gold / ST '`` becomes ``'Pale Gold/St'`` and ``'GT 2tone'`` becomes ``'GT 2Tone'``.
@@ -66,7 +78,12 @@ def format_word_caps(text: Column | str) -> Column:
         titled = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
         return F.when(word.rlike(_LOWER_CASE), titled).otherwise(word)
 
-    single_spaced = F.regexp_replace(strip(text), r"\p{IsWhite_Space}+", " ")
-    spaced = F.regexp_replace(single_spaced, r" (?=[/.-])|(?<=[/.-]) ", "")
+    single_spaced = F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
+    spaced = F.regexp_replace(F.trim(single_spaced), " ?([/.-]) ?", "$1")
     by_word = F.array_join(F.transform(F.split(spaced, " "), capitalised), " ")
-    return F.when(F.rlike(text, F.lit(_LOWER_CASE)), by_word).otherwise(spaced)
+    # Most descriptions are plain words in one case, which needn't be taken apart.
+    return (
+        F.when(text.rlike(whole("[A-Z0-9]++(?: [A-Z0-9]++)*+")), text)
+        .when(text.rlike(whole("[A-Z]?[a-z]++(?: [A-Z]?[a-z]++)*+")), F.initcap(text))
+        .otherwise(by_word)
+    )

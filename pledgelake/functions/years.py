@@ -7,12 +7,13 @@ from pledgelake import rules
 from pledgelake.functions.text import whole
 from pledgelake.rules import LEGACY_CODE, METAL_PLATE, UNKNOWN
 
+_FOUR_DIGITS = whole(r"\d{4}")
+_ANY_INTEGER = whole(r"\s*[+-]?\d{1,18}\s*")
 
-def year_number(product_year: Column | str, strict: bool = True) -> Column:
-    """The year as a number if it is exactly four digits or, when not ``strict``, any padded or signed integer."""
-    if strict:
-        return F.regexp_extract(product_year, whole(r"\d{4}"), 0).try_cast("int")
-    return F.regexp_extract(product_year, whole(r"\s*([+-]?\d{1,18})\s*"), 1).try_cast("bigint")
+
+def year_number(product_year: Column) -> Column:
+    """The year as a number if it is exactly four digits, else null."""
+    return F.when(product_year.rlike(_FOUR_DIGITS), product_year.try_cast("int"))
 
 
 def year_segment(
@@ -21,16 +22,18 @@ def year_segment(
     mid_from: int = rules.MID_FROM_YEAR,
     recent_from: int = rules.RECENT_FROM_YEAR,
 ) -> Column:
-    """One of six age classes: recent, mid or legacy for a number, else unknown, legacy_code or encoded."""
-    year = year_number(product_year, strict)
-    by_age = F.when(year >= recent_from, "recent").when(year >= mid_from, "mid").when(year < mid_from, "legacy")
-    wording = F.lower(F.coalesce(product_year, F.lit("")))
-    by_wording = (
-        F.when((wording == UNKNOWN.lower()) | (F.trim(wording) == ""), "unknown")
+    """One of six age classes: recent, mid or legacy for a number, else unknown, legacy_code or encoded.
+
+    A number is exactly four digits or, when not ``strict``, any padded or signed integer.
+    """
+    year, wording = product_year.try_cast("bigint"), F.lower(product_year)
+    by_age = F.when(year < mid_from, "legacy").when(year < recent_from, "mid").otherwise("recent")
+    return (
+        F.when(product_year.rlike(_FOUR_DIGITS if strict else _ANY_INTEGER), by_age)
         .when(wording.isin(METAL_PLATE, LEGACY_CODE), "legacy_code")
-        .otherwise("encoded")
+        .when((wording != UNKNOWN.lower()) & (F.trim(product_year) != ""), "encoded")
+        .otherwise("unknown")
     )
-    return F.coalesce(by_age, by_wording)
 
 
 def plate_segment(brand: Column, product_year: Column, serial_brand: str = rules.SERIAL_BRAND) -> Column:

@@ -1,8 +1,8 @@
 """Working out the year in which an item was made.
 
-The rule sets differ on purpose and aren't interchangeable: ``derive_product_year`` and ``finalize_year`` serve the
-pricing mart and treat all brands alike, the two decoders serve the older gold table and know one brand each, and
-``audit_stamp_year`` gives a second opinion on one of those brands.
+The rule sets differ on purpose and aren't interchangeable: ``derive_product_year`` and ``finalize_year`` are the
+pricing mart's rules and treat all brands alike, the two decoders serve the older gold table and know one brand each,
+and ``audit_stamp_year`` gives a second opinion on one of those brands.
 """
 
 from pyspark.sql import DataFrame
@@ -21,12 +21,16 @@ from pledgelake.schemas import STAMP
 def classify_stamp(rows: DataFrame, stamp: str = STAMP) -> DataFrame:
     """Add the ``normalized_stamp``, and the ``shape_type`` and ``letter`` under which the year codes list it."""
     normalized = F.col("normalized_stamp")
-    return rows.withColumn("normalized_stamp", stamps.normalize_stamp(stamp)).withColumns(
-        {"shape_type": stamps.shape_family(normalized), "letter": stamps.first_letter(normalized)}
+    return (
+        rows.withColumn("normalized_stamp", stamps.normalize_stamp(stamp))
+        .withColumn("letter", stamps.first_letter(normalized))
+        .withColumn("shape_type", F.when(F.isnotnull("letter"), stamps.shape_family(normalized)))
     )
 
 
-def derive_product_year(rows: DataFrame, codes: DataFrame, given: str = "product_year", stamp: str = STAMP) -> DataFrame:
+def derive_product_year(
+    rows: DataFrame, codes: DataFrame, given: str = "product_year", stamp: str = STAMP
+) -> DataFrame:
     """Set ``product_year`` to the given value, else a year in the stamp, else the year of the stamp's letter.
 
     A stamp with a letter that gives no year is a "legacy code"; anything else is "Unknown". The given value is
@@ -45,7 +49,10 @@ def derive_product_year(rows: DataFrame, codes: DataFrame, given: str = "product
 
 
 def finalize_year(rows: DataFrame) -> DataFrame:
-    """Settle ``product_year`` and add ``year_letter``, which differs only where a bare letter stands for the year."""
+    """Settle ``product_year`` and add ``year_letter``, which differs only where a bare letter stands for the year.
+
+    This is for raw forms. After ``derive_product_year`` every row has a year, and its year letter is that year.
+    """
     given, normalized = blank_to_null("product_year"), stamps.normalize_stamp(STAMP)
     stated = stamps.extract_year(normalized)
     bare_letter = F.when(normalized.isin(*rules.BARE_YEAR_LETTERS), normalized)

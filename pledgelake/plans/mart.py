@@ -13,7 +13,7 @@ from pledgelake.functions.conditions import label_score
 from pledgelake.functions.times import calendar_day
 from pledgelake.functions.years import year_segment
 from pledgelake.operators.columns import cast_columns
-from pledgelake.operators.dating import derive_product_year, finalize_year
+from pledgelake.operators.dating import derive_product_year
 from pledgelake.operators.filters import extract_priced, filter_usable_amount
 from pledgelake.operators.grading import grade_by_keyword, impute_median
 from pledgelake.operators.keyed import replace_keys
@@ -34,8 +34,9 @@ class SilverModels:
         self.graded = grade_by_keyword(self.staging).withColumn("condition", F.col("label")).drop("label")
         self.colored = join_color_segment(self.graded, palette)
         self.dated = derive_product_year(self.colored, codes).drop("shape_type", "letter")
-        self.classed = finalize_year(self.dated).withColumns(
+        self.classed = self.dated.withColumns(
             {
+                "year_letter": F.col("product_year"),
                 "product_year_segment": year_segment(F.col("product_year")),
                 "transaction_date": calendar_day("transaction_date"),
             }

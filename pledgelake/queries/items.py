@@ -11,7 +11,7 @@ from pledgelake.sources.tables import read_input
 def word_caps_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's item description with tidy spacing and capitals, keeping words that are all capitals."""
     contracts = read_input(spark, data_dir, "source_contracts")
-    return contracts.select("form_id", *(format_word_caps(column).alias(column) for column in ITEM_COLUMNS))
+    return contracts.select("form_id", *(format_word_caps(contracts[name]).alias(name) for name in ITEM_COLUMNS))
 
 
 def model_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
