@@ -2,8 +2,8 @@
 
 On the log scale it is additive, so every suggestion can be explained exactly. Brands and models are typed by hand
 and have no bound, so their levels stay a table and are joined. Attribute values get a factor only if they are common,
-which bounds their number, and are fitted together in one pass by MLlib. Levels are medians and residuals are
-clipped, so that a price with a slipped digit does little harm.
+which bounds their number, and are fitted together by ridge regression. Levels are medians and residuals are clipped,
+so that a price with a slipped digit does little harm.
 """
 
 from collections import defaultdict
@@ -11,27 +11,26 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.choices import looked_up
 from pledgelake.functions.conditions import label_score
-from pledgelake.functions.text import strip
+from pledgelake.functions.text import name_key, strip
 from pledgelake.functions.years import year_number
-from pledgelake.operators.joins import attach, attach_scalar
+from pledgelake.models.ridge import Effect, Effects, fit_effects
 from pledgelake.schemas import BIGINT, DOUBLE, TEXT, schema
 from pledgelake.sources.scratch import materialize
 from pledgelake.sources.tables import small_table
 from pledgelake.sources.warehouse import Table, Warehouse
 
 MODEL_ROWS = schema(feature=TEXT, value=TEXT, log_value=DOUBLE, row_count=BIGINT)
-LEVELS = ("base", "brand", "model")
+BASE = "base"
+LEVELS = ("brand", "model")
 TYPED_ATTRIBUTES = ("sub_model", "size", "color", "hardware", "material")
 ATTRIBUTES = (*TYPED_ATTRIBUTES, "color_segment", "condition", "age", "quarter")
 
-# With this share, the nine attributes have at most 3,600 values between them; MLlib's one-pass solver takes 4,096.
+# With this share, the nine attributes have at most 3,600 values between them.
 LEAST_VALUE_SHARE = 0.0025
 # A model's own median says too little about its residuals unless it has this many rows.
 LEAST_MODEL_ROWS = 5
@@ -44,57 +43,63 @@ BUDDHIST_ERA_OFFSET = 543
 
 def with_inputs(items: DataFrame) -> DataFrame:
     """Add ``inputs``: the model's view of a row with the mart's columns, as non-null text. It holds no amount."""
-
-    def typed(column: str) -> Column:
-        return F.upper(strip(column))
-
-    written_year = year_number(strip("product_year"))
+    written_year, age = year_number(F.col("product_year")), F.col("_age")
     year = F.when(written_year > 2400, written_year - BUDDHIST_ERA_OFFSET).otherwise(written_year)
-    age = F.year("transaction_date") - year
     age_class = F.when(age >= OLDEST_AGE, f"{OLDEST_AGE}+").when(age < 0, "0").otherwise(age.cast("string"))
     values = {
-        "brand": typed("brand"),
-        "model": F.concat(typed("brand"), F.lit(" | "), typed("model")),
-        **{attribute: typed(attribute) for attribute in TYPED_ATTRIBUTES},
+        "brand": F.col("_brand"),
+        "model": F.concat("_brand", F.lit(" | "), F.upper(strip("model"))),
+        **{attribute: name_key(attribute) for attribute in TYPED_ATTRIBUTES},
         "color_segment": F.col("color_segment"),
         "condition": F.coalesce(label_score(F.col("condition")).cast("string"), F.lit("ungraded")),
         "age": F.coalesce(age_class, "product_year_segment"),
         "quarter": F.trunc("transaction_date", "quarter").cast("string"),
     }
-    return items.withColumn("inputs", F.struct(*(F.coalesce(text, F.lit("")).alias(name) for name, text in values.items())))
+    inputs = F.struct(*(F.coalesce(text, F.lit("")).alias(name) for name, text in values.items()))
+    prepared = items.withColumns({"_age": F.year("transaction_date") - year, "_brand": F.upper(strip("brand"))})
+    return prepared.withColumn("inputs", inputs).drop("_age", "_brand")
+
+
+def to_thousandths(log_value: Column) -> Column:
+    """Round a logarithm, which bounds the number of distinct values that an exact percentile has to hold."""
+    return F.rint(log_value * 1000) / 1000
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """``levels`` has the log price of an average item overall, per brand and per model. ``effects`` maps each
-    attribute and value to its log factor and row count; a value that it lacks counts as average.
+    """A fitted model, as it is stored in the warehouse.
+
+    ``base`` is the log price of an average item, or None if there was nothing to learn from. ``levels`` has the same
+    per brand and per model. ``effects`` has the log factor of each attribute value; any other counts as average.
     """
 
+    base: float | None
     levels: DataFrame
-    effects: Mapping[str, Mapping[str, tuple[float, int]]]
+    effects: Effects
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        """Learn from rows with ``inputs`` and a positive ``price``. They are read four times, so store them first."""
+    def train(cls, examples: DataFrame, warehouse: Warehouse, name: str) -> Self:
+        """Fit a model, publish it as one table of encoded inputs and log values, and load it as any later job would.
+
+        ``examples`` have ``inputs`` and a positive ``price``. They are read four times, so store them first.
+        """
         examples = examples.select("inputs.*", F.log("price").alias("log_price"))
-        effects = _fit_effects(examples)
-        adjusted = examples.withColumn("log_price", F.col("log_price") - sum(_log_factors(effects).values()))
-        medians = _counted(adjusted, "brand", "model").rollup("brand", "model").agg(*_median_and_rows())
-        feature = F.when(F.isnotnull("model"), "model").when(F.isnotnull("brand"), "brand").otherwise("base")
-        levels = medians.select(feature.alias("feature"), F.coalesce("model", "brand").alias("value"), "log_value", "row_count")
-        return cls(materialize(levels.where(~F.col("value").eqNullSafe(""))), effects)
-
-    def save(self, warehouse: Warehouse, name: str) -> None:
-        """Publish the model as one table of features, encoded values and their log levels or factors."""
-        lines = [(attribute, value, *fit) for attribute, values in self.effects.items() for value, fit in values.items()]
-        warehouse.replace(Table(name, MODEL_ROWS), self.levels.union(small_table(warehouse.spark, lines, MODEL_ROWS)))
+        effects = _attribute_effects(examples)
+        lines = [(attribute, value, *fit) for attribute, values in effects.items() for value, fit in values.items()]
+        rows = _levels(examples, effects).union(small_table(warehouse.spark, lines, MODEL_ROWS))
+        warehouse.replace(Table(name, MODEL_ROWS), rows)
+        return cls.load(warehouse, name)
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Self:
-        stored, effects = warehouse.read(name), defaultdict(dict)
-        for attribute, value, *fit in stored.where(F.col("feature").isin(*ATTRIBUTES)).collect():
-            effects[attribute][value] = tuple(fit)
-        return cls(stored.where(F.col("feature").isin(*LEVELS)), dict(effects))
+        """Read a published model. Only its base and its bounded number of attribute effects are fetched."""
+        stored, base, effects = warehouse.read(name), None, defaultdict(dict)
+        for feature, value, log_value, row_count in stored.where(~F.col("feature").isin(*LEVELS)).collect():
+            if feature == BASE:
+                base = log_value
+            else:
+                effects[feature][value] = Effect(log_value, row_count)
+        return cls(base, stored.where(F.col("feature").isin(*LEVELS)), dict(effects))
 
     def predict(self, items: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to rows with ``inputs``; it is null only if the model was fitted on no rows.
@@ -102,73 +107,64 @@ class PriceModel:
         ``base_price`` and ``log_factors`` (per input) multiply up to it. ``model_rows`` is the number of examples of
         the item's model; an unseen model is priced like its brand, and an unseen brand like the average item.
         """
-
-        def level(feature: str) -> DataFrame:
-            return self.levels.where(F.col("feature") == feature)
-
-        known = attach_scalar(items, "_base", level("base").agg(F.max("log_value")))
-        for feature in ("brand", "model"):
-            entries = level(feature).select(F.col("value").alias("_value"), F.struct("log_value", "row_count").alias(f"_{feature}"))
+        known = items
+        for feature in LEVELS:
+            level = F.struct("log_value", "row_count").alias(f"_{feature}")
+            entries = self.levels.where(F.col("feature") == feature).select(F.col("value").alias("_value"), level)
             known = known.join(entries, F.col(f"inputs.{feature}") == F.col("_value"), "left").drop("_value")
-        of_brand = F.coalesce("_brand.log_value", "_base")
+        base = F.lit(self.base).cast("double")
+        of_brand = F.coalesce("_brand.log_value", base)
         of_model = F.coalesce("_model.log_value", of_brand)
-        factors = {"brand": of_brand - F.col("_base"), "model": of_model - of_brand, **_log_factors(self.effects, "inputs.")}
+        factors = {"brand": of_brand - base, "model": of_model - of_brand, **_log_factors(self.effects, "inputs.")}
         explained = known.withColumn("log_factors", F.struct(*(factor.alias(name) for name, factor in factors.items())))
         return explained.select(
             *items.columns,
-            F.exp(sum((F.col(f"log_factors.{name}") for name in factors), F.col("_base"))).alias("predicted_price"),
-            F.exp("_base").alias("base_price"),
+            F.exp(sum((F.col(f"log_factors.{name}") for name in factors), base)).alias("predicted_price"),
+            F.exp(base).alias("base_price"),
             "log_factors",
             F.coalesce("_model.row_count", F.lit(0)).alias("model_rows"),
         )
 
 
 def _counted(examples: DataFrame, *keys: str) -> DataFrame:
-    """Count log prices to a thousandth, which bounds the values that an exact median has to hold."""
-    return examples.groupBy(*keys, (F.rint(F.col("log_price") * 1000) / 1000).alias("log_price")).count()
+    return examples.groupBy(*keys, to_thousandths(F.col("log_price")).alias("log_price")).count()
 
 
 def _median_and_rows() -> list[Column]:
     return [F.percentile("log_price", 0.5, F.col("count")).alias("log_value"), F.sum("count").alias("row_count")]
 
 
-def _log_factors(effects: Mapping[str, Mapping[str, tuple[float, int]]], prefix: str = "") -> dict[str, Column]:
+def _log_factors(effects: Effects, prefix: str = "") -> dict[str, Column]:
     def log_factor(attribute: str) -> Column:
-        by_value = {value: effect for value, (effect, _) in effects.get(attribute, {}).items()}
-        return F.coalesce(looked_up(F.col(prefix + attribute), by_value), F.lit(0.0)) if by_value else F.lit(0.0)
+        sizes = {value: effect.size for value, effect in effects.get(attribute, {}).items()}
+        return F.coalesce(looked_up(F.col(prefix + attribute), sizes), F.lit(0.0))
 
     return {attribute: log_factor(attribute) for attribute in ATTRIBUTES}
 
 
-def _fit_effects(examples: DataFrame) -> dict[str, dict[str, tuple[float, int]]]:
+def _levels(examples: DataFrame, effects: Effects) -> DataFrame:
+    """The median log price per model, per brand and overall, once the attribute effects are taken out."""
+    adjusted = examples.withColumn("log_price", F.col("log_price") - sum(_log_factors(effects).values()))
+    medians = _counted(adjusted, *LEVELS).rollup(*LEVELS).agg(*_median_and_rows())
+    feature = F.when(F.isnotnull("model"), "model").when(F.isnotnull("brand"), "brand").otherwise(BASE)
+    named = medians.withColumns({"feature": feature, "value": F.coalesce("model", "brand")})
+    return named.where(~F.col("value").eqNullSafe("")).select(*MODEL_ROWS.names)
+
+
+def _attribute_effects(examples: DataFrame) -> Effects:
     """Regress each price's distance from its model's median on the common attribute values."""
     medians = _counted(examples, "model").groupBy("model").agg(*_median_and_rows())
     familiar = materialize(medians.where((F.col("row_count") >= LEAST_MODEL_ROWS) & (F.col("model") != "")))
-    residual = F.greatest(F.least(F.col("log_price") - F.col("log_value"), F.lit(LARGEST_RESIDUAL)), F.lit(-LARGEST_RESIDUAL))
-    tokens = F.array(*(F.concat(F.lit(f"{attribute}="), attribute) for attribute in ATTRIBUTES))
-    residuals = attach(examples, familiar, ["model"]).select(tokens.alias("tokens"), residual.alias("label"))
-
-    all_rows = familiar.agg(F.sum("row_count")).scalar()
-    by_token = residuals.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    common = by_token.select("token", "count", all_rows).where(F.col("count") >= all_rows * LEAST_VALUE_SHARE)
-    counted = sorted(common.collect())
-    if not counted:
-        return {}
-    encoder = CountVectorizerModel.from_vocabulary([token for token, _, _ in counted], "tokens", "features")
-    regression = LinearRegression(solver="normal", regParam=PRIOR_ROWS / counted[0][2], standardization=False)
-    coefficients = regression.fit(encoder.transform(residuals)).coefficients.toArray().tolist()
-
-    effects = defaultdict(dict)
-    for (token, rows, _), coefficient in zip(counted, coefficients):
-        attribute, value = token.split("=", 1)
-        effects[attribute][value] = (coefficient, rows)
+    distance, limit = F.col("log_price") - F.col("log_value"), F.lit(LARGEST_RESIDUAL)
+    residuals = examples.join(familiar, "model").withColumn("residual", F.greatest(F.least(distance, limit), -limit))
+    effects = fit_effects(residuals, ATTRIBUTES, "residual", LEAST_VALUE_SHARE, PRIOR_ROWS)
     return {attribute: _centered(attribute, values) for attribute, values in effects.items()}
 
 
-def _centered(attribute: str, values: Mapping[str, tuple[float, int]]) -> dict[str, tuple[float, int]]:
+def _centered(attribute: str, values: Mapping[str, Effect]) -> dict[str, Effect]:
     """Make no effect mean the average value or, for the quarter, the latest one, which is how the future is priced."""
     if attribute == "quarter":
-        center = values[max(values)][0]
+        center = values[max(values)].size
     else:
-        center = sum(effect * rows for effect, rows in values.values()) / sum(rows for _, rows in values.values())
-    return {value: (round(effect - center, 6), rows) for value, (effect, rows) in values.items()}
+        center = sum(size * rows for size, rows in values.values()) / sum(rows for _, rows in values.values())
+    return {value: Effect(round(size - center, 6), rows) for value, (size, rows) in values.items()}

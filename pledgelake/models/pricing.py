@@ -3,18 +3,19 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.models.price_model import LEAST_MODEL_ROWS, PriceModel, with_inputs
+from pledgelake.models.price_model import LEAST_MODEL_ROWS, PriceModel, to_thousandths, with_inputs
 from pledgelake.operators.filters import awaits_price
-from pledgelake.operators.joins import attach
 from pledgelake.operators.lookups import single_valued_codes, single_valued_palette
 from pledgelake.operators.medians import group_medians
 from pledgelake.plans.mart import SilverModels
-from pledgelake.schemas import DATE, schema
+from pledgelake.plans.prices import MODEL
+from pledgelake.schemas import BIGINT, DATE, DOUBLE, schema
+from pledgelake.session import side_by_side
 from pledgelake.sources.scratch import materialize
 from pledgelake.sources.tables import small_table
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -22,9 +23,15 @@ from pledgelake.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 HOLDOUT_MODEL = "models.price_holdout"
+RANGE_MODEL = "models.price_range"
 CURRENT_MODEL = "models.price"
-HOLDOUT_PREDICTIONS = Table("gold.holdout_predictions")
+HOLDOUT_PREDICTIONS = Table(
+    "gold.holdout_predictions", schema(form_id=BIGINT, transaction_date=DATE, price=BIGINT, predicted_price=DOUBLE)
+)
 SUGGESTIONS = Table("gold.price_suggestions")
+BACKTEST_REPORT = schema(
+    quarter_start=DATE, train_rows=BIGINT, test_rows=BIGINT, baseline_error=DOUBLE, model_error=DOUBLE
+)
 
 # A class of items gets a price range of its own once it has this many calibration rows.
 LEAST_CALIBRATION_ROWS = 30
@@ -46,48 +53,39 @@ def log_error(prediction: Column | str) -> Column:
     return F.abs(F.log(prediction) - F.log("price"))
 
 
-def train(examples: DataFrame, warehouse: Warehouse, name: str) -> PriceModel:
-    """Fit and publish a model, and return it as any later job would load it."""
-    PriceModel.fit(examples).save(warehouse, name)
-    return PriceModel.load(warehouse, name)
-
-
 def predict_holdout(mart: DataFrame, warehouse: Warehouse, holdout_from: date) -> DataFrame:
     """Train on the deals before a day, store and return the predictions for the later ones, and log their error."""
     earlier, later = split_at(examples_of(mart), holdout_from)
-    predicted = train(earlier, warehouse, HOLDOUT_MODEL).predict(later)
-    stored = warehouse.replace(HOLDOUT_PREDICTIONS, predicted.select("form_id", "transaction_date", "price", "predicted_price"))
-    log.info("mean absolute log error from %s on: %s", holdout_from, *stored.agg(F.avg(log_error("predicted_price"))).first())
+    predicted = PriceModel.train(earlier, warehouse, HOLDOUT_MODEL).predict(later)
+    stored = warehouse.replace(HOLDOUT_PREDICTIONS, predicted.select(*HOLDOUT_PREDICTIONS.schema.names))
+    (error,) = stored.agg(F.avg(log_error("predicted_price"))).first()
+    log.info("mean absolute log error from %s on: %s", holdout_from, error)
     return stored
 
 
-def backtest(mart: DataFrame, quarter_starts: Sequence[date]) -> DataFrame:
+def backtest(mart: DataFrame, warehouse: Warehouse, quarter_starts: Sequence[date]) -> DataFrame:
     """Per quarter: the error of a model trained on all earlier deals, and that of a list of their median prices."""
     examples = examples_of(mart)
-    tests = examples.withColumn("quarter_start", F.trunc("transaction_date", "quarter"))
-    training = examples.withColumn("quarter_start", F.explode(F.lit(list(quarter_starts)))).where(
-        F.col("transaction_date") < F.col("quarter_start")
-    )
-
-    def predicted(start: date) -> DataFrame:
-        return PriceModel.fit(split_at(examples, start)[0]).predict(tests.where(F.col("quarter_start") == start))
-
-    listed = ["quarter_start", "brand", "model"]
-    price_list = group_medians(training.dropna(subset=listed), listed, "price", "listed_price").drop("row_count")
-    overall = materialize(group_medians(training, ["quarter_start"], "price", "overall_price"))
-    compared = attach(reduce(DataFrame.union, map(predicted, quarter_starts)), materialize(price_list), listed, "left")
-    errors = compared.join(overall, "quarter_start", "left").groupBy("quarter_start").agg(
-        F.count("*").alias("test_rows"),
-        F.avg(log_error(F.coalesce("listed_price", "overall_price"))).alias("baseline_error"),
-        F.avg(log_error("predicted_price")).alias("model_error"),
+    tests = [partial(_test_quarter, examples, warehouse, start) for start in quarter_starts]
+    return small_table(warehouse.spark, side_by_side(warehouse.spark, *tests), BACKTEST_REPORT)
+
+
+def _test_quarter(examples: DataFrame, warehouse: Warehouse, start: date) -> tuple:
+    """One line of the backtest report."""
+    earlier, later = split_at(examples, start)
+    model = PriceModel.train(earlier, warehouse, f"models.price_before_{start:%Y_%m_%d}")
+    train_rows, overall_price = group_medians(earlier, [], "price", "overall_price").first() or (0, None)
+    price_list = materialize(group_medians(earlier, MODEL, "price", "listed_price"))
+    tests = model.predict(later.where(F.trunc("transaction_date", "quarter") == start))
+    errors = tests.join(price_list, list(MODEL), "left").agg(
+        F.count("*"),
+        F.avg(log_error(F.coalesce("listed_price", F.lit(overall_price)))),
+        F.avg(log_error("predicted_price")),
     )
-    quarters = small_table(mart.sparkSession, [(start,) for start in quarter_starts], schema(quarter_start=DATE))
-    sizes = overall.select("quarter_start", F.col("row_count").alias("train_rows"))
-    report = quarters.join(sizes, "quarter_start", "left").join(errors, "quarter_start", "left")
-    return report.fillna(0, ["train_rows", "test_rows"])
+    return start, train_rows, *errors.first()
 
 
-def predict_ranges(mart: DataFrame, holdout_from: date, coverage: float = 0.8) -> DataFrame:
+def predict_ranges(mart: DataFrame, warehouse: Warehouse, holdout_from: date, coverage: float = 0.8) -> DataFrame:
     """For the deals from a day on, a ``low_price`` and ``high_price`` that should enclose ``coverage`` of the prices.
 
     This is split conformal prediction. The model is fitted on four fifths of the earlier deals, and its misses on the
@@ -98,11 +96,11 @@ def predict_ranges(mart: DataFrame, holdout_from: date, coverage: float = 0.8) -
     fitting, calibration = earlier.where(~calibrates), earlier.where(calibrates)
     if fitting.isEmpty() or calibration.isEmpty():
         fitting = calibration = earlier
-    model = PriceModel.fit(fitting)
+    model = PriceModel.train(fitting, warehouse, RANGE_MODEL)
 
     seen = F.col("model_rows")
     familiarity = F.when(seen >= LEAST_MODEL_ROWS, "familiar").when(seen > 0, "rare").otherwise("unseen")
-    miss = F.rint(F.log(F.col("price") / F.col("predicted_price")) * 1000) / 1000
+    miss = to_thousandths(F.log(F.col("price") / F.col("predicted_price")))
     misses = model.predict(calibration).groupBy(familiarity.alias("familiarity"), miss.alias("miss")).count()
     tails = F.percentile("miss", [(1 - coverage) / 2, (1 + coverage) / 2], F.col("count"))
     classes = misses.rollup("familiarity").agg(tails, F.sum("count")).collect()

@@ -16,7 +16,13 @@ def normalize_for_diff(value: Column) -> Column:
     return F.coalesce(strip(value.cast("string")), F.lit(""))
 
 
+def _differ(new: Column, old: Column) -> Column:
+    """Whether two cells differ. Most are equal as they stand, and needn't be normalised."""
+    return ~F.equal_null(new, old) & (normalize_for_diff(new) != normalize_for_diff(old))
+
+
 def shared_columns(new: DataFrame, old: DataFrame, key: str) -> list[str]:
+    """The columns other than the key that both tables have."""
     return [column for column in new.columns if column != key and column in old.columns]
 
 
@@ -33,11 +39,11 @@ def key_counts(key: str, **tables: DataFrame) -> DataFrame:
 
 
 def align_on_key(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key that occurs exactly once in each table, with its normalised ``new`` and ``old`` cells.
+    """One row per key that occurs exactly once in each table, with its ``new`` and ``old`` cells as arrays of text.
 
     A repeated key has no row to be compared with. Its copies are reduced to a count before they are shuffled.
     """
-    cells = F.array(*(normalize_for_diff(F.col(column)) for column in columns))
+    cells = F.array(*(F.col(column).cast("string") for column in columns))
 
     def single_rows(rows: DataFrame, side: str) -> DataFrame:
         keyed = rows.where(F.isnotnull(key)).select(key, cells.alias(side))
@@ -54,16 +60,19 @@ def table_diff(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """
     columns = shared_columns(new, old, key)
     changed = align_on_key(new, old, key, columns).where(F.col("new") != F.col("old"))
-    cells = changed.select(key, F.inline(F.arrays_zip(F.lit(columns), "new", "old")))
-    return cells.toDF(key, "column", "new_value", "old_value").where(F.col("new_value") != F.col("old_value"))
+    cells = changed.select(key, F.inline(F.arrays_zip(F.lit(columns), "new", "old"))).toDF(key, "column", "new", "old")
+    return cells.where(_differ(F.col("new"), F.col("old"))).select(
+        key, "column", *(normalize_for_diff(F.col(side)).alias(f"{side}_value") for side in ("new", "old"))
+    )
 
 
 def diff_summary(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """``changed_cells``, ``changed_keys`` and ``compared_keys`` for every shared ``column``, and for "(all)"."""
     columns = shared_columns(new, old, key)
-    figures = align_on_key(new, old, key, columns).agg(
-        F.array(*(F.expr(f"count_if(new[{place}] != old[{place}])") for place in range(len(columns)))).alias("_cells"),
-        F.count_if(F.col("new") != F.col("old")).alias("_keys"),
+    flags = align_on_key(new, old, key, columns).select(F.zip_with("new", "old", _differ).alias("_changed"))
+    figures = flags.agg(
+        F.array(*(F.count_if(F.get("_changed", place)) for place in range(len(columns)))).alias("_cells"),
+        F.count_if(F.array_contains("_changed", True)).alias("_keys"),
         F.count("*").alias("compared_keys"),
     )
     all_cells = F.aggregate("_cells", F.lit(0).cast("bigint"), lambda total, cells: total + cells)

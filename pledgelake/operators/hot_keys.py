@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.session import shuffle_partitions
+from pledgelake.session import task_count
 
 SLICE = "_slice"
 MAX_CUTS = 4096
@@ -19,8 +19,7 @@ MAX_CUTS = 4096
 
 def few_tasks(rows: DataFrame) -> DataFrame:
     """Read ``rows`` in no more tasks than a shuffle has, so that a global sketch has few partial sketches to merge."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return rows.coalesce(task_count(rows.sparkSession))
 
 
 def cuts_below(value: Column, cuts: Column, most_cuts: int) -> Column:
@@ -39,7 +38,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     Odd slices hold the values between two cuts. Even ones hold a single value: a cut itself or, in the last slice,
     null. An order value that very many rows share is bound to be a cut, so it gets a slice of its own.
     """
-    parts = min(2 * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+    parts = min(2 * task_count(rows.sparkSession), MAX_CUTS)
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
     fractions = [part / parts for part in range(1, parts)]
     row_count, frequent, cuts = (

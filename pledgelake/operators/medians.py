@@ -1,8 +1,8 @@
 """Exact medians per group, however large one group is.
 
 Spark's own exact median gathers every distinct value of a group in one task. Here the values are first counted in
-narrow bands, of which there is a fixed number. The counts tell which one or two bands hold the middle of each group,
-and only the distinct values of those bands are put in order.
+logarithmic bands, of which there is a fixed number. The counts tell which one or two bands hold the middle of each
+group, and only the distinct values of those bands are put in order.
 """
 
 from collections.abc import Sequence
@@ -11,41 +11,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import attach
+from pledgelake.sources.scratch import materialize
 
-# Each band is about 0.4% wide, so all positive 32-bit prices fall into 5,500 bands.
-BANDS_PER_LOG_UNIT = 256
+# With bands that are 3% wide, all positive 32-bit prices fall into about 700.
+BAND_WIDTH = 0.03
 
 
-def group_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, **sums: Column) -> DataFrame:
-    """Per group: ``row_count``, the interpolated median of ``value`` under ``name``, and the sum of each of ``sums``.
+def group_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, band_width: float = BAND_WIDTH, **sums: Column
+) -> DataFrame:
+    """Per group: ``row_count``, the sum of each of ``sums``, and the interpolated median of ``value`` as ``name``.
 
-    Rows without a value are left out. Null keys form groups like any other.
+    Rows without a value are left out. Null keys form groups like any other. ``band_width`` never changes the
+    result; make it narrower for values that crowd together.
     """
     # Counting by the summands too lets both readers of the counts share one shuffle, and so one scan.
-    counts = rows.where(F.isnotnull(value)).withColumns(sums).groupBy(*keys, value, *sums).count()
-    weighted = counts.withColumns({total: F.col(total) * F.col("count") for total in sums})
-    return medians_of_counts(weighted.withColumnRenamed("count", "row_count"), keys, value, name, list(sums))
+    counts = _counted(rows.withColumns(sums), [*keys, *sums], value, band_width)
+    bands = counts.groupBy(*keys, "_band").agg(
+        F.sum("_rows").alias("_rows"), *(F.sum(F.col(total) * F.col("_rows")).alias(total) for total in sums)
+    )
+    near_middle = attach(counts.drop(*sums), _middle_bands(bands, keys, list(sums)), [*keys, "_band"])
+    return pick_median(near_middle, keys, value, "_rows", name, carried=list(sums))
 
 
-def medians_of_counts(
-    counts: DataFrame, keys: Sequence[str], value: str, name: str, sums: Sequence[str] = ()
-) -> DataFrame:
-    """As ``group_medians``, for values that already come with their ``row_count`` and partial ``sums``."""
-    band = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * BANDS_PER_LOG_UNIT)
-    banded = counts.withColumn("_band", band).withColumnRenamed("row_count", "_rows")
-    group = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = banded.groupBy(*keys, "_band").agg(*(F.sum(column).alias(column) for column in ("_rows", *sums)))
-    placed = bands.withColumns(
-        {
-            "rows_below": F.sum("_rows").over(group) - F.col("_rows"),
-            "row_count": F.sum("_rows").over(whole_group),
-            **{total: F.sum(total).over(whole_group) for total in sums},
-        }
+def cube_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, total: str) -> DataFrame:
+    """The ``row_count``, ``total`` and median of ``value``, grouped by every subset of ``keys``.
+
+    ``rolled_up`` has a bit for each key that is left out, the first key being the highest. Only the band counts are
+    multiplied by the number of subsets. A value is copied just to those groups whose middle lies in its band.
+    """
+    counts = materialize(_counted(rows, keys, value, BAND_WIDTH))
+    finest = counts.groupBy(*keys, "_band").agg(
+        F.sum("_rows").alias("_rows"), F.sum(F.col(value) * F.col("_rows")).alias(total)
     )
-    middle_bands = placed.where(holds_middle(F.col("rows_below"), F.col("_rows"), F.col("row_count"))).drop("_rows")
-    near_middle = attach(banded.drop(*sums), middle_bands, [*keys, "_band"])
-    return pick_median(near_middle, keys, value, "_rows", name, carried=sums)
+    kept = {
+        f"_kept_{key}": F.when(F.getbit("rolled_up", F.lit(len(keys) - place)) == 0, F.col(key))
+        for place, key in enumerate(keys, 1)
+    }
+    subsets = F.sequence(F.lit(0), F.lit(2 ** len(keys) - 1))
+    copies, group = finest.withColumn("rolled_up", F.explode(subsets)).withColumns(kept), ["rolled_up", *kept]
+    bands = copies.groupBy(*group, "_band").agg(F.sum("_rows").alias("_rows"), F.sum(total).alias(total))
+    wanted = attach(copies.drop("_rows", total), materialize(_middle_bands(bands, group, [total])), [*group, "_band"])
+
+    near_middle = attach(counts, wanted, [*keys, "_band"]).groupBy(*group, value, "rows_below", "row_count", total)
+    medians = pick_median(near_middle.agg(F.sum("_rows").alias("_rows")), group, value, "_rows", name, carried=[total])
+    return medians.withColumnsRenamed(dict(zip(kept, keys)))
+
+
+def log_scale(value: str) -> Column:
+    """A logarithm that keeps the order of all numbers, also of zero and the negative ones."""
+    return F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
 
 
 def holds_middle(rows_below: Column, rows: Column, row_count: Column) -> Column:
@@ -68,3 +83,23 @@ def pick_median(
         .groupBy(*keys, "row_count", *carried)
         .agg(F.avg(value).alias(name))
     )
+
+
+def _counted(rows: DataFrame, keys: Sequence[str], value: str, band_width: float) -> DataFrame:
+    """Each distinct value of each group, with its number of rows and its band."""
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    return counts.withColumn("_band", F.floor(log_scale(value) / band_width))
+
+
+def _middle_bands(bands: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """The bands that hold the middle of each group, with ``rows_below`` and the group's ``row_count`` and sums."""
+    so_far = Window.partitionBy(*keys).orderBy("_band")
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = bands.withColumns(
+        {
+            "rows_below": F.sum("_rows").over(so_far) - F.col("_rows"),
+            "row_count": F.sum("_rows").over(whole_group),
+            **{total: F.sum(total).over(whole_group) for total in sums},
+        }
+    )
+    return placed.where(holds_middle(F.col("rows_below"), F.col("_rows"), F.col("row_count"))).drop("_rows")

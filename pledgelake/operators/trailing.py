@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgelake.operators.hot_keys import cuts_below
 from pledgelake.operators.joins import attach
-from pledgelake.operators.medians import holds_middle, pick_median
+from pledgelake.operators.medians import holds_middle, log_scale, pick_median
 from pledgelake.sources.scratch import materialize
 
-# The quantiles at which a group's values are cut into bands. They crowd where medians tend to fall.
-BAND_QUANTILES = (0.1, 0.2, 0.3, 0.36, 0.41, 0.45, 0.48, 0.5, 0.52, 0.55, 0.59, 0.64, 0.7, 0.8, 0.9)
+# All but the two outer bands lie within a standard deviation of the group's mean, where medians tend to fall.
+BANDS = 14
 
 
 def trailing_spread(rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int) -> DataFrame:
@@ -28,10 +27,7 @@ def trailing_spread(rows: DataFrame, keys: Sequence[str], day: str, value: str,
     periods = F.sequence(F.floor(day_number / period_days), F.floor((day_number + days) / period_days))
     dated = rows.select(*keys, F.explode(periods).alias("_period"), day_number.alias("_day"), value)
     group = [*keys, "_period"]
-    cuts = materialize(dated.groupBy(*group).agg(F.percentile_approx(value, BAND_QUANTILES, 200).alias("_cuts")))
-    band = cuts_below(F.col(value), F.col("_cuts"), len(BAND_QUANTILES))
-    counts = dated.groupBy(*group, "_day", value).agg(F.count("*").alias("_rows"))
-    banded = materialize(attach(counts, cuts, group).withColumn("_band", band).drop("_cuts"))
+    banded = materialize(_counted_in_bands(dated, group, value))
 
     middle_bands = _middle_bands(banded, group, value, days)
     wanted = middle_bands.where(F.floor(F.col("_day") / period_days) == F.col("_period"))
@@ -44,24 +40,38 @@ def trailing_spread(rows: DataFrame, keys: Sequence[str], day: str, value: str,
     return medians.select(*keys, F.date_from_unix_date("_day").alias(day), "row_count", "low", "median", "high")
 
 
+def _counted_in_bands(dated: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value of each group and day, with its number of rows and its band."""
+    scaled, mean, deviation = log_scale(value), F.col("_mean"), F.col("_deviation")
+    scales = dated.groupBy(*group).agg(F.avg(scaled).alias("_mean"), F.stddev(scaled).alias("_deviation"))
+    band = F.coalesce(F.width_bucket(scaled, mean - deviation, mean + deviation, BANDS - 2).cast("int"), F.lit(0))
+    counts = dated.groupBy(*group, "_day", value).agg(F.count("*").alias("_rows"))
+    return attach(counts, materialize(scales), group).select(*counts.columns, band.alias("_band"))
+
+
 def _middle_bands(banded: DataFrame, group: Sequence[str], value: str, days: int) -> DataFrame:
     """For each day, the one or two bands that hold the middle of the range before it."""
-    up_to_band = [f"_up_to_{band}" for band in range(len(BAND_QUANTILES) + 1)]
+    up_to_band = [f"_up_to_{band}" for band in range(BANDS)]
     daily = banded.groupBy(*group, "_day").agg(
         F.min(value).alias("low"),
         F.max(value).alias("high"),
         *(F.expr(f"sum(if(_band <= {band}, _rows, 0)) as {name}") for band, name in enumerate(up_to_band)),
     )
-    before = Window.partitionBy(*group).orderBy("_day").rangeBetween(-days, -1)
+    by_day = Window.partitionBy(*group).orderBy("_day")
+    in_range = by_day.rangeBetween(-days, -1)
+    # Spark sums a sliding frame anew for every row, but carries a growing frame forward.
+    to_end, to_start = (by_day.rangeBetween(Window.unboundedPreceding, last) for last in (-1, -days - 1))
     ranges = daily.select(
         *group,
         "_day",
-        F.min("low").over(before).alias("low"),
-        F.max("high").over(before).alias("high"),
-        F.array(*(F.sum(name).over(before) for name in up_to_band)).alias("_up_to"),
-    )
-    bands = ranges.select("*", F.posexplode("_up_to").alias("_band", "_through")).withColumns(
-        {"rows_below": F.coalesce(F.get("_up_to", F.col("_band") - 1), F.lit(0)), "row_count": F.element_at("_up_to", -1)}
+        F.min("low").over(in_range).alias("low"),
+        F.max("high").over(in_range).alias("high"),
+        F.array(*(total.over(to_end) - F.zeroifnull(total.over(to_start)) for total in map(F.sum, up_to_band))),
+    ).toDF(*group, "_day", "low", "high", "_up_to")
+    bands = (
+        ranges.select("*", F.posexplode("_up_to").alias("_band", "_through"))
+        .withColumn("rows_below", F.zeroifnull(F.get("_up_to", F.col("_band") - 1)))
+        .withColumn("row_count", F.element_at("_up_to", -1))
     )
     in_band = F.col("_through") - F.col("rows_below")
     is_middle = (in_band > 0) & holds_middle(F.col("rows_below"), in_band, F.col("row_count"))

@@ -1,14 +1,12 @@
 """Reports on the rows of the pricing mart."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelake.functions.times import calendar_month
 from pledgelake.functions.years import year_number
 from pledgelake.operators.joins import attach
-from pledgelake.operators.medians import group_medians, medians_of_counts
+from pledgelake.operators.medians import cube_medians, group_medians
 from pledgelake.plans.prices import with_name_keys
 
 SEGMENTS = ("color_segment", "product_year_segment", "condition_segment")
@@ -18,24 +16,16 @@ DIMENSIONS = ("brand", *SEGMENTS)
 def price_cube(mart: DataFrame) -> DataFrame:
     """Row count, price total and exact median price for every combination of brand and the three segments.
 
-    ``rolled_up`` has a bit for each dimension that is left out, brand being the highest. Equal prices are counted
-    before the sixteen groupings multiply them.
+    ``rolled_up`` has a bit for each dimension that is left out, brand being the highest.
     """
-    finest = mart.groupBy(*DIMENSIONS, "estimate_amount").count()
-    subsets = [subset for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)]
-    grouped = finest.groupingSets([("estimate_amount", *subset) for subset in subsets], "estimate_amount", *DIMENSIONS)
-    counts = grouped.agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("count").alias("row_count"))
-    totalled = counts.withColumn("price_total", F.col("estimate_amount") * F.col("row_count"))
-    cube = medians_of_counts(totalled, ["rolled_up", *DIMENSIONS], "estimate_amount", "median_price", ["price_total"])
-    return cube.select("rolled_up", *DIMENSIONS, "row_count", "price_total", "median_price")
+    return cube_medians(mart, DIMENSIONS, "estimate_amount", "median_price", total="price_total")
 
 
 def value_by_age(mart: DataFrame) -> DataFrame:
     """Per brand and age in years: the median price, the mean score, and the share of the youngest price retained."""
-    aged = with_name_keys(mart, ("brand",)).withColumn("age", F.year("transaction_date") - year_number("product_year"))
-    by_age = group_medians(
-        aged.where(F.col("age") >= 0), ["brand", "age"], "estimate_amount", "median_price", scores=F.col("condition_score")
-    )
+    age = F.year("transaction_date") - year_number(F.col("product_year"))
+    aged = with_name_keys(mart, ("brand",)).withColumn("age", age).where(F.col("age") >= 0)
+    by_age = group_medians(aged, ["brand", "age"], "estimate_amount", "median_price", scores=F.col("condition_score"))
     youngest_price = F.first("median_price").over(Window.partitionBy("brand").orderBy("age"))
     return by_age.select(
         "brand",

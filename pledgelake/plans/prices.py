@@ -64,6 +64,7 @@ def estimate_accuracy(contracts: DataFrame) -> DataFrame:
         ["brand", "month"],
         "ratio",
         "median_ratio",
+        band_width=0.001,
         error_total=miss / price,
         close_rows=(miss * 10 <= price).cast("int"),
     )

@@ -1,6 +1,7 @@
 """Merging a batch into a stored, partitioned table that has one row per key."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pledgelake.operators.keyed import merge_upsert
 from pledgelake.sources.scratch import staged
@@ -14,14 +15,15 @@ def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
     update can move a row to another partition. Finding them reads just the key column. An empty batch writes
     nothing and creates no table.
     """
-    key, partition = table.cluster_by, table.partition_by
+    key, partition = table.cluster_by, F.col(table.partition_by).cast("string")
+    stored = warehouse.read(table)
     with staged(batch) as rows:
-        gaining = {value for (value,) in rows.select(partition).distinct().collect()}
-        if not gaining:
+        holding = stored.join(rows, key, "left_semi").select(partition)
+        touched = [value for (value,) in rows.select(partition).union(holding).distinct().collect()]
+        if not touched:
             return
-        if not warehouse.ensure(table):
-            warehouse.replace(table, merge_upsert(warehouse.read(table), rows, key))
-            return
-        matched = warehouse.read(table).join(rows, key, "left_semi")
-        touched = gaining | {value for (value,) in matched.select(partition).distinct().collect()}
-        warehouse.append(table, merge_upsert(warehouse.read(table, touched), rows, key), replacing=touched)
+        if warehouse.ensure(table):
+            is_touched = F.when(partition.isNull(), None in touched).otherwise(partition.isin(touched))
+            warehouse.append(table, merge_upsert(stored.where(is_touched), rows, key), replacing=touched)
+        else:
+            warehouse.replace(table, merge_upsert(stored, rows, key))

@@ -6,44 +6,51 @@ from pledgelake.operators.diff import common_keys, diff_summary
 from pledgelake.plans import legacy, reconciliation
 from pledgelake.plans.lookups import lookup_from_documents
 from pledgelake.plans.mart import MART, mart_rows
-from pledgelake.sources.tables import read_input, read_mart_inputs
+from pledgelake.session import side_by_side
+from pledgelake.sources.tables import read_input, read_inputs, read_mart_inputs
 from pledgelake.sources.warehouse import Warehouse
 
 
-def _gold_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    older = legacy.gold_rows(read_input(spark, data_dir, "loan_forms"), read_input(spark, data_dir, "mapping_documents"))
-    return older, mart_rows(*read_mart_inputs(spark, data_dir))
+def _older_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return legacy.gold_rows(*read_inputs(spark, data_dir, "loan_forms", "mapping_documents"))
+
+
+def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart_rows(*read_mart_inputs(spark, data_dir))
 
 
 def gold_table_diff(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build both gold tables, and save and return every cell in which the older rule set departs from the mart."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for table, rows in zip((legacy.BAG_GOLD, MART), _gold_tables(spark, data_dir)):
-        warehouse.replace(table, rows)
+    side_by_side(
+        spark,
+        lambda: warehouse.replace(legacy.BAG_GOLD, _older_gold(spark, data_dir)),
+        lambda: warehouse.replace(MART, _mart(spark, data_dir)),
+    )
     return reconciliation.compare_tables(warehouse, legacy.BAG_GOLD.name, MART.name)
 
 
 def gold_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed forms and cells between the two gold tables, per column and overall."""
-    summary = diff_summary(*_gold_tables(spark, data_dir), "form_id")
+    summary = diff_summary(_older_gold(spark, data_dir), _mart(spark, data_dir), "form_id")
     return summary.withColumnsRenamed({"changed_keys": "changed_forms", "compared_keys": "compared_forms"})
 
 
 def source_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which the wide forms table and the contract source disagree, before any rule is applied."""
-    forms, contracts = read_input(spark, data_dir, "loan_forms"), read_input(spark, data_dir, "source_contracts")
+    forms, contracts = read_inputs(spark, data_dir, "loan_forms", "source_contracts")
     return reconciliation.source_differences(forms, contracts)
 
 
 def form_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which form ids both source tables share and which only one holds, as the cell diff can't show."""
-    forms, contracts = read_input(spark, data_dir, "loan_forms"), read_input(spark, data_dir, "source_contracts")
+    forms, contracts = read_inputs(spark, data_dir, "loan_forms", "source_contracts")
     return reconciliation.form_coverage(contracts, forms)
 
 
 def gold_common_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form ids that reach both gold tables, for following the move from the older table to the mart."""
-    return common_keys(*_gold_tables(spark, data_dir), "form_id")
+    return common_keys(_older_gold(spark, data_dir), _mart(spark, data_dir), "form_id")
 
 
 def grader_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +66,6 @@ def year_decoder_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def palette_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced contracts that would change colour segment if the JSON palette replaced the lookup table."""
-    contracts, current = read_input(spark, data_dir, "source_contracts"), read_input(spark, data_dir, "color_palette")
+    contracts, current = read_inputs(spark, data_dir, "source_contracts", "color_palette")
     proposed = lookup_from_documents(read_input(spark, data_dir, "mapping_documents"), "palette")
     return reconciliation.palette_change_impact(contracts, current, proposed)

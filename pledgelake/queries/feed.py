@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelake.plans import feed, feed_reports
 from pledgelake.sources.feed_responses import invalid_responses, land_responses, response_rows, scan_responses
 from pledgelake.sources.scratch import scratch_folder
-from pledgelake.sources.tables import read_input
+from pledgelake.sources.tables import read_input, read_inputs
 from pledgelake.sources.warehouse import Warehouse
 
 
@@ -65,7 +65,7 @@ def feed_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a merge would insert, update or leave alone, and which contracts it would move to another day."""
-    return feed_reports.merge_changes(read_input(spark, data_dir, "feed_rows"), read_input(spark, data_dir, "feed_target"))
+    return feed_reports.merge_changes(*read_inputs(spark, data_dir, "feed_rows", "feed_target"))
 
 
 def feed_contract_history(spark: SparkSession, data_dir: str) -> DataFrame:

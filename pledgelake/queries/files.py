@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.plans import deliveries, exports
 from pledgelake.sources.scratch import scratch_folder
-from pledgelake.sources.tables import read_input
+from pledgelake.sources.tables import read_input, read_inputs
 from pledgelake.sources.warehouse import Warehouse
 from pledgelake.sources.whole_files import land_files, scan_files
 
@@ -42,12 +42,12 @@ def sorted_contract_export(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def requested_form_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full source rows of the forms that triggered builds asked for."""
-    contracts, requests = read_input(spark, data_dir, "source_contracts"), read_input(spark, data_dir, "sync_requests")
+    contracts, requests = read_inputs(spark, data_dir, "source_contracts", "sync_requests")
     return exports.requested_forms(contracts, requests)
 
 
 def sync_request_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write each triggered build's completion message, and return which of its forms qualify for the mart."""
-    contracts, requests = read_input(spark, data_dir, "source_contracts"), read_input(spark, data_dir, "sync_requests")
+    contracts, requests = read_inputs(spark, data_dir, "source_contracts", "sync_requests")
     exports.write_completion_messages(requests, Warehouse(spark, warehouse_dir))
     return exports.request_outcomes(contracts, requests)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.models import price_effects, pricing
 from pledgelake.models.condition_bands import fit_condition_bands
+from pledgelake.models.price_model import PriceModel
 from pledgelake.models.year_model import predict_years
 from pledgelake.plans.mart import mart_rows
 from pledgelake.sources.tables import read_input, read_mart_inputs
@@ -37,28 +38,33 @@ def price_model(
     return pricing.predict_holdout(mart, Warehouse(spark, warehouse_dir), holdout_from)
 
 
-def price_model_backtest(spark: SparkSession, data_dir: str, year: int = HOLDOUT_FROM.year) -> DataFrame:
+def price_model_backtest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = HOLDOUT_FROM.year
+) -> DataFrame:
     """Retrain the price model for each quarter of a year, and compare it with a plain list of median prices."""
-    quarter_starts = [date(year, month, 1) for month in (1, 4, 7, 10)]
-    return pricing.backtest(mart_rows(*read_mart_inputs(spark, data_dir)), quarter_starts)
+    mart = mart_rows(*read_mart_inputs(spark, data_dir))
+    return pricing.backtest(mart, Warehouse(spark, warehouse_dir), [date(year, month, 1) for month in (1, 4, 7, 10)])
 
 
-def price_ranges(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+def price_ranges(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
     """An 80% price range for each item of the latest months, so that a loan can be sized on its low end."""
-    return pricing.predict_ranges(mart_rows(*read_mart_inputs(spark, data_dir)), holdout_from)
+    mart = mart_rows(*read_mart_inputs(spark, data_dir))
+    return pricing.predict_ranges(mart, Warehouse(spark, warehouse_dir), holdout_from)
 
 
 def unpriced_form_scoring(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train on the whole mart, and store and return a suggested price for every active form that has no price yet."""
     warehouse, inputs = Warehouse(spark, warehouse_dir), read_mart_inputs(spark, data_dir)
-    model = pricing.train(pricing.examples_of(mart_rows(*inputs)), warehouse, pricing.CURRENT_MODEL)
+    model = PriceModel.train(pricing.examples_of(mart_rows(*inputs)), warehouse, pricing.CURRENT_MODEL)
     return pricing.suggest_prices(pricing.waiting_items(*inputs), model, warehouse)
 
 
 def price_explanations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How much each feature raised or lowered each suggested price, as a factor and as an amount."""
     warehouse, inputs = Warehouse(spark, warehouse_dir), read_mart_inputs(spark, data_dir)
-    model = pricing.train(pricing.examples_of(mart_rows(*inputs)), warehouse, pricing.CURRENT_MODEL)
+    model = PriceModel.train(pricing.examples_of(mart_rows(*inputs)), warehouse, pricing.CURRENT_MODEL)
     return pricing.explain_prices(pricing.waiting_items(*inputs), model)
 
 

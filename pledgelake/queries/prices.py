@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.plans import loans, mart_reports, prices
 from pledgelake.plans.mart import mart_rows
-from pledgelake.sources.tables import read_input, read_mart_inputs
+from pledgelake.sources.tables import read_input, read_inputs, read_mart_inputs
 from pledgelake.sources.warehouse import Warehouse
 
 
@@ -55,12 +55,12 @@ def latest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_cover_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid-out loan against the value of its priced items, to find those that lack or exceed their collateral."""
-    return loans.loan_cover(read_input(spark, data_dir, "feed_target"), read_input(spark, data_dir, "source_contracts"))
+    return loans.loan_cover(*read_inputs(spark, data_dir, "feed_target", "source_contracts"))
 
 
 def loan_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid-out loan at its model's last known market price as of the transfer day."""
-    paid_out, contracts = read_input(spark, data_dir, "feed_target"), read_input(spark, data_dir, "source_contracts")
+    paid_out, contracts = read_inputs(spark, data_dir, "feed_target", "source_contracts")
     return loans.loan_market_value(paid_out, contracts)
 
 

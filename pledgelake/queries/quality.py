@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelake.operators import profiles
 from pledgelake.operators.filters import filter_category
 from pledgelake.plans import legacy, quality
-from pledgelake.sources.tables import read_input, read_mart_inputs
+from pledgelake.sources.tables import read_input, read_inputs, read_mart_inputs
 from pledgelake.sources.warehouse import Warehouse
 
 
@@ -46,7 +46,7 @@ def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def palette_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of brand and colour that the palette lacks, with the value that depends on them."""
-    contracts, palette = read_input(spark, data_dir, "source_contracts"), read_input(spark, data_dir, "color_palette")
+    contracts, palette = read_inputs(spark, data_dir, "source_contracts", "color_palette")
     return quality.palette_gaps(contracts, palette)
 
 

@@ -23,7 +23,8 @@ def _fields(record: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, r'"((?:[^"]++|"")*+)"?', "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.contains('"'), inner).when(field != "", field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), unquoted)
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.transform(F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ",")), unquoted)
 
 
 def header_fields(content: Column) -> Column:
@@ -40,7 +41,8 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     of_file = [column for column in files.columns if column != "content"]
     numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("record_number", "record")
     records = files.select(*of_file, numbered).where(F.col("record_number") > 0)
-    unclosed = F.regexp_count("record", F.lit('"')).bitwiseAND(1) == 1
+    quotes = F.octet_length("record") - F.octet_length(F.replace("record", F.lit('"')))
+    unclosed = quotes.bitwiseAND(1) == 1
     texts = records.withColumn("_fields", _fields(F.col("record"))).select(
         *records.columns,
         ((F.size("_fields") != len(schema)) | unclosed).alias("misshapen"),

@@ -23,7 +23,12 @@ class Storage:
         matches = self._files.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def uri(self, path: str) -> str:
+        """The absolute URI of a path, for libraries that don't know Hadoop's default file system."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless it is there."""
         self._files.mkdirs(self._path(path))
 
     def make_temporary_folder(self, parent: str, purpose: str) -> str:
@@ -41,6 +46,7 @@ class Storage:
             raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

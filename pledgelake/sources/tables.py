@@ -28,9 +28,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, ...]:
+    """Read several input tables, in the order given."""
+    return tuple(read_input(spark, data_dir, name) for name in names)
+
+
 def read_mart_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     """The three tables that the pricing mart is built from: the contracts, the palette and the year codes."""
-    return tuple(read_input(spark, data_dir, name) for name in ("source_contracts", "color_palette", "year_codes"))
+    return read_inputs(spark, data_dir, "source_contracts", "color_palette", "year_codes")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

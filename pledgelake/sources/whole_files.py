@@ -1,28 +1,50 @@
 """Delivered files that are judged as a whole, read as one row each: ``file_id``, ``file_path`` and ``content``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgelake.functions.text import find
 from pledgelake.schemas import TEXT, schema
-from pledgelake.session import shuffle_partitions
+from pledgelake.session import task_count
 from pledgelake.sources.files import FileFormat
+from pledgelake.sources.storage import Storage
 
 _WHOLE_TEXT = FileFormat("text", read_options={"wholetext": True, "recursiveFileLookup": True})
 _CONTENT = schema(content=TEXT)
 
 
-def land_files(files: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write each ``content`` as a file of its own, under a folder named for its ``file_id``.
+def land_files(files: DataFrame, folder: str, partition_by: Sequence[str] = (), extension: str = "csv") -> None:
+    """Write each ``content``, byte for byte, as the file ``<folder>/.../file_<file_id>.<extension>``.
 
-    The only change is that a last line without a line end gets one.
+    Spark's writers can't name a file, and would commit each one from the application. So the tasks write the files
+    themselves. A file's path depends only on its row and it appears by a rename, so a task can safely run twice.
+    Files are dealt into one subfolder per core of the cluster, which lets Spark list them in parallel.
     """
-    # The writer ends every row with LF.
-    content = F.col("content")
-    text = F.when(content.endswith("\n"), F.left(content, F.length(content) - 1)).otherwise(F.concat(content, F.lit("\r")))
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_id")
-    _WHOLE_TEXT.write(spread.select(*partition_by, "file_id", text.alias("content")), folder, [*partition_by, "file_id"])
+    storage = Storage(files.sparkSession, folder)
+    storage.make_folder(folder)
+    uri = storage.uri(folder).replace("s3a://", "s3://")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for subfolder in batch["subfolder"].unique():
+                file_system.create_dir(f"{root}/{subfolder}")
+            for subfolder, file_id, content in zip(*batch.columns):
+                unfinished = f"{root}/{subfolder}/.{uuid4().hex}"
+                with file_system.open_output_stream(unfinished) as stream:
+                    stream.write(content.as_buffer())
+                file_system.move(unfinished, f"{root}/{subfolder}/file_{file_id}.{extension}")
+            yield batch.select(["file_id"])
+
+    shard = F.pmod(F.xxhash64("file_id"), F.lit(files.sparkSession.sparkContext.defaultParallelism))
+    subfolder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in partition_by), shard)
+    placed = files.select(subfolder.alias("subfolder"), "file_id", "content")
+    placed.mapInArrow(write, "file_id bigint").write.save(format="noop", mode="append")
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +58,9 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _identified(files: DataFrame) -> DataFrame:
-    """A file's id is that of its landing folder, else the number that ends its name, else a hash of its path."""
+    """A file's id is the number that ends its name, else a hash of its path."""
     path = F.col("_metadata.file_path")
-    numbers = [F.regexp_extract(path, pattern, 1) for pattern in (r"/file_id=(-?\d+)/[^/]*\z", r"_(\d+)\.\w+\z")]
-    file_id = F.coalesce(*(number.try_cast("bigint") for number in numbers), F.xxhash64(path))
-    return files.select(file_id.alias("file_id"), path.alias("file_path"), "content")
+    file_id = F.coalesce(find(path, r"_(-?\d+)\.\w+\z", 1).try_cast("bigint"), F.xxhash64(path))
+    identified = files.select(file_id.alias("file_id"), path.alias("file_path"), "content")
+    # Spark puts only a few dozen small files into a task, and each task would write a tiny file of its own.
+    return identified.coalesce(task_count(files.sparkSession))

@@ -106,9 +106,9 @@ def test_predictions_cover_odd_rows_and_ignore_held_out_prices(spark, odd_dir, w
     unchanged = pricing.predict_holdout(repriced, warehouse, HOLDOUT)
     assert tuples(unchanged, "form_id", "predicted_price") == tuples(predicted, "form_id", "predicted_price")
 
-    ranges = pricing.predict_ranges(mart, HOLDOUT).drop("price")
+    ranges = pricing.predict_ranges(mart, warehouse, HOLDOUT).drop("price")
     assert all(0 < low <= high < math.inf for _, low, high in tuples(ranges))
-    assert tuples(pricing.predict_ranges(repriced, HOLDOUT).drop("price")) == tuples(ranges)
+    assert tuples(pricing.predict_ranges(repriced, warehouse, HOLDOUT).drop("price")) == tuples(ranges)
 
 
 def test_backtest_reports_the_exact_baseline_and_beats_it(spark, sample_dir):
