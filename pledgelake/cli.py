@@ -3,17 +3,21 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.operators.checks import ChecksFailed
-from pledgelake.operators.filters import lookup_by_key
-from pledgelake.plans import deliveries
+from pledgelake.operators.filters import is_priced, lookup_by_key
+from pledgelake.plans import deliveries, feed
 from pledgelake.plans.daily_build import Step, check_report, run_daily_build
+from pledgelake.plans.reconciliation import compare_tables
 from pledgelake.queries.catalog import all_queries
 from pledgelake.session import create_session
-from pledgelake.sources.tables import read_input, read_mart_inputs
+from pledgelake.sources.database import Database
+from pledgelake.sources.feed_responses import land_responses, saved_replies, scan_responses
+from pledgelake.sources.scratch import materialize, scratch_folder
+from pledgelake.sources.tables import read_input, read_inputs
 from pledgelake.sources.warehouse import FORMATS, Warehouse
 from pledgelake.sources.whole_files import scan_files
 
@@ -38,8 +42,15 @@ def _daily_build(args: argparse.Namespace) -> None:
     """Run the gated build from the contract source to the published mart."""
     spark = _session(args)
     warehouse = Warehouse(spark, args.warehouse)
+    if args.database:
+        # One read, so that the guards and the load see the same rows while the database changes.
+        in_database = Database.from_file(args.database).scan(spark, args.table, split_by="form_id")
+        contracts = materialize(in_database.where(is_priced()))
+    else:
+        contracts = read_input(spark, args.data, "source_contracts")
+    palette, codes = read_inputs(spark, args.data, "color_palette", "year_codes")
     try:
-        run_daily_build(*read_mart_inputs(spark, args.data), warehouse, args.run_id, args.stop_after)
+        run_daily_build(contracts, palette, codes, warehouse, args.run_id, args.stop_after)
     except ChecksFailed as refusal:
         check_report(warehouse, refusal).show(truncate=False)
         raise
@@ -53,6 +64,26 @@ def _load_csv(args: argparse.Namespace) -> None:
     log.info("loaded %d records", loaded.count())
 
 
+def _ingest_feed(args: argparse.Namespace) -> None:
+    """Upsert a folder of saved JSON replies into the feed table. The numbers that end their names give their order."""
+    spark = _session(args)
+    landed = f"{scratch_folder(spark, 'landing')}/responses"
+    land_responses(saved_replies(spark, args.files), landed)
+    feed.ingest_responses(scan_responses(spark, landed), Warehouse(spark, args.warehouse))
+
+
+def _diff(args: argparse.Namespace) -> None:
+    """Compare two tables of a warehouse cell by cell, and save the differences there."""
+    compare_tables(Warehouse(_session(args), args.warehouse), args.new, args.old, args.key)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite a table that streams have appended to as one load, and name the folders that it no longer uses."""
+    warehouse = Warehouse(_session(args), args.warehouse)
+    warehouse.compact(args.table)
+    print(*warehouse.unused_paths(args.table), sep="\n")
+
+
 def _form(args: argparse.Namespace) -> None:
     """Show what the wide table holds for some form ids."""
     forms = read_input(_session(args), args.data, "loan_forms")
@@ -84,11 +115,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action, data: bool = False, output: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable, data: bool = False, warehouse: bool = False, output: bool = False
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         if data:
             options.add_argument("--data", required=True, help="folder of input tables")
+        if warehouse:
+            options.add_argument("--warehouse", required=True, help="folder of the stored tables")
         if output:
             options.add_argument("--output", help="new folder for the result; without it the first rows are shown")
             options.add_argument("--format", choices=FORMATS, default="parquet")
@@ -100,21 +135,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("--warehouse", help="where to keep the tables that the query stores")
 
-    build = command("daily-build", _daily_build, data=True)
-    build.add_argument("--warehouse", required=True)
+    build = command("daily-build", _daily_build, data=True, warehouse=True)
+    build.add_argument("--database", help="JSON file with the url and options of a database that has the contracts")
+    build.add_argument("--table", default="source_contracts", help="their table in that database")
     build.add_argument("--run-id", help="give the same id again to resume a run, for example the run's date")
     build.add_argument("--stop-after", type=Step, metavar="|".join(step.value for step in Step))
 
-    load = command("load-csv", _load_csv)
+    load = command("load-csv", _load_csv, warehouse=True)
     load.add_argument("files", help="folder of CSV files")
-    load.add_argument("--warehouse", required=True)
     load.add_argument("--lenient", action="store_true", help="turn bad fields into null instead of rejecting files")
 
-    command("form", _form, data=True).add_argument("form_ids", type=int, nargs="+")
+    command("ingest-feed", _ingest_feed, warehouse=True).add_argument("files", help="folder of JSON files")
+
+    diff = command("diff", _diff, warehouse=True)
+    diff.add_argument("new", metavar="layer.new")
+    diff.add_argument("old", metavar="layer.old")
+    diff.add_argument("--key", default="form_id")
 
-    sql = command("sql", _sql, output=True)
-    sql.add_argument("statement")
-    sql.add_argument("--warehouse", required=True)
+    command("compact", _compact, warehouse=True).add_argument("table", metavar="layer.name")
+    command("form", _form, data=True).add_argument("form_ids", type=int, nargs="+")
+    command("sql", _sql, warehouse=True, output=True).add_argument("statement")
     return parser
 
 

@@ -22,11 +22,15 @@ def first_match(rules: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda chain, rule: chain.when(*rule), others, F.when(*first))
 
 
+def constant(values: Sequence | Mapping, sql_type: str) -> Column:
+    """A list or dictionary as a constant. One JSON text is much quicker to plan than a literal for every entry."""
+    return F.from_json(F.lit(json.dumps(values)), sql_type)
+
+
 def looked_up(key: Column, dictionary: Mapping) -> Column:
     """The value for ``key`` in a dictionary of texts or numbers, or null."""
     if not dictionary:
         return F.lit(None)
     key_type, value_type = (_SQL_TYPES[type(part)] for part in next(iter(dictionary.items())))
-    # One JSON text, which Spark folds into a constant, is much quicker to plan than a literal for every entry.
-    entries = F.from_json(F.lit(json.dumps(dictionary)), f"map<string, {value_type}>")
+    entries = constant(dictionary, f"map<string, {value_type}>")
     return F.try_element_at(entries.cast(f"map<{key_type}, {value_type}>"), key)

@@ -21,13 +21,22 @@ def keyword_score(condition: Column | str, grades: Sequence[Grade] = GRADES) ->
 
     Keywords are plain substrings: "bought 1999" scores 99, and "damaged" scores 82 because it contains "aged".
     """
+    return first_match(_keyword_rules(condition, grades))
+
+
+def keyword_scores(condition: Column | str, grades: Sequence[Grade] = GRADES) -> Column:
+    """The scores of all grades with a keyword in the text, in the order in which they are tried."""
+    return F.array_compact(F.array(*(F.when(test, score) for test, score in _keyword_rules(condition, grades))))
+
+
+def _keyword_rules(condition: Column | str, grades: Sequence[Grade]) -> list[tuple[Column, int]]:
     # Text that can't be null spares each of the many tests its null handling in the generated code.
     text = F.coalesce(F.lower(condition), F.lit(""))
 
     def earns(grade: Grade) -> Column:
         return any_of([*map(text.contains, grade.keywords), *(text == wording for wording in grade.whole_texts)])
 
-    return first_match((earns(grade), grade.score) for grade in grades)
+    return [(earns(grade), grade.score) for grade in grades]
 
 
 def percent_score(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pledgelake.functions.amounts import finite
-from pledgelake.functions.text import if_whole, strip, whole
+from pledgelake.functions.text import find, if_whole, whole
 
 _THAI_DIGITS = "๐๑๒๓๔๕๖๗๘๙"
 _DIGITS = "(?:[0-9๐-๙]++(?:_[0-9๐-๙]++)*+)"
@@ -17,16 +17,21 @@ _DECIMAL = rf"[+-]?(?:{_DIGITS}(?:\.{_DIGITS}?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGIT
 _YEAR = r"(?!0000)\d{4}"
 
 
+def _padded(pattern: str) -> str:
+    """A pattern for the entire text that allows outer white space of every kind."""
+    return whole(rf"\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+")
+
+
 def parse_amount(text: Column | str) -> Column:
     """A finite decimal number, which may be written with commas, an exponent, underscores or Thai digits."""
-    number = if_whole(strip(F.replace(text, F.lit(","))), _DECIMAL)
+    number = find(F.replace(text, F.lit(",")), _padded(f"({_DECIMAL})"), 1)
     return finite(F.translate(number, f"{_THAI_DIGITS}_", "0123456789").try_cast("double"))
 
 
 def parse_date(text: Column | str) -> Column:
     """A Gregorian date written as day/month/year or year-month-day. Buddhist-era years aren't shifted."""
-    year_first = F.regexp_replace(strip(text), whole(r"(\d\d?)/(\d\d?)/(\d{4})"), "$3-$2-$1")
-    return if_whole(year_first, rf"{_YEAR}-\d\d?-\d\d?").try_cast("date")
+    year_first = F.regexp_replace(text, _padded(r"(\d\d?)/(\d\d?)/(\d{4})"), "$3-$2-$1")
+    return find(year_first, _padded(rf"({_YEAR}-\d\d?-\d\d?)"), 1).try_cast("date")
 
 
 def parse_wall_time(text: Column) -> Column:

@@ -10,10 +10,12 @@ def utc_wall_time(instant: Column | str) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date in UTC at that instant."""
     return calendar_day(utc_wall_time(instant))
 
 
 def calendar_day(wall_time: Column | str) -> Column:
+    """The date of a wall time."""
     return F.to_date(wall_time)
 
 

@@ -64,8 +64,8 @@ def feature_effects(mart: DataFrame, penalty: float = 0.001) -> DataFrame:
     equations = term_equations(cells, ["brand"], ridge)
     penalties = np.diag([0.0 if term == _INTERCEPT else ridge for term in equations.terms])
     effects = dict(zip(equations.terms, np.linalg.solve(equations.matrix + penalties, equations.vector).tolist()))
-    lines = [
-        (*term.split("=", 1), rows, math.exp(effects[term])) for term, rows in zip(equations.terms, equations.row_counts)
-    ]
-    brands = group_effects(cells, ["brand"], effects, ridge).select(F.lit("brand"), "brand", "row_count", F.exp("effect"))
-    return small_table(mart.sparkSession, lines, PRICE_FACTORS).union(brands)
+    counted = zip(equations.terms, equations.row_counts)
+    lines = [(*term.split("=", 1), rows, math.exp(effects[term])) for term, rows in counted]
+    brands = group_effects(cells, ["brand"], effects, ridge)
+    brand_lines = brands.select(F.lit("brand"), "brand", "row_count", F.exp("effect"))
+    return small_table(mart.sparkSession, lines, PRICE_FACTORS).union(brand_lines)

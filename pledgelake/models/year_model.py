@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions import stamps
-from pledgelake.functions.text import find, strip, whole
+from pledgelake.functions.text import find, if_whole, strip
 from pledgelake.functions.times import calendar_day
-from pledgelake.operators.joins import attach_scalar
 from pledgelake.schemas import STAMP
 from pledgelake.sources.scratch import materialize
 
@@ -26,65 +25,74 @@ _ANY_STAMP = "any"
 
 
 def _with_cues(rows: DataFrame) -> DataFrame:
-    """Add ``cues``, a struct with each cue's value as text, or null where the stamp doesn't offer that cue."""
-    stamp, layout, brand = F.col("_stamp"), F.col("_layout"), F.upper(strip("brand"))
-    date_letter = F.coalesce(find(stamp, "(?<![A-Z])[A-Z](?![A-Z])"), stamps.first_letter(stamp))
-    leading_digits = find(stamp, r"\d\d")
+    """Add ``cues``, a struct with each cue's value as text, or null where the stamp doesn't offer that cue.
+
+    A stamp's layout is its text with 9 for every digit and A for every short run of letters.
+    """
+    stamp, layout, brand, date_letter = map(F.col, ("_stamp", "_layout", "_brand", "_date_letter"))
+    shared = {
+        "_layout": F.regexp_replace(F.regexp_replace(stamp, r"\d", "9"), "(?<![A-Z])[A-Z]{1,3}(?![A-Z])", "A"),
+        "_brand": F.upper(strip("brand")),
+        "_date_letter": F.coalesce(find(stamp, "(?<![A-Z])[A-Z](?![A-Z])"), stamps.first_letter(stamp)),
+    }
     parts = {
-        _ANY_STAMP: [],
         "layout": [layout],
         "written_year": [stamps.extract_year(stamp, bounded=True)],
         "written_year_in_layout": [stamps.extract_year(stamp), layout],
         "serial_prefix": [find(stamp, r"(\d\d)\d\d[\dX]{3}", 1)],
-        "brand_digits": [brand, layout, leading_digits],
+        "brand_digits": [brand, layout, find(stamp, r"\d\d")],
         "letter": [stamps.shape_family(stamp), date_letter],
         "brand_letter": [brand, layout, date_letter],
     }
 
     def joined(name: str) -> Column:
-        return F.concat(F.lit(name), *(F.concat(F.lit("|"), part) for part in parts[name])).alias(name)
+        return F.concat(F.lit(name), *(piece for part in parts[name] for piece in (F.lit("|"), part))).alias(name)
+
+    prepared = rows.withColumn("_stamp", stamps.normalize_stamp(STAMP, repair=True)).withColumns(shared)
+    return prepared.select(*rows.columns, F.struct(*map(joined, parts)).alias("cues"))
+
+
+def _median_years(forms: DataFrame) -> DataFrame:
+    """Per ``cue``: the median ``year``, the number of ``rows``, and the years by which the median ``missed`` them.
 
-    return (
-        rows.withColumn("_stamp", stamps.normalize_stamp(STAMP, repair=True))
-        .withColumn("_layout", F.regexp_replace(F.regexp_replace(stamp, r"\d", "9"), "(?<![A-Z])[A-Z]{1,3}(?![A-Z])", "A"))
-        .select(*rows.columns, F.struct(*map(joined, parts)).alias("cues"))
+    The rows of a cue are reduced to one count per year first, so no median is taken from more than 200 values.
+    """
+    cued = _with_cues(forms.groupBy("brand", STAMP, "known_year").count())
+    years = (
+        cued.select(F.explode(F.array(F.lit(_ANY_STAMP), "cues.*")).alias("cue"), "known_year", "count")
+        .where(F.isnotnull("cue"))
+        .groupBy("cue", "known_year")
+        .agg(F.sum("count").alias("rows"))
     )
+    medians = years.groupBy("cue").agg(
+        F.percentile("known_year", 0.5, F.col("rows")).cast("int").alias("year"),
+        F.sum("rows").alias("rows"),
+        F.collect_list(F.struct("known_year", "rows")).alias("seen"),
+    )
+
+    def add_miss(total: Column, seen: Column) -> Column:
+        return total + seen.rows * F.abs(seen.known_year - F.col("year"))
+
+    return medians.withColumn("missed", F.aggregate("seen", F.lit(0.0), add_miss)).drop("seen")
 
 
 @dataclass(frozen=True)
 class YearModel:
-    """``rules`` has the ``year`` and the ``expected_miss`` of each ``cue`` that beats guessing the overall median."""
+    """``rules`` has the ``year`` and the ``expected_miss`` of each ``cue`` that beats guessing ``median_year``."""
 
+    median_year: int | None
     rules: DataFrame
 
     @classmethod
     def fit(cls, forms: DataFrame) -> Self:
-        """Learn from forms with a ``brand``, a stamp and a ``known_year``.
-
-        The rows of a cue are reduced to one count per year, so no rule is computed from more than 200 values.
-        """
-        cued = _with_cues(forms.groupBy("brand", STAMP, "known_year").count())
-        years = (
-            cued.select(F.explode(F.array("cues.*")).alias("cue"), "known_year", "count")
-            .where(F.isnotnull("cue"))
-            .groupBy("cue", "known_year")
-            .agg(F.sum("count").alias("rows"))
-        )
-        medians = years.groupBy("cue").agg(
-            F.percentile("known_year", 0.5, F.col("rows")).cast("int").alias("year"),
-            F.sum("rows").alias("rows"),
-            F.collect_list(F.struct("known_year", "rows")).alias("seen"),
-        )
-        missed = F.aggregate("seen", F.lit(0.0), lambda total, seen: total + seen.rows * F.abs(seen.known_year - F.col("year")))
-        fitted = materialize(medians.select("cue", "year", "rows", missed.alias("missed")))
-
-        is_overall = F.col("cue") == _ANY_STAMP
-        prior = F.col("overall_miss")
-        rated = attach_scalar(fitted, "overall_miss", fitted.where(is_overall).agg(F.max(F.col("missed") / F.col("rows"))))
+        """Learn from forms with a ``brand``, a stamp and a ``known_year`` from 1900 to 2099."""
+        fitted, rows, missed = materialize(_median_years(forms)), F.col("rows"), F.col("missed")
+        overall = fitted.where(F.col("cue") == _ANY_STAMP).agg(F.max("year"), F.max(missed / rows))
+        median_year, overall_miss = overall.first()
         # One row is spent on placing the median, so it is no evidence of how well the median predicts.
-        expected = F.when(is_overall, prior).otherwise((F.col("missed") + PRIOR_ROWS * prior) / (F.col("rows") - 1 + PRIOR_ROWS))
-        useful = rated.withColumn("expected_miss", expected).where(is_overall | (F.col("expected_miss") < prior))
-        return cls(materialize(useful.select("cue", "year", "expected_miss")))
+        expected_miss = (missed + PRIOR_ROWS * F.lit(overall_miss)) / (rows - 1 + PRIOR_ROWS)
+        rules = fitted.select("cue", "year", expected_miss.alias("expected_miss"))
+        return cls(median_year, materialize(rules.where(F.col("expected_miss") < overall_miss)))
 
     def predict(self, forms: DataFrame) -> DataFrame:
         """Add ``predicted_year``, which is null only if the model was fitted on no rows."""
@@ -93,12 +101,13 @@ class YearModel:
         for name in names:
             rules = self.rules.select("cue", F.struct("expected_miss", "year").alias(f"_{name}"))
             matched = matched.join(rules, F.col(f"cues.{name}") == F.col("cue"), "left").drop("cue")
-        return matched.select(*forms.columns, F.least(*(f"_{name}" for name in names))["year"].alias("predicted_year"))
+        surest = F.least(*(f"_{name}" for name in names))["year"]
+        return matched.select(*forms.columns, F.coalesce(surest, F.lit(self.median_year)).alias("predicted_year"))
 
 
 def predict_years(contracts: DataFrame, holdout_from: date) -> DataFrame:
     """Learn from the forms with an entered year that are dated before a day, and predict the year of all others."""
-    known_year = find(F.trim("product_year"), whole(stamps.YEAR)).cast("int")
+    known_year = if_whole(F.trim("product_year"), stamps.YEAR).cast("int")
     forms = contracts.select("form_id", "brand", STAMP, known_year.alias("known_year"), "transaction_date")
     trains = (F.isnotnull("known_year") & (calendar_day("transaction_date") < holdout_from)).eqNullSafe(True)
     return YearModel.fit(forms.where(trains)).predict(forms.where(~trains).drop("transaction_date"))

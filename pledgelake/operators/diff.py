@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelake.functions.text import strip
@@ -86,3 +86,10 @@ def diff_summary(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
 def diff_totals(differences: DataFrame, key: str) -> DataFrame:
     """One row with the ``changed_keys`` and ``changed_cells`` of a ``table_diff`` result."""
     return differences.agg(F.count_distinct(key).alias("changed_keys"), F.count("*").alias("changed_cells"))
+
+
+def frequent_changes(differences: DataFrame, places: int) -> DataFrame:
+    """The most frequent pairs of values in each ``column`` of a ``table_diff`` result, with their ``place``."""
+    counts = differences.groupBy("column", "new_value", "old_value").agg(F.count("*").alias("changed_cells"))
+    most_first = Window.partitionBy("column").orderBy(F.desc("changed_cells"), "new_value", "old_value")
+    return counts.withColumn("place", F.row_number().over(most_first)).where(F.col("place") <= places)

@@ -8,10 +8,12 @@ from pledgelake.schemas import BRONZE_CONTRACT
 
 
 def is_active() -> Column:
+    """Whether a form is in force, as opposed to cancelled or superseded."""
     return F.col("status") == 1
 
 
 def is_confirmed() -> Column:
+    """Whether a form's actual price has been confirmed."""
     return F.col("actualprice_status") == 1
 
 

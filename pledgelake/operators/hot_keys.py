@@ -10,11 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
+from pledgelake.functions.choices import constant
 from pledgelake.session import task_count
 
 SLICE = "_slice"
-MAX_CUTS = 4096
+# Slices are dealt to tasks by hash, so it takes several per task to even them out.
+SLICES_PER_TASK = 8
+MAX_CUTS = 16384
 
 
 def few_tasks(rows: DataFrame) -> DataFrame:
@@ -22,46 +26,50 @@ def few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(task_count(rows.sparkSession))
 
 
-def cuts_below(value: Column, cuts: Column, most_cuts: int) -> Column:
-    """How many entries of the sorted array ``cuts`` are less than ``value``, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(max(most_cuts, 1).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + stride) < value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the ``SLICE`` column that ``plan_slices`` works out."""
+    return rows.withColumn(SLICE, plan_slices(rows, keys, order))
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the ``SLICE`` column: 0 for the rows of ordinary keys, and rising with ``order`` within a hot key.
+def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
+    """A row's slice: 0 for the rows of ordinary keys, and rising with ``order`` within a hot key.
 
     Odd slices hold the values between two cuts. Even ones hold a single value: a cut itself or, in the last slice,
     null. An order value that very many rows share is bound to be a cut, so it gets a slice of its own.
     """
-    parts = min(2 * task_count(rows.sparkSession), MAX_CUTS)
+    parts = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_CUTS)
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    fractions = [part / parts for part in range(1, parts)]
+    fractions = constant([part / parts for part in range(1, parts)], "array<double>")
     row_count, frequent, cuts = (
         few_tasks(rows)
         .agg(
             F.count("*"),
-            F.call_function("approx_top_k", key_hash, F.lit(parts), F.lit(32 * parts)),
-            F.percentile_approx(order, fractions, 8 * parts).cast("array<string>"),
+            F.call_function("approx_top_k", key_hash, F.lit(parts), F.lit(16 * parts)),
+            F.percentile_approx(order, fractions, 4 * parts).cast("array<string>"),
         )
         .first()
     )
     hot = [entry["item"] for entry in frequent if entry["count"] * parts > row_count]
-    cuts = list(dict.fromkeys(cuts or ()))
-    value = F.col(order)
-    kind = rows.schema[order].dataType.simpleString()
-    typed_cuts = F.lit(cuts).cast(f"array<{kind}>")
-    on_cut = value.isin([F.lit(cut).cast(kind) for cut in cuts])
-    place = 1 + 2 * cuts_below(value, typed_cuts, len(cuts)) + on_cut.cast("int")
-    in_hot_key = F.when(value.isNull(), 2 * len(cuts) + 2).otherwise(place)
-    return rows.withColumn(SLICE, F.when(key_hash.isin(hot), in_hot_key).otherwise(0))
+    place = _place_among(F.col(order), rows.schema[order].dataType, list(dict.fromkeys(cuts or ())))
+    return F.when(key_hash.isin(hot), place).otherwise(0)
+
+
+def _place_among(value: Column, kind: DataType, cuts: Sequence[str]) -> Column:
+    """The slice of a value, by binary search in the sorted ``cuts``."""
+    typed_cuts = constant(cuts, "array<string>").cast(ArrayType(kind))
+    strides = F.lit([1 << power for power in reversed(range(max(len(cuts), 1).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(typed_cuts, passed + stride) < value, passed + stride).otherwise(passed)
+
+    def settle(passed: Column) -> Column:
+        return 2 * passed + F.when(F.get(typed_cuts, passed) == value, 2).otherwise(1)
+
+    return F.when(value.isNull(), 2 * len(cuts) + 2).otherwise(F.aggregate(strides, F.lit(0), advance, settle))
 
 
 def is_hot() -> Column:
+    """Whether this row's key was cut into slices."""
     return F.col(SLICE) > 0
 
 

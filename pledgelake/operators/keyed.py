@@ -6,27 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_keep_last(rows: DataFrame, key: str, order: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The whole row with the greatest ``order`` of each key, null being lowest, plus any further aggregates.
+def dedup_keep_last(rows: DataFrame, key: str, order: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """The whole row with the greatest ``order`` of each key, null being lowest. ``summed`` columns add up instead.
 
-    Each task keeps one row per key before the shuffle, so a hot key costs no more than another. On a stream, this
-    becomes keyed state.
+    Each task keeps one row per key before the shuffle, so a hot key costs no more than another.
     """
-    others = [column for column in rows.columns if column != key]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    winners = rows.groupBy(key).agg(last, *aggregates)
-    return winners.select(*(name if name == key else f"_last.{name}" for name in rows.columns), *winners.columns[2:])
+    kept = [column for column in rows.columns if column != key and column not in summed]
+    last = F.max_by(F.struct(*kept), F.struct(*order)).alias("_last")
+    winners = rows.groupBy(key).agg(last, *(F.sum(column).alias(column) for column in summed))
+    return winners.select(*(f"_last.{column}" if column in kept else column for column in rows.columns))
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """``target`` with each row of ``source`` replacing the row of its key, nulls and all, or else added."""
-    return replace_keys(target, source.select(key), source, key)
+def merge_upsert(target: DataFrame, source: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+    """``target`` with the rows of ``source`` replacing those of their key, nulls and all, or else added.
 
-
-def replace_keys(target: DataFrame, keys: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
-    """``target`` without the rows of ``keys``, plus ``replacements``. A key without a replacement is deleted."""
-    kept = target.join(keys, key, "left_anti").select(*target.columns)
-    return kept.unionByName(replacements.select(*target.columns))
+    ``keys`` may name the keys to replace, which must include those of ``source``. One without a source row is deleted.
+    """
+    kept = target.join(source.select(key) if keys is None else keys, key, "left_anti").select(*target.columns)
+    return kept.unionByName(source.select(*target.columns))
 
 
 def ingest_counters(rows: DataFrame, key: Column, *by: str) -> DataFrame:

@@ -5,7 +5,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.operators.joins import attach
 from pledgelake.sources.scratch import materialize
 
 
@@ -13,12 +12,12 @@ def single_edit_tokens(rows: DataFrame, text: str, scope: str) -> DataFrame:
     """Repeat each row with every ``token`` of its text. Two texts of one scope share a token if and only if
     inserting, deleting or replacing at most one code point turns one into the other.
 
-    A token is what stands before and after a gap, where the gap is either one code point wide or empty.
+    A token is a digest of what stands before and after a gap, where the gap is either one code point wide or empty.
     """
     gaps = rows.withColumn("_gap", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
     kept_before, resumes_at = F.shiftright("_gap", 1), F.shiftright(F.col("_gap") + 3, 1)
-    token = F.struct(scope, F.left(text, kept_before).alias("before"), F.substr(text, resumes_at).alias("after"))
-    return gaps.withColumn("token", token).drop("_gap")
+    parts = [F.length(scope), kept_before, scope, F.left(text, kept_before), F.substr(text, resumes_at)]
+    return gaps.withColumn("token", F.unhex(F.sha1(F.concat_ws(" ", *parts)))).drop("_gap")
 
 
 def link_groups(holdings: DataFrame, member: str, token: str) -> DataFrame:
@@ -33,7 +32,7 @@ def link_groups(holdings: DataFrame, member: str, token: str) -> DataFrame:
         .agg(F.min("node").alias("neighbor"), F.max("node").alias("_greatest"))
         .where(F.col("neighbor") != F.col("_greatest"))
     )
-    links = attach(holdings, shared, ["token"])
+    links = holdings.join(materialize(shared.drop("_greatest")), "token")
     return connected_components(links).withColumnRenamed("node", member)
 
 

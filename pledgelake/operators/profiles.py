@@ -43,7 +43,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
-    """The exact ``non_null_count`` and a sketched ``distinct_estimate`` of every column, without a shuffle of values."""
+    """The exact ``non_null_count`` and a sketched ``distinct_estimate`` of every column. No value is shuffled."""
 
     def figures(_: int, field: StructField) -> dict[str, Column]:
         hashed = F.expr(f"if(`{field.name}` is null, null, xxhash64(`{field.name}`))")

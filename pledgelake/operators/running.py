@@ -1,11 +1,14 @@
 """Running totals, ranks, look-backs and runs along an order, with hot keys split across tasks."""
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pledgelake.operators.hot_keys import SLICE, is_hot, is_tied, lane, slice_hot_keys
+from pledgelake.functions.choices import constant
+from pledgelake.operators.hot_keys import SLICE, is_hot, is_tied, lane, plan_slices, slice_hot_keys
 from pledgelake.operators.joins import attach
 from pledgelake.sources.scratch import materialize
 
@@ -36,11 +39,19 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, amount:
     )
 
 
-def value_ranks(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Each distinct value of ``column`` with 1 plus the number of rows that sort before it. Null sorts last."""
-    counts = materialize(rows.groupBy(column).agg(F.count("*").alias("_rows")))
-    ranked = with_running_total(counts, [], column, "_rows")
-    return ranked.select(column, (F.col("running_total") - F.col("_rows") + 1).alias(name))
+def with_rank(rows: DataFrame, order: str, name: str, same_values: DataFrame | None = None) -> DataFrame:
+    """Add as ``name`` 1 plus the number of rows that sort strictly earlier. Null sorts last.
+
+    Each slice is ranked on its own and shifted by the rows of the slices before it. Cutting and counting the slices
+    takes two more passes over the column; if ``rows`` are costly to read, ``same_values`` can stand in for them.
+    """
+    counted = rows if same_values is None else same_values
+    slices = plan_slices(counted, [], order)
+    sizes = Counter(dict(counted.groupBy(slices.alias(SLICE)).count().collect()))
+    rows_before = constant([0, *accumulate(sizes[place] for place in range(max(sizes, default=0)))], "array<bigint>")
+    within = Window.partitionBy(SLICE, "_lane").orderBy(order)
+    sliced = rows.withColumn(SLICE, slices).withColumn("_lane", lane())
+    return sliced.withColumn(name, F.get(rows_before, SLICE) + F.rank().over(within)).drop(SLICE, "_lane")
 
 
 def _preceding(item: str, count: int, window: WindowSpec) -> Column:

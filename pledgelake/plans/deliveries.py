@@ -38,6 +38,7 @@ def rejected_files(records: DataFrame) -> DataFrame:
 
 
 def accepted_records(records: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The records of the files that weren't rejected."""
     return records.join(rejected, "file_path", "left_anti")
 
 
@@ -79,8 +80,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.count("*").alias("records"), F.count_if(is_bad_record()).alias("bad_records"))
     )
-    audited = attach(digests, originals, ["digest"]).join(counts, "file_id", "left").fillna(0, ["records", "bad_records"])
-    return audited.select(
+    audited = attach(digests, originals, ["digest"]).join(counts, "file_id", "left")
+    return audited.fillna(0, ["records", "bad_records"]).select(
         "file_id",
         "records",
         "bad_records",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pledgelake.operators.filters import is_priced
 from pledgelake.operators.joins import attach
 from pledgelake.operators.ordering import sort_by_key
-from pledgelake.operators.running import value_ranks
+from pledgelake.operators.running import with_rank
 from pledgelake.schemas import SOURCE_CONTRACT
 from pledgelake.sources.scratch import materialize
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -21,8 +21,8 @@ def export_sorted(contracts: DataFrame, warehouse: Warehouse) -> DataFrame:
     Spark numbers its files with five digits, so name order holds for up to 100,000 shuffle partitions.
     """
     exported = warehouse.replace(SORTED_CONTRACTS, sort_by_key(contracts, "form_id"))
-    ranks = materialize(value_ranks(contracts, "form_id", "sort_rank"))
-    return attach(exported, ranks, ["form_id"]).select("sort_rank", *SOURCE_CONTRACT.names)
+    ranked = with_rank(exported, "form_id", "sort_rank", same_values=contracts)
+    return ranked.select("sort_rank", *SOURCE_CONTRACT.names)
 
 
 def requested_forms(contracts: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ingesting the feed of paid-out contracts into a table with one row per contract."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pledgelake.functions.times import utc_day
 from pledgelake.operators.filters import filter_lookback, filter_valid_key
 from pledgelake.operators.keyed import dedup_keep_last, ingest_counters
 from pledgelake.plans.upserts import upsert
-from pledgelake.schemas import FEED_CONTRACT, FEED_KEYS, TEXT
+from pledgelake.schemas import BIGINT, FEED_CONTRACT, FEED_KEYS, INSTANT, TEXT, schema
 from pledgelake.sources.feed_responses import invalid_responses, response_rows
 from pledgelake.sources.scratch import cached
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -19,9 +20,13 @@ from pledgelake.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 FEED_CONTRACTS = Table("bronze.feed_contracts", FEED_CONTRACT, partition_by="transfer_date", cluster_by="contract_no")
-INVALID_RESPONSES = Table("quarantine.feed_responses")
+INVALID_RESPONSES = Table("quarantine.feed_responses", schema(response_id=BIGINT, fetched_at=INSTANT, fault=TEXT))
 LOOKBACK_DAYS = 2
 
+# What says which of two rows came later: for rows that are already unpacked, and for those inside responses.
+ARRIVAL_ORDER = ("arrival_id",)
+RESPONSE_ORDER = ("response_id", "position")
+
 
 def cleaned_field(name: str) -> Column:
     """A raw feed field in its stored type. Text is stripped, and what is blank or can't be read is null."""
@@ -29,21 +34,24 @@ def cleaned_field(name: str) -> Column:
     return blank_to_null(name, all_white_space=True) if kind == TEXT else parse_as(F.col(name), kind)
 
 
-def clean_feed_rows(raw: DataFrame, order: tuple[str, ...] = ("arrival_id",), pulled_at: str = "pulled_at") -> DataFrame:
+def clean_feed_rows(raw: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, pulled_at: str = "pulled_at") -> DataFrame:
     """The rows that have a contract number, typed, after the columns that give their ``order`` of arrival."""
     fields = [cleaned_field(name).alias(name) for name in FEED_KEYS]
     return filter_valid_key(raw, "contract_no").select(*order, *fields, F.col(pulled_at).alias("ingested_at"))
 
 
-def latest_contracts(cleaned: DataFrame, order: tuple[str, ...] = ("arrival_id",)) -> DataFrame:
-    """The whole row of each contract that arrived last, whatever its dates."""
-    return dedup_keep_last(cleaned, "contract_no", order).drop(*order)
+def latest_contracts(raw: DataFrame) -> DataFrame:
+    """The whole cleaned row of each contract that arrived last, whatever its dates."""
+    return dedup_keep_last(clean_feed_rows(raw), "contract_no", ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+
 
+def adopt_table(earlier: DataFrame, warehouse: Warehouse, table: Table = FEED_CONTRACTS) -> None:
+    """Start a feed table from contracts that were ingested elsewhere, unless the warehouse has it already.
 
-def adopt_table(earlier: DataFrame, warehouse: Warehouse) -> None:
-    """Start the feed table from contracts that were ingested elsewhere, unless the warehouse has it already."""
-    if warehouse.current(FEED_CONTRACTS) is None:
-        warehouse.replace(FEED_CONTRACTS, earlier)
+    Columns that the earlier rows lack are null.
+    """
+    if warehouse.current(table) is None:
+        warehouse.replace(table, warehouse.read(table).unionByName(earlier, allowMissingColumns=True))
 
 
 def ingest_rows(raw: DataFrame, warehouse: Warehouse, lookback_days: int | None = None) -> None:
@@ -51,23 +59,24 @@ def ingest_rows(raw: DataFrame, warehouse: Warehouse, lookback_days: int | None
     cleaned = clean_feed_rows(raw)
     if lookback_days is not None:
         cleaned = filter_lookback(cleaned, "transfer_date", utc_day("ingested_at"), lookback_days)
-    upsert(warehouse, FEED_CONTRACTS, latest_contracts(cleaned))
+    upsert(warehouse, FEED_CONTRACTS, cleaned, ARRIVAL_ORDER)
 
 
 def set_aside_invalid(responses: DataFrame, warehouse: Warehouse) -> None:
-    """List the invalid responses of a batch in the quarantine layer."""
-    invalid = warehouse.replace(INVALID_RESPONSES, invalid_responses(responses)).count()
-    if invalid:
-        log.warning("set aside %d invalid feed responses; see %s", invalid, INVALID_RESPONSES.name)
+    """Add the invalid responses of a batch to the quarantine layer, unless they are there already."""
+    unlisted = invalid_responses(responses).join(warehouse.read(INVALID_RESPONSES), "response_id", "left_anti")
+    with cached(unlisted):
+        if count := unlisted.count():
+            warehouse.append(INVALID_RESPONSES, unlisted)
+            log.warning("set aside %d invalid feed responses; see %s", count, INVALID_RESPONSES.name)
 
 
 def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> Row:
     """Upsert the rows of scanned responses, and return the source, skipped, upserted and duplicate row counts."""
-    order = ("response_id", "position")
     with cached(responses):
         set_aside_invalid(responses, warehouse)
         raw = response_rows(responses)
-        upsert(warehouse, FEED_CONTRACTS, latest_contracts(clean_feed_rows(raw, order, "fetched_at"), order))
+        upsert(warehouse, FEED_CONTRACTS, clean_feed_rows(raw, RESPONSE_ORDER, "fetched_at"), RESPONSE_ORDER)
         counters = ingest_counters(raw, cleaned_field("contract_no")).first()
     log.info("ingested the feed: %s", counters.asDict())
     return counters

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgelake.functions.choices import looked_up
 from pledgelake.functions.text import strip
 from pledgelake.functions.times import utc_day
 from pledgelake.operators.filters import filter_valid_key
@@ -10,6 +11,7 @@ from pledgelake.operators.keyed import ingest_counters
 from pledgelake.operators.running import value_runs
 from pledgelake.plans.feed import clean_feed_rows, cleaned_field, latest_contracts
 from pledgelake.schemas import FEED_KEYS
+from pledgelake.sources.scratch import materialize
 
 PARSED_FIELDS = ("approved_amount", "transfer_date")
 
@@ -24,7 +26,7 @@ def merge_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
     compared = [name for name in FEED_KEYS if name != "contract_no"]
     old = stored.select("contract_no", F.struct(*compared).alias("old"))
     differences = F.expr(" + ".join(f"int(not {name} <=> old.{name})" for name in compared))
-    paired = latest_contracts(clean_feed_rows(raw)).join(old, "contract_no", "left")
+    paired = latest_contracts(raw).join(old, "contract_no", "left")
     changed = F.col("changed_fields")
     return paired.withColumn("changed_fields", F.when(F.isnotnull("old"), differences)).select(
         "contract_no",
@@ -82,3 +84,25 @@ def parse_failures(raw: DataFrame) -> DataFrame:
         .groupBy("field", F.regexp_replace("text", "[0-9]+", "9").alias("pattern"))
         .agg(F.count("*").alias("row_count"), F.min_by("text", "arrival_id").alias("example"))
     )
+
+
+def key_drift(responses_as_sent: DataFrame) -> DataFrame:
+    """Per UTC day and key: the column that it feeds, if any, and how many of that day's rows had it.
+
+    The ingest reads an absent key as null, so a heading that the service renames would otherwise go unnoticed.
+    Every expected key is listed on every day with rows.
+    """
+    rows = responses_as_sent.select(utc_day("fetched_at").alias("day"), F.explode("rows").alias("row"))
+    # One more key, null, counts the rows themselves in the same pass.
+    keys = F.array_append(F.array_distinct(F.map_keys("row")), F.lit(None).cast("string"))
+    counts = materialize(rows.select("day", F.explode(keys).alias("feed_key")).groupBy("day", "feed_key").count())
+    days = counts.where(F.isnull("feed_key")).select("day", F.col("count").alias("source_rows"))
+    expected = days.select("day", F.explode(F.lit(list(FEED_KEYS.values()))).alias("feed_key"))
+    listed = counts.dropna().join(expected, ["day", "feed_key"], "full").join(days, "day")
+    return listed.select(
+        "day",
+        "feed_key",
+        looked_up(F.col("feed_key"), {key: name for name, key in FEED_KEYS.items()}).alias("feed_column"),
+        F.zeroifnull("count").alias("rows_with_key"),
+        "source_rows",
+    )

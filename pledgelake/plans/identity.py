@@ -16,15 +16,16 @@ PLACEHOLDER_PHOTO = "no-photo.png"
 
 def spelling_groups(contracts: DataFrame) -> DataFrame:
     """Each spelling of a brand's models, with the most used spelling among those that chains of typos lead to."""
-    spellings = materialize(
-        with_name_keys(contracts).groupBy(*MODEL).agg(F.count("*").alias("row_count")).withColumn("name", F.struct(*MODEL))
-    )
-    groups = link_groups(single_edit_tokens(spellings, "model", scope="brand"), "name", "token")
-    grouped = spellings.join(groups, "name", "left").withColumn("group", F.coalesce("group", "name"))
+    counted = with_name_keys(contracts).groupBy(*MODEL).agg(F.count("*").alias("row_count"))
+    # The ids are stored before anything uses them, so a lost executor can't change them.
+    spellings = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
+    groups = link_groups(single_edit_tokens(spellings, "model", scope="brand"), "id", "token")
+    grouped = spellings.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     usual = grouped.groupBy("group").agg(
-        F.min_by("model", F.struct(-F.col("row_count"), "model")).alias("canonical_model"), F.count("*").alias("spellings")
+        F.min_by("model", F.struct(-F.col("row_count"), "model")).alias("canonical_model"),
+        F.count("*").alias("spellings"),
     )
-    return attach(grouped, usual, ["group"]).drop("name", "group")
+    return attach(grouped, usual, ["group"]).drop("id", "group")
 
 
 def returning_goods(contracts: DataFrame) -> DataFrame:
@@ -39,6 +40,5 @@ def returning_goods(contracts: DataFrame) -> DataFrame:
     groups = link_groups(forms.select("form_id", F.explode(marks).alias("mark")).dropna(), "form_id", "mark")
     items = groups.groupBy("group").agg(F.min("form_id").alias("item_id"), F.count("*").alias("item_forms"))
     returning = attach(groups, items, ["group"])
-    return forms.select("form_id").distinct().join(returning, "form_id", "left").select(
-        "form_id", F.coalesce("item_id", "form_id").alias("item_id"), F.coalesce("item_forms", F.lit(1)).alias("item_forms")
-    )
+    every_form = forms.select("form_id").distinct().join(returning.drop("group"), "form_id", "left")
+    return every_form.withColumn("item_id", F.coalesce("item_id", "form_id")).fillna(1, ["item_forms"])

@@ -2,18 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelake.functions.amounts import finite
 from pledgelake.functions.text import name_key
-from pledgelake.functions.times import calendar_day
+from pledgelake.functions.times import calendar_day, utc_day
 from pledgelake.operators.filters import is_active, is_priced
 from pledgelake.operators.medians import group_medians
 from pledgelake.operators.profiles import SKETCH_BITS
 from pledgelake.operators.running import with_running_total
 from pledgelake.operators.trailing import join_as_of
 from pledgelake.plans.prices import MODEL, dated_deals
+from pledgelake.schemas import MONEY_TOTAL
 from pledgelake.sources.warehouse import Table, Warehouse
 
 DAILY_CONTRACT_SKETCHES = Table("gold.daily_contract_sketches")
@@ -38,9 +39,10 @@ def loan_cover(loans: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def loan_market_value(loans: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each loan with its model's median price on the last day with a deal up to the transfer, and the share lent."""
-    daily = group_medians(dated_deals(contracts), [*MODEL, "deal_day"], "actual_price", "market_price").drop("row_count")
-    named = loans.select("contract_no", "transfer_date", "approved_amount", *(name_key(name).alias(name) for name in MODEL))
-    return join_as_of(named, daily, MODEL, "transfer_date", "deal_day").select(
+    medians = group_medians(dated_deals(contracts), [*MODEL, "deal_day"], "actual_price", "market_price")
+    names = [name_key(name).alias(name) for name in MODEL]
+    named = loans.select("contract_no", "transfer_date", "approved_amount", *names)
+    return join_as_of(named, medians.drop("row_count"), MODEL, "transfer_date", "deal_day").select(
         "contract_no",
         "transfer_date",
         F.col("deal_day").alias("price_day"),
@@ -51,9 +53,33 @@ def loan_market_value(loans: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def running_exposure(contracts: DataFrame) -> DataFrame:
     """Each priced item with its contract's collateral up to that moment and in all, and its share of the whole."""
-    items = _under_contract(contracts.where(is_priced())).select("contract_num", "form_id", "transaction_date", "actual_price")
-    running = with_running_total(items, ["contract_num"], "transaction_date", "actual_price")
-    return running.withColumn("share", F.col("actual_price") / F.col("total")).withColumnRenamed("total", "contract_total")
+    items = contracts.where(is_priced()).select("contract_num", "form_id", "transaction_date", "actual_price")
+    running = with_running_total(_under_contract(items), ["contract_num"], "transaction_date", "actual_price")
+    shared_out = running.withColumn("share", F.col("actual_price") / F.col("total"))
+    return shared_out.withColumnRenamed("total", "contract_total")
+
+
+def loan_book(forms: DataFrame) -> DataFrame:
+    """Per type of goods and day with a change: what was paid out, what fell due, and what is then still running.
+
+    A loan is an active form with a positive payout and term. It runs from its UTC day until the day before it falls
+    due. The window sees one row per day, so the calendar bounds the work for one type.
+    """
+    amount, nothing, start = F.col("received_amount"), F.lit(0), utc_day("transaction_date")
+    loans = forms.where(is_active() & F.isnotnull("transaction_date") & (amount > 0) & (F.col("duration") > 0))
+    events = loans.select("type", amount, F.posexplode(F.array(start, F.date_add(start, "duration"))))
+    opens, so_far = F.col("pos") == 0, Window.partitionBy("type").orderBy("day")
+    daily = events.groupBy("type", F.col("col").alias("day")).agg(
+        F.sum(F.when(opens, amount).otherwise(nothing)).cast(MONEY_TOTAL).alias("paid_out"),
+        F.sum(F.when(opens, nothing).otherwise(amount)).cast(MONEY_TOTAL).alias("fell_due"),
+        F.sum(F.when(opens, 1).otherwise(-1)).alias("running_loans"),
+    )
+    return daily.withColumns(
+        {
+            "running_loans": F.sum("running_loans").over(so_far),
+            "running_amount": F.sum(F.col("paid_out") - F.col("fell_due")).over(so_far).cast(MONEY_TOTAL),
+        }
+    )
 
 
 def store_daily_sketches(contracts: DataFrame, warehouse: Warehouse) -> DataFrame:

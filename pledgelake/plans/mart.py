@@ -16,7 +16,7 @@ from pledgelake.operators.columns import cast_columns
 from pledgelake.operators.dating import derive_product_year
 from pledgelake.operators.filters import extract_priced, filter_usable_amount
 from pledgelake.operators.grading import grade_by_keyword, impute_median
-from pledgelake.operators.keyed import replace_keys
+from pledgelake.operators.keyed import merge_upsert
 from pledgelake.operators.lookups import join_color_segment
 from pledgelake.plans.bronze import BRONZE
 from pledgelake.schemas import PRICING_MART, SOURCE_CONTRACT, STAGED_CONTRACT
@@ -86,10 +86,10 @@ def apply_corrections(corrections: DataFrame, palette: DataFrame, codes: DataFra
     """
     corrections = materialize(corrections.where(F.isnotnull("form_id")))
     corrected_ids, priced = corrections.select("form_id"), extract_priced(corrections)
-    bronze = replace_keys(warehouse.read(BRONZE), corrected_ids, priced, "form_id")
+    bronze = merge_upsert(warehouse.read(BRONZE), priced, "form_id", keys=corrected_ids)
     stored = warehouse.read(MART).drop("condition_score", "condition_segment")
     unfilled = stored.withColumn("score", label_score(F.col("condition")))
-    scored = replace_keys(unfilled, corrected_ids, SilverModels(priced, palette, codes).scored, "form_id")
+    scored = merge_upsert(unfilled, SilverModels(priced, palette, codes).scored, "form_id", keys=corrected_ids)
     drafts = [warehouse.draft(BRONZE, bronze), warehouse.draft(MART, impute_median(scored).select(*PRICING_MART.names))]
     for draft in drafts:
         warehouse.publish(draft)

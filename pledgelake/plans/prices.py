@@ -29,8 +29,9 @@ def deals(contracts: DataFrame, names: tuple[str, ...] = MODEL) -> DataFrame:
 
 def dated_deals(contracts: DataFrame, names: tuple[str, ...] = MODEL) -> DataFrame:
     """The deals that have a date, with their ``deal_day`` and ``month``."""
-    dated = deals(contracts.where(F.isnotnull("transaction_date")), names)
-    return dated.withColumns({"deal_day": calendar_day("transaction_date"), "month": calendar_month("transaction_date")})
+    time = F.col("transaction_date")
+    dated = deals(contracts.where(time.isNotNull()), names)
+    return dated.withColumns({"deal_day": calendar_day(time), "month": calendar_month(time)})
 
 
 def price_guide(contracts: DataFrame) -> DataFrame:

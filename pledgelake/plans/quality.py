@@ -1,4 +1,4 @@
-"""Finding what is wrong with the sources and the lookups before a build does."""
+"""Finding what is wrong with the source tables before a build does."""
 
 from dataclasses import replace
 from functools import reduce
@@ -7,14 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.amounts import effective_price
-from pledgelake.functions.conditions import keyword_score
 from pledgelake.functions.times import calendar_month
 from pledgelake.operators.checks import names_that_apply, repeated_keys, require_row_count
-from pledgelake.operators.dating import classify_stamp
 from pledgelake.operators.filters import is_active, is_confirmed, is_priced
-from pledgelake.operators.joins import attach
-from pledgelake.operators.lookups import upper_cased_pairs
-from pledgelake.operators.profiles import frequent_values
 from pledgelake.plans.daily_build import POSITIVE_ESTIMATE, STAGING_CHECKS
 from pledgelake.schemas import LOAN_FORM, MONEY, TEXT, amended
 from pledgelake.sources.scratch import materialize
@@ -29,7 +24,9 @@ QUARANTINED_FORMS = Table("quarantine.forms", amended(LOAN_FORM, amount=MONEY, r
 
 def source_report(**tables: DataFrame) -> DataFrame:
     """The outcome of every source check on each of the named tables."""
-    reports = [SOURCE_CHECKS.failures(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
+    reports = [
+        SOURCE_CHECKS.failures(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    ]
     return reduce(DataFrame.union, reports).withColumn("passed", F.col("failures") == 0)
 
 
@@ -69,7 +66,7 @@ def quarantine_forms(forms: DataFrame, warehouse: Warehouse) -> DataFrame:
         **{f"{column}_null": F.isnull(column) for column in STAGING_CHECKS.not_null},
         "amount_not_positive": effective_price() <= 0,
     }
-    judged = attach(checked, repeated, ["form_id"], "left").select(
+    judged = checked.join(repeated, "form_id", "left").select(
         *forms.columns,
         effective_price().cast(MONEY).alias("amount"),
         F.array_join(names_that_apply(rules), ",").alias("reasons"),
@@ -86,53 +83,15 @@ def quarantine_forms(forms: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def extract_funnel(contracts: DataFrame) -> DataFrame:
     """Per month: the source rows, and how many each filter of the extract drops or lets through."""
-    fate = F.when(is_priced(), "extracted").when(is_active() & is_confirmed(), "no_price").when(is_active(), "unconfirmed")
+    fate = (
+        F.when(is_priced(), "extracted")
+        .when(is_active() & is_confirmed(), "no_price")
+        .when(is_active(), "unconfirmed")
+        .otherwise("inactive")
+    )
     fates = ("inactive", "unconfirmed", "no_price", "extracted")
     return (
-        contracts.select(calendar_month("transaction_date").alias("month"), fate.otherwise("inactive").alias("fate"))
+        contracts.select(calendar_month("transaction_date").alias("month"), fate.alias("fate"))
         .groupBy("month")
         .agg(F.count("*").alias("source_rows"), *(F.count_if(F.col("fate") == name).alias(name) for name in fates))
     )
-
-
-def lookup_conflicts(contracts: DataFrame, palette: DataFrame, codes: DataFrame) -> DataFrame:
-    """The keys that a lookup repeats, and how many priced contracts each would repeat in the mart."""
-    priced = contracts.where(is_priced())
-    of_palette = _conflicts("color_palette", upper_cased_pairs(palette), upper_cased_pairs(priced))
-    return of_palette.union(_conflicts("year_codes", codes, classify_stamp(priced)))
-
-
-def _conflicts(name: str, lookup: DataFrame, contracts: DataFrame) -> DataFrame:
-    *key, value = lookup.columns
-    repeated = (
-        lookup.dropna(subset=key)
-        .groupBy(*key)
-        .agg(F.count("*").alias("lookup_rows"), F.count_distinct(F.struct(value)).alias("distinct_values"))
-        .where(F.col("lookup_rows") > 1)
-    )
-    uses = contracts.groupBy(*key).agg(F.count("*").alias("contract_rows"))
-    conflicts = attach(repeated, uses, key, "left").fillna(0, ["contract_rows"])
-    return conflicts.withColumnsRenamed(dict(zip(key, ("key_a", "key_b")))).select(F.lit(name).alias("lookup"), "*")
-
-
-def priced_pairs(contracts: DataFrame) -> DataFrame:
-    """The ``row_count`` and ``price_total`` of the priced contracts per upper-cased brand and colour."""
-    pairs = upper_cased_pairs(contracts.where(is_priced())).groupBy("brand", "color")
-    return pairs.agg(F.count("*").alias("row_count"), F.sum("actual_price").alias("price_total"))
-
-
-def palette_gaps(contracts: DataFrame, palette: DataFrame) -> DataFrame:
-    """The priced pairs of brand and colour that the palette lacks, and whether only padding keeps them from it."""
-    pair = ["brand", "color"]
-    known = upper_cased_pairs(palette).select(*pair).dropna()
-    trimmed = {"trimmed_brand": F.trim("brand"), "trimmed_color": F.trim("color")}
-    near_misses = known.withColumns(trimmed).select(*trimmed, F.lit(True).alias("trim_would_match")).distinct()
-    gaps = attach(priced_pairs(contracts).dropna(subset=pair), known, pair, "left_anti").withColumns(trimmed)
-    return attach(gaps, near_misses, list(trimmed), "left").drop(*trimmed).fillna(False, ["trim_would_match"])
-
-
-def frequent_ungraded(contracts: DataFrame, share: float = 0.01, tolerance: float = 0.002) -> DataFrame:
-    """The wordings that make up at least ``share`` of the conditions that no keyword rule grades."""
-    wording = F.when(keyword_score("condition").isNull(), F.trim(F.lower("condition")))
-    frequent = frequent_values(contracts.select(wording.alias("wording")), "wording", share, tolerance)
-    return frequent.withColumnRenamed("total_rows", "ungraded_rows")

@@ -1,4 +1,4 @@
-"""Holding tables, rule sets and lookups against each other."""
+"""Holding tables and rule sets against each other."""
 
 import logging
 
@@ -12,9 +12,7 @@ from pledgelake.operators.checks import repeated_keys
 from pledgelake.operators.columns import cast_columns
 from pledgelake.operators.dating import audit_stamp_year, decode_letter_stamp, decode_serial_year
 from pledgelake.operators.diff import diff_totals, key_counts, table_diff
-from pledgelake.operators.lookups import join_color_segment, single_valued_palette
 from pledgelake.operators.ordering import preview
-from pledgelake.plans.quality import priced_pairs
 from pledgelake.rules import LETTER_BRAND, SERIAL_BRAND
 from pledgelake.schemas import MONEY, SOURCE_CONTRACT, amended
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -32,10 +30,9 @@ def compare_tables(warehouse: Warehouse, new_name: str, old_name: str, key: str
     Keys that a table repeats can't be compared and are listed apart. The totals and first differences are logged.
     """
     new, old = warehouse.read(new_name), warehouse.read(old_name)
-    repeated = [
-        repeated_keys(rows, key).withColumn("table_name", F.lit(name)) for name, rows in ((new_name, new), (old_name, old))
-    ]
-    if left_out := warehouse.replace(UNCOMPARED_FORMS, repeated[0].union(repeated[1])).count():
+    in_new = repeated_keys(new, key).withColumn("table_name", F.lit(new_name))
+    in_old = repeated_keys(old, key).withColumn("table_name", F.lit(old_name))
+    if left_out := warehouse.replace(UNCOMPARED_FORMS, in_new.union(in_old)).count():
         log.warning("left %d repeated keys out of the comparison; see %s", left_out, UNCOMPARED_FORMS.name)
     differences = warehouse.replace(DIFFERENCES, table_diff(new, old, key))
     warehouse.replace(DIFFERENCES_CSV, differences)
@@ -77,7 +74,8 @@ def grader_agreement(forms: DataFrame) -> DataFrame:
 
 def decoder_agreement(forms: DataFrame, codes: DataFrame) -> DataFrame:
     """How well each brand's stamp decoder recovers the years that appraisers entered, when it can't see them."""
-    blinded = forms.withColumns({"entered": year_number(F.trim("product_year")), "product_year": F.lit(None).cast("string")})
+    entered = year_number(F.trim("product_year"))
+    blinded = forms.withColumns({"entered": entered, "product_year": F.lit(None).cast("string")})
     decoded = (
         blinded.where(F.col("brand").isin(SERIAL_BRAND, LETTER_BRAND) & F.isnotnull("entered"))
         .transform(decode_serial_year)
@@ -106,15 +104,3 @@ def decoder_agreement(forms: DataFrame, codes: DataFrame) -> DataFrame:
         figures("era", LETTER_BRAND, "era_gap"),
     )
     return gaps.agg(lines.alias("lines")).select(F.inline("lines"))
-
-
-def palette_change_impact(contracts: DataFrame, old_palette: DataFrame, new_palette: DataFrame) -> DataFrame:
-    """Per brand, the priced contracts and value that would move between colour segments under a new palette."""
-    pairs = priced_pairs(contracts)
-    for name, palette in (("old_segment", old_palette), ("new_segment", new_palette)):
-        pairs = join_color_segment(pairs, single_valued_palette(palette)).withColumnRenamed("color_segment", name)
-    return (
-        pairs.where(F.col("old_segment") != F.col("new_segment"))
-        .groupBy("brand", "old_segment", "new_segment")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("price_total").alias("price_total"))
-    )

@@ -1,29 +1,53 @@
 """Merging a batch into a stored, partitioned table that has one row per key."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pledgelake.operators.keyed import merge_upsert
+from pledgelake.operators.keyed import dedup_keep_last, merge_upsert
 from pledgelake.sources.scratch import staged
-from pledgelake.sources.warehouse import Table, Warehouse
+from pledgelake.sources.warehouse import Table, Warehouse, in_partitions, partition_name
+
 
+def upsert(
+    warehouse: Warehouse,
+    table: Table,
+    batch: DataFrame,
+    order: Sequence[str],
+    summed: Sequence[str] = (),
+    notes: Mapping | None = None,
+) -> None:
+    """Replace or insert the last row of each key of ``batch``, all or nothing. The key is the table's ``cluster_by``.
 
-def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
-    """Replace or insert the rows of ``batch``, which must be unique in the table's ``cluster_by`` key, all or nothing.
+    The last row is the one with the greatest ``order``. If the table stores those columns, its own row competes too,
+    so batches may come in any order; otherwise an incoming row always wins. The ``summed`` columns add up over all
+    competing rows.
 
-    Only the partitions that gain a row or hold an incoming key are rewritten; the second kind matters because an
-    update can move a row to another partition. Finding them reads just the key column. An empty batch writes
-    nothing and creates no table.
+    Only the partitions that an incoming row names, or that hold an incoming key, are rewritten; the second kind
+    matters because an update can move a row to another partition. Finding them reads just two columns of the table
+    and of the batch, so the batch must give the same rows twice. An empty batch writes nothing and creates no table.
     """
-    key, partition = table.cluster_by, F.col(table.partition_by).cast("string")
+    key, partition = table.cluster_by, partition_name(table.partition_by)
     stored = warehouse.read(table)
-    with staged(batch) as rows:
-        holding = stored.join(rows, key, "left_semi").select(partition)
-        touched = [value for (value,) in rows.select(partition).union(holding).distinct().collect()]
+    with staged(batch.select(key, table.partition_by).distinct()) as incoming:
+        holding = stored.join(incoming, key, "left_semi").select(partition)
+        touched = [name for (name,) in incoming.select(partition).union(holding).distinct().collect()]
         if not touched:
             return
-        if warehouse.ensure(table):
-            is_touched = F.when(partition.isNull(), None in touched).otherwise(partition.isin(touched))
-            warehouse.append(table, merge_upsert(stored.where(is_touched), rows, key), replacing=touched)
+        has_layout = warehouse.ensure(table)
+        if has_layout:
+            stored = stored.where(in_partitions(table.partition_by, touched))
+        if set(order) <= set(stored.columns):
+            batch = batch.unionByName(stored.join(incoming, key, "left_semi"))
+        merged = merge_upsert(stored, dedup_keep_last(batch, key, order, summed), key, keys=incoming)
+
+        notes = {**(notes or {}), "rewritten": touched}
+        if has_layout:
+            warehouse.append(table, merged, replacing=touched, notes=notes)
         else:
-            warehouse.replace(table, merge_upsert(stored, rows, key))
+            warehouse.replace(table, merged, notes=notes)
+
+
+def rewritten_partitions(warehouse: Warehouse, table: Table) -> list[str | None]:
+    """The partitions whose rows the table's latest upsert may have changed."""
+    return warehouse.notes(table).get("rewritten", [])

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.operators.diff import common_keys, diff_summary
-from pledgelake.plans import legacy, reconciliation
+from pledgelake.operators.diff import common_keys, diff_summary, frequent_changes, table_diff
+from pledgelake.plans import legacy, reconciliation, upkeep
 from pledgelake.plans.lookups import lookup_from_documents
 from pledgelake.plans.mart import MART, mart_rows
 from pledgelake.session import side_by_side
@@ -36,6 +36,11 @@ def gold_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumnsRenamed({"changed_keys": "changed_forms", "compared_keys": "compared_forms"})
 
 
+def gold_diff_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's ten most frequent changes between the two gold tables, which show where the rules differ."""
+    return frequent_changes(table_diff(_older_gold(spark, data_dir), _mart(spark, data_dir), "form_id"), places=10)
+
+
 def source_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which the wide forms table and the contract source disagree, before any rule is applied."""
     forms, contracts = read_inputs(spark, data_dir, "loan_forms", "source_contracts")
@@ -68,4 +73,4 @@ def palette_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced contracts that would change colour segment if the JSON palette replaced the lookup table."""
     contracts, current = read_inputs(spark, data_dir, "source_contracts", "color_palette")
     proposed = lookup_from_documents(read_input(spark, data_dir, "mapping_documents"), "palette")
-    return reconciliation.palette_change_impact(contracts, current, proposed)
+    return upkeep.palette_change_impact(contracts, current, proposed)

@@ -29,6 +29,12 @@ _GOLD_CELLS = _cell_pairs(LEGACY_GOLD, PRICING_MART)
 
 GOLD_TABLE_DIFF = f"SELECT * {_GOLD_CELLS} WHERE new_value <> old_value"
 
+GOLD_DIFF_PATTERNS = f"""
+    SELECT *,
+        row_number() OVER (PARTITION BY "column" ORDER BY changed_cells DESC, new_value, old_value)::INTEGER AS place
+    FROM (SELECT "column", new_value, old_value, count(*) AS changed_cells FROM ({GOLD_TABLE_DIFF}) GROUP BY ALL)
+    QUALIFY place <= 10"""
+
 GOLD_DIFF_SUMMARY = f"""
     WITH cells AS MATERIALIZED ({_GOLD_CELLS}),
     lines AS (
@@ -58,7 +64,8 @@ SOURCE_TABLE_DIFF = f"""
 
 FORM_KEY_COVERAGE = """
     SELECT form_id, coalesce(in_source, 0) AS source_rows, coalesce(in_wide, 0) AS wide_rows,
-        CASE WHEN in_source IS NULL THEN 'wide_only' WHEN in_wide IS NULL THEN 'source_only' ELSE 'both' END AS presence,
+        CASE WHEN in_source IS NULL THEN 'wide_only' WHEN in_wide IS NULL THEN 'source_only' ELSE 'both' END
+            AS presence,
         source_rows = 1 AND wide_rows = 1 AS comparable
     FROM (SELECT form_id, count(*) AS in_source FROM source_contracts GROUP BY form_id)
     FULL JOIN (SELECT form_id, count(*) AS in_wide FROM loan_forms GROUP BY form_id) USING (form_id)

@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.plans import feed, feed_reports
-from pledgelake.sources.feed_responses import invalid_responses, land_responses, response_rows, scan_responses
+from pledgelake.sources.feed_responses import (
+    invalid_responses,
+    land_responses,
+    response_rows,
+    scan_responses,
+    scan_responses_as_sent,
+)
 from pledgelake.sources.scratch import scratch_folder
 from pledgelake.sources.tables import read_input, read_inputs
 from pledgelake.sources.warehouse import Warehouse
 
 
-def _landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landing_folder(spark: SparkSession, data_dir: str) -> str:
     folder = f"{scratch_folder(spark, 'landing')}/responses"
     land_responses(read_input(spark, data_dir, "feed_responses"), folder)
-    return scan_responses(spark, folder)
+    return folder
+
+
+def _landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_responses(spark, _landing_folder(spark, data_dir))
 
 
 def daily_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -53,6 +63,11 @@ def feed_invalid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_responses(_landed_responses(spark, data_dir)).join(asked_for, "response_id")
 
 
+def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's feed rows have each key, to catch headings that the service renames, drops or adds."""
+    return feed_reports.key_drift(scan_responses_as_sent(spark, _landing_folder(spark, data_dir)))
+
+
 def feed_rows_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed rows that have a contract number, stripped, with amounts and dates parsed."""
     return feed.clean_feed_rows(read_input(spark, data_dir, "feed_rows"))

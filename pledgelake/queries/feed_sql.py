@@ -10,7 +10,9 @@ _FIELDS = ", ".join(FEED_KEYS)
 
 RESPONSES = """
     SELECT *, coalesce(
-        json_type(row_list) = 'ARRAY' AND NOT list_contains([json_type(row) IS NOT DISTINCT FROM 'OBJECT' FOR row IN rows], false), false
+        json_type(row_list) = 'ARRAY'
+            AND NOT list_contains([json_type(row) IS NOT DISTINCT FROM 'OBJECT' FOR row IN rows], false),
+        false
     ) AS is_valid
     FROM (
         SELECT *, try_cast(body AS JSON) -> '$.query_result.data.rows' AS row_list, row_list -> '$[*]' AS rows
@@ -28,11 +30,19 @@ RESPONSE_ROWS = f"""
 FEED_RESPONSE_ROWS = f"SELECT * EXCLUDE (fetched_at) FROM ({RESPONSE_ROWS})"
 
 FEED_INVALID_RESPONSES = f"""
-    SELECT response_id, fetched_at,
-        if(NOT json_valid(body) OR json_type(row_list) NOT IN ('ARRAY', 'NULL'), 'malformed', 'no_row_list') AS fault,
+    SELECT response_id, fetched_at, if(NOT json_valid(body), 'malformed', 'no_row_list') AS fault,
         range_start, range_end
     FROM ({RESPONSES}) WHERE NOT is_valid"""
 
+FEED_KEY_DRIFT = f"""
+    WITH sent AS (SELECT {utc("fetched_at")}::DATE AS day, unnest(rows) AS row FROM ({RESPONSES}) WHERE is_valid),
+    keyed AS (SELECT day, json_keys(row) AS keys FROM sent),
+    expected(feed_column, feed_key) AS (VALUES {", ".join(map(str, FEED_KEYS.items()))}),
+    listed AS (SELECT day, unnest(keys) AS feed_key FROM keyed UNION SELECT day, feed_key FROM keyed, expected)
+    SELECT day, feed_key, feed_column, count(*) FILTER (feed_key IN keys) AS rows_with_key, count(*) AS source_rows
+    FROM listed JOIN keyed USING (day) LEFT JOIN expected USING (feed_key)
+    GROUP BY ALL"""
+
 
 def _stripped_rows(raw: str) -> str:
     fields = ", ".join(f"nullif({stripped(name)}, '') AS {name}" for name in FEED_KEYS)
@@ -90,7 +100,8 @@ FEED_INGEST_COUNTERS = f"""
 _DIFFERENCES = " + ".join(f"(new.{name} IS DISTINCT FROM old.{name})::INTEGER" for name in FEED_KEYS)
 FEED_MERGE_CHANGES = f"""
     SELECT contract_no,
-        CASE WHEN changed_fields IS NULL THEN 'insert' WHEN changed_fields = 0 THEN 'unchanged' ELSE 'update' END AS action,
+        CASE WHEN changed_fields IS NULL THEN 'insert' WHEN changed_fields = 0 THEN 'unchanged' ELSE 'update' END
+            AS action,
         changed_fields, old_date, new_date, action = 'update' AND old_date IS DISTINCT FROM new_date AS moved
     FROM (
         SELECT new.contract_no, if(old.contract_no IS NULL, NULL, {_DIFFERENCES}) AS changed_fields,

@@ -5,7 +5,8 @@ from pledgelake.schemas import ITEM_COLUMNS
 
 
 def _word_caps(column: str) -> str:
-    spaced = f"regexp_replace(regexp_replace({stripped(column)}, '{WHITE_SPACE}+', ' ', 'g'), ' ?([/.-]) ?', '\\1', 'g')"
+    single_spaced = f"regexp_replace({stripped(column)}, '{WHITE_SPACE}+', ' ', 'g')"
+    spaced = f"regexp_replace({single_spaced}, ' ?([/.-]) ?', '\\1', 'g')"
     runs = r"regexp_extract_all(word, '[\p{Lu}\p{Ll}\p{Lt}]+|.')"
     titled = f"array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN {runs}], '')"
     return rf"""

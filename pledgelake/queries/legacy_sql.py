@@ -64,7 +64,8 @@ PERCENT_SCORE = f"""if(upper(brand) = 'HERMES', 97, [100, 99, 97, 92, 87, 82, 75
 ], true)])"""
 
 CONDITION_PERCENT_GRADES = f"""
-    SELECT *, {GRADE_LABEL} AS label FROM (SELECT form_id, brand, condition, {PERCENT_SCORE} AS score FROM loan_forms)"""
+    SELECT *, {GRADE_LABEL} AS label
+    FROM (SELECT form_id, brand, condition, {PERCENT_SCORE} AS score FROM loan_forms)"""
 
 SERIAL_YEAR = rf"""CASE
     WHEN {STAMP} IS NULL
@@ -96,7 +97,8 @@ def with_letter_year(rows: str) -> str:
         clues AS (
             SELECT *, if(regexp_matches(text, '2008 */ *L'), '2018', {_free("text", _YEAR)}) AS stated,
                 coalesce(
-                    {found("text", "([A-Z]) ?SQUARE", 1)} || ' Square', {found("text", "([A-Z]) ?CIRCLE", 1)} || ' Circle'
+                    {found("text", "([A-Z]) ?SQUARE", 1)} || ' Square',
+                    {found("text", "([A-Z]) ?CIRCLE", 1)} || ' Circle'
                 ) AS shaped,
                 if(regexp_matches(text, '\p{{Nd}}|^.$'), {found("text", "[A-Z]")}, NULL) AS plain
             FROM mended

@@ -6,7 +6,8 @@ CONDITION_BAND_CUTS = f"""
     WITH scores AS MATERIALIZED (SELECT {KEYWORD_SCORE} AS score FROM ({PRICED_CONTRACTS}) WHERE score IS NOT NULL),
     splits AS (
         SELECT low.score AS low_end, medium.score AS medium_end
-        FROM (SELECT DISTINCT score FROM scores) low JOIN (SELECT DISTINCT score FROM scores) medium ON low.score < medium.score
+        FROM (SELECT DISTINCT score FROM scores) low
+        JOIN (SELECT DISTINCT score FROM scores) medium ON low.score < medium.score
         WHERE medium.score < (SELECT max(score) FROM scores)
     ),
     bands AS (

@@ -69,6 +69,11 @@ def contract_running_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.running_exposure(read_input(spark, data_dir, "source_contracts"))
 
 
+def loan_book_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money lent against each type of goods, day by day: paid out, fallen due and still running."""
+    return loans.loan_book(read_input(spark, data_dir, "loan_forms"))
+
+
 def approx_active_contracts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a sketch per day, and estimate from those the distinct contracts per day and per trailing 30 days."""
     contracts = read_input(spark, data_dir, "source_contracts")

@@ -1,7 +1,7 @@
 """What the queries of ``prices`` return, in DuckDB SQL."""
 
 from pledgelake.queries.build_sql import PRICING_MART
-from pledgelake.queries.shared_sql import PRICED, PRICED_CONTRACTS, found, named
+from pledgelake.queries.shared_sql import PRICED, PRICED_CONTRACTS, found, named, utc
 
 DEALS = named(PRICED_CONTRACTS)
 DATED_DEALS = f"""
@@ -66,7 +66,8 @@ TOP_MODELS_BY_MONTH = f"""
 ESTIMATE_ACCURACY = f"""
     SELECT upper(trim(brand, ' ')) AS brand, date_trunc('month', transaction_date)::DATE AS month,
         count(*) AS row_count, avg(miss / actual_price) AS mean_error,
-        median(estimate_amount / actual_price) AS median_ratio, count(*) FILTER (10 * miss <= actual_price) AS close_rows
+        median(estimate_amount / actual_price) AS median_ratio,
+        count(*) FILTER (10 * miss <= actual_price) AS close_rows
     FROM (
         SELECT *, abs(estimate_amount::BIGINT - actual_price) AS miss FROM ({PRICED_CONTRACTS})
         WHERE estimate_amount > 0 AND transaction_date IS NOT NULL AND trim(brand, ' ') <> ''
@@ -88,7 +89,8 @@ TRAILING_COMPARABLES = f"""
         max(actual_price) OVER earlier AS high_price
     FROM ({DATED_DEALS})
     WINDOW earlier AS (
-        PARTITION BY brand, model ORDER BY deal_day RANGE BETWEEN INTERVAL 90 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
+        PARTITION BY brand, model ORDER BY deal_day
+        RANGE BETWEEN INTERVAL 90 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
     )"""
 
 LATEST_COMPARABLES = f"""
@@ -120,17 +122,35 @@ LOAN_MARKET_VALUE = f"""
     SELECT contract_no, transfer_date, max(deal_day) AS price_day, arg_max(day_price, deal_day) AS market_price,
         if(isfinite(approved_amount), approved_amount / market_price, NULL) AS advance_rate
     FROM feed_target loans
-    LEFT JOIN (SELECT brand, model, deal_day, median(actual_price) AS day_price FROM ({DATED_DEALS}) GROUP BY ALL) market
+    LEFT JOIN (
+        SELECT brand, model, deal_day, median(actual_price) AS day_price FROM ({DATED_DEALS}) GROUP BY ALL
+    ) market
         ON market.brand = upper(trim(loans.brand, ' ')) AND market.model = upper(trim(loans.model, ' '))
         AND deal_day <= transfer_date
     GROUP BY contract_no, transfer_date, approved_amount"""
 
 CONTRACT_RUNNING_EXPOSURE = f"""
     SELECT *,
-        (sum(actual_price) OVER (PARTITION BY contract_num ORDER BY transaction_date NULLS LAST))::BIGINT AS running_total,
+        (sum(actual_price) OVER (PARTITION BY contract_num ORDER BY transaction_date NULLS LAST))::BIGINT
+            AS running_total,
         (sum(actual_price) OVER (PARTITION BY contract_num))::BIGINT AS contract_total,
         actual_price / contract_total AS share
     FROM (
-        SELECT trim(contract_num, ' ') AS contract_num, form_id, transaction_date, actual_price FROM ({PRICED_CONTRACTS})
+        SELECT trim(contract_num, ' ') AS contract_num, form_id, transaction_date, actual_price
+        FROM ({PRICED_CONTRACTS})
     )
     WHERE contract_num <> ''"""
+
+LOAN_BOOK_BY_DAY = f"""
+    WITH loans AS (
+        SELECT type, received_amount AS amount, {utc("transaction_date")}::DATE AS opened, opened + duration AS due
+        FROM loan_forms WHERE status = 1 AND transaction_date IS NOT NULL AND received_amount > 0 AND duration > 0
+    ),
+    days(type, day) AS (SELECT type, opened FROM loans UNION SELECT type, due FROM loans)
+    SELECT days.type, day,
+        sum(if(opened = day, amount, 0))::DECIMAL(32, 2) AS paid_out,
+        sum(if(due = day, amount, 0))::DECIMAL(32, 2) AS fell_due,
+        count(*) FILTER (due > day) AS running_loans,
+        sum(if(due > day, amount, 0))::DECIMAL(32, 2) AS running_amount
+    FROM days JOIN loans ON days.type IS NOT DISTINCT FROM loans.type AND day BETWEEN opened AND due
+    GROUP BY ALL"""

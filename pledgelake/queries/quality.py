@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.operators import profiles
 from pledgelake.operators.filters import filter_category
-from pledgelake.plans import legacy, quality
+from pledgelake.plans import legacy, quality, upkeep
 from pledgelake.sources.tables import read_input, read_inputs, read_mart_inputs
 from pledgelake.sources.warehouse import Warehouse
 
@@ -41,13 +41,23 @@ def extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of both lookups, and how many contracts each would multiply in the mart."""
-    return quality.lookup_conflicts(*read_mart_inputs(spark, data_dir))
+    return upkeep.lookup_conflicts(*read_mart_inputs(spark, data_dir))
 
 
 def palette_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of brand and colour that the palette lacks, with the value that depends on them."""
     contracts, palette = read_inputs(spark, data_dir, "source_contracts", "color_palette")
-    return quality.palette_gaps(contracts, palette)
+    return upkeep.palette_gaps(contracts, palette)
+
+
+def year_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stamp letter's year in the code table against the year that appraisers usually enter for it."""
+    return upkeep.audit_year_codes(*read_inputs(spark, data_dir, "source_contracts", "year_codes"))
+
+
+def condition_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of keyword rules that match the same conditions, so that only their order decides the grade."""
+    return upkeep.rule_overlaps(read_input(spark, data_dir, "source_contracts"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +82,4 @@ def condition_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_ungraded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent condition wordings that no keyword rule grades, as candidates for new rules."""
-    return quality.frequent_ungraded(read_input(spark, data_dir, "source_contracts"))
+    return upkeep.frequent_ungraded(read_input(spark, data_dir, "source_contracts"))

@@ -1,7 +1,7 @@
 """What the queries of ``quality`` return, in DuckDB SQL."""
 
 from pledgelake.queries.build_sql import with_stamp_key
-from pledgelake.queries.shared_sql import ACTIVE_BAGS, PRICED, PRICED_CONTRACTS
+from pledgelake.queries.shared_sql import ACTIVE_BAGS, KEYWORD_PATTERNS, KEYWORD_SCORE, PRICED, PRICED_CONTRACTS
 from pledgelake.schemas import LOAN_FORM, TEXT
 
 _SOURCES = ("source_contracts", "loan_forms")
@@ -91,7 +91,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{field.name}' AS column_name, {position} AS position, '{field.dataType.simpleString()}' AS data_type,
         count({field.name}) AS non_null_count, count(*) FILTER ({field.name} IS NULL) AS null_count,
-        count(*) FILTER ({f"regexp_full_match({field.name}, ' *')" if field.dataType == TEXT else "false"}) AS blank_count
+        count(*) FILTER ({f"regexp_full_match({field.name}, ' *')" if field.dataType == TEXT else "false"})
+            AS blank_count
     FROM loan_forms"""
     for position, field in enumerate(LOAN_FORM, 1)
 )
@@ -105,3 +106,35 @@ CONDITION_VALUE_COUNTS = f"""
     SELECT condition, count(condition) AS value_count, count(*) AS row_count,
         rank() OVER (ORDER BY count(condition)) AS rarity_rank
     FROM ({ACTIVE_BAGS}) GROUP BY condition"""
+
+YEAR_CODE_AUDIT = rf"""
+    WITH entered AS (
+        SELECT shape_type, letter, product_year::INTEGER AS entered_year, count(*) AS forms
+        FROM ({with_stamp_key("FROM source_contracts")})
+        WHERE upper(trim(brand, ' ')) = 'HERMES' AND letter IS NOT NULL
+            AND regexp_matches(product_year, '^ *\d{{4}} *$') AND NOT regexp_matches(year_stamp_holo_dc, '(19|20)\d\d')
+        GROUP BY ALL
+    ),
+    listed AS (
+        SELECT shape_type, letter, min(year) AS code_year FROM year_codes
+        WHERE shape_type IS NOT NULL AND letter IS NOT NULL GROUP BY ALL
+    )
+    SELECT shape_type, letter, code_year, first(entered_year ORDER BY forms DESC, entered_year) AS usual_year,
+        coalesce(sum(forms), 0)::BIGINT AS dated_forms,
+        coalesce(sum(forms) FILTER (entered_year = code_year), 0)::BIGINT AS agreeing_forms,
+        CASE
+            WHEN dated_forms = 0 THEN 'untested'
+            WHEN code_year IS NULL THEN 'missing'
+            ELSE if(code_year = usual_year, 'confirmed', 'disputed')
+        END AS finding
+    FROM entered FULL JOIN listed USING (shape_type, letter)
+    GROUP BY shape_type, letter, code_year"""
+
+_KEYWORD_RULES = ", ".join(f"({score}, '{pattern}')" for score, pattern in KEYWORD_PATTERNS.items())
+CONDITION_RULE_OVERLAPS = f"""
+    SELECT score, overruled_score, count(*) AS row_count,
+        first(condition ORDER BY length(condition), condition) AS example
+    FROM (SELECT condition, {KEYWORD_SCORE} AS score FROM source_contracts)
+    JOIN (VALUES {_KEYWORD_RULES}) rules(overruled_score, pattern)
+        ON overruled_score <> score AND regexp_matches(lower(condition), pattern)
+    GROUP BY ALL"""

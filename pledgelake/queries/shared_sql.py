@@ -30,17 +30,22 @@ def named(rows: str) -> str:
         FROM ({rows}) WHERE trim(brand, ' ') <> '' AND trim(model, ' ') <> ''"""
 
 
-KEYWORD_SCORE = """CASE
-    WHEN regexp_matches(lower(condition), '100|^new$') THEN 100
-    WHEN regexp_matches(lower(condition), '99|unused') THEN 99
-    WHEN regexp_matches(lower(condition), '95-98|premium|like new') THEN 97
-    WHEN regexp_matches(lower(condition), '94-90|standard|good') THEN 92
-    WHEN regexp_matches(lower(condition), '89-85|fair') THEN 87
-    WHEN regexp_matches(lower(condition), '84-80|aged|poor') THEN 82
-    WHEN regexp_matches(lower(condition), '79-70|worn|damaged') THEN 75
-    WHEN regexp_matches(lower(condition), '69-60|restore|breakage') THEN 65
-    WHEN regexp_matches(lower(condition), 'reconsideration|59') THEN 59
-END"""
+# Each score with the keywords that earn it, in the order in which they are tried.
+KEYWORD_PATTERNS = {
+    100: "100|^new$",
+    99: "99|unused",
+    97: "95-98|premium|like new",
+    92: "94-90|standard|good",
+    87: "89-85|fair",
+    82: "84-80|aged|poor",
+    75: "79-70|worn|damaged",
+    65: "69-60|restore|breakage",
+    59: "reconsideration|59",
+}
+_KEYWORD_CASES = " ".join(
+    f"WHEN regexp_matches(lower(condition), '{pattern}') THEN {score}" for score, pattern in KEYWORD_PATTERNS.items()
+)
+KEYWORD_SCORE = f"CASE {_KEYWORD_CASES} END"
 
 _LABELS = " ".join(f"WHEN score = {grade.score} THEN '{grade.label}'" for grade in GRADES)
 GRADE_LABEL = f"CASE {_LABELS} WHEN condition IS NOT NULL THEN 'Unknown' END"

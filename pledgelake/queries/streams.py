@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.plans.feed import FEED_CONTRACTS, adopt_table
+from pledgelake.plans.feed import adopt_table
 from pledgelake.sources.tables import read_input
 from pledgelake.sources.warehouse import Warehouse
 from pledgelake.streaming import feed, forms
@@ -18,9 +18,9 @@ def _lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def stream_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply feed rows to the keyed feed table as they land, in any order, and return the table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    adopt_table(read_input(spark, data_dir, "feed_target"), warehouse)
+    adopt_table(read_input(spark, data_dir, "feed_target"), warehouse, feed.LIVE_CONTRACTS)
     backfill(read_input(spark, data_dir, "feed_rows"), warehouse, "feed_upsert", feed.upsert_contracts)
-    return warehouse.read(FEED_CONTRACTS)
+    return warehouse.read(feed.LIVE_CONTRACTS).drop("arrival_id")
 
 
 def stream_feed_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -39,8 +39,8 @@ def stream_daily_payouts(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def stream_feed_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count invalid, empty and overlapping feed responses over a sliding two-day window, and return the figures."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    backfill(read_input(spark, data_dir, "feed_responses"), warehouse, "feed_health", feed.monitor_health, RESPONSE_FILES)
+    warehouse, responses = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "feed_responses")
+    backfill(responses, warehouse, "feed_health", feed.monitor_health, RESPONSE_FILES)
     return warehouse.read(feed.FEED_HEALTH)
 
 

@@ -8,6 +8,7 @@ INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
 MONEY = T.DecimalType(20, 2)
+MONEY_TOTAL = T.DecimalType(32, 2)
 FLAG = T.BooleanType()
 DATE = T.DateType()
 INSTANT = T.TimestampType()

@@ -52,4 +52,5 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def is_bad_record() -> Column:
+    """Whether a parsed record is misshapen or has a field that doesn't fit its type."""
     return F.col("misshapen") | (F.col("coerced_fields") > 0)

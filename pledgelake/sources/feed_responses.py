@@ -10,19 +10,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from pledgelake.schemas import BIGINT, FEED_KEYS, TEXT, schema
 from pledgelake.sources.files import FileFormat
 from pledgelake.sources.strict_json import END_MARK, MALFORMED, STRICT, framed, is_intact
+from pledgelake.sources.whole_files import scan_files
 
 _SEPARATOR = "\x1e"
 _AS_WRITTEN = FileFormat("text", write_options={"lineSep": _SEPARATOR})
 _AS_READ = FileFormat("json", read_options={**STRICT, "lineSep": _SEPARATOR, "recursiveFileLookup": True})
 
-_ROWS = ArrayType(schema(**dict.fromkeys(FEED_KEYS.values(), TEXT)))
-_REPLY = schema(query_result=schema(data=schema(rows=_ROWS)), **{END_MARK: TEXT})
-_ENVELOPE = schema(response_id=BIGINT, fetched_micros=BIGINT, reply=ArrayType(_REPLY), **{MALFORMED: TEXT})
+_FEED_FIELDS = schema(**dict.fromkeys(FEED_KEYS.values(), TEXT))
+
+
+def saved_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies that a client saved one to a file, ready to be landed. A name like ``reply_17.json`` gives the id."""
+    return scan_files(spark, folder).select(
+        F.col("file_id").alias("response_id"), F.col("saved_at").alias("fetched_at"), F.col("content").alias("body")
+    )
 
 
 def land_responses(responses: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -39,12 +45,17 @@ def land_responses(responses: DataFrame, folder: str, partition_by: Sequence[str
 
 def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed response: ``response_id``, ``fetched_at``, and either its ``rows`` or its ``fault``."""
-    return _opened(_AS_READ.scan(spark, folder, _ENVELOPE))
+    return _with_column_names(_opened(_AS_READ.scan(spark, folder, _envelope_of(_FEED_FIELDS))))
 
 
 def stream_responses(spark: SparkSession, folder: str) -> DataFrame:
     """As ``scan_responses``, while the files arrive."""
-    return _opened(_AS_READ.stream(spark, folder, _ENVELOPE))
+    return _with_column_names(_opened(_AS_READ.stream(spark, folder, _envelope_of(_FEED_FIELDS))))
+
+
+def scan_responses_as_sent(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``scan_responses``, but each of the ``rows`` is a map with whatever keys the service sent."""
+    return _opened(_AS_READ.scan(spark, folder, _envelope_of(MapType(TEXT, TEXT))))
 
 
 def response_rows(responses: DataFrame) -> DataFrame:
@@ -54,23 +65,32 @@ def response_rows(responses: DataFrame) -> DataFrame:
 
 
 def invalid_responses(responses: DataFrame) -> DataFrame:
-    """The responses that gave no list of rows, with the ``fault``."""
+    """The responses that gave no rows, with the ``fault``: "malformed" JSON, or "no_row_list" of objects in it."""
     return responses.where(F.isnotnull("fault")).select("response_id", "fetched_at", "fault")
 
 
+def _envelope_of(row: DataType) -> StructType:
+    reply = schema(query_result=schema(data=schema(rows=ArrayType(row))), **{END_MARK: TEXT})
+    return schema(response_id=BIGINT, fetched_micros=BIGINT, reply=ArrayType(reply), **{MALFORMED: TEXT})
+
+
+def _with_column_names(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("rows", F.col("rows").cast(ArrayType(schema(**dict.fromkeys(FEED_KEYS, TEXT)))))
+
+
 def _opened(envelopes: DataFrame) -> DataFrame:
     def of_envelope(field: str) -> Column:
         recovered = F.regexp_extract(MALFORMED, rf'"{field}":(-?\d+)', 1).try_cast("bigint")
         return F.coalesce(recovered, field)
 
     rows = F.get("reply", 0)["query_result"]["data"]["rows"]
-    fault = F.when(~is_intact(F.col("reply"), F.col(MALFORMED)), "malformed").when(
-        rows.isNull() | F.exists(rows, lambda row: row.isNull()), "no_row_list"
-    )
-    renamed = rows.cast(ArrayType(schema(**dict.fromkeys(FEED_KEYS, TEXT))))
+    has_rows = is_intact(F.col("reply"), F.col(MALFORMED)) & ~F.exists(rows, lambda row: row.isNull())
+    # The reader also gives up on well-formed JSON of another shape. Read as plain text, such a reply passes.
+    as_text = F.from_json(MALFORMED, f"reply array<string>, {MALFORMED} string", STRICT)
+    is_json = F.coalesce(as_text[MALFORMED].isNull() & (F.array_size(as_text["reply"]) == 2), F.size("reply") == 2)
     return envelopes.select(
         of_envelope("response_id").alias("response_id"),
         F.timestamp_micros(of_envelope("fetched_micros")).alias("fetched_at"),
-        F.when(fault.isNull(), renamed).alias("rows"),
-        fault.alias("fault"),
+        F.when(has_rows, rows).alias("rows"),
+        F.when(has_rows, None).when(is_json, "no_row_list").otherwise("malformed").alias("fault"),
     )

@@ -46,10 +46,12 @@ def csv_format(header: bool, null: str = "") -> FileFormat:
     times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     # With an empty null marker Spark also reads "" as null. A marker that no text equals keeps the two apart.
     null_marker = null or uuid4().hex
+    # Unless it is given another character for escaping an escape, the reader takes NUL, and drops it from the text.
+    strict_reading = {"multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
     return FileFormat(
         "csv",
         write_options={**dialect, **times, "nullValue": null},
-        read_options={**dialect, "nullValue": null_marker, "multiLine": True, "mode": "FAILFAST"},
+        read_options={**dialect, **strict_reading, "nullValue": null_marker},
     )
 
 

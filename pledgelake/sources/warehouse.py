@@ -15,9 +15,11 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pledgelake.schemas import FLAG
 from pledgelake.sources import files
 from pledgelake.sources.scratch import scratch_folder
 from pledgelake.sources.storage import Storage
@@ -170,6 +172,14 @@ class Warehouse:
             kept = set(previous.folders) - set(previous.folders_of(replacing))
         self.publish(self._write(table, rows, previous, sorted(kept), None, notes))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have built as one load of evenly sized files. Its notes stay."""
+        version = self.current(name)
+        if version is None:
+            raise LookupError(f"{self.root} has no table {name}")
+        table = Table(name, None, version.partition_by, version.cluster_by, version.format)
+        self.replace(table, self.read_version(version).hint("rebalance"), notes=version.notes)
+
     def _folder(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
@@ -203,6 +213,17 @@ class Warehouse:
         return rows.select(*schema.names) if version.partition_by else rows
 
 
+def partition_name(value: Column | str) -> Column:
+    """A partition value as the text that names its folder, or null."""
+    return (F.col(value) if isinstance(value, str) else value).cast("string")
+
+
+def in_partitions(value: Column | str, names: Sequence[str | None]) -> Column:
+    """Whether a partition value is among the named ones, null included. As a filter it prunes folders."""
+    name = partition_name(value)
+    return F.when(name.isNull(), None in names).otherwise(name.isin([text for text in names if text is not None]))
+
+
 def _name_of(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
 
@@ -227,7 +248,8 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Check ``rows`` against the declared schema, and arrange them into few, evenly sized, sorted files."""
     if table.schema and rows.schema.simpleString() != table.schema.simpleString():
         raise TypeError(f"{table.name} holds {table.schema.simpleString()}, not {rows.schema.simpleString()}")
-    if table.partition_by:
+    # A flag has so few values that every task can write a file for each.
+    if table.partition_by and rows.schema[table.partition_by].dataType != FLAG:
         # Unlike a plain repartition, a rebalance splits a partition value that is too large for one task.
         rows = rows.hint("rebalance", table.partition_by)
     order = [column for column in (table.partition_by, table.cluster_by) if column]

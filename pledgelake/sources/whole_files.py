@@ -1,4 +1,4 @@
-"""Delivered files that are judged as a whole, read as one row each: ``file_id``, ``file_path`` and ``content``."""
+"""Files that are judged as a whole, read as one row each: ``file_id``, ``file_path``, ``saved_at`` and ``content``."""
 
 from collections.abc import Iterator, Sequence
 from uuid import uuid4
@@ -61,6 +61,7 @@ def _identified(files: DataFrame) -> DataFrame:
     """A file's id is the number that ends its name, else a hash of its path."""
     path = F.col("_metadata.file_path")
     file_id = F.coalesce(find(path, r"_(-?\d+)\.\w+\z", 1).try_cast("bigint"), F.xxhash64(path))
-    identified = files.select(file_id.alias("file_id"), path.alias("file_path"), "content")
+    saved_at = F.col("_metadata.file_modification_time")
+    identified = files.select(file_id.alias("file_id"), path.alias("file_path"), saved_at.alias("saved_at"), "content")
     # Spark puts only a few dozen small files into a task, and each task would write a tiny file of its own.
     return identified.coalesce(task_count(files.sparkSession))

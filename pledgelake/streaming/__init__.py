@@ -1,6 +1,8 @@
 """Structured Streaming jobs.
 
 Each job takes a streaming DataFrame and a warehouse and returns a ``DataStreamWriter`` whose progress is kept in
-that warehouse. The caller picks the trigger and starts it. No job sets a watermark, because a correction counts
-however late it comes.
+that warehouse. The caller picks the trigger and starts it.
+
+A correction counts however late it comes, so no watermark could ever let go of a key. The jobs therefore keep
+nothing in Spark's state store: the published tables are their state, and executors hold nothing between batches.
 """

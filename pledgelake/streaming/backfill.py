@@ -28,6 +28,7 @@ DELIVERED_FILES = Landing(land_files, stream_files)
 
 
 def parquet_files(schema: StructType) -> Landing:
+    """Rows of a declared schema that arrive as Parquet files."""
     return Landing(PARQUET.write, lambda spark, folder: PARQUET.stream(spark, folder, schema, recursiveFileLookup=True))
 
 

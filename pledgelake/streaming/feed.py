@@ -1,5 +1,6 @@
 """Streaming jobs on the feed of paid-out contracts."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,30 @@ from pyspark.sql.streaming import DataStreamWriter
 from pledgelake.functions.times import utc_day
 from pledgelake.operators.dating import derive_product_year
 from pledgelake.operators.lookups import join_color_segment, single_valued_codes, single_valued_palette
-from pledgelake.plans.feed import FEED_CONTRACTS, clean_feed_rows, cleaned_field, latest_contracts
-from pledgelake.plans.upserts import upsert
-from pledgelake.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
-from pledgelake.sources.scratch import cached, materialize
-from pledgelake.sources.warehouse import Table, Warehouse
+from pledgelake.plans.feed import ARRIVAL_ORDER, FEED_CONTRACTS, clean_feed_rows, cleaned_field
+from pledgelake.plans.upserts import rewritten_partitions
+from pledgelake.schemas import BIGINT, DATE, DOUBLE, FEED_CONTRACT, TEXT, amended, schema
+from pledgelake.sources.scratch import materialize, staged
+from pledgelake.sources.warehouse import Table, Warehouse, in_partitions
 from pledgelake.streaming.sinks import Batch, for_each_batch
 
+LIVE_CONTRACTS = replace(
+    FEED_CONTRACTS, name="bronze.live_feed_contracts", schema=amended(FEED_CONTRACT, arrival_id=BIGINT)
+)
 FEED_FEATURES = Table(
     "silver.feed_features",
     schema(arrival_id=BIGINT, contract_no=TEXT, brand=TEXT, color=TEXT, color_segment=TEXT, product_year=TEXT),
 )
 PAYOUTS = Table(
     "silver.payouts",
-    schema(contract_no=TEXT, contract_type=TEXT, approved_amount=DOUBLE, transfer_date=DATE, transfer_month=DATE),
+    schema(
+        arrival_id=BIGINT,
+        contract_no=TEXT,
+        contract_type=TEXT,
+        approved_amount=DOUBLE,
+        transfer_date=DATE,
+        transfer_month=DATE,
+    ),
     partition_by="transfer_month",
     cluster_by="contract_no",
 )
@@ -36,43 +47,50 @@ FEED_HEALTH = Table("gold.feed_health", schema(window_start=DATE, **_HEALTH_COUN
 
 
 def upsert_contracts(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the feed table at the last-arrived row of every contract.
+    """Keep the live feed table at the last-arrived row of every contract.
 
-    The winner so far is keyed state, so a row that turns up in a later batch than its successor doesn't win.
+    Each row is stored with its ``arrival_id``, so one that turns up in a later batch than its successor doesn't win.
     """
-    winners = latest_contracts(clean_feed_rows(raw))
-    return for_each_batch(
-        winners, warehouse, "feed_upsert", lambda batch: upsert(warehouse, FEED_CONTRACTS, batch.rows), "update"
-    )
+
+    def apply(batch: Batch) -> None:
+        batch.upsert_once(LIVE_CONTRACTS, ARRIVAL_ORDER)
+
+    return for_each_batch(clean_feed_rows(raw), warehouse, "feed_upsert", apply)
 
 
 def enrich_rows(raw: DataFrame, warehouse: Warehouse, palette: DataFrame, codes: DataFrame) -> DataStreamWriter:
     """Append each feed row once, with its colour segment and product year by the lookups as they are at the start."""
     colored = join_color_segment(clean_feed_rows(raw), materialize(single_valued_palette(palette)))
     dated = derive_product_year(colored, materialize(single_valued_codes(codes)), given="year", stamp="holodc")
-    features = dated.select(*FEED_FEATURES.schema.names)
-    return for_each_batch(features, warehouse, "feed_features", lambda batch: batch.append_once(FEED_FEATURES, batch.rows))
+
+    def apply(batch: Batch) -> None:
+        batch.append_once(FEED_FEATURES, batch.rows)
+
+    return for_each_batch(dated.select(*FEED_FEATURES.schema.names), warehouse, "feed_features", apply)
 
 
 def total_payouts(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep payout totals per transfer day and contract type, in which each contract counts once, by its last row.
 
-    The totals are summed from the stored payouts instead of being adjusted, so a revision leaves its former group
-    and a batch that is run again changes nothing.
+    The months that a batch touches are summed again from the stored payouts instead of being adjusted. So a revision
+    leaves its former group, no rounding error builds up, and a batch that is run again changes nothing.
     """
+    month = F.trunc("transfer_date", "month")
 
     def apply(batch: Batch) -> None:
-        upsert(warehouse, PAYOUTS, batch.rows)
-        totals = warehouse.read(PAYOUTS).groupBy("transfer_date", "contract_type").agg(
+        batch.upsert_once(PAYOUTS, ARRIVAL_ORDER)
+        months = rewritten_partitions(warehouse, PAYOUTS)
+        by_day = warehouse.read(PAYOUTS, months).groupBy("transfer_date", "contract_type")
+        totals = by_day.agg(
             F.count("*").alias("contracts"),
             F.count_if(F.isnull("approved_amount")).alias("missing_amounts"),
             F.coalesce(F.sum("approved_amount"), F.lit(0.0)).alias("approved_total"),
         )
-        warehouse.replace(DAILY_PAYOUTS, totals)
+        untouched = warehouse.read(DAILY_PAYOUTS).where(~in_partitions(month, months))
+        warehouse.replace(DAILY_PAYOUTS, untouched.unionByName(totals))
 
-    payouts = clean_feed_rows(raw).withColumn("transfer_month", F.trunc("transfer_date", "month"))
-    winners = latest_contracts(payouts.select("arrival_id", *PAYOUTS.schema.names))
-    return for_each_batch(winners, warehouse, "daily_payouts", apply, "update")
+    payouts = clean_feed_rows(raw).withColumn("transfer_month", month).select(*PAYOUTS.schema.names)
+    return for_each_batch(payouts, warehouse, "daily_payouts", apply)
 
 
 def monitor_health(responses: DataFrame, warehouse: Warehouse, days: int = 2) -> DataStreamWriter:
@@ -82,7 +100,7 @@ def monitor_health(responses: DataFrame, warehouse: Warehouse, days: int = 2) ->
     """
 
     def apply(batch: Batch) -> None:
-        with cached(_daily_activity(batch.rows)) as activity:
+        with staged(_daily_activity(batch.rows)) as activity:
             batch.append_once(FEED_ACTIVITY, activity)
             batch_days = [day for (day,) in activity.select("day").distinct().collect()]
         starts = {day - timedelta(back) for day in batch_days for back in range(days)}
@@ -93,7 +111,10 @@ def monitor_health(responses: DataFrame, warehouse: Warehouse, days: int = 2) ->
             .withColumn("window_start", F.explode(F.sequence(F.date_sub("day", days - 1), "day")))
             .where(is_touched)
             .groupBy("window_start")
-            .agg(*(F.sum(name).alias(name) for name in _HEALTH_COUNTS), F.count_distinct("contract_no").alias("contracts"))
+            .agg(
+                *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
+                F.count_distinct("contract_no").alias("contracts"),
+            )
         )
         warehouse.replace(FEED_HEALTH, warehouse.read(FEED_HEALTH).where(~is_touched).unionByName(recounted))
 

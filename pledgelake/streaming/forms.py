@@ -9,11 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from pledgelake.functions.times import utc_day
 from pledgelake.operators.filters import extract_priced
 from pledgelake.operators.grading import fill_scores, median_score, score_counts
-from pledgelake.operators.keyed import dedup_keep_last
 from pledgelake.plans.deliveries import REJECTED_FILES, accepted_records, contract_records, rejected_files
 from pledgelake.plans.mart import SilverModels
-from pledgelake.plans.upserts import upsert
-from pledgelake.schemas import BIGINT, BRONZE_CONTRACT, DATE, FLAG, INT, LOAN_FORM, PRICING_MART, amended, schema, types_of
+from pledgelake.schemas import (
+    BIGINT,
+    BRONZE_CONTRACT,
+    DATE,
+    FLAG,
+    INT,
+    LOAN_FORM,
+    PRICING_MART,
+    amended,
+    schema,
+    types_of,
+)
 from pledgelake.sources.scratch import cached
 from pledgelake.sources.tables import small_table
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -28,6 +37,7 @@ LATEST_FORMS = Table(
     partition_by="deal_month",
     cluster_by="form_id",
 )
+EDIT_ORDER = ("updated_at", "actual_price", "status")
 
 
 def load_deliveries(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -64,17 +74,17 @@ def maintain_mart(contracts: DataFrame, warehouse: Warehouse, palette: DataFrame
             notes = {"batch": batch.mark, "median": median, "score_counts": list(counts.items())}
             warehouse.append(LIVE_MART, rows.select(*LIVE_MART.schema.names), replacing=restated, notes=notes)
 
-    return for_each_batch(SilverModels(extract_priced(contracts), palette, codes).scored, warehouse, "pricing_mart", apply)
+    models = SilverModels(extract_priced(contracts), palette, codes)
+    return for_each_batch(models.scored, warehouse, "pricing_mart", apply)
 
 
 def keep_latest_forms(forms: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the latest edit of every form, and how often the form was seen, in whatever order edits arrive."""
-    latest = dedup_keep_last(
-        forms.where(F.isnotnull("form_id")),
-        "form_id",
-        ("updated_at", "actual_price", "status"),
-        F.count("*").alias("sightings"),
-    ).withColumn("deal_month", F.trunc(utc_day("transaction_date"), "month"))
-    return for_each_batch(
-        latest, warehouse, "latest_forms", lambda batch: upsert(warehouse, LATEST_FORMS, batch.rows), "update"
+
+    def apply(batch: Batch) -> None:
+        batch.upsert_once(LATEST_FORMS, EDIT_ORDER, summed=["sightings"])
+
+    edits = forms.where(F.isnotnull("form_id")).withColumns(
+        {"sightings": F.lit(1).cast("bigint"), "deal_month": F.trunc(utc_day("transaction_date"), "month")}
     )
+    return for_each_batch(edits, warehouse, "latest_forms", apply)

@@ -1,11 +1,12 @@
 """Writing a stream into warehouse tables so that a batch that is run again does no harm."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from pledgelake.plans.upserts import upsert
 from pledgelake.sources.warehouse import Table, Warehouse
 
 
@@ -26,13 +27,15 @@ class Batch:
         if not self.is_in(table):
             self.warehouse.append(table, rows, notes={"batch": self.mark})
 
+    def upsert_once(self, table: Table, order: Sequence[str], summed: Sequence[str] = ()) -> None:
+        """Merge the batch's rows by key and leave its mark in one step, unless the table has that mark."""
+        if not self.is_in(table):
+            upsert(self.warehouse, table, self.rows, order, summed, notes={"batch": self.mark})
+
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Batch], None], output_mode: str = "append"
+    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Batch], None]
 ) -> DataStreamWriter:
     """A writer that hands every batch to ``apply`` and saves its progress in the warehouse under the job's name."""
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(rows, f"{job}/{number}", warehouse)))
-        .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.progress_folder(job))
-    )
+    writer = stream.writeStream.option("checkpointLocation", warehouse.progress_folder(job))
+    return writer.foreachBatch(lambda rows, number: apply(Batch(rows, f"{job}/{number}", warehouse)))
