@@ -7,14 +7,21 @@ from pledgelake.session import create_session
 from pledgelake.sources.warehouse import Warehouse
 from tests.odd_inputs import odd_tables, write_inputs
 
+# On small tables most time goes into planning, which the optimising compiler never pays back.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has daylight saving time, so that any dependence on the zone shows."""
+    """A local session that, like a cluster, retries a failed task.
+
+    Its time zone has daylight saving time, so that any dependence on the zone shows.
+    """
     session = create_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -14,26 +14,33 @@ from pledgelake.schemas import FEED_KEYS, SOURCE_CONTRACT
 from pledgelake.sources.tables import INPUT_SCHEMAS
 
 TEXTS = [
-    None, "", " ", "plain", " padded\t", "GT 2tone", " pale  gold / ST ", "o'ring st.steel", "crème brûlée", "หนังวัว",
-    'say "hi"', '"', '""', "a,b", "two\nlines", "cr\rlf\r\nend", "back\\slash\\", '\\"', "\\N", "#first", "\xa0nbsp\xa0", "👜",
+    None, "", " ", "plain", " padded\t", "GT 2tone", " pale  gold / ST ", "o'ring st.steel", "crème brûlée",
+    "หนังวัว", 'say "hi"', '"', '""', "a,b", "two\nlines", "cr\rlf\r\nend", "back\\slash\\", '\\"', "\\N", "#first",
+    "\xa0nbsp\xa0", "👜",
 ]
 BRANDS = ["CHANEL", "CHANEL", "HERMES", "HERMES", "hermes", " CHANEL", "Élan", "ÉLAN", "", " ", None]
 MODELS = ["FLAP", "FLAP", "FLAP", "flap ", "FLAPS", "FLOP", "LAP", "FLPA", "TOTE", "TOTE👜", "T", "U", "", None]
 COLORS = ["INK", "ink", " INK", "Crème", "CRÈME", "RUST", "", None]
 CONDITIONS = [
-    None, "", "100% New", "new", " new", "NEW\n", "99% Unused", "bought 1999", "95 – 98 ％", "Like New", "94-90% Standard",
-    "not good", "89-80%", "fair", "84 -\t80 %", "79-70% (Damaged)", "worn", "69-60%", "59%", "150%", "90%", "สวยมาก",
-    "x" * 3000 + " breakage 45%",
+    None, "", "100% New", "new", " new", "NEW\n", "99% Unused", "bought 1999", "95 – 98 ％", "Like New",
+    "94-90% Standard", "not good", "89-80%", "fair", "84 -\t80 %", "79-70% (Damaged)", "worn", "69-60%", "59%",
+    "150%", "90%", "สวยมาก", "x" * 3000 + " breakage 45%",
 ]
 STAMPS = [
-    None, "", " ", "N/A", " na ", "nan", "ไม่ระบุ", "---", "A", " e ", "Q", "B Square", "Square B", "Circle B", "(D) circle",
-    "*C* SQURE", "A in square", "Z Square", "Square", "AX1200", "B12", "2014", "2014\n", "2014/H", "2008/[L]", "X2019Y",
-    "( 2018-2019)", "25123456", "No. 25123456", "No. 99123456", "125123456 ", "holo 25123456", "Metal  Plate (2020)",
-    "ปี2016", "ตัว A", "A๑", "B\xa0Square", "x_2016", "a b circle c square",
+    None, "", " ", "N/A", " na ", "nan", "ไม่ระบุ", "---", "A", " e ", "Q", "B Square", "Square B", "Circle B",
+    "(D) circle", "*C* SQURE", "A in square", "Z Square", "Square", "AX1200", "B12", "2014", "2014\n", "2014/H",
+    "2008/[L]", "X2019Y", "( 2018-2019)", "25123456", "No. 25123456", "No. 99123456", "125123456 ", "holo 25123456",
+    "Metal  Plate (2020)", "ปี2016", "ตัว A", "A๑", "B\xa0Square", "x_2016", "a b circle c square",
+]
+YEARS = [
+    None, None, None, "", " ", "2023", "2019", " 2018 ", "2022\t", "21", "+2020", "-5", "2563", "0000", "Metal Plate",
+    "UNKNOWN",
 ]
-YEARS = [None, None, None, "", " ", "2023", "2019", " 2018 ", "2022\t", "21", "+2020", "-5", "2563", "0000", "Metal Plate", "UNKNOWN"]
 PRICES = [None, 0, -5, 1, 900, 1000, 1000, 1100, 1250, 1500, 2000, 40000, 2147483647]
-AMOUNTS = [None, "", "1,250.50", " 1e3 ", ".5", "5.", "-2e3", "5d", "฿5", "n/a", "๑๒๓", "1_000", "1__0", "nan", "1e999", ", 7", "0"]
+AMOUNTS = [
+    None, "", "1,250.50", " 1e3 ", ".5", "5.", "-2e3", "5d", "฿5", "n/a", "๑๒๓", "1_000", "1__0", "nan", "1e999", ", 7",
+    "0",
+]
 DATES = [
     None, "", "1/12/2025", "01/12/2025", "2025-12-2", " 2025-12-02\xa0", "30/11/2025", "31/02/2025", "1/12/25",
     "2025-12-01 10:30:00", "1/12/2568", "0000-01-01", "1582-10-10",
@@ -62,26 +69,49 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "contract_files": _contract_files(random),
         "feed_responses": _feed_responses(random),
         "feed_rows": [_arrival(random, number) for number in random.sample(range(-50, 5000), 500)],
-        "feed_target": [_stored_loan(random, key) for key in ["HOUSE", "house", " C1", "", *(f"C{n}" for n in range(80))]],
+        "feed_target": [
+            _stored_loan(random, key) for key in ["HOUSE", "house", " C1", "", *(f"C{n}" for n in range(80))]
+        ],
         "sync_requests": _sync_requests(random),
         "color_palette": _rows(
             "brand color color_segment",
-            ("CHANEL", "INK", "rare"), ("Chanel", "ink", "classic"), ("HERMES", "RUST", None), ("HERMES", "RUST", "slow"),
-            ("élan", "crème", "slow"), ("élan", "crème", "slow"), ("HERMES ", "INK", "rare"), (None, "INK", "rare"),
-            (None, "INK", "rare"), ("", "", ""),
+            ("CHANEL", "INK", "rare"),
+            ("Chanel", "ink", "classic"),
+            ("HERMES", "RUST", None),
+            ("HERMES", "RUST", "slow"),
+            ("élan", "crème", "slow"),
+            ("élan", "crème", "slow"),
+            ("HERMES ", "INK", "rare"),
+            (None, "INK", "rare"),
+            (None, "INK", "rare"),
+            ("", "", ""),
         ),
         "year_codes": _rows(
             "shape_type letter year",
-            ("square_shape", "B", 2002), ("square_shape", "B", 1998), ("circle_shape", "C", 1981), ("circle_shape", "D", None),
-            ("without_shape_new", "A", 2017), ("without_shape_old", "A", 1969), ("without_shape_old", "e", 1973), (None, None, 1),
+            ("square_shape", "B", 2002),
+            ("square_shape", "B", 1998),
+            ("circle_shape", "C", 1981),
+            ("circle_shape", "D", None),
+            ("without_shape_new", "A", 2017),
+            ("without_shape_old", "A", 1969),
+            ("without_shape_old", "e", 1973),
+            (None, None, 1),
         ),
         "mapping_documents": _rows(
             "document_id kind body",
             (1, "palette", '{"CHANEL": {"INK": "old"}}'),
-            (2, "palette", json.dumps({"CHANEL": {"INK": "slow", "ink": "", " INK": 'a,"b"\n'}, "Élan": {"": None}, "X": {}})),
+            (
+                2,
+                "palette",
+                json.dumps({"CHANEL": {"INK": "slow", "ink": "", " INK": 'a,"b"\n'}, "Élan": {"": None}, "X": {}}),
+            ),
             (3, "palette", '{"CHANEL": {"INK": 5}}'),
             (4, "palette", '{"CHANEL": {"INK": "cut'),
-            (5, "year_codes", '{"square_shape": {"B": 1998, "C": 0}, "circle_shape": {"D": null}, "without_shape_new": {"A": 2017}}'),
+            (
+                5,
+                "year_codes",
+                '{"square_shape": {"B": 1998, "C": 0}, "circle_shape": {"D": null}, "without_shape_new": {"A": 2017}}',
+            ),
             (6, "year_codes", '{"square_shape": {"B": 3000000000}}'),
             (7, "Palette", '{"CHANEL": {"INK": "other kind"}}'),
         ),
@@ -101,7 +131,9 @@ def _rows(names: str, *values: tuple) -> list[dict]:
 
 
 def _contract_number(random: Random) -> str | None:
-    return random.choice(["HOUSE", "HOUSE", " HOUSE\t", "house", None, " ", *(f"C{random.randrange(120)}" for _ in range(3))])
+    return random.choice(
+        ["HOUSE", "HOUSE", " HOUSE\t", "house", None, " ", *(f"C{random.randrange(120)}" for _ in range(3))]
+    )
 
 
 def _contract(random: Random, form_id: int | None) -> dict:
@@ -141,7 +173,9 @@ def _form(random: Random, contract: dict) -> dict:
 
 
 def _feed_fields(random: Random) -> dict:
-    pools = {"brand": BRANDS, "color": COLORS, "year": YEARS, "holodc": STAMPS, "contract_type": [None, "pledge", " pledge"]}
+    pools = {
+        "brand": BRANDS, "color": COLORS, "year": YEARS, "holodc": STAMPS, "contract_type": [None, "pledge", " pledge"]
+    }
     usual = random.random() < 0.6
     return {name: random.choice(pools.get(name, TEXTS)) for name in FEED_KEYS} | {
         "contract_no": _contract_number(random),
@@ -155,7 +189,9 @@ def _pulled_at(random: Random) -> datetime:
 
 
 def _arrival(random: Random, arrival_id: int) -> dict:
-    return {"arrival_id": arrival_id, "pull_id": arrival_id // 400, "pulled_at": _pulled_at(random), **_feed_fields(random)}
+    return {
+        "arrival_id": arrival_id, "pull_id": arrival_id // 400, "pulled_at": _pulled_at(random), **_feed_fields(random)
+    }
 
 
 def _stored_loan(random: Random, contract_no: str) -> dict:
@@ -178,10 +214,20 @@ def _feed_responses(random: Random) -> list[dict]:
         return sent | {"branch": {"id": [1]}, FEED_KEYS["size"]: random.choice([35, 22.5, True, "MINI"])}
 
     valid = [reply([row() for _ in range(random.randrange(12))]) for _ in range(25)]
-    invalid = [None, "", "<html>", "null", "[]", '{"job": {}}', reply(None), reply({}), reply([None]), reply([row()])[:-9]]
+    invalid = [
+        None, "", "<html>", "null", "[]", '{"job": {}}', reply(None), reply({}), reply([None]), reply([row()])[:-9]
+    ]
     return [
-        {"response_id": number, "fetched_at": _pulled_at(random), "range_start": date(2025, 12, 1), "range_end": date(2025, 12, 2), "body": body}
-        for number, body in zip(random.sample(range(-5, 99), 37), [*valid, *invalid, reply([]), reply([{}])], strict=True)
+        {
+            "response_id": number,
+            "fetched_at": _pulled_at(random),
+            "range_start": date(2025, 12, 1),
+            "range_end": date(2025, 12, 2),
+            "body": body,
+        }
+        for number, body in zip(
+            random.sample(range(-5, 99), 37), [*valid, *invalid, reply([]), reply([{}])], strict=True
+        )
     ]
 
 
@@ -222,10 +268,15 @@ def _contract_files(random: Random) -> list[dict]:
         sound[0],
         *(f"{header}\n{good}\n{csv_record(sound_contract(2) | fault)}\n" for fault in bad_fields),
         f"{header}\n{csv_record(sound_contract(None, actual_price='+007', estimate_amount='-0'))}\r\n{good}\n{good}",
-        *(f"{header}\n{good}\n{tail}" for tail in ("\n", "a,b\n", f"{good},extra\n", f'{good}"open\n{good}\n', f"{good}\r")),
+        *(
+            f"{header}\n{good}\n{tail}"
+            for tail in ("\n", "a,b\n", f"{good},extra\n", f'{good}"open\n{good}\n', f"{good}\r")
+        ),
         "",
         "\n",
         header,
         f' Unit (Net)/KG ,"Year (stamp,\n""holo"")",,"",Modèle,ขนาด,Size,SIZE?,__color__,{header}\r\n{good}\r\n',
     ]
-    return [{"file_id": 40 - place, "file_name": "forms.csv", "content": content} for place, content in enumerate(contents)]
+    return [
+        {"file_id": 40 - place, "file_name": "forms.csv", "content": content} for place, content in enumerate(contents)
+    ]

@@ -37,6 +37,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, rows.select(*(columns or rows.columns)).collect()))
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The text that ``rows.explain(mode)`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each input table of a folder."""
     connection = duckdb.connect()

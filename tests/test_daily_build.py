@@ -58,7 +58,10 @@ def test_loading_twice_keeps_odd_values_once(warehouse, contracts):
 
 
 def test_json_handover_only_cuts_off_fractions_of_a_second(warehouse, contracts):
-    cut = [row | {"transaction_date": (time := row["transaction_date"]) and time.replace(microsecond=0)} for row in ODD_BUT_SOUND]
+    cut = [
+        row | {"transaction_date": (time := row["transaction_date"]) and time.replace(microsecond=0)}
+        for row in ODD_BUT_SOUND
+    ]
     stored = bronze.load_bronze_through_json(contracts(*ODD_BUT_SOUND), warehouse)
     assert tuples(stored) == tuples(contracts(*cut), *BRONZE_CONTRACT.names)
 
@@ -83,8 +86,10 @@ def test_a_failed_check_keeps_the_published_mart(warehouse, contracts, lookups):
     assert tuples(warehouse.read(BRONZE), "form_id") == [(2,), (2,)]
     assert tuples(warehouse.read(MART), "form_id", "color_segment") == [(1, "rare")]
     report = check_report(warehouse, refusal.value)
-    assert tuples(report.where("outcome = 'failed'"), "check_name", "failures") == [("condition_not_null", 1), ("form_id_unique", 1)]
-    assert set(tuples(report.where("stage = 'features'"), "outcome", "failures", "published_rows")) == {("skipped", None, 1)}
+    failed = tuples(report.where("outcome = 'failed'"), "check_name", "failures")
+    assert failed == [("condition_not_null", 1), ("form_id_unique", 1)]
+    of_features = tuples(report.where("stage = 'features'"), "outcome", "failures", "published_rows")
+    assert set(of_features) == {("skipped", None, 1)}
 
 
 def test_a_mart_that_fails_a_feature_check_is_not_published(warehouse, contracts, lookups, monkeypatch):
@@ -99,7 +104,8 @@ def test_a_later_good_run_replaces_the_mart_and_exposes_the_silver_views(spark,
         run_daily_build(contracts(sound_contract(form_id)), *lookups, warehouse)
     assert tuples(warehouse.read("gold.pricing_mart"), "form_id") == [(2,)]
     for view in ("staging", "graded", "colored", "dated", "classed", "features"):
-        assert tuples(spark.table(f"silver_{view}"), "form_id") == tuples(warehouse.read(f"silver.{view}"), "form_id") == [(2,)]
+        assert tuples(spark.table(f"silver_{view}"), "form_id") == [(2,)]
+        assert tuples(warehouse.read(f"silver.{view}"), "form_id") == [(2,)]
 
 
 def test_a_restarted_run_keeps_its_extract_and_shows_no_unfinished_mart(warehouse, contracts, lookups):
@@ -116,7 +122,9 @@ def test_a_restarted_run_keeps_its_extract_and_shows_no_unfinished_mart(warehous
 def test_corrections_move_the_imputed_scores_of_untouched_forms(warehouse, contracts, lookups):
     untouched = sound_contract(1, condition="no grade", transaction_date=datetime(2024, 1, 1))
     run_daily_build(contracts(untouched, sound_contract(2), sound_contract(3)), *lookups, warehouse)
-    corrections = [sound_contract(2, condition="worn"), sound_contract(3, status=0), *[sound_contract(4, condition="worn")] * 2]
+    corrections = [
+        sound_contract(2, condition="worn"), sound_contract(3, status=0), *[sound_contract(4, condition="worn")] * 2
+    ]
     for _ in range(2):
         refreshed = apply_corrections(contracts(*corrections, sound_contract(None)), *lookups, warehouse)
         assert tuples(refreshed) == tuples(mart_rows(contracts(untouched, *corrections), *lookups))

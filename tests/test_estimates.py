@@ -24,7 +24,10 @@ def nearly(count):
 
 
 def test_price_quantiles_are_prices_within_one_percent_of_the_rank(spark, data_dir, exact):
-    groups = {(brand, model): seen for brand, model, seen in exact(f"SELECT brand, model, list(actual_price) FROM ({DEALS}) GROUP BY ALL")}
+    groups = {
+        (brand, model): seen
+        for brand, model, seen in exact(f"SELECT brand, model, list(actual_price) FROM ({DEALS}) GROUP BY ALL")
+    }
     guide = tuples(prices.approx_price_quantiles(spark, data_dir))
     assert [row[:3] for row in guide] == sorted((*model, len(seen)) for model, seen in groups.items())
     for brand, model, rows, *estimates in guide:
@@ -44,7 +47,8 @@ def test_active_contracts_per_day_and_range(spark, data_dir, exact, warehouse):
         return len({number for day, numbers in by_day.items() if first <= day <= last for number in numbers})
 
     expected = [
-        (day, len(by_day[day]), nearly(distinct(day, day)), nearly(distinct(day - timedelta(29), day))) for day in sorted(by_day)
+        (day, len(by_day[day]), nearly(distinct(day, day)), nearly(distinct(day - timedelta(29), day)))
+        for day in sorted(by_day)
     ]
     assert tuples(prices.approx_active_contracts(spark, data_dir, warehouse.root)) == expected
     year = date(2025, 1, 1), date(2025, 12, 31)
@@ -52,8 +56,12 @@ def test_active_contracts_per_day_and_range(spark, data_dir, exact, warehouse):
 
 
 def test_column_cardinality(spark, data_dir, exact):
-    (filled,), (distinct,) = exact("SELECT count(COLUMNS(*)) FROM loan_forms"), exact("SELECT count(DISTINCT COLUMNS(*)) FROM loan_forms")
-    expected = [(name, rows, nearly(values) if values else 0) for name, rows, values in sorted(zip(LOAN_FORM.names, filled, distinct))]
+    (filled,) = exact("SELECT count(COLUMNS(*)) FROM loan_forms")
+    (distinct,) = exact("SELECT count(DISTINCT COLUMNS(*)) FROM loan_forms")
+    expected = [
+        (name, rows, nearly(values) if values else 0)
+        for name, rows, values in sorted(zip(LOAN_FORM.names, filled, distinct))
+    ]
     assert tuples(quality.approx_column_cardinality(spark, data_dir)) == expected
 
 
@@ -63,7 +71,8 @@ def test_frequent_ungraded_wordings(spark, data_dir, exact):
     found = tuples(quality.approx_frequent_ungraded(spark, data_dir))
     assert {wording for wording, rows in counts.items() if rows >= 0.01 * total} <= {wording for wording, *_ in found}
     for wording, estimate, ungraded_rows in found:
-        assert ungraded_rows == total and counts[wording] >= 0.008 * total and abs(estimate - counts[wording]) <= 0.002 * total
+        assert ungraded_rows == total and counts[wording] >= 0.008 * total
+        assert abs(estimate - counts[wording]) <= 0.002 * total
 
 
 def test_frequent_values_hold_up_against_a_long_tail(spark):

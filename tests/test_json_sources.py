@@ -33,7 +33,9 @@ def responses(spark, tmp_path_factory):
 
 def test_values_keep_their_json_text(responses):
     written = ["1.50", "1e3", "-0", "12345678.5", "123456789012345678901234567890", "true", '[1,\n "ก"]', '{"a": 1.0}']
-    rows = response_rows(responses(reply(*(f'{{"{SIZE}": {value} }}' for value in [*written, "null", '" \\u0e01\\n"', '""']))))
+    rows = response_rows(
+        responses(reply(*(f'{{"{SIZE}": {value} }}' for value in [*written, "null", '" \\u0e01\\n"', '""'])))
+    )
     assert [size for _, size in tuples(rows, "position", "size")] == [*written, None, " ก\n", ""]
 
 
@@ -46,8 +48,13 @@ def test_only_a_whole_well_formed_body_is_valid(responses):
     good = reply("{}")
     bodies = [
         f"{good} trailing", good + good, f"{good},{good}", f"{good}]}}", f"[{good}]", good[:-1], good.replace('"', "'"),
-        reply('{"a": NaN}'), reply('{"a": 01}'), reply('{"a": "raw\nbreak"}'), reply('{"a": "\x1e"}'), reply('{"a": "\\x"}'),
-        reply("{}", ""), reply("{}", "1"), reply("{}", '""'), reply("{}", "[]"), reply("{}", "null"), '{"query_result": 5}', "", None,
+        reply('{"a": NaN}'),
+        reply('{"a": 01}'),
+        reply('{"a": "raw\nbreak"}'),
+        reply('{"a": "\x1e"}'),
+        reply('{"a": "\\x"}'),
+        reply("{}", ""), reply("{}", "1"), reply("{}", '""'), reply("{}", "[]"), reply("{}", "null"),
+        '{"query_result": 5}', "", None,
     ]
     scanned = responses(*bodies, f" \n{good}\r\n")
     assert tuples(invalid_responses(scanned), "response_id") == [(number,) for number in range(len(bodies))]
@@ -55,7 +62,10 @@ def test_only_a_whole_well_formed_body_is_valid(responses):
 
 
 def test_responses_give_the_same_table_one_by_one_at_once_or_twice(spark, responses, warehouse):
-    bodies = [reply(*(f'{{"{NUMBER}": "{key}", "{SIZE}": {size}}}' for key in keys)) for size, keys in enumerate(["ab", "b c", "cc"])]
+    bodies = [
+        reply(*(f'{{"{NUMBER}": "{key}", "{SIZE}": {size}}}' for key in keys))
+        for size, keys in enumerate(["ab", "b c", "cc"])
+    ]
     expected = [("a", "0"), ("b", "1"), ("c", "2")]
     for body in bodies:
         feed.ingest_responses(responses(body), warehouse)
@@ -66,6 +76,13 @@ def test_responses_give_the_same_table_one_by_one_at_once_or_twice(spark, respon
     assert tuples(warehouse.read(feed.INVALID_RESPONSES), "response_id", "fault") == [(3, "malformed")]
 
 
+def test_invalid_responses_are_listed_once_and_stay_listed(responses, warehouse):
+    for bodies in (["<html>"], ["<html>", "[]", '{"job": 1}', None, reply("{}") + "]}"], [reply()]):
+        feed.set_aside_invalid(responses(*bodies), warehouse)
+    faults = [fault for _, fault in tuples(warehouse.read(feed.INVALID_RESPONSES), "response_id", "fault")]
+    assert faults == ["malformed", "no_row_list", "no_row_list", "no_row_list", "malformed"]
+
+
 def test_a_wholly_invalid_batch_creates_no_feed_table(responses, warehouse):
     feed.ingest_responses(responses("<html>", reply(), reply("{}")), warehouse)
     assert warehouse.current(feed.FEED_CONTRACTS) is None
@@ -82,18 +99,27 @@ def lookup_of(spark, kind, *bodies):
 
 
 def test_the_last_of_two_equal_dictionary_keys_wins(spark):
-    body = '{"A": {"x": "gone"}, "B": {"x": "1", "\\u0078": null, "y": "2", "y": "3"}, "C": {"x": "gone"}, "A": {}, "C": {"z": ""}}'
+    body = (
+        '{"A": {"x": "gone"}, "B": {"x": "1", "\\u0078": null, "y": "2", "y": "3"}, '
+        '"C": {"x": "gone"}, "A": {}, "C": {"z": ""}}'
+    )
     assert lookup_of(spark, "palette", body) == [("B", "x", None), ("B", "y", "3"), ("C", "z", None)]
 
 
 @pytest.mark.parametrize(
     ("kind", "good", "bad_values"),
-    [("palette", '"rare"', ["1", "true", "[]", "{}"]), ("year_codes", "-2147483648", ['"2001"', "2001.0", "2e3", "2147483648", "true"])],
+    [
+        ("palette", '"rare"', ["1", "true", "[]", "{}"]),
+        ("year_codes", "-2147483648", ['"2001"', "2001.0", "2e3", "2147483648", "true"]),
+    ],
 )
 def test_invalid_documents_are_passed_over(spark, kind, good, bad_values):
     valid = f'{{"A": {{"x": {good}}}}}'
     other = valid.replace("A", "B")
-    misshapen = ["", "null", "[]", '"text"', '{"A": null}', '{"A": 1}', '{"A": []}', other[:-1], f"{other} x", other.replace('"', "'")]
+    misshapen = [
+        "", "null", "[]", '"text"', '{"A": null}', '{"A": 1}', '{"A": []}', other[:-1], f"{other} x",
+        other.replace('"', "'"),
+    ]
     mistyped = [f'{{"B": {{"x": {good}, "y": {value}}}}}' for value in bad_values]
     assert lookup_of(spark, kind, valid, *misshapen, *mistyped) == [("A", "x", json.loads(good))]
     assert lookup_of(spark, kind, valid, "{}") == lookup_of(spark, kind, *misshapen) == []
@@ -110,7 +136,9 @@ def test_converting_documents_reports_the_skipped_ones_and_writes_a_seed(warehou
 
 
 def test_completion_messages_name_each_form_once(spark, warehouse):
-    requests = small_table(spark, [(1, NOON, 9), (1, NOON, 3), (1, NOON, 9), (1, NOON, None), (2, NOON, None)], SYNC_REQUEST)
+    requests = small_table(
+        spark, [(1, NOON, 9), (1, NOON, 3), (1, NOON, 9), (1, NOON, None), (2, NOON, None)], SYNC_REQUEST
+    )
     exports.write_completion_messages(requests, warehouse)
     parts = Path(*warehouse.paths(exports.COMPLETION_MESSAGES)).glob("*.json")
     messages = [json.loads(line) for part in parts for line in part.read_text().splitlines()]

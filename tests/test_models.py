@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pledgelake.models import pricing
 from pledgelake.models.condition_bands import fit_condition_bands
 from pledgelake.models.price_effects import monthly_price_index
+from pledgelake.models.ridge import fit_effects
 from pledgelake.plans.mart import mart_rows
 from pledgelake.queries import models
 from pledgelake.queries.build_sql import PRICING_MART
@@ -49,7 +50,7 @@ def all_positive(values):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_price_index_is_the_least_squares_fit(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    deals = duckdb_over(data_dir).sql(f"SELECT month, brand || '|' || model AS pair, actual_price FROM ({DATED_DEALS})").df()
+    deals = duckdb_over(data_dir).sql(f"SELECT *, brand || '|' || model AS pair FROM ({DATED_DEALS})").df()
     months = pd.get_dummies(deals.month)
     design = np.hstack([months.to_numpy(float)[:, 1:], pd.get_dummies(deals.pair).to_numpy(float)])
     levels = np.linalg.lstsq(design, np.log(deals.actual_price.astype(float)))[0][: months.shape[1] - 1]
@@ -60,7 +61,10 @@ def test_price_index_is_the_least_squares_fit(spark, request, data):
 
 def test_price_index_follows_chains_of_models_and_is_null_without_one(spark):
     deals = [("A", 1, 100), ("A", 2, 110), ("B", 2, 7000), ("B", 4, 14000), ("C", 3, 5), ("C", 5, 6)]
-    rows = [sound_contract(1, model=model, transaction_date=datetime(2025, month, 9), actual_price=price) for model, month, price in deals]
+    rows = [
+        sound_contract(1, model=model, transaction_date=datetime(2025, month, 9), actual_price=price)
+        for model, month, price in deals
+    ]
     index = [value for *_, value in tuples(monthly_price_index(table_of(spark, SOURCE_CONTRACT, rows)))]
     assert index == pytest.approx([100, 110, None, 220, None])
 
@@ -75,11 +79,28 @@ def test_feature_effects_are_the_ridge_fit(spark, request, data):
     design = dummies.to_numpy(float)
     penalties = np.diag([0.0] + [0.001] * (design.shape[1] - 1))
     effects = np.linalg.solve(design.T @ design / len(mart) + penalties, design.T @ mart.y / len(mart))
-    expected = sorted((*name.split("=", 1), dummies[name].sum(), math.exp(effect)) for name, effect in zip(dummies, effects))
+    expected = sorted(
+        (*name.split("=", 1), dummies[name].sum(), math.exp(effect)) for name, effect in zip(dummies, effects)
+    )
     found = tuples(models.price_feature_effects(spark, data_dir))
     assert found == [(*line, pytest.approx(factor, rel=1e-8)) for *line, factor in expected]
 
 
+def test_attribute_effects_are_the_ridge_fit_on_the_common_values(spark):
+    random = np.random.default_rng(1)
+    items = pd.DataFrame({"size": random.choice(["S", "M", ""], 300), "tag": map(str, range(300))})
+    items["color"] = np.where(items["size"] == "S", "ink", random.choice(["ink", "ก=1"], 300))
+    items.loc[:2, "color"] = "rare"
+    items["label"] = (items["size"] == "M") - 0.5 * (items.color == "ink") + random.normal(0, 0.1, 300)
+    effects = fit_effects(spark.createDataFrame(items).repartition(3), ["size", "tag", "color"], "label", 0.05, 5.0)
+
+    dummies = pd.get_dummies(items[["color", "size"]], prefix_sep="|").drop(columns="color|rare")
+    design = dummies.assign(intercept=True).to_numpy(float)
+    sizes = np.linalg.solve(design.T @ design + np.diag([5.0] * dummies.shape[1] + [0]), design.T @ items.label)
+    expected = {name: (pytest.approx(size), dummies[name].sum()) for name, size in zip(dummies, sizes)}
+    assert {f"{column}|{value}": fit for column in effects for value, fit in effects[column].items()} == expected
+
+
 def test_band_ties_go_to_the_smaller_low_band_and_two_scores_give_no_bands(spark):
     def bands(*conditions):
         rows = table_of(spark, SOURCE_CONTRACT, [sound_contract(1, condition=text) for text in conditions])
@@ -99,7 +120,9 @@ def test_price_model_beats_the_median_price_list(spark, sample_dir, warehouse):
 
 def test_predictions_cover_odd_rows_and_ignore_held_out_prices(spark, odd_dir, warehouse):
     mart = mart_rows(*read_mart_inputs(spark, odd_dir))
-    repriced = mart.withColumn("estimate_amount", F.when(F.col("transaction_date") < HOLDOUT, F.col("estimate_amount")).otherwise(1))
+    repriced = mart.withColumn(
+        "estimate_amount", F.when(F.col("transaction_date") < HOLDOUT, F.col("estimate_amount")).otherwise(1)
+    )
     predicted = pricing.predict_holdout(mart, warehouse, HOLDOUT)
     assert tuples(predicted, "form_id", "price") == fetched(odd_dir, f"SELECT form_id, estimate_amount {HELD_OUT}")
     assert all_positive(predicted.toPandas().predicted_price)
@@ -138,7 +161,8 @@ def test_each_odd_waiting_form_gets_one_suggestion_that_its_explanation_adds_up_
     assert all_positive(suggestions.toPandas().suggested_price)
 
     explained = models.price_explanations(spark, odd_dir)
-    assert tuples(explained.where("place = 1"), "form_id", "suggested_price") == tuples(suggestions, "form_id", "suggested_price")
+    priced = ("form_id", "suggested_price")
+    assert tuples(explained.where("place = 1"), *priced) == tuples(suggestions, *priced)
     for (_, suggested, base), reasons in explained.toPandas().groupby(["form_id", "suggested_price", "base_price"]):
         reasons = reasons.drop_duplicates("place").sort_values("place")
         assert base * reasons.price_factor.prod() == pytest.approx(suggested)
@@ -151,7 +175,8 @@ def test_year_model_dates_every_other_form_within_the_known_years(spark, request
     data_dir = request.getfixturevalue(data)
     forms = duckdb_over(data_dir).sql(rf"""
         SELECT try_cast(regexp_extract(product_year, '^ *((19|20)\d\d) *$', 1) AS INTEGER) AS year,
-            coalesce(year IS NOT NULL AND transaction_date < '{HOLDOUT}', false) AS trains FROM source_contracts""").df()
+            coalesce(year IS NOT NULL AND transaction_date < '{HOLDOUT}', false) AS trains
+        FROM source_contracts""").df()
     known = forms.year[forms.trains]
     predicted = models.product_year_model(spark, data_dir).toPandas()
     assert len(predicted) == (~forms.trains).sum()
@@ -172,7 +197,8 @@ def test_without_training_rows_predictions_are_null(spark, tmp_path):
     assert backtest == [(0, 0, None, None)] * 3 + [(0, 1, None, None)]
     unpriced = write_inputs(tmp_path / "unpriced", source_contracts=[sound_contract(1, actual_price=None)])
     assert tuples(models.unpriced_form_scoring(spark, unpriced), "suggested_price") == [(None,)]
-    assert models.monthly_price_index(spark, unpriced).isEmpty() and models.price_feature_effects(spark, unpriced).isEmpty()
+    assert models.monthly_price_index(spark, unpriced).isEmpty()
+    assert models.price_feature_effects(spark, unpriced).isEmpty()
 
 
 @pytest.mark.parametrize("copies", [1, 20])

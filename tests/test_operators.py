@@ -3,7 +3,7 @@
 from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
-from itertools import groupby
+from itertools import groupby, product
 from random import Random
 from statistics import median
 
@@ -17,10 +17,10 @@ from pledgelake.operators.diff import common_keys, diff_summary, diff_totals, ta
 from pledgelake.operators.filters import filter_lookback, filter_usable_amount, lookup_by_key
 from pledgelake.operators.hot_keys import SLICE, lane, slice_hot_keys
 from pledgelake.operators.keyed import dedup_keep_last, ingest_counters, merge_upsert
-from pledgelake.operators.linking import connected_components, link_groups
-from pledgelake.operators.medians import group_medians
+from pledgelake.operators.linking import connected_components, link_groups, single_edit_tokens
+from pledgelake.operators.medians import cube_medians, group_medians
 from pledgelake.operators.ordering import preview, sort_by_key
-from pledgelake.operators.running import value_ranks, value_runs, with_latest_before, with_running_total
+from pledgelake.operators.running import value_runs, with_latest_before, with_rank, with_running_total
 from pledgelake.operators.trailing import join_as_of, trailing_spread
 from pledgelake.schemas import BIGINT, DATE, DOUBLE, INT, MONEY, TEXT, schema
 from pledgelake.sources.tables import small_table
@@ -55,7 +55,10 @@ def by_key(rows):
 @pytest.mark.parametrize("spread", [1e-4, 1.0, 1e9])
 def test_medians_are_exact_however_values_fall_into_bands(spark, spread):
     random = Random(5)
-    rows = [(random.choice([None, "a", "a", f"k{random.randrange(60)}"]), round(random.gauss(0.3, 1), 1) * spread) for _ in range(900)]
+    rows = [
+        (random.choice([None, "a", "a", f"k{random.randrange(60)}"]), round(random.gauss(0.3, 1), 1) * spread)
+        for _ in range(900)
+    ]
     table = frame(spark, [*rows, ("a", None), ("no values", None)], schema(key=TEXT, value=DOUBLE))
     found = group_medians(table, ["key"], "value", "median", positives=(F.col("value") > 0).cast("int"))
     expected = [
@@ -65,6 +68,15 @@ def test_medians_are_exact_however_values_fall_into_bands(spark, spread):
     assert tuples(found, "key", "row_count", "median", "positives") == in_order(expected)
 
 
+def test_cube_medians_keep_a_null_key_apart_from_a_total(spark, events):
+    rows, groups = [(key, at // 60, value * value) for key, at, value in events], defaultdict(list)
+    for key, at, value in rows:
+        for group in ((0, key, at), (1, key, None), (2, None, at), (3, None, None)):
+            groups[group].append(value)
+    expected = [(*group, len(values), sum(values), median(values)) for group, values in groups.items()]
+    assert tuples(cube_medians(frame(spark, rows), ["key", "at"], "value", "median", "total")) == in_order(expected)
+
+
 def test_hot_keys_and_their_copies_are_spread_over_tasks(spark, events):
     sliced = slice_hot_keys(frame(spark, events).repartition(8), ["key"], "at").withColumn("lane", lane())
     sizes = tuples(sliced.groupBy("key", SLICE, "lane").count(), "count")
@@ -86,16 +98,17 @@ def test_running_totals_share_ties_and_put_null_last(spark, events):
 
 def test_ranks_count_the_rows_before(spark):
     values = [*range(2**62, 2**62 + 300), *[5] * 200, -1, None, None]
-    ranks = value_ranks(frame(spark, [(value,) for value in values], schema(id=BIGINT)), "id", "rank")
+    ranked = with_rank(frame(spark, [(value,) for value in values], schema(id=BIGINT)), "id", "rank")
     ordered = [*sorted(value for value in values if value is not None), None]
-    assert dict(ranks.collect()) == {value: ordered.index(value) + 1 for value in values}
+    assert tuples(ranked) == in_order((value, ordered.index(value) + 1) for value in values)
 
 
 def test_latest_items_are_strictly_earlier(spark, events):
     questions = [(key, at, None) for key, at, _ in events[:300]] + [("unseen", 0, None)]
     groups = by_key(events)
     expected = [
-        (key, asked, [value for at, value in sorted(groups[key], reverse=True) if at < asked][:4]) for key, asked, _ in questions
+        (key, asked, [value for at, value in sorted(groups[key], reverse=True) if at < asked][:4])
+        for key, asked, _ in questions
     ]
     assert tuples(with_latest_before(frame(spark, events + questions), ["key"], "at", "value", 4)) == in_order(expected)
 
@@ -110,7 +123,9 @@ def test_runs_are_joined_across_the_slices_of_a_hot_key(spark, change_rate):
     for key, sightings in by_key(rows).items():
         runs = [list(run) for _, run in groupby(sightings, key=lambda sighting: sighting[1])]
         starts = [run[0][0] for run in runs] + [None]
-        expected += [(key, place + 1, run[0][1], *starts[place : place + 2], len(run)) for place, run in enumerate(runs)]
+        expected += [
+            (key, place + 1, run[0][1], *starts[place : place + 2], len(run)) for place, run in enumerate(runs)
+        ]
     random.shuffle(rows)
     assert tuples(value_runs(frame(spark, rows), "key", "at", "value")) == in_order(expected)
 
@@ -129,13 +144,17 @@ def test_trailing_spread_leaves_out_the_day_itself(spark, events, days):
 def test_as_of_join_takes_the_same_day_or_the_last_before(spark):
     days = [FIRST_DAY + timedelta(offset) for offset in range(5)]
     daily = frame(spark, [("a", days[1], 10), ("a", days[3], 30)], schema(key=TEXT, known=DATE, price=INT))
-    asked = frame(spark, [("a", None), ("b", days[4]), *(("a", day) for day in days), ("a", days[4])], schema(key=TEXT, day=DATE))
+    asked = frame(
+        spark, [("a", None), ("b", days[4]), *(("a", day) for day in days), ("a", days[4])], schema(key=TEXT, day=DATE)
+    )
     prices = [price for *_, price in tuples(join_as_of(asked, daily, ["key"], "day", "known"))]
     assert prices == [None, None, 10, 10, 30, 30, 30, None]
 
 
 def members_of(groups):
-    return sorted(sorted(member for (member,) in members) for members in by_key(row[::-1] for row in tuples(groups)).values())
+    return sorted(
+        sorted(member for (member,) in members) for members in by_key(row[::-1] for row in tuples(groups)).values()
+    )
 
 
 def test_long_chains_and_large_stars_are_single_components(spark):
@@ -147,7 +166,25 @@ def test_long_chains_and_large_stars_are_single_components(spark):
 
 def test_members_are_linked_through_shared_tokens(spark):
     holdings = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (4, "c"), (5, "d"), (6, "d")]
-    assert members_of(link_groups(frame(spark, holdings, schema(id=INT, mark=TEXT)), "id", "mark")) == [[1, 2, 3], [5, 6]]
+    groups = link_groups(frame(spark, holdings, schema(id=INT, mark=TEXT)), "id", "mark")
+    assert members_of(groups) == [[1, 2, 3], [5, 6]]
+
+
+def test_texts_share_a_token_exactly_when_one_edit_apart(spark):
+    def are_near(shorter, longer):
+        if len(shorter) == len(longer):
+            return sum(a != b for a, b in zip(shorter, longer)) <= 1
+        return any(longer[:place] + longer[place + 1 :] == shorter for place in range(len(longer)))
+
+    texts = ["".join(letters) for length in range(4) for letters in product("1 👜", repeat=length)]
+    named = list(product(["B", "B 1"], texts))
+    tokens = single_edit_tokens(frame(spark, named, schema(scope=TEXT, text=TEXT)), "text", "scope")
+    holders = by_key((bytes(token), scope, text) for scope, text, token in tokens.collect())
+    assert {pair for names in holders.values() for pair in product(names, repeat=2)} == {
+        (one, other)
+        for one, other in product(named, repeat=2)
+        if one[0] == other[0] and are_near(*sorted((one[1], other[1]), key=len))
+    }
 
 
 def test_last_row_wins_whole_and_replaces_the_stored_one(spark):
@@ -176,8 +213,16 @@ def test_checks_count_list_and_refuse(spark):
 
 
 def test_diff_compares_stripped_text_of_keys_that_occur_once(spark):
-    new = frame(spark, [(1, None, 97), (2, "A", 1), (3, "x", 1), (3, "x", 1), (4, "x", 1), (None, "x", 1)], schema(id=INT, text=TEXT, n=INT))
-    old = frame(spark, [(1, " ", "97.0", 0), (2, "a\t", "1", 0), (3, "y", "1", 0), (None, "y", "1", 0)], schema(id=INT, text=TEXT, n=TEXT, extra=INT))
+    new = frame(
+        spark,
+        [(1, None, 97), (2, "A", 1), (3, "x", 1), (3, "x", 1), (4, "x", 1), (None, "x", 1)],
+        schema(id=INT, text=TEXT, n=INT),
+    )
+    old = frame(
+        spark,
+        [(1, " ", "97.0", 0), (2, "a\t", "1", 0), (3, "y", "1", 0), (None, "y", "1", 0)],
+        schema(id=INT, text=TEXT, n=TEXT, extra=INT),
+    )
     differences = table_diff(new, old, "id")
     assert tuples(differences) == [(1, "n", "97", "97.0"), (2, "text", "A", "a")]
     assert tuples(diff_totals(differences, "id")) == [(2, 2)]

@@ -87,7 +87,9 @@ def codes(spark):
 
 
 def stamped(spark, brand, product_year=None):
-    return table_of(spark, SOURCE_CONTRACT, [{"brand": brand, STAMP: stamp, "product_year": product_year} for stamp in STAMPS])
+    return table_of(
+        spark, SOURCE_CONTRACT, [{"brand": brand, STAMP: stamp, "product_year": product_year} for stamp in STAMPS]
+    )
 
 
 def by_stamp(rows, *columns):
@@ -108,7 +110,9 @@ def test_percent_scores(spark):
 
 
 def test_fixed_brand_score_applies_even_without_a_condition(spark):
-    forms = table_of(spark, SOURCE_CONTRACT, [{"brand": "Hermes"}, {"brand": " HERMES"}, {"brand": "X", "condition": ""}])
+    forms = table_of(
+        spark, SOURCE_CONTRACT, [{"brand": "Hermes"}, {"brand": " HERMES"}, {"brand": "X", "condition": ""}]
+    )
     assert tuples(grade_by_percent(forms), "score", "label") == [(None, None), (None, U), (97, GRADES[2].label)]
 
 
@@ -119,7 +123,9 @@ def test_labels_give_back_their_scores(spark):
 
 def test_another_scale_can_be_passed(spark):
     scale = [Grade(1, "it's \\ broken", ("damaged", "it's 5%_"), ()), Grade(2, "old", ("aged",), ())]
-    forms = table_of(spark, SOURCE_CONTRACT, [{"condition": text} for text in ("Damaged", "aged", "IT'S 5%_", "it's 55")])
+    forms = table_of(
+        spark, SOURCE_CONTRACT, [{"condition": text} for text in ("Damaged", "aged", "IT'S 5%_", "it's 55")]
+    )
     graded = tuples(grade_by_keyword(forms, scale), "score", "label")
     assert graded == [(None, U), (1, "it's \\ broken"), (1, "it's \\ broken"), (2, "old")]
 

@@ -60,7 +60,10 @@ def test_dates_are_read_like_strptime(spark):
 
 
 def test_wall_times_must_be_complete_and_real(spark):
-    good = {"2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30), "2025-03-09 14:05:00.25": datetime(2025, 3, 9, 14, 5, 0, 250000)}
+    good = {
+        "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
+        "2025-03-09 14:05:00.25": datetime(2025, 3, 9, 14, 5, 0, 250000),
+    }
     bad = ["2025-03-09", "2025-03-09T14:05:00", "2025-03-09 14:05:60", "2025-02-30 10:00:00", "2025-03-09 14:05:00\n"]
     assert_agree(spark, parse_wall_time, good.get, [*good, *bad])
 
@@ -77,7 +80,9 @@ def test_word_caps_agree_with_python_title_case(spark):
             tidy = tidy.replace(f" {mark}", mark).replace(f"{mark} ", mark)
         return " ".join(word if word.isupper() else word.title() for word in tidy.split(" "))
 
-    pieces = ["a", "gold", "GT", "B", "é", "È", "ß", "2", "'", "ก", "ั", "👜", " ", "  ", "\t", "\xa0", "/", "-", ".", "_", ":"]
+    pieces = [
+        "a", "gold", "GT", "B", "é", "È", "ß", "2", "'", "ก", "ั", "👜", " ", "  ", "\t", "\xa0", "/", "-", ".", "_", ":"
+    ]
     assert_agree(spark, format_word_caps, expected, generated(pieces))
 
 
@@ -87,7 +92,9 @@ def test_word_caps_examples_are_stable(spark):
     assert applied(spark, format_word_caps, tidy) == tidy
 
 
-@pytest.mark.parametrize(("name", "cleaned"), [(" Year (Stamp)/DC ", "year_stamp_dc"), ("__Modèle__2", "modèle_2"), ("#", "")])
+@pytest.mark.parametrize(
+    ("name", "cleaned"), [(" Year (Stamp)/DC ", "year_stamp_dc"), ("__Modèle__2", "modèle_2"), ("#", "")]
+)
 def test_snake_case(spark, name, cleaned):
     assert applied(spark, snake_case, [name, cleaned]) == [cleaned, cleaned]
 
