@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelake.operators.checks import ChecksFailed
 from pledgelake.operators.filters import is_priced, lookup_by_key
 from pledgelake.plans import deliveries, feed
-from pledgelake.plans.daily_build import Step, check_report, run_daily_build
+from pledgelake.plans.daily_build import Step, check_report, expose_silver_views, run_daily_build
 from pledgelake.plans.reconciliation import compare_tables
 from pledgelake.queries.catalog import all_queries
 from pledgelake.session import create_session
@@ -91,10 +91,11 @@ def _form(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run Spark SQL over a warehouse, in which the table layer.name is called layer_name."""
+    """Run Spark SQL over a warehouse, in which the table or view layer.name is called layer_name."""
     warehouse = Warehouse(_session(args), args.warehouse)
     for name in warehouse.names():
         warehouse.expose(name, warehouse.read(name))
+    expose_silver_views(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 

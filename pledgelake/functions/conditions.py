@@ -26,7 +26,9 @@ def keyword_score(condition: Column | str, grades: Sequence[Grade] = GRADES) ->
 
 def keyword_scores(condition: Column | str, grades: Sequence[Grade] = GRADES) -> Column:
     """The scores of all grades with a keyword in the text, in the order in which they are tried."""
-    return F.array_compact(F.array(*(F.when(test, score) for test, score in _keyword_rules(condition, grades))))
+    no_match = min(grade.score for grade in grades) - 1
+    scores = [F.when(test, score).otherwise(no_match) for test, score in _keyword_rules(condition, grades)]
+    return F.array_remove(F.array(*scores), no_match)
 
 
 def _keyword_rules(condition: Column | str, grades: Sequence[Grade]) -> list[tuple[Column, int]]:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pledgelake.sources.scratch import materialize
+
 
 class Effect(NamedTuple):
     """What one value of a column adds to the label, and the number of rows that this was learnt from."""
@@ -42,7 +44,7 @@ def fit_effects(rows: DataFrame, columns: Sequence[str], label: str, least_share
 
 def _common_values(rows: DataFrame, columns: Sequence[str], least_share: float) -> dict[str, list[str]]:
     """The values that have ``least_share`` of the rows, for each column that has any."""
-    counts = rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count()
+    counts = materialize(rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count())
     least_rows = counts.agg(F.sum("count") * (least_share / len(columns))).scalar()
     common = defaultdict(list)
     for column, value, _ in sorted(counts.where(F.col("count") >= least_rows).collect()):

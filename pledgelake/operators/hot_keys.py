@@ -2,8 +2,8 @@
 
 A window sends all rows of a key to one task. Ordinary keys can stay that way. A hot key is cut into slices of
 consecutive order values, which are processed side by side; what each slice needs to know about the earlier ones comes
-from a summary with one row per slice. Sketches choose the keys and the cuts, so they affect how evenly the work is
-spread but never the result.
+from a summary with one row per slice. As in Spark's own sort, the keys and the cuts are chosen from a sample. That
+affects how evenly the work is spread, but never the result.
 """
 
 from collections.abc import Sequence
@@ -19,11 +19,7 @@ SLICE = "_slice"
 # Slices are dealt to tasks by hash, so it takes several per task to even them out.
 SLICES_PER_TASK = 8
 MAX_CUTS = 16384
-
-
-def few_tasks(rows: DataFrame) -> DataFrame:
-    """Read ``rows`` in no more tasks than a shuffle has, so that a global sketch has few partial sketches to merge."""
-    return rows.coalesce(task_count(rows.sparkSession))
+SAMPLE_ROWS_PER_SLICE = 100
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -40,16 +36,13 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
     parts = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_CUTS)
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
     fractions = constant([part / parts for part in range(1, parts)], "array<double>")
-    row_count, frequent, cuts = (
-        few_tasks(rows)
-        .agg(
-            F.count("*"),
-            F.call_function("approx_top_k", key_hash, F.lit(parts), F.lit(16 * parts)),
-            F.percentile_approx(order, fractions, 4 * parts).cast("array<string>"),
-        )
-        .first()
-    )
-    hot = [entry["item"] for entry in frequent if entry["count"] * parts > row_count]
+    sample = rows.select(*keys, order).sample(min(1.0, SAMPLE_ROWS_PER_SLICE * parts / max(rows.count(), 1)), seed=0)
+    sample_rows, frequent, cuts = sample.agg(
+        F.count("*"),
+        F.call_function("approx_top_k", key_hash, F.lit(parts), F.lit(16 * parts)),
+        F.percentile_approx(order, fractions, 8 * parts).cast("array<string>"),
+    ).first()
+    hot = [entry["item"] for entry in frequent if entry["count"] * parts > sample_rows]
     place = _place_among(F.col(order), rows.schema[order].dataType, list(dict.fromkeys(cuts or ())))
     return F.when(key_hash.isin(hot), place).otherwise(0)
 

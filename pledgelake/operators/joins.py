@@ -17,6 +17,15 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null ``key`` occurs in ``others``.
+
+    Spark wouldn't split a hot key of a plain semi-join if a later step could reuse the join's partitioning, and it
+    never splits the right side.
+    """
+    return attach(rows.where(F.isnotnull(key)), others.select(key).distinct(), [key], "left_semi")
+
+
 def attach_scalar(rows: DataFrame, name: str, one_value: DataFrame) -> DataFrame:
     """Put the single value of an aggregate on every row. It runs as a subquery, so the rows don't move."""
     return rows.withColumn(name, one_value.scalar())

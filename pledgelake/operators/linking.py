@@ -1,12 +1,19 @@
 """Grouping things that are linked, directly or through a chain, by what they share."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.sources.scratch import materialize
 
+_ENDS = ("node", "neighbor")
+# A task connects this many Arrow batches of links at a time, which by default is two million links.
+_BATCHES_AT_ONCE = 200
+
 
 def single_edit_tokens(rows: DataFrame, text: str, scope: str) -> DataFrame:
     """Repeat each row with every ``token`` of its text. Two texts of one scope share a token if and only if
@@ -23,8 +30,8 @@ def single_edit_tokens(rows: DataFrame, text: str, scope: str) -> DataFrame:
 def link_groups(holdings: DataFrame, member: str, token: str) -> DataFrame:
     """Each member that shares a token with another, and as ``group`` one member that stands for its whole chain.
 
-    Members that are linked to nothing are left out. Neither column may be null. The holders of a token are linked
-    to the least of them instead of to each other, so a token yields fewer links than it has holders.
+    Members that are linked to nothing are left out. Members are integers, and neither column may be null. The holders
+    of a token are linked to the least of them instead of to each other, so a token yields fewer links than holders.
     """
     holdings = holdings.select(F.col(member).alias("node"), F.col(token).alias("token"))
     shared = (
@@ -37,19 +44,19 @@ def link_groups(holdings: DataFrame, member: str, token: str) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``group``, given links from ``node`` to ``neighbor``.
+    """Each linked ``node`` with its ``group``, given links from ``node`` to ``neighbor``, which are integers.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Every pass merges each node into whichever of itself and its neighbours hashes lowest. That removes a constant
-    share of the nodes, so even one long chain takes a logarithmic number of passes. Every pass is written to the
-    shared folder.
+    Every pass merges each node into the lowest-hashing node that one task's share of the links connects it to. That
+    is at least as good as looking at its neighbours, which removes a constant share of the nodes, so even one long
+    chain takes a logarithmic number of passes. Every pass is written to the shared folder.
     """
     merges = []
     links = _simplified(links)
     for seed in count():
-        merged_into = materialize(_lowest_neighbors(links, seed))
+        merged_into = materialize(_lowest_connected(links, seed))
         merges.append(merged_into)
-        for end in ("node", "neighbor"):
+        for end in _ENDS:
             renamed = links.join(merged_into.withColumnRenamed("node", end), end)
             links = renamed.drop(end).withColumnRenamed("group", end)
         links = _simplified(links)
@@ -65,14 +72,31 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, without those from a node to itself."""
-    ends = [F.least("node", "neighbor").alias("node"), F.greatest("node", "neighbor").alias("neighbor")]
+    ends = [F.least(*_ENDS).cast("bigint").alias("node"), F.greatest(*_ENDS).cast("bigint").alias("neighbor")]
     return materialize(links.where(F.col("node") != F.col("neighbor")).select(*ends).distinct())
 
 
-def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_connected(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with, as ``group``, the lowest-hashing node that the links within any one task lead to."""
+
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(priority("node") <= priority("neighbor"), F.col("node")).otherwise(F.col("neighbor"))
-    offers = links.select(F.explode(F.array("node", "neighbor")).alias("_end"), lower_end.alias("group"))
-    return offers.groupBy(F.col("_end").alias("node")).agg(F.min_by("group", priority("group")).alias("group"))
+    def lowest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in batched(batches, _BATCHES_AT_ONCE):
+            ends, priorities = np.array(pa.Table.from_batches(share).columns).reshape(2, -1)
+            # Distinct integers have distinct hashes, so this numbers the nodes in the order of their priority.
+            _, first_seen, numbered = np.unique(priorities, return_index=True, return_inverse=True)
+            nodes, lowest, open_links = ends[first_seen], np.arange(len(first_seen)), numbered.reshape(2, -1)
+            while open_links.size:
+                np.minimum.at(lowest, open_links.max(axis=0), open_links.min(axis=0))
+                while not np.array_equal(lowest, onward := lowest[lowest]):
+                    lowest = onward
+                open_links = lowest[open_links]
+                open_links = open_links[:, open_links[0] != open_links[1]]
+            yield pa.record_batch({"node": nodes, "group": nodes[lowest]})
+
+    # A rebalance brings a node's links together, but splits them up if they are too many for one task.
+    shares = links.hint("rebalance", "node").select(*_ENDS, *(priority(end).alias(f"{end}_hash") for end in _ENDS))
+    offers = shares.mapInArrow(lowest_in_task, "node bigint, group bigint")
+    return offers.groupBy("node").agg(F.min_by("group", priority("group")).alias("group"))

@@ -43,7 +43,7 @@ def with_rank(rows: DataFrame, order: str, name: str, same_values: DataFrame | N
     """Add as ``name`` 1 plus the number of rows that sort strictly earlier. Null sorts last.
 
     Each slice is ranked on its own and shifted by the rows of the slices before it. Cutting and counting the slices
-    takes two more passes over the column; if ``rows`` are costly to read, ``same_values`` can stand in for them.
+    takes further passes over the column; if ``rows`` are costly to read, ``same_values`` can stand in for them.
     """
     counted = rows if same_values is None else same_values
     slices = plan_slices(counted, [], order)

@@ -70,8 +70,7 @@ def run_daily_build(
     for lookup, rows in ((PALETTE, palette), (YEAR_CODES, codes)):
         if is_due(lookup):
             warehouse.replace(lookup, rows, notes=notes)
-    models = SilverModels(warehouse.read(BRONZE), warehouse.read(PALETTE), warehouse.read(YEAR_CODES))
-    models.expose(warehouse)
+    models = expose_silver_views(warehouse)
     if is_due(MART):
         STAGING_CHECKS.require("staging", models.staging)
         mart = warehouse.draft(MART, models.features, partial(FEATURE_CHECKS.require, "features"), notes)
@@ -79,6 +78,13 @@ def run_daily_build(
             warehouse.publish(mart)
 
 
+def expose_silver_views(warehouse: Warehouse) -> SilverModels:
+    """Name the mart's steps over the stored bronze and lookup tables as views of the silver layer."""
+    models = SilverModels(warehouse.read(BRONZE), warehouse.read(PALETTE), warehouse.read(YEAR_CODES))
+    models.expose(warehouse)
+    return models
+
+
 def check_report(warehouse: Warehouse, refusal: ChecksFailed | None = None) -> DataFrame:
     """One row per check of a run that passed, or that ended in ``refusal``, with the size of the published mart."""
     published_rows = warehouse.read(MART).count()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.operators.filters import is_priced
-from pledgelake.operators.joins import attach
+from pledgelake.operators.joins import attach, with_key_in
 from pledgelake.operators.ordering import sort_by_key
 from pledgelake.operators.running import with_rank
 from pledgelake.schemas import SOURCE_CONTRACT
@@ -50,7 +50,7 @@ def write_completion_messages(requests: DataFrame, warehouse: Warehouse) -> Data
 def request_outcomes(contracts: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: how many of its forms are priced, held back or unknown, and the ids that won't be in the mart."""
     forms = (
-        contracts.join(requests, "form_id", "left_semi")
+        with_key_in(contracts, requests, "form_id")
         .groupBy("form_id")
         .agg(F.bool_or(is_priced().eqNullSafe(True)).alias("is_priced"))
     )

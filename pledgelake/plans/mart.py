@@ -15,7 +15,7 @@ from pledgelake.functions.years import year_segment
 from pledgelake.operators.columns import cast_columns
 from pledgelake.operators.dating import derive_product_year
 from pledgelake.operators.filters import extract_priced, filter_usable_amount
-from pledgelake.operators.grading import grade_by_keyword, impute_median
+from pledgelake.operators.grading import fill_scores, grade_by_keyword, impute_median, median_score, score_counts
 from pledgelake.operators.keyed import merge_upsert
 from pledgelake.operators.lookups import join_color_segment
 from pledgelake.plans.bronze import BRONZE
@@ -85,12 +85,15 @@ def apply_corrections(corrections: DataFrame, palette: DataFrame, codes: DataFra
     must be those that the mart was built with. Repeating the job, also after a stop, gives the same tables.
     """
     corrections = materialize(corrections.where(F.isnotnull("form_id")))
-    corrected_ids, priced = corrections.select("form_id"), extract_priced(corrections)
+    corrected_ids, priced = materialize(corrections.select("form_id").distinct()), extract_priced(corrections)
     bronze = merge_upsert(warehouse.read(BRONZE), priced, "form_id", keys=corrected_ids)
     stored = warehouse.read(MART).drop("condition_score", "condition_segment")
     unfilled = stored.withColumn("score", label_score(F.col("condition")))
     scored = merge_upsert(unfilled, SilverModels(priced, palette, codes).scored, "form_id", keys=corrected_ids)
-    drafts = [warehouse.draft(BRONZE, bronze), warehouse.draft(MART, impute_median(scored).select(*PRICING_MART.names))]
+    # The median is a job of its own: with the merge twice in one plan, Spark split a hot key in only one of them.
+    (median,) = median_score(score_counts(scored)).first()
+    refreshed = fill_scores(scored, F.lit(median)).select(*PRICING_MART.names)
+    drafts = [warehouse.draft(BRONZE, bronze), warehouse.draft(MART, refreshed)]
     for draft in drafts:
         warehouse.publish(draft)
     return warehouse.read(MART)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.amounts import effective_price
 from pledgelake.functions.times import calendar_month
-from pledgelake.operators.checks import names_that_apply, repeated_keys, require_row_count
+from pledgelake.operators.checks import repeated_keys, require_row_count
 from pledgelake.operators.filters import is_active, is_confirmed, is_priced
+from pledgelake.operators.joins import with_key_in
 from pledgelake.plans.daily_build import POSITIVE_ESTIMATE, STAGING_CHECKS
 from pledgelake.schemas import LOAN_FORM, MONEY, TEXT, amended
 from pledgelake.sources.scratch import materialize
@@ -44,7 +45,7 @@ def duplicate_forms(contracts: DataFrame) -> DataFrame:
 
     The repeated ids are found first, so that only their rows are shuffled whole.
     """
-    repeated = contracts.join(materialize(repeated_keys(contracts, "form_id")), "form_id", "left_semi")
+    repeated = with_key_in(contracts, materialize(repeated_keys(contracts, "form_id")), "form_id")
     entries = repeated.groupBy(*contracts.columns).count()
     return entries.groupBy("form_id").agg(
         F.sum("count").alias("row_count"),
@@ -69,7 +70,7 @@ def quarantine_forms(forms: DataFrame, warehouse: Warehouse) -> DataFrame:
     judged = checked.join(repeated, "form_id", "left").select(
         *forms.columns,
         effective_price().cast(MONEY).alias("amount"),
-        F.array_join(names_that_apply(rules), ",").alias("reasons"),
+        F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items())).alias("reasons"),
     )
     drafts = [
         warehouse.draft(CLEAN_FORMS, judged.where(F.col("reasons") == "").select(*forms.columns)),

@@ -48,11 +48,15 @@ RETURNING_GOODS = f"""
             {found("year_stamp_holo_dc", r"(?:^|\D)(\d{8})(?:\D|$)", 1)} AS serial
         FROM source_contracts WHERE form_id IS NOT NULL
     ),
-    links AS MATERIALIZED (
-        SELECT one.form_id AS one, other.form_id AS other FROM forms one JOIN forms other USING (photo)
-        UNION SELECT one.form_id, other.form_id FROM forms one JOIN forms other USING (brand, serial)
+    to_first(one, other) AS MATERIALIZED (
+        SELECT form_id, min(form_id) OVER (PARTITION BY photo) FROM forms WHERE photo IS NOT NULL
+        UNION SELECT form_id, min(form_id) OVER (PARTITION BY brand, serial) FROM forms
+            WHERE brand IS NOT NULL AND serial IS NOT NULL
     ),
-    chains(form_id, reached) AS (
-        SELECT form_id, form_id FROM forms UNION SELECT form_id, other FROM chains JOIN links ON one = reached
+    links AS MATERIALIZED (FROM to_first UNION SELECT other, one FROM to_first),
+    chains(origin, form_id) AS (
+        SELECT form_id, form_id FROM forms WHERE form_id NOT IN (SELECT one FROM links WHERE other < one)
+        UNION SELECT origin, other FROM chains JOIN links ON one = form_id AND other > origin
     )
-    SELECT form_id, min(reached) AS item_id, count(*) AS item_forms FROM chains GROUP BY form_id"""
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS item_forms
+    FROM (SELECT form_id, min(origin) AS item_id FROM chains GROUP BY form_id)"""

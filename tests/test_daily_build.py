@@ -10,10 +10,11 @@ from pledgelake.plans import bronze, daily_build, legacy
 from pledgelake.plans.bronze import BRONZE
 from pledgelake.plans.daily_build import Step, check_report, run_daily_build
 from pledgelake.plans.mart import MART, apply_corrections, mart_rows
+from pledgelake.queries import build
 from pledgelake.schemas import BRONZE_CONTRACT, COLOR_PALETTE, SOURCE_CONTRACT, YEAR_CODE
 from pledgelake.sources.database import embedded_database
 from pledgelake.sources.tables import read_input, small_table
-from tests.odd_inputs import TEXTS, TIMES, sound_contract
+from tests.odd_inputs import TEXTS, TIMES, sound_contract, write_inputs
 from tests.support import table_of, tuples
 
 ODD_BUT_SOUND = [
@@ -44,10 +45,12 @@ def test_a_refused_extract_leaves_bronze_as_it_was(warehouse, contracts, load, e
     assert tuples(warehouse.read(BRONZE), "form_id") == [(1,)]
 
 
-def test_a_load_that_loses_rows_is_not_published(warehouse, contracts, monkeypatch):
+@pytest.mark.parametrize("load", [build.bronze_load, build.bronze_load_json])
+def test_a_load_that_loses_rows_fails_and_is_not_published(spark, warehouse, tmp_path, monkeypatch, load):
+    data_dir = write_inputs(tmp_path / "data", source_contracts=[sound_contract(1)])
     monkeypatch.setattr(bronze, "guard_extract", lambda extract: extract.count() + 2)
     with pytest.raises(ChecksFailed, match=r"row_count \(2\)"):
-        bronze.load_bronze(contracts(sound_contract(1)), warehouse)
+        load(spark, data_dir, warehouse.root)
     assert warehouse.read(BRONZE).isEmpty()
 
 

@@ -157,7 +157,9 @@ def members_of(groups):
     )
 
 
-def test_long_chains_and_large_stars_are_single_components(spark):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_long_chains_and_large_stars_are_single_components(spark, settings, in_one_task):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": in_one_task})
     chain, star = list(range(2000)), list(range(5000, 6000))
     links = [*zip(chain, chain[1:]), *((5500, leaf) for leaf in star), (7001, 7000), (7000, 7001), (8000, 8000)]
     groups = connected_components(frame(spark, links, schema(node=BIGINT, neighbor=BIGINT)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pledgelake.operators.joins import attach
+from pledgelake.operators.joins import attach, with_key_in
 from pledgelake.plans.mart import mart_rows
 from pledgelake.queries import build, feed, items, legacy, prices, quality
 from pledgelake.session import side_by_side
@@ -75,19 +75,30 @@ def test_a_filter_on_partition_names_prunes_folders(spark, warehouse):
     assert re.search(r"PartitionFilters: \[.*part#", plan_of(chosen)) and tuples(chosen) == [(1, 1)]
 
 
-def test_a_hot_key_is_split_when_its_figures_are_joined_back(spark, settings):
+@pytest.fixture
+def hot_rows(spark, settings):
+    """Rows of which most have one key, in a session that treats them as too many for one task or a broadcast."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    rows = spark.range(0, 60_000, 1, 12).withColumn("key", F.greatest("id", F.lit(50_000)))
-    joined = attach(rows, rows.groupBy("key").count(), ["key"])
+    return spark.range(0, 60_000, 1, 12).withColumn("key", F.nullif(F.greatest("id", F.lit(50_000)), F.lit(59_999)))
+
+
+def test_a_hot_key_is_split_when_its_figures_are_joined_back(hot_rows):
+    joined = attach(hot_rows, hot_rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 60_000 and "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_is_split_in_a_semi_join_that_is_grouped_by_that_key(hot_rows):
+    totals = with_key_in(hot_rows, hot_rows, "key").groupBy("key").sum("id")
+    assert totals.toArrow().num_rows == 9_999 and "skew=true" in plan_of(totals)
+
+
 def failing_once(rows):
     """The same rows, from tasks whose first attempt fails after it has handed them all on."""
 
