@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.operators.checks import ChecksFailed
 from pledgelake.operators.filters import is_priced, lookup_by_key
-from pledgelake.plans import deliveries, feed
+from pledgelake.plans import deliveries, feed, lookups
+from pledgelake.plans.bronze import load_bronze_in_database
 from pledgelake.plans.daily_build import Step, check_report, expose_silver_views, run_daily_build
 from pledgelake.plans.reconciliation import compare_tables
 from pledgelake.queries.catalog import all_queries
@@ -17,8 +18,8 @@ from pledgelake.session import create_session
 from pledgelake.sources.database import Database
 from pledgelake.sources.feed_responses import land_responses, saved_replies, scan_responses
 from pledgelake.sources.scratch import materialize, scratch_folder
-from pledgelake.sources.tables import read_input, read_inputs
-from pledgelake.sources.warehouse import FORMATS, Warehouse
+from pledgelake.sources.tables import read_input
+from pledgelake.sources.warehouse import FORMATS, Table, Warehouse
 from pledgelake.sources.whole_files import scan_files
 
 log = logging.getLogger(__name__)
@@ -42,13 +43,16 @@ def _daily_build(args: argparse.Namespace) -> None:
     """Run the gated build from the contract source to the published mart."""
     spark = _session(args)
     warehouse = Warehouse(spark, args.warehouse)
+
+    def read(input_name: str, loaded: Table) -> DataFrame:
+        return read_input(spark, args.data, input_name) if args.data else warehouse.read(loaded.name)
+
+    palette, codes = read("color_palette", lookups.PALETTE), read("year_codes", lookups.YEAR_CODES)
     if args.database:
         # One read, so that the guards and the load see the same rows while the database changes.
-        in_database = Database.from_file(args.database).scan(spark, args.table, split_by="form_id")
-        contracts = materialize(in_database.where(is_priced()))
+        contracts = materialize(args.database.scan(spark, args.table, split_by="form_id").where(is_priced()))
     else:
-        contracts = read_input(spark, args.data, "source_contracts")
-    palette, codes = read_inputs(spark, args.data, "color_palette", "year_codes")
+        contracts = read("source_contracts", deliveries.SOURCE)
     try:
         run_daily_build(contracts, palette, codes, warehouse, args.run_id, args.stop_after)
     except ChecksFailed as refusal:
@@ -56,6 +60,21 @@ def _daily_build(args: argparse.Namespace) -> None:
         raise
 
 
+def _copy_bronze(args: argparse.Namespace) -> None:
+    """Reload a bronze table in one relational database from the priced contracts in another."""
+    load_bronze_in_database(_session(args), args.source, args.source_table, args.target, args.target_table)
+
+
+def _load_lookup(args: argparse.Namespace) -> None:
+    """Replace a lookup table from headed CSV files, or from the newest valid one of numbered JSON documents."""
+    warehouse = Warehouse(_session(args), args.warehouse)
+    if args.json:
+        loaded = lookups.convert_documents(warehouse, args.kind, args.files)
+    else:
+        loaded = lookups.load_seed(warehouse, lookups.LOOKUP_OF_KIND[args.kind], args.files)
+    log.info("loaded %d entries", loaded.count())
+
+
 def _load_csv(args: argparse.Namespace) -> None:
     """Load a folder of delivered contract CSV files."""
     spark = _session(args)
@@ -136,12 +155,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("--warehouse", help="where to keep the tables that the query stores")
 
-    build = command("daily-build", _daily_build, data=True, warehouse=True)
-    build.add_argument("--database", help="JSON file with the url and options of a database that has the contracts")
+    build = command("daily-build", _daily_build, warehouse=True)
+    build.add_argument("--data", help="folder of input tables; without it, those loaded into the warehouse are used")
+    build.add_argument("--database", type=Database.from_file, help="JSON file that names a database with the contracts")
     build.add_argument("--table", default="source_contracts", help="their table in that database")
     build.add_argument("--run-id", help="give the same id again to resume a run, for example the run's date")
     build.add_argument("--stop-after", type=Step, metavar="|".join(step.value for step in Step))
 
+    copy = command("copy-bronze", _copy_bronze)
+    for side in ("source", "target"):
+        copy.add_argument(side, type=Database.from_file, help=f"JSON file that names the {side} database")
+        copy.add_argument(f"{side}_table")
+
+    lookup = command("load-lookup", _load_lookup, warehouse=True)
+    lookup.add_argument("kind", choices=lookups.LOOKUP_OF_KIND)
+    lookup.add_argument("files", help="a file, or a folder of them")
+    lookup.add_argument("--json", action="store_true", help="the files are two-level JSON dictionaries")
+
     load = command("load-csv", _load_csv, warehouse=True)
     load.add_argument("files", help="folder of CSV files")
     load.add_argument("--lenient", action="store_true", help="turn bad fields into null instead of rejecting files")

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SQL_TYPES = {str: "string", int: "int", float: "double"}
+_SQL_TYPES = {str: "string", int: "bigint", float: "double"}
 
 
 def any_of(tests: Sequence[Column]) -> Column:
@@ -22,15 +22,14 @@ def first_match(rules: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda chain, rule: chain.when(*rule), others, F.when(*first))
 
 
-def constant(values: Sequence | Mapping, sql_type: str) -> Column:
-    """A list or dictionary as a constant. One JSON text is much quicker to plan than a literal for every entry."""
-    return F.from_json(F.lit(json.dumps(values)), sql_type)
+def constant_array(values: Iterable, kind: type) -> Column:
+    """An array of ``str``, ``int`` or ``float``. One JSON text is much quicker to plan than a literal per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{_SQL_TYPES[kind]}>")
 
 
 def looked_up(key: Column, dictionary: Mapping) -> Column:
     """The value for ``key`` in a dictionary of texts or numbers, or null."""
     if not dictionary:
         return F.lit(None)
-    key_type, value_type = (_SQL_TYPES[type(part)] for part in next(iter(dictionary.items())))
-    entries = constant(dictionary, f"map<string, {value_type}>")
-    return F.try_element_at(entries.cast(f"map<{key_type}, {value_type}>"), key)
+    keys, values = (constant_array(side, type(side[0])) for side in zip(*dictionary.items()))
+    return F.try_element_at(F.map_from_arrays(keys, values), key)

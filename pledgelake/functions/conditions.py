@@ -68,7 +68,7 @@ def grade_label(score: Column, condition: Column | str, grades: Sequence[Grade]
 
 def label_score(label: Column, grades: Sequence[Grade] = GRADES) -> Column:
     """The score behind a published label, or null."""
-    return looked_up(label, {grade.label: grade.score for grade in grades})
+    return looked_up(label, {grade.label: grade.score for grade in grades}).cast("int")
 
 
 def condition_segment(score: Column, cuts: tuple[float, float] = rules.CONDITION_CUTS) -> Column:

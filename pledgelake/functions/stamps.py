@@ -67,7 +67,7 @@ def era_year(stamp: Column, year_letter: Column, eras: Sequence[tuple[str, int,
         for shape, first_year, letters in eras
         for year, letter in enumerate(letters, first_year)
     }
-    return F.coalesce(extract_year(stamp, bounded=True).cast("int"), looked_up(year_letter, years))
+    return F.coalesce(extract_year(stamp, bounded=True).cast("int"), looked_up(year_letter, years).cast("int"))
 
 
 def serial_number(stamp: Column) -> Column:

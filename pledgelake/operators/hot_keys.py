@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from pledgelake.functions.choices import constant
+from pledgelake.functions.choices import constant_array
 from pledgelake.session import task_count
 
 SLICE = "_slice"
@@ -35,7 +35,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
     """
     parts = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_CUTS)
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    fractions = constant([part / parts for part in range(1, parts)], "array<double>")
+    fractions = constant_array((part / parts for part in range(1, parts)), float)
     sample = rows.select(*keys, order).sample(min(1.0, SAMPLE_ROWS_PER_SLICE * parts / max(rows.count(), 1)), seed=0)
     sample_rows, frequent, cuts = sample.agg(
         F.count("*"),
@@ -49,7 +49,7 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
 
 def _place_among(value: Column, kind: DataType, cuts: Sequence[str]) -> Column:
     """The slice of a value, by binary search in the sorted ``cuts``."""
-    typed_cuts = constant(cuts, "array<string>").cast(ArrayType(kind))
+    typed_cuts = constant_array(cuts, str).cast(ArrayType(kind))
     strides = F.lit([1 << power for power in reversed(range(max(len(cuts), 1).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:

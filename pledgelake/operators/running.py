@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pledgelake.functions.choices import constant
+from pledgelake.functions.choices import constant_array
 from pledgelake.operators.hot_keys import SLICE, is_hot, is_tied, lane, plan_slices, slice_hot_keys
 from pledgelake.operators.joins import attach
 from pledgelake.sources.scratch import materialize
@@ -48,7 +48,7 @@ def with_rank(rows: DataFrame, order: str, name: str, same_values: DataFrame | N
     counted = rows if same_values is None else same_values
     slices = plan_slices(counted, [], order)
     sizes = Counter(dict(counted.groupBy(slices.alias(SLICE)).count().collect()))
-    rows_before = constant([0, *accumulate(sizes[place] for place in range(max(sizes, default=0)))], "array<bigint>")
+    rows_before = constant_array([0, *accumulate(sizes[place] for place in range(max(sizes, default=0)))], int)
     within = Window.partitionBy(SLICE, "_lane").orderBy(order)
     sliced = rows.withColumn(SLICE, slices).withColumn("_lane", lane())
     return sliced.withColumn(name, F.get(rows_before, SLICE) + F.rank().over(within)).drop(SLICE, "_lane")

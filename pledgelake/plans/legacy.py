@@ -13,7 +13,7 @@ from pledgelake.operators.filters import filter_category, filter_unmapped, filte
 from pledgelake.operators.grading import grade_by_percent, impute_median
 from pledgelake.operators.lookups import join_color_segment
 from pledgelake.operators.profiles import amount_profile
-from pledgelake.plans.lookups import lookup_from_documents
+from pledgelake.plans.lookups import lookups_from_documents
 from pledgelake.rules import LETTER_BRAND
 from pledgelake.schemas import LEGACY_GOLD, LEGACY_SILVER, LOAN_FORM, STAMP
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -61,15 +61,16 @@ def gold_rows(forms: DataFrame, documents: DataFrame) -> DataFrame:
     Unlike the mart's rules, these grade by percent bands, match colours with case, date only two brands, keep
     negative amounts, and have no default score.
     """
+    palette, codes = lookups_from_documents(documents)
     features = (
         silver_rows(forms)
         .withColumn("estimate_amount", effective_price())
         .transform(filter_usable_amount, "estimate_amount", keep_negative=True)
         .transform(grade_by_percent)
         .transform(impute_median, default=None)
-        .transform(join_color_segment, lookup_from_documents(documents, "palette"), ignore_case=False)
+        .transform(join_color_segment, palette, ignore_case=False)
         .transform(decode_serial_year)
-        .transform(decode_letter_stamp, lookup_from_documents(documents, "year_codes"))
+        .transform(decode_letter_stamp, codes)
         .transform(fill_unknown, "product_year", "year_letter")
         .withColumn("condition", F.col("label"))
         .withColumn("product_year_segment", plate_segment(F.col("brand"), F.col("product_year")))

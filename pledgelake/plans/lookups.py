@@ -1,11 +1,13 @@
 """Bringing the colour palette and the year codes into the silver layer, from tables, CSV seeds or JSON documents."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.schemas import COLOR_PALETTE, YEAR_CODE
+from pledgelake.session import side_by_side
 from pledgelake.sources.files import HEADED_CSV
 from pledgelake.sources.lookup_documents import flatten_newest, parse_dictionaries
 from pledgelake.sources.scratch import materialize
@@ -26,6 +28,12 @@ def lookup_from_documents(documents: DataFrame, kind: str) -> DataFrame:
     return materialize(flatten_newest(dictionaries, schema))
 
 
+def lookups_from_documents(documents: DataFrame) -> list[DataFrame]:
+    """The palette and the year codes, each from its newest valid JSON document."""
+    readers = [partial(lookup_from_documents, documents, kind) for kind in LOOKUP_OF_KIND]
+    return side_by_side(documents.sparkSession, *readers)
+
+
 def load_seed(warehouse: Warehouse, lookup: Table, paths: str | list[str]) -> DataFrame:
     """Replace a lookup table with the rows of headed CSV files, and return it."""
     return warehouse.replace(lookup, HEADED_CSV.scan(warehouse.spark, paths, lookup.schema))

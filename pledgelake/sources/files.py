@@ -33,26 +33,33 @@ class FileFormat:
 def csv_format(header: bool, null: str = "") -> FileFormat:
     """UTF-8 CSV with doubled quotes and LF line ends, in which null is written as ``null`` and empty text as ``""``.
 
-    Reading goes by position and fails on the first malformed record.
+    Reading goes by position and fails on the first malformed record. Headed files may also end their lines in CRLF.
     """
     dialect = {
         "header": header,
         "escape": '"',
-        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timeZone": "UTC",
     }
-    times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    # With an empty null marker Spark also reads "" as null. A marker that no text equals keeps the two apart.
-    null_marker = null or uuid4().hex
-    # Unless it is given another character for escaping an escape, the reader takes NUL, and drops it from the text.
-    strict_reading = {"multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
-    return FileFormat(
-        "csv",
-        write_options={**dialect, **times, "nullValue": null},
-        read_options={**dialect, **strict_reading, "nullValue": null_marker},
-    )
+    writing = {
+        "lineSep": "\n",
+        "nullValue": null,
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    }
+    reading = {
+        "multiLine": True,
+        "mode": "FAILFAST",
+        # With an empty null marker Spark also reads "" as null. A marker that no text equals keeps the two apart.
+        "nullValue": null or uuid4().hex,
+        # Unless it is given another character for this, the reader takes NUL, and drops it from the text.
+        "charToEscapeQuoteEscaping": '"',
+    }
+    if not header:
+        # The reader goes by the first line end that it meets, which without a header may lie inside a value.
+        reading["lineSep"] = "\n"
+    return FileFormat("csv", dialect | writing, dialect | reading)
 
 
 PARQUET = FileFormat("parquet")
