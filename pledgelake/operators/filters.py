@@ -1,4 +1,4 @@
-"""Row filters. All but the key filter are plain comparisons, so they reach the Parquet or database scan."""
+"""Row filters. All but the key and lookback filters are plain comparisons, so they reach the scan."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ def filter_lookback(rows: DataFrame, day: str, as_of: Column, days: int = 2) ->
     """The rows whose ``day`` is among the ``days`` days that end on ``as_of``."""
     if days < 1:
         raise ValueError(f"the lookback must be at least one day, not {days}")
-    return rows.where(F.date_diff(as_of, day).between(0, days - 1))
+    # One test instead of two bounds, because Spark repeats the expression behind a computed day for each.
+    return rows.where(F.date_diff(as_of, day).isin(*range(days)))
 
 
 def filter_valid_key(rows: DataFrame, key: str) -> DataFrame:

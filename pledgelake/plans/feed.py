@@ -26,6 +26,7 @@ LOOKBACK_DAYS = 2
 # What says which of two rows came later: for rows that are already unpacked, and for those inside responses.
 ARRIVAL_ORDER = ("arrival_id",)
 RESPONSE_ORDER = ("response_id", "position")
+_PLACING_FIELDS = (FEED_CONTRACTS.cluster_by, FEED_CONTRACTS.partition_by)
 
 
 def cleaned_field(name: str) -> Column:
@@ -34,15 +35,25 @@ def cleaned_field(name: str) -> Column:
     return blank_to_null(name, all_white_space=True) if kind == TEXT else parse_as(F.col(name), kind)
 
 
-def clean_feed_rows(raw: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, pulled_at: str = "pulled_at") -> DataFrame:
-    """The rows that have a contract number, typed, after the columns that give their ``order`` of arrival."""
-    fields = [cleaned_field(name).alias(name) for name in FEED_KEYS]
+def _placed(raw: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, pulled_at: str = "pulled_at") -> DataFrame:
+    """The rows that have a contract number, with only the two fields cleaned that say where a row is stored."""
+    fields = [cleaned_field(name).alias(name) if name in _PLACING_FIELDS else name for name in FEED_KEYS]
     return filter_valid_key(raw, "contract_no").select(*order, *fields, F.col(pulled_at).alias("ingested_at"))
 
 
+def _clean_the_rest(placed: DataFrame) -> DataFrame:
+    """Clean the other fields. Pulls overlap, so where only a contract's last row counts, this comes last."""
+    return placed.withColumns({name: cleaned_field(name) for name in FEED_KEYS if name not in _PLACING_FIELDS})
+
+
+def clean_feed_rows(raw: DataFrame) -> DataFrame:
+    """The raw feed rows that have a contract number, typed, with their ``arrival_id`` and ``ingested_at``."""
+    return _clean_the_rest(_placed(raw))
+
+
 def latest_contracts(raw: DataFrame) -> DataFrame:
     """The whole cleaned row of each contract that arrived last, whatever its dates."""
-    return dedup_keep_last(clean_feed_rows(raw), "contract_no", ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+    return _clean_the_rest(dedup_keep_last(_placed(raw), "contract_no", ARRIVAL_ORDER)).drop(*ARRIVAL_ORDER)
 
 
 def adopt_table(earlier: DataFrame, warehouse: Warehouse, table: Table = FEED_CONTRACTS) -> None:
@@ -56,10 +67,10 @@ def adopt_table(earlier: DataFrame, warehouse: Warehouse, table: Table = FEED_CO
 
 def ingest_rows(raw: DataFrame, warehouse: Warehouse, lookback_days: int | None = None) -> None:
     """Upsert raw feed rows. With ``lookback_days``, only rows transferred that recently when pulled count."""
-    cleaned = clean_feed_rows(raw)
+    placed = _placed(raw)
     if lookback_days is not None:
-        cleaned = filter_lookback(cleaned, "transfer_date", utc_day("ingested_at"), lookback_days)
-    upsert(warehouse, FEED_CONTRACTS, cleaned, ARRIVAL_ORDER)
+        placed = filter_lookback(placed, "transfer_date", utc_day("ingested_at"), lookback_days)
+    upsert(warehouse, FEED_CONTRACTS, placed, ARRIVAL_ORDER, finish=_clean_the_rest)
 
 
 def set_aside_invalid(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -76,7 +87,8 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> Row:
     with cached(responses):
         set_aside_invalid(responses, warehouse)
         raw = response_rows(responses)
-        upsert(warehouse, FEED_CONTRACTS, clean_feed_rows(raw, RESPONSE_ORDER, "fetched_at"), RESPONSE_ORDER)
+        placed = _placed(raw, RESPONSE_ORDER, "fetched_at")
+        upsert(warehouse, FEED_CONTRACTS, placed, RESPONSE_ORDER, finish=_clean_the_rest)
         counters = ingest_counters(raw, cleaned_field("contract_no")).first()
     log.info("ingested the feed: %s", counters.asDict())
     return counters

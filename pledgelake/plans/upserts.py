@@ -1,6 +1,6 @@
 """Merging a batch into a stored, partitioned table that has one row per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +15,14 @@ def upsert(
     batch: DataFrame,
     order: Sequence[str],
     summed: Sequence[str] = (),
+    finish: Callable[[DataFrame], DataFrame] | None = None,
     notes: Mapping | None = None,
 ) -> None:
     """Replace or insert the last row of each key of ``batch``, all or nothing. The key is the table's ``cluster_by``.
 
     The last row is the one with the greatest ``order``. If the table stores those columns, its own row competes too,
     so batches may come in any order; otherwise an incoming row always wins. The ``summed`` columns add up over all
-    competing rows.
+    competing rows. ``finish`` is applied to the winners, for work that would be wasted on the other rows.
 
     Only the partitions that an incoming row names, or that hold an incoming key, are rewritten; the second kind
     matters because an update can move a row to another partition. Finding them reads just two columns of the table
@@ -39,7 +40,8 @@ def upsert(
             stored = stored.where(in_partitions(table.partition_by, touched))
         if set(order) <= set(stored.columns):
             batch = batch.unionByName(stored.join(incoming, key, "left_semi"))
-        merged = merge_upsert(stored, dedup_keep_last(batch, key, order, summed), key, keys=incoming)
+        winners = dedup_keep_last(batch, key, order, summed)
+        merged = merge_upsert(stored, finish(winners) if finish else winners, key, keys=incoming)
 
         notes = {**(notes or {}), "rewritten": touched}
         if has_layout:

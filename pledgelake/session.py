@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Results are the same without these; they matter for speed and for how instants are shown.
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -13,7 +15,7 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
+    LISTING_TASKS: "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MOST_STEPS_AT_ONCE = 4

@@ -1,12 +1,28 @@
 """File formats, with the reader and writer options under which every value survives the trip unchanged."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pledgelake.session import LISTING_TASKS, task_count
+
+
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, keep Spark from listing paths with one task each, unless the session has its own setting."""
+    if spark.conf.get(LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(LISTING_TASKS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS)
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -23,7 +39,8 @@ class FileFormat:
 
     def scan(self, spark: SparkSession, paths: str | list[str], schema: StructType, **options: object) -> DataFrame:
         """Read files under a declared schema."""
-        return spark.read.load(paths, self.source, schema, **{**self.read_options, **options})
+        with listing_in_few_tasks(spark):
+            return spark.read.load(paths, self.source, schema, **{**self.read_options, **options})
 
     def stream(self, spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
         """Read files under a declared schema as they arrive."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pledgelake.sources.feed_responses import land_responses, stream_responses
-from pledgelake.sources.files import PARQUET
+from pledgelake.sources.files import PARQUET, listing_in_few_tasks
 from pledgelake.sources.storage import Storage
 from pledgelake.sources.warehouse import Warehouse
 from pledgelake.sources.whole_files import land_files, stream_files
@@ -62,8 +62,9 @@ def backfill(
 
     writer = job(landing.stream(spark, inbox), warehouse)
     remaining = storage.names(f"{waiting}/delivery=*")
-    for delivery_folder in remaining:
-        storage.move(f"{waiting}/{delivery_folder}", f"{inbox}/{delivery_folder}")
-        drain(writer)
-    if not remaining:
-        drain(writer)
+    with listing_in_few_tasks(spark):
+        for delivery_folder in remaining:
+            storage.move(f"{waiting}/{delivery_folder}", f"{inbox}/{delivery_folder}")
+            drain(writer)
+        if not remaining:
+            drain(writer)

@@ -63,19 +63,17 @@ def maintain_mart(contracts: DataFrame, warehouse: Warehouse, palette: DataFrame
     def apply(batch: Batch) -> None:
         if batch.is_in(LIVE_MART):
             return
-        before = warehouse.notes(LIVE_MART)
-        with cached(batch.rows) as scored:
-            counts = Counter(dict(before.get("score_counts", ()))) + Counter(dict(score_counts(scored).collect()))
-            counted = small_table(warehouse.spark, counts.items(), schema(score=INT, row_count=BIGINT))
-            (median,) = median_score(counted).first()
-            restated = [True] if median != before.get("median", median) else []
-            stale = warehouse.read(LIVE_MART, restated)
-            rows = fill_scores(scored.unionByName(stale, allowMissingColumns=True), F.lit(median))
-            notes = {"batch": batch.mark, "median": median, "score_counts": list(counts.items())}
-            warehouse.append(LIVE_MART, rows.select(*LIVE_MART.schema.names), replacing=restated, notes=notes)
-
-    models = SilverModels(extract_priced(contracts), palette, codes)
-    return for_each_batch(models.scored, warehouse, "pricing_mart", apply)
+        scored, before = SilverModels(batch.rows, palette, codes).scored, warehouse.notes(LIVE_MART)
+        counts = Counter(dict(before.get("score_counts", ()))) + Counter(dict(score_counts(scored).collect()))
+        counted = small_table(warehouse.spark, counts.items(), schema(score=INT, row_count=BIGINT))
+        (median,) = median_score(counted).first()
+        restated = [True] if median != before.get("median", median) else []
+        stale = warehouse.read(LIVE_MART, restated)
+        rows = fill_scores(scored.unionByName(stale, allowMissingColumns=True), F.lit(median))
+        notes = {"batch": batch.mark, "median": median, "score_counts": list(counts.items())}
+        warehouse.append(LIVE_MART, rows.select(*LIVE_MART.schema.names), replacing=restated, notes=notes)
+
+    return for_each_batch(extract_priced(contracts), warehouse, "pricing_mart", apply)
 
 
 def keep_latest_forms(forms: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pledgelake.operators.joins import attach, with_key_in
 from pledgelake.plans.mart import mart_rows
 from pledgelake.queries import build, feed, items, legacy, prices, quality
-from pledgelake.session import side_by_side
+from pledgelake.session import LISTING_TASKS, side_by_side
+from pledgelake.sources.files import listing_in_few_tasks
 from pledgelake.sources.tables import read_mart_inputs
 from pledgelake.sources.warehouse import Table, in_partitions
 from pledgelake.sources.whole_files import land_files, scan_files
@@ -122,6 +123,16 @@ def test_tasks_that_run_twice_write_each_row_and_file_once(spark, warehouse, tmp
     assert len(list(Path(folder).rglob("*.csv"))) == 40
 
 
+def test_listing_files_leaves_the_session_as_it_was(spark, settings):
+    settings({LISTING_TASKS: "3"})
+    with listing_in_few_tasks(spark):
+        assert spark.conf.get(LISTING_TASKS) == "3"
+    spark.conf.unset(LISTING_TASKS)
+    with listing_in_few_tasks(spark):
+        assert spark.conf.get(LISTING_TASKS, None)
+    assert spark.conf.get(LISTING_TASKS, None) is None
+
+
 def test_steps_side_by_side_all_end_before_a_failure_is_raised(spark):
     counted = []
     assert side_by_side(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
