@@ -19,7 +19,7 @@ from pledgelake.sources.database import Database
 from pledgelake.sources.feed_responses import land_responses, saved_replies, scan_responses
 from pledgelake.sources.scratch import materialize, scratch_folder
 from pledgelake.sources.tables import read_input
-from pledgelake.sources.warehouse import FORMATS, Table, Warehouse
+from pledgelake.sources.warehouse import FORMATS, NoSuchTable, Table, Warehouse
 from pledgelake.sources.whole_files import scan_files
 
 log = logging.getLogger(__name__)
@@ -27,8 +27,7 @@ log = logging.getLogger(__name__)
 
 def _list(_: argparse.Namespace) -> None:
     """Name every query and say what it does."""
-    for name, query in all_queries().items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -196,7 +195,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.action(args)
-    except ChecksFailed as refusal:
+    except (ChecksFailed, NoSuchTable) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

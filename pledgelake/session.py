@@ -3,32 +3,33 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Results are the same without these; they matter for speed and for how instants are shown.
-DEFAULTS = {
+AT_START = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     LISTING_TASKS: "64",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MOST_STEPS_AT_ONCE = 4
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` win over the cluster's configuration, which wins over ``DEFAULTS``."""
-    conf = SparkConf().setAll(list((settings or {}).items())).setIfMissing("spark.app.name", "pledgelake")
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. ``settings`` win over the cluster's configuration and over both sets of defaults."""
+    builder = SparkSession.builder.appName("pledgelake").config(map={**AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in UNLESS_CONFIGURED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -38,6 +38,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Audit = Callable[[DataFrame], object]
 
 
+class NoSuchTable(LookupError):
+    """A table was asked for by name, but the warehouse has never stored it."""
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a table. ``name`` is ``layer.table``; without a schema the table takes that of its rows."""
@@ -122,7 +126,7 @@ class Warehouse:
             return self._scan(version, version.folders if partitions is None else version.folders_of(partitions))
         if isinstance(table, Table) and table.schema:
             return small_table(self.spark, [], table.schema)
-        raise LookupError(f"{self.root} has no table {_name_of(table)}")
+        raise NoSuchTable(f"{self.root} has no table {_name_of(table)}")
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of one version, which may still be a draft."""
@@ -176,7 +180,7 @@ class Warehouse:
         """Rewrite a table that many small appends have built as one load of evenly sized files. Its notes stay."""
         version = self.current(name)
         if version is None:
-            raise LookupError(f"{self.root} has no table {name}")
+            raise NoSuchTable(f"{self.root} has no table {name}")
         table = Table(name, None, version.partition_by, version.cluster_by, version.format)
         self.replace(table, self.read_version(version).hint("rebalance"), notes=version.notes)
 
