@@ -56,8 +56,8 @@ def with_inputs(items: DataFrame) -> DataFrame:
         "quarter": F.trunc("transaction_date", "quarter").cast("string"),
     }
     inputs = F.struct(*(F.coalesce(text, F.lit("")).alias(name) for name, text in values.items()))
-    prepared = items.withColumns({"_age": F.year("transaction_date") - year, "_brand": F.upper(strip("brand"))})
-    return prepared.withColumn("inputs", inputs).drop("_age", "_brand")
+    shared = {"_age": F.year("transaction_date") - year, "_brand": F.upper(strip("brand"))}
+    return items.withColumns(shared).withColumn("inputs", inputs).drop(*shared)
 
 
 def to_thousandths(log_value: Column) -> Column:

@@ -12,6 +12,7 @@ from pledgelake.models.price_model import LEAST_MODEL_ROWS, PriceModel, to_thous
 from pledgelake.operators.filters import awaits_price
 from pledgelake.operators.lookups import single_valued_codes, single_valued_palette
 from pledgelake.operators.medians import group_medians
+from pledgelake.operators.tuning import split_generated_code
 from pledgelake.plans.mart import SilverModels
 from pledgelake.plans.prices import MODEL
 from pledgelake.schemas import BIGINT, DATE, DOUBLE, schema
@@ -116,7 +117,8 @@ def predict_ranges(mart: DataFrame, warehouse: Warehouse, holdout_from: date, co
 def waiting_items(contracts: DataFrame, palette: DataFrame, codes: DataFrame) -> DataFrame:
     """The active forms without a confirmed price, once each, with ``inputs`` derived by the mart's rules."""
     waiting = contracts.where(awaits_price())
-    return with_inputs(SilverModels(waiting, single_valued_palette(palette), single_valued_codes(codes)).classed)
+    models = SilverModels(waiting, single_valued_palette(palette), single_valued_codes(codes))
+    return split_generated_code(with_inputs(models.classed))
 
 
 def suggest_prices(items: DataFrame, model: PriceModel, warehouse: Warehouse) -> DataFrame:

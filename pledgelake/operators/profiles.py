@@ -41,7 +41,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
             "data_type": F.lit(field.dataType.simpleString()),
             "non_null_count": F.expr(f"count(`{field.name}`)"),
             "null_count": F.expr(f"count(*) - count(`{field.name}`)"),
-            "blank_count": F.expr(f"count_if({is_blank})"),
+            "blank_count": F.expr(f"count(if({is_blank}, 1, null))"),
         }
 
     return _per_column(rows, figures)
@@ -49,15 +49,14 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """The exact ``non_null_count`` and a sketched ``distinct_estimate`` of every column. No value is shuffled."""
+    hashes = rows.selectExpr(*(f"if(`{name}` is null, null, xxhash64(`{name}`)) as `{name}`" for name in rows.columns))
 
-    def figures(_: int, field: StructField) -> dict[str, Column]:
-        hashed = F.expr(f"if(`{field.name}` is null, null, xxhash64(`{field.name}`))")
-        return {
-            "non_null_count": F.expr(f"count(`{field.name}`)"),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)),
-        }
+    def figures(position: int, _: StructField) -> dict[str, Column]:
+        hashed = hashes[position - 1]
+        sketch = F.hll_sketch_agg(hashed, SKETCH_BITS)
+        return {"non_null_count": F.count(hashed), "distinct_estimate": F.hll_sketch_estimate(sketch)}
 
-    return _per_column(_in_few_tasks(rows), figures)
+    return _per_column(_in_few_tasks(hashes), figures)
 
 
 def amount_profile(rows: DataFrame, amount: Column) -> DataFrame:

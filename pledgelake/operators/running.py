@@ -49,7 +49,7 @@ def with_rank(rows: DataFrame, order: str, name: str, same_values: DataFrame | N
     slices = plan_slices(counted, [], order)
     sizes = Counter(dict(counted.groupBy(slices.alias(SLICE)).count().collect()))
     rows_before = constant_array([0, *accumulate(sizes[place] for place in range(max(sizes, default=0)))], int)
-    within = Window.partitionBy(SLICE, "_lane").orderBy(order)
+    within = Window.partitionBy(SLICE, "_lane").orderBy(F.asc_nulls_last(order))
     sliced = rows.withColumn(SLICE, slices).withColumn("_lane", lane())
     return sliced.withColumn(name, F.get(rows_before, SLICE) + F.rank().over(within)).drop(SLICE, "_lane")
 

@@ -13,6 +13,7 @@ from pledgelake.operators.filters import filter_category, filter_unmapped, filte
 from pledgelake.operators.grading import grade_by_percent, impute_median
 from pledgelake.operators.lookups import join_color_segment
 from pledgelake.operators.profiles import amount_profile
+from pledgelake.operators.tuning import split_generated_code
 from pledgelake.plans.lookups import lookups_from_documents
 from pledgelake.rules import LETTER_BRAND
 from pledgelake.schemas import LEGACY_GOLD, LEGACY_SILVER, LOAN_FORM, STAMP
@@ -69,6 +70,7 @@ def gold_rows(forms: DataFrame, documents: DataFrame) -> DataFrame:
         .transform(grade_by_percent)
         .transform(impute_median, default=None)
         .transform(join_color_segment, palette, ignore_case=False)
+        .transform(split_generated_code)
         .transform(decode_serial_year)
         .transform(decode_letter_stamp, codes)
         .transform(fill_unknown, "product_year", "year_letter")

@@ -8,11 +8,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import attach, with_key_in
+from pledgelake.plans.legacy import gold_rows
 from pledgelake.plans.mart import mart_rows
 from pledgelake.queries import build, feed, items, legacy, prices, quality
 from pledgelake.session import LISTING_TASKS, side_by_side
 from pledgelake.sources.files import listing_in_few_tasks
-from pledgelake.sources.tables import read_mart_inputs
+from pledgelake.sources.tables import read_inputs, read_mart_inputs
 from pledgelake.sources.warehouse import Table, in_partitions
 from pledgelake.sources.whole_files import land_files, scan_files
 from tests.support import plan_of, tuples
@@ -34,9 +35,13 @@ def test_lookups_that_are_too_large_to_broadcast_are_shuffled_to_the_same_mart(s
     assert "Broadcast" not in plan_of(mart) and tuples(mart) == expected
 
 
-def test_the_generated_code_of_the_mart_and_the_feed_is_short_enough_to_be_compiled(spark, sample_dir, settings):
+def test_the_generated_code_of_the_longest_rule_chains_is_short_enough_to_be_compiled(spark, sample_dir, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    for rows in (mart_rows(*read_mart_inputs(spark, sample_dir)), feed.feed_rows_typed(spark, sample_dir)):
+    for rows in (
+        mart_rows(*read_mart_inputs(spark, sample_dir)),
+        gold_rows(*read_inputs(spark, sample_dir, "loan_forms", "mapping_documents")),
+        feed.feed_rows_typed(spark, sample_dir),
+    ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
         assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
