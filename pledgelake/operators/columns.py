@@ -46,7 +46,7 @@ def cast_columns(rows: DataFrame, schema: T.StructType, nullable_on_overflow: Co
 def coerce_types(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse text columns to the schema's types. What doesn't fit becomes null and is counted in ``coerced_fields``."""
     typed = {name: kind for name, kind in types_of(schema).items() if kind != TEXT}
-    filled = sum(F.isnotnull(name).cast("int") for name in typed)
+    filled = sum((F.isnotnull(name).cast("int") for name in typed), F.lit(0))
     parsed = {name: parse_as(F.col(name), kind) for name, kind in typed.items()}
     with_filled_before = rows.withColumns({**parsed, "coerced_fields": filled})
     return with_filled_before.withColumn("coerced_fields", F.col("coerced_fields") - filled)

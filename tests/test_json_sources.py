@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -61,6 +62,26 @@ def test_only_a_whole_well_formed_body_is_valid(responses):
     assert tuples(response_rows(scanned), "response_id", "position") == [(len(bodies), 0)]
 
 
+def plain_sizes(body):
+    """The size of each row of a reply, with numbers as written, or None if the reply is invalid."""
+    try:
+        rows = json.loads(body, parse_int=str, parse_float=str)["query_result"]["data"]["rows"]
+        return [row.get(SIZE) for row in rows] if isinstance(rows, list) else None
+    except (ValueError, LookupError, TypeError, AttributeError):
+        return None
+
+
+def test_damaged_replies_are_judged_like_the_standard_library_judges_them(responses):
+    random, bodies = Random(6), []
+    sound = reply(f'{{"{SIZE}": -1.50e1, "x": [null, true]}}', f'{{"{SIZE}": "a\\n\\u0e01"}}', "{}")
+    for _ in range(3000):
+        start = random.randrange(len(sound) + 1)
+        bodies.append(sound[:start] + random.choice(["", *'{}[]",:\\ \n0.-e/']) + sound[start + random.randrange(3) :])
+    scanned = responses(*bodies)
+    assert tuples(scanned, "response_id", "rows.size") == list(enumerate(map(plain_sizes, bodies)))
+    assert scanned.where("(fault is null) = (rows is null)").isEmpty()
+
+
 def test_responses_give_the_same_table_one_by_one_at_once_or_twice(spark, responses, warehouse):
     bodies = [
         reply(*(f'{{"{NUMBER}": "{key}", "{SIZE}": {size}}}' for key in keys))
