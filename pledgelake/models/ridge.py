@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pledgelake.operators.tuning import in_few_tasks
 from pledgelake.sources.scratch import materialize
 
 
@@ -71,7 +72,7 @@ def _normal_equations(rows: DataFrame, common: dict[str, list[str]], label: str)
         cells = np.flatnonzero(system)
         yield pa.record_batch({"cell": cells, "total": system[cells]})
 
-    partial = rows.select(*common, label).mapInArrow(summed, "cell bigint, total double")
+    partial = in_few_tasks(rows.select(*common, label)).mapInArrow(summed, "cell bigint, total double")
     sums = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
     system = np.zeros(rare * width)
     system[sums["cell"].to_numpy()] = sums["total"].to_numpy()

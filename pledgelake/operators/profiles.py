@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from pledgelake.operators.joins import attach
+from pledgelake.operators.tuning import in_few_tasks
 from pledgelake.schemas import TEXT
-from pledgelake.session import task_count
 
 # Distinct-count sketches have 2^14 buckets: a standard error of 0.8%, in at most 16 KB.
 SKETCH_BITS = 14
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read ``rows`` in no more tasks than a shuffle has, so that a global sketch has few partial sketches to merge."""
-    return rows.coalesce(task_count(rows.sparkSession))
-
-
 def _per_column(rows: DataFrame, figures: Callable[[int, StructField], dict[str, Column]]) -> DataFrame:
     """One row of aggregates for each column, all from a single pass."""
     lines = [
@@ -56,7 +51,7 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(hashed, SKETCH_BITS)
         return {"non_null_count": F.count(hashed), "distinct_estimate": F.hll_sketch_estimate(sketch)}
 
-    return _per_column(_in_few_tasks(hashes), figures)
+    return _per_column(in_few_tasks(hashes), figures)
 
 
 def amount_profile(rows: DataFrame, amount: Column) -> DataFrame:
@@ -90,6 +85,6 @@ def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float
     most_returned = int(1 / (share - tolerance)) + 2
     tracked = max(int(8 / tolerance), most_returned)
     top = F.call_function("approx_top_k", F.col(column), F.lit(most_returned), F.lit(tracked))
-    sketched = _in_few_tasks(rows).agg(top.alias("_top"), F.count(column).alias("total_rows"))
+    sketched = in_few_tasks(rows).agg(top.alias("_top"), F.count(column).alias("total_rows"))
     candidates = sketched.select(F.inline("_top"), "total_rows").toDF(column, "estimated_rows", "total_rows")
     return candidates.dropna().where(F.col("estimated_rows") >= F.col("total_rows") * (share - tolerance / 2))

@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from pledgelake.session import task_count
+
 _MORE_PARTITIONS_THAN_ANY_INPUT = 2**24
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read ``rows`` in no more tasks than a shuffle has, for steps that put out a sketch or a file per task."""
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 def split_generated_code(rows: DataFrame) -> DataFrame:
     """Make Spark generate one method for the steps so far and another for those that follow. No row moves.
 

@@ -13,6 +13,7 @@ from pledgelake.operators.medians import group_medians
 from pledgelake.operators.profiles import SKETCH_BITS
 from pledgelake.operators.running import with_running_total
 from pledgelake.operators.trailing import join_as_of
+from pledgelake.operators.tuning import in_few_tasks
 from pledgelake.plans.prices import MODEL, dated_deals
 from pledgelake.schemas import MONEY_TOTAL
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -86,6 +87,7 @@ def store_daily_sketches(contracts: DataFrame, warehouse: Warehouse) -> DataFram
     """Store and return, per day, the number of active forms and a mergeable sketch of their distinct contracts."""
     daily = (
         _under_contract(contracts.where(is_active() & F.isnotnull("transaction_date")))
+        .transform(in_few_tasks)
         .groupBy(calendar_day("transaction_date").alias("deal_day"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("contract_num", SKETCH_BITS).alias("sketch"))
     )

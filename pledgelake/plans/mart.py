@@ -93,7 +93,8 @@ def apply_corrections(corrections: DataFrame, palette: DataFrame, codes: DataFra
     # The median is a job of its own: with the merge twice in one plan, Spark split a hot key in only one of them.
     (median,) = median_score(score_counts(scored)).first()
     refreshed = fill_scores(scored, F.lit(median)).select(*PRICING_MART.names)
-    drafts = [warehouse.draft(BRONZE, bronze), warehouse.draft(MART, refreshed)]
+    # Bronze keeps the amount types that it was loaded with.
+    drafts = [warehouse.draft(Table(BRONZE.name), bronze), warehouse.draft(MART, refreshed)]
     for draft in drafts:
         warehouse.publish(draft)
     return warehouse.read(MART)

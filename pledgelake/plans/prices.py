@@ -10,6 +10,7 @@ from pledgelake.operators.joins import attach
 from pledgelake.operators.medians import group_medians
 from pledgelake.operators.running import with_latest_before
 from pledgelake.operators.trailing import trailing_spread
+from pledgelake.operators.tuning import in_few_tasks
 from pledgelake.sources.scratch import materialize
 
 MODEL = ("brand", "model")
@@ -37,7 +38,8 @@ def dated_deals(contracts: DataFrame, names: tuple[str, ...] = MODEL) -> DataFra
 def price_guide(contracts: DataFrame) -> DataFrame:
     """Each model's 10th, 50th and 90th percentile price, from a sketch that is within 0.2% of the true rank."""
     quantiles = F.percentile_approx("actual_price", [0.1, 0.5, 0.9], 500).alias("quantiles")
-    guide = deals(contracts).groupBy(*MODEL).agg(F.count("*").alias("row_count"), quantiles)
+    prices = in_few_tasks(deals(contracts).select(*MODEL, "actual_price"))
+    guide = prices.groupBy(*MODEL).agg(F.count("*").alias("row_count"), quantiles)
     named = {name: F.get("quantiles", place) for place, name in enumerate(("p10", "p50", "p90"))}
     return guide.withColumns(named).drop("quantiles")
 

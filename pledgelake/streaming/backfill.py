@@ -1,5 +1,6 @@
 """Running a streaming job over rows that are already stored, to catch it up on history."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pledgelake.sources.storage import Storage
 from pledgelake.sources.warehouse import Warehouse
 from pledgelake.sources.whole_files import land_files, stream_files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -54,7 +57,9 @@ def backfill(
     storage, inbox = Storage(spark, warehouse.root), warehouse.inbox_folder(name)
     waiting = f"{inbox}-backfill"
     storage.make_folder(inbox)
-    if not storage.names(waiting):
+    if storage.names(waiting):
+        log.warning("resuming the earlier backfill of %s; rows that are new since then belong in %s", name, inbox)
+    else:
         with storage.new_folder(f"{waiting}-") as unfinished:
             delivery = F.pmod(F.xxhash64(*history.columns), F.lit(deliveries))
             landing.land(history.withColumn("delivery", delivery), unfinished, ["delivery"])

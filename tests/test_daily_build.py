@@ -9,7 +9,7 @@ from pledgelake.operators.checks import ChecksFailed
 from pledgelake.plans import bronze, daily_build, legacy
 from pledgelake.plans.bronze import BRONZE
 from pledgelake.plans.daily_build import Step, check_report, run_daily_build
-from pledgelake.plans.mart import MART, apply_corrections, mart_rows
+from pledgelake.plans.mart import MART, apply_corrections, mart_rows, publish_mart
 from pledgelake.queries import build
 from pledgelake.schemas import BRONZE_CONTRACT, COLOR_PALETTE, SOURCE_CONTRACT, YEAR_CODE
 from pledgelake.sources.database import embedded_database
@@ -135,6 +135,14 @@ def test_corrections_move_the_imputed_scores_of_untouched_forms(warehouse, contr
     assert tuples(warehouse.read(BRONZE), "form_id") == [(1,), (2,), (4,), (4,)]
 
 
+def test_corrections_apply_to_bronze_that_was_loaded_through_json(warehouse, contracts, lookups):
+    loaded = bronze.load_bronze_through_json(contracts(sound_contract(1), sound_contract(2)), warehouse)
+    publish_mart(loaded, *lookups, warehouse)
+    refreshed = apply_corrections(contracts(sound_contract(2, actual_price=5)), *lookups, warehouse)
+    assert tuples(refreshed, "form_id", "estimate_amount") == [(1, 1000), (2, 5)]
+    assert warehouse.read(BRONZE).schema == loaded.schema
+
+
 def test_a_failed_load_of_the_older_gold_table_is_raised_and_keeps_it(spark, warehouse, odd_dir):
     forms, documents = read_input(spark, odd_dir, "loan_forms"), read_input(spark, odd_dir, "mapping_documents")
     published = tuples(legacy.publish_gold(forms, documents, warehouse))
