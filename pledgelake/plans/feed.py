@@ -13,6 +13,7 @@ from pledgelake.operators.filters import filter_lookback, filter_valid_key
 from pledgelake.operators.keyed import dedup_keep_last, ingest_counters
 from pledgelake.plans.upserts import upsert
 from pledgelake.schemas import BIGINT, FEED_CONTRACT, FEED_KEYS, INSTANT, TEXT, schema
+from pledgelake.session import side_by_side
 from pledgelake.sources.feed_responses import invalid_responses, response_rows
 from pledgelake.sources.scratch import cached
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -88,8 +89,11 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> Row:
         set_aside_invalid(responses, warehouse)
         raw = response_rows(responses)
         placed = _placed(raw, RESPONSE_ORDER, "fetched_at")
-        upsert(warehouse, FEED_CONTRACTS, placed, RESPONSE_ORDER, finish=_clean_the_rest)
-        counters = ingest_counters(raw, cleaned_field("contract_no")).first()
+        _, counters = side_by_side(
+            warehouse.spark,
+            lambda: upsert(warehouse, FEED_CONTRACTS, placed, RESPONSE_ORDER, finish=_clean_the_rest),
+            ingest_counters(raw, cleaned_field("contract_no")).first,
+        )
     log.info("ingested the feed: %s", counters.asDict())
     return counters
 

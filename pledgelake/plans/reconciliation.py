@@ -1,6 +1,8 @@
 """Holding tables and rule sets against each other."""
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pledgelake.operators.diff import diff_totals, key_counts, table_diff
 from pledgelake.operators.ordering import preview
 from pledgelake.rules import LETTER_BRAND, SERIAL_BRAND
 from pledgelake.schemas import MONEY, SOURCE_CONTRACT, amended
+from pledgelake.session import side_by_side
 from pledgelake.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,18 +33,29 @@ def compare_tables(warehouse: Warehouse, new_name: str, old_name: str, key: str
     Keys that a table repeats can't be compared and are listed apart. The totals and first differences are logged.
     """
     new, old = warehouse.read(new_name), warehouse.read(old_name)
-    in_new = repeated_keys(new, key).withColumn("table_name", F.lit(new_name))
-    in_old = repeated_keys(old, key).withColumn("table_name", F.lit(old_name))
-    if left_out := warehouse.replace(UNCOMPARED_FORMS, in_new.union(in_old)).count():
-        log.warning("left %d repeated keys out of the comparison; see %s", left_out, UNCOMPARED_FORMS.name)
-    differences = warehouse.replace(DIFFERENCES, table_diff(new, old, key))
-    warehouse.replace(DIFFERENCES_CSV, differences)
-    log.info("%s and %s differ in %d rows and %d cells", new_name, old_name, *diff_totals(differences, key).first())
-    for difference in preview(differences, key, "column").collect():
+    differences, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace(DIFFERENCES, table_diff(new, old, key)),
+        lambda: _list_repeated_keys(warehouse, key, {new_name: new, old_name: old}),
+    )
+    totals, first_differences, _ = side_by_side(
+        warehouse.spark,
+        diff_totals(differences, key).first,
+        preview(differences, key, "column").collect,
+        lambda: warehouse.replace(DIFFERENCES_CSV, differences),
+    )
+    log.info("%s and %s differ in %d rows and %d cells", new_name, old_name, *totals)
+    for difference in first_differences:
         log.info("%s, %s: %r was %r", *difference)
     return differences
 
 
+def _list_repeated_keys(warehouse: Warehouse, key: str, tables: Mapping[str, DataFrame]) -> None:
+    repeated = [repeated_keys(rows, key).withColumn("table_name", F.lit(name)) for name, rows in tables.items()]
+    if left_out := warehouse.replace(UNCOMPARED_FORMS, reduce(DataFrame.union, repeated)).count():
+        log.warning("left %d repeated keys out of the comparison; see %s", left_out, UNCOMPARED_FORMS.name)
+
+
 def source_differences(forms: DataFrame, contracts: DataFrame) -> DataFrame:
     """The cells in which the wide forms table departs from the contract source, to the second and the cent."""
 

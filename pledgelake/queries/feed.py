@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.plans import feed, feed_reports
+from pledgelake.session import side_by_side
 from pledgelake.sources.feed_responses import (
     invalid_responses,
     land_responses,
@@ -28,8 +29,12 @@ def _landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the rows of the JSON responses by contract number into the day-partitioned feed table, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    feed.adopt_table(read_input(spark, data_dir, "feed_target"), warehouse)
-    feed.ingest_responses(_landed_responses(spark, data_dir), warehouse)
+    _, responses = side_by_side(
+        spark,
+        lambda: feed.adopt_table(read_input(spark, data_dir, "feed_target"), warehouse),
+        lambda: _landed_responses(spark, data_dir),
+    )
+    feed.ingest_responses(responses, warehouse)
     return warehouse.read(feed.FEED_CONTRACTS)
 
 
