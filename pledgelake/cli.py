@@ -7,11 +7,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgelake.models import pricing
+from pledgelake.models.price_model import PriceModel
 from pledgelake.operators.checks import ChecksFailed
 from pledgelake.operators.filters import is_priced, lookup_by_key
 from pledgelake.plans import deliveries, feed, lookups
 from pledgelake.plans.bronze import load_bronze_in_database
 from pledgelake.plans.daily_build import Step, check_report, expose_silver_views, run_daily_build
+from pledgelake.plans.mart import MART
 from pledgelake.plans.reconciliation import compare_tables
 from pledgelake.queries.catalog import all_queries
 from pledgelake.session import create_session
@@ -42,16 +45,13 @@ def _daily_build(args: argparse.Namespace) -> None:
     """Run the gated build from the contract source to the published mart."""
     spark = _session(args)
     warehouse = Warehouse(spark, args.warehouse)
-
-    def read(input_name: str, loaded: Table) -> DataFrame:
-        return read_input(spark, args.data, input_name) if args.data else warehouse.read(loaded.name)
-
-    palette, codes = read("color_palette", lookups.PALETTE), read("year_codes", lookups.YEAR_CODES)
+    palette = _input(args, warehouse, "color_palette", lookups.PALETTE)
+    codes = _input(args, warehouse, "year_codes", lookups.YEAR_CODES)
     if args.database:
         # One read, so that the guards and the load see the same rows while the database changes.
         contracts = materialize(args.database.scan(spark, args.table, split_by="form_id").where(is_priced()))
     else:
-        contracts = read("source_contracts", deliveries.SOURCE)
+        contracts = _input(args, warehouse, "source_contracts", deliveries.SOURCE)
     try:
         run_daily_build(contracts, palette, codes, warehouse, args.run_id, args.stop_after)
     except ChecksFailed as refusal:
@@ -90,6 +90,21 @@ def _ingest_feed(args: argparse.Namespace) -> None:
     feed.ingest_responses(scan_responses(spark, landed), Warehouse(spark, args.warehouse))
 
 
+def _train(args: argparse.Namespace) -> None:
+    """Train the price model on the published mart, and publish it."""
+    warehouse = Warehouse(_session(args), args.warehouse)
+    PriceModel.train(pricing.examples_of(warehouse.read(MART.name)), warehouse, pricing.CURRENT_MODEL)
+
+
+def _suggest(args: argparse.Namespace) -> None:
+    """Store a price from the published model for every active form that has none yet."""
+    warehouse = Warehouse(_session(args), args.warehouse)
+    model = PriceModel.load(warehouse, pricing.CURRENT_MODEL)
+    contracts = _input(args, warehouse, "source_contracts", deliveries.SOURCE)
+    items = pricing.waiting_items(contracts, warehouse.read(lookups.PALETTE), warehouse.read(lookups.YEAR_CODES))
+    log.info("suggested %d prices", pricing.suggest_prices(items, model, warehouse).count())
+
+
 def _diff(args: argparse.Namespace) -> None:
     """Compare two tables of a warehouse cell by cell, and save the differences there."""
     compare_tables(Warehouse(_session(args), args.warehouse), args.new, args.old, args.key)
@@ -121,6 +136,11 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return create_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
 
 
+def _input(args: argparse.Namespace, warehouse: Warehouse, name: str, loaded: Table) -> DataFrame:
+    """An input table from the data folder or, without one, as it was loaded into the warehouse."""
+    return read_input(warehouse.spark, args.data, name) if args.data else warehouse.read(loaded.name)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         FORMATS[args.format].write(result, args.output)
@@ -177,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest-feed", _ingest_feed, warehouse=True).add_argument("files", help="folder of JSON files")
 
+    command("train", _train, warehouse=True)
+    command("suggest", _suggest, warehouse=True).add_argument("--data", help="as for daily-build")
+
     diff = command("diff", _diff, warehouse=True)
     diff.add_argument("new", metavar="layer.new")
     diff.add_argument("old", metavar="layer.old")

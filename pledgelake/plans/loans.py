@@ -9,13 +9,16 @@ from pledgelake.functions.amounts import finite
 from pledgelake.functions.text import name_key
 from pledgelake.functions.times import calendar_day, utc_day
 from pledgelake.operators.filters import is_active, is_priced
+from pledgelake.operators.joins import attach
 from pledgelake.operators.medians import group_medians
 from pledgelake.operators.profiles import SKETCH_BITS
 from pledgelake.operators.running import with_running_total
 from pledgelake.operators.trailing import join_as_of
 from pledgelake.operators.tuning import in_few_tasks
+from pledgelake.plans.identity import returning_goods
 from pledgelake.plans.prices import MODEL, dated_deals
 from pledgelake.schemas import MONEY_TOTAL
+from pledgelake.sources.scratch import materialize
 from pledgelake.sources.warehouse import Table, Warehouse
 
 DAILY_CONTRACT_SKETCHES = Table("gold.daily_contract_sketches")
@@ -83,6 +86,28 @@ def loan_book(forms: DataFrame) -> DataFrame:
     )
 
 
+def double_pledges(forms: DataFrame) -> DataFrame:
+    """The active forms for an item that an earlier form still had in pledge, with the earlier form that runs longest.
+
+    Items are recognised by shared photos and serials. A form's term runs from its first day to its last due day.
+    Earlier terms are reduced to one per day before the window, so the calendar bounds the work for one item.
+    """
+    active, day = forms.where(is_active()), utc_day("transaction_date")
+    terms = (
+        active.where(F.isnotnull("transaction_date") & (F.col("duration") > 0))
+        .groupBy("form_id")
+        .agg(F.min(day).alias("opened"), F.max(F.date_add(day, "duration")).alias("due"))
+    )
+    items = returning_goods(active).where(F.col("item_forms") > 1).drop("item_forms")
+    pledges = materialize(terms.join(items, "form_id"))
+
+    term = F.struct(F.col("due").alias("earlier_due"), F.col("form_id").alias("earlier_form_id"))
+    before = Window.partitionBy("item_id").orderBy("opened").rowsBetween(Window.unboundedPreceding, -1)
+    daily = pledges.groupBy("item_id", "opened").agg(F.max(term).alias("longest"))
+    earlier = daily.withColumn("longest", F.max("longest").over(before)).select("item_id", "opened", "longest.*")
+    return attach(pledges, earlier.where(F.col("earlier_due") > F.col("opened")), ["item_id", "opened"])
+
+
 def store_daily_sketches(contracts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return, per day, the number of active forms and a mergeable sketch of their distinct contracts."""
     daily = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.functions.text import format_word_caps
-from pledgelake.plans import identity
+from pledgelake.plans import identity, loans
 from pledgelake.schemas import ITEM_COLUMNS
 from pledgelake.sources.tables import read_input
 
@@ -22,3 +22,8 @@ def model_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def returning_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The physical item behind each form, recognised through chains of shared photos and serial numbers."""
     return identity.returning_goods(read_input(spark, data_dir, "source_contracts"))
+
+
+def double_pledged_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms that pledge an item before its earlier pledge fell due, which is a renewal or else a fraud."""
+    return loans.double_pledges(read_input(spark, data_dir, "loan_forms"))

@@ -1,6 +1,6 @@
 """What the queries of ``items`` return, in DuckDB SQL."""
 
-from pledgelake.queries.shared_sql import WHITE_SPACE, found, named, stripped
+from pledgelake.queries.shared_sql import WHITE_SPACE, found, named, stripped, utc
 from pledgelake.schemas import ITEM_COLUMNS
 
 
@@ -41,22 +41,39 @@ MODEL_SPELLING_GROUPS = f"""
     JOIN spellings member ON member.brand = own.brand AND member.model = reached
     GROUP BY own.brand, own.model, own.row_count"""
 
-RETURNING_GOODS = f"""
-    WITH RECURSIVE forms AS MATERIALIZED (
-        SELECT form_id, if(ends_with(picture_url, 'no-photo.png'), NULL, nullif(picture_url, '')) AS photo,
-            nullif(upper(trim(brand, ' ')), '') AS brand,
-            {found("year_stamp_holo_dc", r"(?:^|\D)(\d{8})(?:\D|$)", 1)} AS serial
-        FROM source_contracts WHERE form_id IS NOT NULL
-    ),
-    to_first(one, other) AS MATERIALIZED (
-        SELECT form_id, min(form_id) OVER (PARTITION BY photo) FROM forms WHERE photo IS NOT NULL
-        UNION SELECT form_id, min(form_id) OVER (PARTITION BY brand, serial) FROM forms
-            WHERE brand IS NOT NULL AND serial IS NOT NULL
-    ),
-    links AS MATERIALIZED (FROM to_first UNION SELECT other, one FROM to_first),
-    chains(origin, form_id) AS (
-        SELECT form_id, form_id FROM forms WHERE form_id NOT IN (SELECT one FROM links WHERE other < one)
-        UNION SELECT origin, other FROM chains JOIN links ON one = form_id AND other > origin
+
+def _items_of(rows: str) -> str:
+    return f"""
+        WITH RECURSIVE forms AS MATERIALIZED (
+            SELECT form_id, if(ends_with(picture_url, 'no-photo.png'), NULL, nullif(picture_url, '')) AS photo,
+                nullif(upper(trim(brand, ' ')), '') AS brand,
+                {found("year_stamp_holo_dc", r"(?:^|\D)(\d{8})(?:\D|$)", 1)} AS serial
+            FROM ({rows}) WHERE form_id IS NOT NULL
+        ),
+        to_first(one, other) AS MATERIALIZED (
+            SELECT form_id, min(form_id) OVER (PARTITION BY photo) FROM forms WHERE photo IS NOT NULL
+            UNION SELECT form_id, min(form_id) OVER (PARTITION BY brand, serial) FROM forms
+                WHERE brand IS NOT NULL AND serial IS NOT NULL
+        ),
+        links AS MATERIALIZED (FROM to_first UNION SELECT other, one FROM to_first),
+        chains(origin, form_id) AS (
+            SELECT form_id, form_id FROM forms WHERE form_id NOT IN (SELECT one FROM links WHERE other < one)
+            UNION SELECT origin, other FROM chains JOIN links ON one = form_id AND other > origin
+        )
+        SELECT *, count(*) OVER (PARTITION BY item_id) AS item_forms
+        FROM (SELECT form_id, min(origin) AS item_id FROM chains GROUP BY form_id)"""
+
+
+RETURNING_GOODS = _items_of("FROM source_contracts")
+
+DOUBLE_PLEDGED_GOODS = f"""
+    WITH terms AS MATERIALIZED (
+        SELECT form_id, min(day) AS opened, max(day + duration) AS due, item_id
+        FROM (SELECT *, {utc("transaction_date")}::DATE AS day FROM loan_forms)
+        JOIN ({_items_of("FROM loan_forms WHERE status = 1")}) USING (form_id)
+        WHERE status = 1 AND day IS NOT NULL AND duration > 0 GROUP BY ALL
     )
-    SELECT *, count(*) OVER (PARTITION BY item_id) AS item_forms
-    FROM (SELECT form_id, min(origin) AS item_id FROM chains GROUP BY form_id)"""
+    SELECT later.*, earlier.due AS earlier_due, earlier.form_id AS earlier_form_id
+    FROM terms later JOIN terms earlier
+        ON earlier.item_id = later.item_id AND earlier.opened < later.opened AND later.opened < earlier.due
+    QUALIFY row_number() OVER (PARTITION BY later.form_id ORDER BY earlier.due DESC, earlier.form_id DESC) = 1"""

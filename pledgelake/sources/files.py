@@ -43,8 +43,10 @@ class FileFormat:
             return spark.read.load(paths, self.source, schema, **{**self.read_options, **options})
 
     def stream(self, spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
-        """Read files under a declared schema as they arrive."""
-        return spark.readStream.load(path, self.source, schema, **{**self.read_options, **options})
+        """Read files under a declared schema as they arrive, however long ago they were saved."""
+        # By default Spark passes over a file that is a week older than the newest one that it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return reader.load(path, self.source, schema, **{**self.read_options, **options})
 
 
 def csv_format(header: bool, null: str = "") -> FileFormat:

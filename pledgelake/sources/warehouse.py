@@ -171,8 +171,9 @@ class Warehouse:
         """Add rows to a table and, in the same step, retire the stored rows of the partitions in ``replacing``."""
         previous, kept = self.current(table), set()
         if previous:
-            if not _has_layout(previous, table):
-                raise ValueError(f"{table.name} is stored in another layout; replace it before appending")
+            has_schema = StructType.fromJson(previous.schema).simpleString() == rows.schema.simpleString()
+            if not (has_schema and _has_layout(previous, table)):
+                raise ValueError(f"{table.name} is stored in another schema or layout; replace it before appending")
             kept = set(previous.folders) - set(previous.folders_of(replacing))
         self.publish(self._write(table, rows, previous, sorted(kept), None, notes))
 
