@@ -1,7 +1,7 @@
 """Ordered rules and small dictionaries as column expressions."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -22,6 +22,11 @@ def first_match(rules: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda chain, rule: chain.when(*rule), others, F.when(*first))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once per row. Inside a lambda, Spark would repeat it per element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def constant_array(values: Iterable, kind: type) -> Column:
     """An array of ``str``, ``int`` or ``float``. One JSON text is much quicker to plan than a literal per value."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{_SQL_TYPES[kind]}>")

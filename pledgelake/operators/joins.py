@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark stored ``rows`` for broadcasting if they measure at most ``max_bytes``. Beyond that, a join shuffles them.
+
+    This is for joins in which shuffling the other side would cost far more than Spark's own threshold assumes.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join figures that were aggregated by ``keys`` back to the rows. Null keys match, as they do when grouping.

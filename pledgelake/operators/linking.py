@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.sources.scratch import materialize
+from pledgelake.sources.task_files import ship_library
 
 _ENDS = ("node", "neighbor")
 # A task connects this many Arrow batches of links at a time, which by default is two million links.
@@ -70,6 +71,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(groups) if merges else groups
 
 
+def merge_linked(lowest: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Within a task: the lowest position that each position is connected to, once ``links`` are added.
+
+    ``lowest`` is that answer so far, and may be overwritten. ``links`` has a row of positions for each end.
+    """
+    while (links := lowest[links[:, lowest[links[0]] != lowest[links[1]]]]).size:
+        np.minimum.at(lowest, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(lowest, onward := lowest[lowest]):
+            lowest = onward
+    return lowest
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, without those from a node to itself."""
     ends = [F.least(*_ENDS).cast("bigint").alias("node"), F.greatest(*_ENDS).cast("bigint").alias("neighbor")]
@@ -87,15 +100,10 @@ def _lowest_connected(links: DataFrame, seed: int) -> DataFrame:
             ends, priorities = np.array(pa.Table.from_batches(share).columns).reshape(2, -1)
             # Distinct integers have distinct hashes, so this numbers the nodes in the order of their priority.
             _, first_seen, numbered = np.unique(priorities, return_index=True, return_inverse=True)
-            nodes, lowest, open_links = ends[first_seen], np.arange(len(first_seen)), numbered.reshape(2, -1)
-            while open_links.size:
-                np.minimum.at(lowest, open_links.max(axis=0), open_links.min(axis=0))
-                while not np.array_equal(lowest, onward := lowest[lowest]):
-                    lowest = onward
-                open_links = lowest[open_links]
-                open_links = open_links[:, open_links[0] != open_links[1]]
+            nodes, lowest = ends[first_seen], merge_linked(np.arange(len(first_seen)), numbered.reshape(2, -1))
             yield pa.record_batch({"node": nodes, "group": nodes[lowest]})
 
+    ship_library(links.sparkSession)
     # A rebalance brings a node's links together, but splits them up if they are too many for one task.
     shares = links.hint("rebalance", "node").select(*_ENDS, *(priority(end).alias(f"{end}_hash") for end in _ENDS))
     offers = shares.mapInArrow(lowest_in_task, "node bigint, group bigint")

@@ -27,12 +27,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Storage(spark, parent).make_temporary_folder(parent, purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them from there.
 
     This cuts the lineage. It also gives the planner the real size, so a join broadcasts them only if they are small.
     """
-    return _written(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    return _written(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", compression)
 
 
 @contextmanager
@@ -43,8 +43,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, path)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

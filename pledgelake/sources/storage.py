@@ -53,12 +53,12 @@ class Storage:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create_file(self, path: str, content: bytes) -> None:
         """Write a small new file so that it appears whole or not at all."""
         unfinished = f"{path.rpartition('/')[0]}/.{uuid4().hex}.unfinished"
         stream = self._files.create(self._path(unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, path)

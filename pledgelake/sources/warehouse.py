@@ -157,7 +157,7 @@ class Warehouse:
     def publish(self, version: Version) -> None:
         """Make a draft what readers see. This fails if another version was published since the draft was begun."""
         record = f"{self._folder(version.name)}/versions/{version.number:012d}.json"
-        self._storage.create_text(record, json.dumps(asdict(version)))
+        self._storage.create_file(record, json.dumps(asdict(version)).encode())
 
     def replace(
         self, table: Table, rows: DataFrame, audit: Audit | None = None, notes: Mapping | None = None

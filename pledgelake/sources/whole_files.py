@@ -1,10 +1,8 @@
 """Files that are judged as a whole, read as one row each: ``file_id``, ``file_path``, ``saved_at`` and ``content``."""
 
 from collections.abc import Iterator, Sequence
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from pledgelake.operators.tuning import in_few_tasks
 from pledgelake.schemas import TEXT, schema
 from pledgelake.sources.files import FileFormat
 from pledgelake.sources.storage import Storage
+from pledgelake.sources.task_files import locate, ship_library, whole_file
 
 _WHOLE_TEXT = FileFormat("text", read_options={"wholetext": True, "recursiveFileLookup": True})
 _CONTENT = schema(content=TEXT)
@@ -22,23 +21,22 @@ def land_files(files: DataFrame, folder: str, partition_by: Sequence[str] = (),
     """Write each ``content``, byte for byte, as the file ``<folder>/.../file_<file_id>.<extension>``.
 
     Spark's writers can't name a file, and would commit each one from the application. So the tasks write the files
-    themselves. A file's path depends only on its row and it appears by a rename, so a task can safely run twice.
+    themselves. A file's path depends only on its row and it appears in one step, so a task can safely run twice.
     Files are dealt into one subfolder per core of the cluster, which lets Spark list them in parallel.
     """
     storage = Storage(files.sparkSession, folder)
     storage.make_folder(folder)
-    uri = storage.uri(folder).replace("s3a://", "s3://")
+    uri = storage.uri(folder)
+    ship_library(files.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = locate(uri)
         for batch in batches:
             for subfolder in batch["subfolder"].unique():
                 file_system.create_dir(f"{root}/{subfolder}")
             for subfolder, file_id, content in zip(*batch.columns):
-                unfinished = f"{root}/{subfolder}/.{uuid4().hex}"
-                with file_system.open_output_stream(unfinished) as stream:
+                with whole_file(file_system, f"{root}/{subfolder}/file_{file_id}.{extension}") as stream:
                     stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{subfolder}/file_{file_id}.{extension}")
             yield batch.select(["file_id"])
 
     shard = F.pmod(F.xxhash64("file_id"), F.lit(files.sparkSession.sparkContext.defaultParallelism))
