@@ -10,18 +10,22 @@ from pyspark.sql.types import StructType
 
 from pledgelake.operators.columns import coerce_types
 
-# A quote opens a stretch in which commas and line ends are ordinary text. Unclosed, it runs to the end of the file.
-_QUOTED = r'"[^"]*+"?'
-_RECORD = rf'\G(?!\z)((?:[^"\r\n]++|{_QUOTED}|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = rf'\G,((?:[^",]++|{_QUOTED})*+)'
+# A quote at the start of a field opens a stretch in which commas and line ends are ordinary text. Unclosed, it runs to
+# the end of the file. Anywhere else a quote is ordinary text itself, such as an inch mark.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD_TEXT = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"\G(?!\z)({_FIELD_TEXT}(?:,{_FIELD_TEXT})*+)(?:\r?\n|\z)"
+_FIELD = rf"\G,({_FIELD_TEXT})"
+_UNCLOSED = rf'\A(?:{_FIELD_TEXT},)*+"{_QUOTED_TEXT}\z'
 
 
 def _fields(record: Column) -> Column:
     """A record's fields without their quotes. An empty field is null unless it was quoted."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, r'"((?:[^"]++|"")*+)"?', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.contains('"'), inner).when(field != "", field)
+        inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), text).when(field != "", field)
 
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.transform(F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ",")), unquoted)
@@ -41,8 +45,7 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     of_file = [column for column in files.columns if column != "content"]
     numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("record_number", "record")
     records = files.select(*of_file, numbered).where(F.col("record_number") > 0)
-    quotes = F.octet_length("record") - F.octet_length(F.replace("record", F.lit('"')))
-    unclosed = quotes.bitwiseAND(1) == 1
+    unclosed = F.col("record").contains('"') & F.col("record").rlike(_UNCLOSED)
     texts = records.withColumn("_fields", _fields(F.col("record"))).select(
         *records.columns,
         ((F.size("_fields") != len(schema)) | unclosed).alias("misshapen"),

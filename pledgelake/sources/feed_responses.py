@@ -8,13 +8,13 @@ matters for the result: only Spark's file reader returns a number as it was writ
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from pledgelake.schemas import BIGINT, FEED_KEYS, TEXT, schema
 from pledgelake.sources.files import FileFormat
-from pledgelake.sources.strict_json import END_MARK, MALFORMED, STRICT, framed, is_intact
+from pledgelake.sources.strict_json import MISMATCH, STRICT, has_objects_at, is_json
 from pledgelake.sources.whole_files import scan_files
 
 _SEPARATOR = "\x1e"
@@ -32,13 +32,16 @@ def saved_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_responses(responses: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write rows of ``response_id``, ``fetched_at`` and ``body`` as JSON files, whatever the bodies hold."""
-    # No JSON text may hold the separator. Another control character keeps such a body invalid, and in one piece.
-    body = F.coalesce(F.replace("body", F.lit(_SEPARATOR), F.lit("\x1f")), F.lit("null"))
+    """Write rows of ``response_id``, ``fetched_at`` and ``body`` as JSON files, whatever the bodies hold.
+
+    Only a well-formed body is pasted in, as ``reply``. Any other is kept as a string, ``malformed``, so that no body
+    can reach its envelope's id and time, or hold the separator.
+    """
+    body = F.coalesce("body", F.lit("null"))
+    as_sent, as_string = F.concat(F.lit('{"reply":'), body, F.lit("}")), F.to_json(F.struct(body.alias("malformed")))
     envelope = F.concat(
-        F.format_string('{"response_id":%s,"fetched_micros":%s,"reply":', "response_id", F.unix_micros("fetched_at")),
-        framed(body),
-        F.lit("}"),
+        F.format_string('{"response_id":%s,"fetched_micros":%s,', "response_id", F.unix_micros("fetched_at")),
+        F.substr(F.when(is_json(body), as_sent).otherwise(as_string), F.lit(2)),
     )
     _AS_WRITTEN.write(responses.select(*partition_by, envelope.alias("envelope")), folder, partition_by)
 
@@ -70,8 +73,8 @@ def invalid_responses(responses: DataFrame) -> DataFrame:
 
 
 def _envelope_of(row: DataType) -> StructType:
-    reply = schema(query_result=schema(data=schema(rows=ArrayType(row))), **{END_MARK: TEXT})
-    return schema(response_id=BIGINT, fetched_micros=BIGINT, reply=ArrayType(reply), **{MALFORMED: TEXT})
+    reply = schema(query_result=schema(data=schema(rows=ArrayType(row))))
+    return schema(response_id=BIGINT, fetched_micros=BIGINT, reply=reply, malformed=TEXT, **{MISMATCH: TEXT})
 
 
 def _with_column_names(responses: DataFrame) -> DataFrame:
@@ -79,18 +82,12 @@ def _with_column_names(responses: DataFrame) -> DataFrame:
 
 
 def _opened(envelopes: DataFrame) -> DataFrame:
-    def of_envelope(field: str) -> Column:
-        recovered = F.regexp_extract(MALFORMED, rf'"{field}":(-?\d+)', 1).try_cast("bigint")
-        return F.coalesce(recovered, field)
-
-    rows = F.get("reply", 0)["query_result"]["data"]["rows"]
-    has_rows = is_intact(F.col("reply"), F.col(MALFORMED)) & ~F.exists(rows, lambda row: row.isNull())
-    # The reader also gives up on well-formed JSON of another shape. Read as plain text, such a reply passes.
-    as_text = F.from_json(MALFORMED, f"reply array<string>, {MALFORMED} string", STRICT)
-    is_json = F.coalesce(as_text[MALFORMED].isNull() & (F.array_size(as_text["reply"]) == 2), F.size("reply") == 2)
+    path = ("reply", "query_result", "data", "rows")
+    rows = F.col(".".join(path))
+    has_rows = F.when(F.isnull(MISMATCH), F.forall(rows, F.isnotnull)).otherwise(has_objects_at(F.col(MISMATCH), *path))
     return envelopes.select(
-        of_envelope("response_id").alias("response_id"),
-        F.timestamp_micros(of_envelope("fetched_micros")).alias("fetched_at"),
+        "response_id",
+        F.timestamp_micros("fetched_micros").alias("fetched_at"),
         F.when(has_rows, rows).alias("rows"),
-        F.when(has_rows, None).when(is_json, "no_row_list").otherwise("malformed").alias("fault"),
+        F.when(has_rows, None).when(F.isnull("malformed"), "no_row_list").otherwise("malformed").alias("fault"),
     )

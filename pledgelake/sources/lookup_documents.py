@@ -6,9 +6,9 @@ from pyspark.sql.types import DataType, StructType
 
 from pledgelake.functions.text import empty_to_null
 from pledgelake.schemas import TEXT
-from pledgelake.sources.strict_json import MALFORMED, STRICT, framed, is_intact
+from pledgelake.sources.strict_json import MISMATCH, STRICT, is_json
 
-_PARSED = f"frame array<map<string, map<string, variant>>>, {MALFORMED} string"
+_PARSED = f"entries map<string, map<string, variant>>, {MISMATCH} string"
 
 
 def parse_dictionaries(documents: DataFrame, value_type: DataType) -> DataFrame:
@@ -23,10 +23,10 @@ def parse_dictionaries(documents: DataFrame, value_type: DataType) -> DataFrame:
     def is_sound(inner: Column) -> Column:
         return inner.isNotNull() & F.forall(F.map_values(inner), fits)
 
-    wrapped = F.concat(F.lit('{"frame":'), framed(F.col("body")), F.lit("}"))
+    wrapped = F.when(is_json(F.col("body")), F.concat(F.lit('{"entries":'), "body", F.lit("}")))
     parsed = documents.select("document_id", F.inline(F.array(F.from_json(wrapped, _PARSED, STRICT))))
-    dictionary = F.get("frame", 0)
-    is_valid = is_intact(F.col("frame"), F.col(MALFORMED)) & F.forall(F.map_values(dictionary), is_sound)
+    dictionary = F.col("entries")
+    is_valid = F.isnull(MISMATCH) & F.forall(F.map_values(dictionary), is_sound)
     typed = dictionary.cast(f"map<string, map<string, {value_type.simpleString()}>>")
     return parsed.select("document_id", F.when(is_valid, typed).alias("dictionary"))
 

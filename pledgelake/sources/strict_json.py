@@ -1,22 +1,45 @@
 """Holding Spark's JSON reader to the standard.
 
-The reader accepts single quotes and NaN unless told not to, and it ignores whatever follows the first value. So a
-text is put into an array with an end mark behind it: only a text that is one whole value leaves the mark in place.
+Unless told otherwise, the reader accepts single quotes and NaN, and refuses long numbers and deep nesting. It also
+ignores whatever follows the first value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_MARK = "end_of_text"
-MALFORMED = "malformed"
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MALFORMED}
+MISMATCH = "mismatch"
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": MISMATCH,
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
-def framed(text: Column) -> Column:
-    """A JSON array of the text and an object whose only key is ``END_MARK``."""
-    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":{{}}}}]'))
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one well-formed value. Such a text can't break out of any JSON that it is pasted into.
 
+    Only one whole value fits both after a key and inside an array. Each time the reader must get as far as the text's
+    own digest behind it, which no text can forge.
+    """
+    mark = F.sha1(text)
 
-def is_intact(frame: Column, malformed: Column) -> Column:
-    """Whether a parsed frame held exactly one well-formed value of the declared type."""
-    return F.coalesce(malformed.isNull() & (F.size(frame) == 2) & F.get(frame, 1)[END_MARK].isNotNull(), F.lit(False))
+    def fits(opening: str, closing: str) -> Column:
+        framed = F.concat(F.lit(f'{{"text":{opening}'), text, F.lit(f'{closing},"mark":"'), mark, F.lit('"}'))
+        return F.equal_null(F.from_json(framed, "mark string", STRICT)["mark"], mark)
+
+    return fits("", "") & fits("[", "]")
+
+
+def has_objects_at(text: Column, *path: str) -> Column:
+    """Whether well-formed JSON has an array of objects under the keys of ``path``. The last of equal keys counts.
+
+    The typed reader can't tell, because it skips a value of another type and keeps an earlier one of the same key.
+    """
+    # With all strings but the keys emptied, none can pass for an object when it is read as text.
+    text = F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
+    for key in path:
+        text = F.from_json(text, f"`{key}` string", STRICT)[key]
+    elements = F.from_json(text, "array<string>", STRICT)
+    return F.equal_null(F.forall(elements, lambda element: element.startswith("{")), F.lit(True))

@@ -82,6 +82,28 @@ def test_damaged_replies_are_judged_like_the_standard_library_judges_them(respon
     assert scanned.where("(fault is null) = (rows is null)").isEmpty()
 
 
+def test_no_body_can_reach_out_of_its_envelope(responses):
+    escapes = [',{"end_of_text":1}],"response_id":999,"x":[0', ',"response_id":999', ',"fetched_micros":1} ', ',"x"] ']
+    scanned = responses(*(reply("{}") + escape for escape in escapes))
+    on_time = scanned.where(scanned.fetched_at == NOON)
+    assert tuples(on_time, "response_id", "fault") == [(number, "malformed") for number in range(len(escapes))]
+
+
+def test_repeated_keys_long_numbers_and_deep_nesting_are_judged_like_the_standard_library_judges_them(responses):
+    rows = f'[{{"{SIZE}": 1.50, "note": "a \\":"}}, {{}}]'
+    data = f'{{"rows": {rows}}}'
+    result = f'{{"data": {data}}}'
+    bodies = [reply(f'{{"{SIZE}": {"9" * 1200}}}'), reply(f'{{"deep": {"[" * 1500}{"]" * 1500}}}')]
+    for other in ('"pending"', "5", "null", "{}", "[]", "[1]", *map(json.dumps, (rows, data, result)), f"[{result}]"):
+        for flipped in (1, -1):
+            bodies += [
+                '{"query_result": %s, "query_result": %s}' % (other, result)[::flipped],
+                '{"query_result": {"data": %s, "d\\u0061ta" : %s}}' % (other, data)[::flipped],
+                '{"query_result": {"data": {"rows": %s, "rows": %s}}}' % (other, rows)[::flipped],
+            ]
+    assert tuples(responses(*bodies), "response_id", "rows.size") == list(enumerate(map(plain_sizes, bodies)))
+
+
 def test_responses_give_the_same_table_one_by_one_at_once_or_twice(spark, responses, warehouse):
     bodies = [
         reply(*(f'{{"{NUMBER}": "{key}", "{SIZE}": {size}}}' for key in keys))
@@ -139,7 +161,7 @@ def test_invalid_documents_are_passed_over(spark, kind, good, bad_values):
     other = valid.replace("A", "B")
     misshapen = [
         "", "null", "[]", '"text"', '{"A": null}', '{"A": 1}', '{"A": []}', other[:-1], f"{other} x",
-        other.replace('"', "'"),
+        other.replace('"', "'"), f'{other},{{"end_of_text":{{}}}}],"x":[0', f'{other},"x":1',
     ]
     mistyped = [f'{{"B": {{"x": {good}, "y": {value}}}}}' for value in bad_values]
     assert lookup_of(spark, kind, valid, *misshapen, *mistyped) == [("A", "x", json.loads(good))]
