@@ -24,9 +24,14 @@ from pledgelake.sources.scratch import materialize, scratch_folder
 from pledgelake.sources.tables import read_input
 from pledgelake.sources.warehouse import FORMATS, NoSuchTable, Table, Warehouse
 from pledgelake.sources.whole_files import scan_files
+from pledgelake.streaming.feed import LIVE_CONTRACTS
+from pledgelake.streaming.forms import LATEST_FORMS
 
 log = logging.getLogger(__name__)
 
+# For the tables that streams append revisions to: how to get from those to the current rows.
+_CURRENT_ROWS = {revisions.table.name: revisions.latest for revisions in (LIVE_CONTRACTS, LATEST_FORMS)}
+
 
 def _list(_: argparse.Namespace) -> None:
     """Name every query and say what it does."""
@@ -113,7 +118,7 @@ def _diff(args: argparse.Namespace) -> None:
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite a table that streams have appended to as one load, and name the folders that it no longer uses."""
     warehouse = Warehouse(_session(args), args.warehouse)
-    warehouse.compact(args.table)
+    warehouse.compact(args.table, _CURRENT_ROWS.get(args.table))
     print(*warehouse.unused_paths(args.table), sep="\n")
 
 
@@ -127,7 +132,8 @@ def _sql(args: argparse.Namespace) -> None:
     """Run Spark SQL over a warehouse, in which the table or view layer.name is called layer_name."""
     warehouse = Warehouse(_session(args), args.warehouse)
     for name in warehouse.names():
-        warehouse.expose(name, warehouse.read(name))
+        stored = warehouse.read(name)
+        warehouse.expose(name, _CURRENT_ROWS[name](stored) if name in _CURRENT_ROWS else stored)
     expose_silver_views(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args)
 

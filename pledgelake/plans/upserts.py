@@ -1,6 +1,7 @@
-"""Merging a batch into a stored, partitioned table that has one row per key."""
+"""Keeping one row per key in a stored table: by rewriting partitions once a day, or by appending at any rate."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -9,20 +10,38 @@ from pledgelake.sources.scratch import staged
 from pledgelake.sources.warehouse import Table, Warehouse, in_partitions, partition_name
 
 
+@dataclass(frozen=True)
+class Revisions:
+    """A table to which each batch only appends its last row per key, so that writing follows the size of the batch.
+
+    The key is the table's ``cluster_by``. Of a key's rows, that with the greatest ``order`` is current, whichever batch
+    brought it, and the ``summed`` columns add up.
+    """
+
+    table: Table
+    order: Sequence[str]
+    summed: Sequence[str] = ()
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """The current row of each key among ``rows``."""
+        return dedup_keep_last(rows.select(*self.table.schema.names), self.table.cluster_by, self.order, self.summed)
+
+    def current(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of each stored key."""
+        return self.latest(warehouse.read(self.table))
+
+
 def upsert(
     warehouse: Warehouse,
     table: Table,
     batch: DataFrame,
     order: Sequence[str],
-    summed: Sequence[str] = (),
     finish: Callable[[DataFrame], DataFrame] | None = None,
-    notes: Mapping | None = None,
 ) -> None:
     """Replace or insert the last row of each key of ``batch``, all or nothing. The key is the table's ``cluster_by``.
 
-    The last row is the one with the greatest ``order``. If the table stores those columns, its own row competes too,
-    so batches may come in any order; otherwise an incoming row always wins. The ``summed`` columns add up over all
-    competing rows. ``finish`` is applied to the winners, for work that would be wasted on the other rows.
+    The last row is the one with the greatest ``order``, and it always wins over a stored row. ``finish`` is applied to
+    the winners, for work that would be wasted on the other rows.
 
     Only the partitions that an incoming row names, or that hold an incoming key, are rewritten; the second kind
     matters because an update can move a row to another partition. Finding them reads just two columns of the table
@@ -38,18 +57,9 @@ def upsert(
         has_layout = warehouse.ensure(table)
         if has_layout:
             stored = stored.where(in_partitions(table.partition_by, touched))
-        if set(order) <= set(stored.columns):
-            batch = batch.unionByName(stored.join(incoming, key, "left_semi"))
-        winners = dedup_keep_last(batch, key, order, summed)
+        winners = dedup_keep_last(batch, key, order)
         merged = merge_upsert(stored, finish(winners) if finish else winners, key, keys=incoming)
-
-        notes = {**(notes or {}), "rewritten": touched}
         if has_layout:
-            warehouse.append(table, merged, replacing=touched, notes=notes)
+            warehouse.append(table, merged, replacing=touched)
         else:
-            warehouse.replace(table, merged, notes=notes)
-
-
-def rewritten_partitions(warehouse: Warehouse, table: Table) -> list[str | None]:
-    """The partitions whose rows the table's latest upsert may have changed."""
-    return warehouse.notes(table).get("rewritten", [])
+            warehouse.replace(table, merged)

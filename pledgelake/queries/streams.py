@@ -18,9 +18,9 @@ def _lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def stream_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply feed rows to the keyed feed table as they land, in any order, and return the table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    adopt_table(read_input(spark, data_dir, "feed_target"), warehouse, feed.LIVE_CONTRACTS)
+    adopt_table(read_input(spark, data_dir, "feed_target"), warehouse, feed.LIVE_CONTRACTS.table)
     backfill(read_input(spark, data_dir, "feed_rows"), warehouse, "feed_upsert", feed.upsert_contracts)
-    return warehouse.read(feed.LIVE_CONTRACTS).drop("arrival_id")
+    return feed.LIVE_CONTRACTS.current(warehouse).drop("arrival_id")
 
 
 def stream_feed_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -62,4 +62,4 @@ def stream_latest_forms(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Keep the latest edit of every form as copies and edits arrive out of order, and return what decided each."""
     warehouse = Warehouse(spark, warehouse_dir)
     backfill(read_input(spark, data_dir, "loan_forms"), warehouse, "latest_forms", forms.keep_latest_forms)
-    return warehouse.read(forms.LATEST_FORMS).select("form_id", "updated_at", "actual_price", "status", "sightings")
+    return forms.LATEST_FORMS.current(warehouse).select("form_id", "updated_at", "actual_price", "status", "sightings")

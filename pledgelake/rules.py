@@ -119,3 +119,6 @@ LETTER_ERAS = (
     ("Square", 1997, "ABCDEFGHIJKLMNOPQR"),
     ("", 2015, "TXACDYZUBWK"),
 )
+
+# Of the edits of a form, the latest is the one that is greatest in these columns, null being lowest.
+EDIT_ORDER = ("updated_at", "actual_price", "status")

@@ -14,6 +14,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,9 @@ class Version:
     notes: Mapping = field(default_factory=dict)
 
     def folders_of(self, partitions: Iterable) -> list[str]:
-        """The folders that hold the given dates, numbers or flags of the partition column."""
-        values = {_NULL_PARTITION if value is None else str(value).lower() for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in values]
+        """The folders that hold the given values of the partition column."""
+        values = set(map(_folder_value, partitions))
+        return [folder for folder in self.folders if unquote(folder.rpartition("=")[2]) in values]
 
 
 class Warehouse:
@@ -167,7 +168,14 @@ class Warehouse:
         self.publish(version)
         return self.read_version(version)
 
-    def append(self, table: Table, rows: DataFrame, replacing: Iterable = (), notes: Mapping | None = None) -> None:
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Iterable = (),
+        audit: Audit | None = None,
+        notes: Mapping | None = None,
+    ) -> None:
         """Add rows to a table and, in the same step, retire the stored rows of the partitions in ``replacing``."""
         previous, kept = self.current(table), set()
         if previous:
@@ -175,15 +183,19 @@ class Warehouse:
             if not (has_schema and _has_layout(previous, table)):
                 raise ValueError(f"{table.name} is stored in another schema or layout; replace it before appending")
             kept = set(previous.folders) - set(previous.folders_of(replacing))
-        self.publish(self._write(table, rows, previous, sorted(kept), None, notes))
+        self.publish(self._write(table, rows, previous, sorted(kept), audit, notes))
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have built as one load of evenly sized files. Its notes stay."""
+    def compact(self, name: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite a table that many small appends have built as one load of evenly sized files. Its notes stay.
+
+        ``reduce`` may drop or merge the rows that later ones have superseded.
+        """
         version = self.current(name)
         if version is None:
             raise NoSuchTable(f"{self.root} has no table {name}")
         table = Table(name, None, version.partition_by, version.cluster_by, version.format)
-        self.replace(table, self.read_version(version).hint("rebalance"), notes=version.notes)
+        rows = self.read_version(version)
+        self.replace(table, (reduce(rows) if reduce else rows).hint("rebalance"), notes=version.notes)
 
     def _folder(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -229,6 +241,12 @@ def in_partitions(value: Column | str, names: Sequence[str | None]) -> Column:
     return F.when(name.isNull(), None in names).otherwise(name.isin([text for text in names if text is not None]))
 
 
+def _folder_value(value: object) -> str:
+    if value is None:
+        return _NULL_PARTITION
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def _name_of(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
 

@@ -5,4 +5,5 @@ that warehouse. The caller picks the trigger and starts it.
 
 A correction counts however late it comes, so no watermark could ever let go of a key. The jobs therefore keep
 nothing in Spark's state store: the published tables are their state, and executors hold nothing between batches.
+A batch appends to those tables in proportion to its own size. Run the ``compact`` command on a schedule.
 """

@@ -1,6 +1,5 @@
 """Running a streaming job over rows that are already stored, to catch it up on history."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,9 @@ from pledgelake.sources.storage import Storage
 from pledgelake.sources.warehouse import Warehouse
 from pledgelake.sources.whole_files import land_files, stream_files
 
-log = logging.getLogger(__name__)
+
+class HistoryChanged(ValueError):
+    """A backfill was started again with rows other than those that it began with."""
 
 
 @dataclass(frozen=True)
@@ -52,18 +53,23 @@ def backfill(
 
     The rows are dealt into deliveries without regard to their order. The job is drained after each, so its progress
     is saved along the way: a backfill that stopped goes on where it was, and one that has finished does nothing.
+    An inbox takes one history. Any other is refused, since its rows would be either lost or fed twice.
     """
     spark, landing = warehouse.spark, landing or parquet_files(history.schema)
     storage, inbox = Storage(spark, warehouse.root), warehouse.inbox_folder(name)
     waiting = f"{inbox}-backfill"
     storage.make_folder(inbox)
-    if storage.names(waiting):
-        log.warning("resuming the earlier backfill of %s; rows that are new since then belong in %s", name, inbox)
-    else:
+    row_hash = F.xxhash64(F.to_json(F.struct("*")))
+    row_count, checksum = history.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    receipt = f"_history_{row_count}_{checksum}"
+    if not storage.names(waiting):
         with storage.new_folder(f"{waiting}-") as unfinished:
             delivery = F.pmod(F.xxhash64(*history.columns), F.lit(deliveries))
             landing.land(history.withColumn("delivery", delivery), unfinished, ["delivery"])
+            storage.create_file(f"{unfinished}/{receipt}", b"")
             storage.move(unfinished, waiting)
+    elif not storage.names(f"{waiting}/{receipt}"):
+        raise HistoryChanged(f"{name} was backfilled from other rows; deliver new ones to {inbox}")
 
     writer = job(landing.stream(spark, inbox), warehouse)
     remaining = storage.names(f"{waiting}/delivery=*")

@@ -1,6 +1,5 @@
 """Streaming jobs on the feed of paid-out contracts."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,31 +8,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pledgelake.functions.times import utc_day
 from pledgelake.operators.dating import derive_product_year
+from pledgelake.operators.keyed import dedup_keep_last
 from pledgelake.operators.lookups import join_color_segment, single_valued_codes, single_valued_palette
-from pledgelake.plans.feed import ARRIVAL_ORDER, FEED_CONTRACTS, clean_feed_rows, cleaned_field
-from pledgelake.plans.upserts import rewritten_partitions
-from pledgelake.schemas import BIGINT, DATE, DOUBLE, FEED_CONTRACT, TEXT, amended, schema
+from pledgelake.plans.feed import ARRIVAL_ORDER, clean_feed_rows, cleaned_field
+from pledgelake.plans.upserts import Revisions
+from pledgelake.schemas import BIGINT, DATE, DOUBLE, FEED_CONTRACT, INT, TEXT, amended, schema
 from pledgelake.sources.scratch import materialize, staged
-from pledgelake.sources.warehouse import Table, Warehouse, in_partitions
+from pledgelake.sources.warehouse import Table, Warehouse, in_partitions, partition_name
 from pledgelake.streaming.sinks import Batch, for_each_batch
 
-LIVE_CONTRACTS = replace(
-    FEED_CONTRACTS, name="bronze.live_feed_contracts", schema=amended(FEED_CONTRACT, arrival_id=BIGINT)
+LIVE_CONTRACTS = Revisions(
+    Table("bronze.live_feed_contracts", amended(FEED_CONTRACT, arrival_id=BIGINT), cluster_by="contract_no"),
+    ARRIVAL_ORDER,
 )
 FEED_FEATURES = Table(
     "silver.feed_features",
     schema(arrival_id=BIGINT, contract_no=TEXT, brand=TEXT, color=TEXT, color_segment=TEXT, product_year=TEXT),
 )
-PAYOUTS = Table(
-    "silver.payouts",
-    schema(
-        arrival_id=BIGINT,
-        contract_no=TEXT,
-        contract_type=TEXT,
-        approved_amount=DOUBLE,
-        transfer_date=DATE,
-        transfer_month=DATE,
-    ),
+_PAYOUT = schema(arrival_id=BIGINT, contract_no=TEXT, contract_type=TEXT, approved_amount=DOUBLE, transfer_date=DATE)
+PAYOUT_LEDGER = Table(
+    "silver.payout_ledger",
+    amended(_PAYOUT, sign=INT, transfer_month=DATE),
     partition_by="transfer_month",
     cluster_by="contract_no",
 )
@@ -53,7 +48,7 @@ def upsert_contracts(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def apply(batch: Batch) -> None:
-        batch.upsert_once(LIVE_CONTRACTS, ARRIVAL_ORDER)
+        batch.revise_once(LIVE_CONTRACTS)
 
     return for_each_batch(clean_feed_rows(raw), warehouse, "feed_upsert", apply)
 
@@ -72,25 +67,44 @@ def enrich_rows(raw: DataFrame, warehouse: Warehouse, palette: DataFrame, codes:
 def total_payouts(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep payout totals per transfer day and contract type, in which each contract counts once, by its last row.
 
-    The months that a batch touches are summed again from the stored payouts instead of being adjusted. So a revision
-    leaves its former group, no rounding error builds up, and a batch that is run again changes nothing.
+    A batch appends to a ledger: an entry for each payout that it brings, and a reversal of the one that this revises.
+    The months that it touches are then summed again, with reversals cancelled by counting instead of subtracted. So a
+    revision leaves its former group, no rounding error builds up, and a batch that is run again changes nothing.
     """
-    month = F.trunc("transfer_date", "month")
+    month, group = F.trunc("transfer_date", "month"), ["transfer_date", "contract_type"]
 
     def apply(batch: Batch) -> None:
-        batch.upsert_once(PAYOUTS, ARRIVAL_ORDER)
-        months = rewritten_partitions(warehouse, PAYOUTS)
-        by_day = warehouse.read(PAYOUTS, months).groupBy("transfer_date", "contract_type")
-        totals = by_day.agg(
-            F.count("*").alias("contracts"),
-            F.count_if(F.isnull("approved_amount")).alias("missing_amounts"),
-            F.coalesce(F.sum("approved_amount"), F.lit(0.0)).alias("approved_total"),
+        if not batch.is_in(PAYOUT_LEDGER):
+            with (
+                staged(dedup_keep_last(batch.rows, "contract_no", ARRIVAL_ORDER)) as incoming,
+                staged(_ledger_entries(incoming, warehouse.read(PAYOUT_LEDGER))) as entries,
+            ):
+                touched = [name for (name,) in entries.select(partition_name(month)).distinct().collect()]
+                batch.append_once(PAYOUT_LEDGER, entries.withColumn("transfer_month", month), months=touched)
+        months = warehouse.notes(PAYOUT_LEDGER)["months"]
+        amounts = warehouse.read(PAYOUT_LEDGER, months).groupBy(*group, "approved_amount")
+        standing = amounts.agg(F.sum("sign").alias("payouts")).where(F.col("payouts") > 0)
+        totals = standing.groupBy(*group).agg(
+            F.sum("payouts").alias("contracts"),
+            F.sum(F.when(F.isnull("approved_amount"), F.col("payouts")).otherwise(0)).alias("missing_amounts"),
+            F.coalesce(F.sum(F.col("approved_amount") * F.col("payouts")), F.lit(0.0)).alias("approved_total"),
         )
         untouched = warehouse.read(DAILY_PAYOUTS).where(~in_partitions(month, months))
         warehouse.replace(DAILY_PAYOUTS, untouched.unionByName(totals))
 
-    payouts = clean_feed_rows(raw).withColumn("transfer_month", month).select(*PAYOUTS.schema.names)
-    return for_each_batch(payouts, warehouse, "daily_payouts", apply)
+    return for_each_batch(clean_feed_rows(raw).select(*_PAYOUT.names), warehouse, "daily_payouts", apply)
+
+
+def _ledger_entries(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
+    """With ``sign`` 1 the incoming payouts that are their contract's latest, and with -1 those that they revise."""
+    earlier = ledger.where(F.col("sign") > 0).join(incoming, "contract_no", "left_semi")
+    standing = dedup_keep_last(earlier, "contract_no", ARRIVAL_ORDER)
+    new, old = (
+        rows.select("contract_no", F.struct(*_PAYOUT.names, F.lit(sign).alias("sign")).alias(name))
+        for rows, name, sign in ((incoming, "new", 1), (standing, "old", -1))
+    )
+    is_later = F.isnull("old") | (F.col("new.arrival_id") > F.col("old.arrival_id"))
+    return new.join(old, "contract_no", "left").where(is_later).select(F.inline(F.array_compact(F.array("new", "old"))))
 
 
 def monitor_health(responses: DataFrame, warehouse: Warehouse, days: int = 2) -> DataStreamWriter:

@@ -6,23 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pledgelake.functions.times import utc_day
 from pledgelake.operators.filters import extract_priced
 from pledgelake.operators.grading import fill_scores, median_score, score_counts
 from pledgelake.plans.deliveries import REJECTED_FILES, accepted_records, contract_records, rejected_files
 from pledgelake.plans.mart import SilverModels
-from pledgelake.schemas import (
-    BIGINT,
-    BRONZE_CONTRACT,
-    DATE,
-    FLAG,
-    INT,
-    LOAN_FORM,
-    PRICING_MART,
-    amended,
-    schema,
-    types_of,
-)
+from pledgelake.plans.upserts import Revisions
+from pledgelake.rules import EDIT_ORDER
+from pledgelake.schemas import BIGINT, BRONZE_CONTRACT, FLAG, INT, LOAN_FORM, PRICING_MART, amended, schema, types_of
 from pledgelake.sources.scratch import cached
 from pledgelake.sources.tables import small_table
 from pledgelake.sources.warehouse import Table, Warehouse
@@ -31,13 +21,9 @@ from pledgelake.streaming.sinks import Batch, for_each_batch
 DELIVERED_BRONZE = Table("bronze.delivered_contracts", schema(file_id=BIGINT, **types_of(BRONZE_CONTRACT)))
 REJECTED_DELIVERIES = Table("quarantine.delivered_files", REJECTED_FILES.schema)
 LIVE_MART = Table("gold.live_pricing_mart", amended(PRICING_MART, imputed=FLAG), partition_by="imputed")
-LATEST_FORMS = Table(
-    "silver.latest_forms",
-    amended(LOAN_FORM, sightings=BIGINT, deal_month=DATE),
-    partition_by="deal_month",
-    cluster_by="form_id",
+LATEST_FORMS = Revisions(
+    Table("silver.latest_forms", amended(LOAN_FORM, sightings=BIGINT), cluster_by="form_id"), EDIT_ORDER, ["sightings"]
 )
-EDIT_ORDER = ("updated_at", "actual_price", "status")
 
 
 def load_deliveries(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -80,9 +66,7 @@ def keep_latest_forms(forms: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """Keep the latest edit of every form, and how often the form was seen, in whatever order edits arrive."""
 
     def apply(batch: Batch) -> None:
-        batch.upsert_once(LATEST_FORMS, EDIT_ORDER, summed=["sightings"])
+        batch.revise_once(LATEST_FORMS)
 
-    edits = forms.where(F.isnotnull("form_id")).withColumns(
-        {"sightings": F.lit(1).cast("bigint"), "deal_month": F.trunc(utc_day("transaction_date"), "month")}
-    )
+    edits = forms.where(F.isnotnull("form_id")).withColumn("sightings", F.lit(1).cast("bigint"))
     return for_each_batch(edits, warehouse, "latest_forms", apply)

@@ -1,12 +1,12 @@
 """Writing a stream into warehouse tables so that a batch that is run again does no harm."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pledgelake.plans.upserts import upsert
+from pledgelake.plans.upserts import Revisions
 from pledgelake.sources.warehouse import Table, Warehouse
 
 
@@ -22,20 +22,24 @@ class Batch:
         """Whether this batch was already published to the table. Only the last batch can ever be run again."""
         return self.warehouse.notes(table).get("batch") == self.mark
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
+    def append_once(self, table: Table, rows: DataFrame, **notes: object) -> None:
         """Append ``rows`` and the batch's mark in one step, unless the table has that mark."""
         if not self.is_in(table):
-            self.warehouse.append(table, rows, notes={"batch": self.mark})
+            self.warehouse.append(table, rows, notes={"batch": self.mark, **notes})
 
-    def upsert_once(self, table: Table, order: Sequence[str], summed: Sequence[str] = ()) -> None:
-        """Merge the batch's rows by key and leave its mark in one step, unless the table has that mark."""
-        if not self.is_in(table):
-            upsert(self.warehouse, table, self.rows, order, summed, notes={"batch": self.mark})
+    def revise_once(self, revisions: Revisions) -> None:
+        """Append the batch's last row of each key, as ``append_once`` does. No stored row is read or rewritten."""
+        self.append_once(revisions.table, revisions.latest(self.rows))
 
 
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Batch], None]
 ) -> DataStreamWriter:
     """A writer that hands every batch to ``apply`` and saves its progress in the warehouse under the job's name."""
-    writer = stream.writeStream.option("checkpointLocation", warehouse.progress_folder(job))
-    return writer.foreachBatch(lambda rows, number: apply(Batch(rows, f"{job}/{number}", warehouse)))
+
+    def marked(rows: DataFrame, number: int) -> None:
+        # Batches are numbered from 0 under every new checkpoint, and the query's id lasts as long as its checkpoint.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(Batch(rows, f"{job}/{query_id}/{number}", warehouse))
+
+    return stream.writeStream.option("checkpointLocation", warehouse.progress_folder(job)).foreachBatch(marked)

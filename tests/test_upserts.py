@@ -1,6 +1,5 @@
 """Merging batches into a stored table with one row per key."""
 
-from dataclasses import replace
 from datetime import date
 from itertools import permutations
 from pathlib import Path
@@ -8,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pledgelake.plans.upserts import rewritten_partitions, upsert
+from pledgelake.plans.upserts import Revisions, upsert
 from pledgelake.schemas import BIGINT, DATE, INT, TEXT, amended, schema
 from pledgelake.sources.tables import small_table
 from pledgelake.sources.warehouse import Table
@@ -22,8 +21,8 @@ MONDAY, TUESDAY, FRIDAY = date(2025, 12, 1), date(2025, 12, 2), date(2025, 12, 5
 
 @pytest.fixture
 def merge(spark, warehouse):
-    def merged(*rows, table=DAILY, summed=()):
-        upsert(warehouse, table, small_table(spark, rows, ARRIVED_LOAN), ["arrival"], summed)
+    def merged(*rows, table=DAILY):
+        upsert(warehouse, table, small_table(spark, rows, ARRIVED_LOAN), ["arrival"])
         return tuples(warehouse.read(table))
 
     return merged
@@ -33,6 +32,7 @@ def test_rows_move_between_days_and_only_those_days_are_rewritten(warehouse, mer
     merge(("a", MONDAY, 1, 9), ("b", None, 2, 9), ("c", None, 3, 9), ("d", FRIDAY, 4, 9))
     before = set(warehouse.paths(DAILY))
     for _ in range(2):
+        earlier = set(warehouse.paths(DAILY))
         assert merge(("a", TUESDAY, None, 2), ("a", TUESDAY, 7, 1), ("b", TUESDAY, 5, 1), ("e", date.min, 6, 1)) == [
             ("a", TUESDAY, None),
             ("b", TUESDAY, 5),
@@ -43,15 +43,27 @@ def test_rows_move_between_days_and_only_those_days_are_rewritten(warehouse, mer
     after = set(warehouse.paths(DAILY))
     assert [Path(path).name for path in before & after] == [f"day={FRIDAY}"]
     assert not any(str(MONDAY) in path for path in after)
-    assert set(rewritten_partitions(warehouse, DAILY)) == {"0001-01-01", str(TUESDAY)}
+    assert {Path(path).name for path in after - earlier} == {"day=0001-01-01", f"day={TUESDAY}"}
 
 
-def test_a_table_that_stores_the_order_takes_batches_in_any_order(merge):
+@pytest.mark.parametrize("kind", ["Bag", "50% off: a/b=c [ก]"])
+def test_a_key_stays_single_under_a_text_partition(spark, warehouse, kind):
+    columns = schema(key=TEXT, kind=TEXT, arrival=INT)
+    table = Table("silver.goods", columns, partition_by="kind", cluster_by="key")
+    for batch in ([("a", kind, 1), ("b", "bag", 1)], [("a", kind, 2)]):
+        upsert(warehouse, table, small_table(spark, batch, columns), ["arrival"])
+    assert tuples(warehouse.read(table)) == [("a", kind, 2), ("b", "bag", 1)]
+
+
+def test_revisions_take_batches_in_any_order_and_compact_to_their_current_rows(spark, warehouse):
     batches = [[("a", FRIDAY, 1, 5), ("b", MONDAY, 10, None)], [("a", MONDAY, 2, 4), ("b", None, 20, 0)]]
     for number, ordered in enumerate(permutations(batches)):
-        table = replace(DAILY, name=f"silver.loans_{number}", schema=ARRIVED_LOAN)
-        *_, stored = (merge(*batch, table=table, summed=["amount"]) for batch in ordered)
-        assert stored == [("a", FRIDAY, 3, 5), ("b", None, 30, 0)]
+        loans = Revisions(Table(f"silver.loans_{number}", ARRIVED_LOAN, cluster_by="key"), ["arrival"], ["amount"])
+        for batch in ordered:
+            warehouse.append(loans.table, loans.latest(small_table(spark, batch, ARRIVED_LOAN)))
+        current = tuples(loans.current(warehouse))
+        warehouse.compact(loans.table.name, loans.latest)
+        assert tuples(warehouse.read(loans.table)) == current == [("a", FRIDAY, 3, 5), ("b", None, 30, 0)]
 
 
 def test_an_empty_batch_creates_no_table(warehouse, merge):
