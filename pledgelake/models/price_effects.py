@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.text import name_key
-from pledgelake.operators.least_squares import group_effects, term_equations
+from pledgelake.operators.least_squares import group_effects, single_term_effects, term_equations
 from pledgelake.plans.mart_reports import SEGMENTS
 from pledgelake.plans.prices import MODEL, dated_deals
-from pledgelake.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
+from pledgelake.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, schema
 from pledgelake.sources.scratch import materialize
 from pledgelake.sources.tables import small_table
 
@@ -19,8 +19,8 @@ PRICE_FACTORS = schema(feature=TEXT, value=TEXT, row_count=BIGINT, price_factor=
 _INTERCEPT = "intercept="
 
 
-def _cells(rows: DataFrame, group: tuple[str, ...], price: str) -> DataFrame:
-    cells = rows.groupBy(*group, "terms").agg(F.count("*").alias("row_count"), F.sum(F.log(price)).alias("y_total"))
+def _cells(rows: DataFrame, keys: tuple[str, ...], price: str) -> DataFrame:
+    cells = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), F.sum(F.log(price)).alias("y_total"))
     return materialize(cells)
 
 
@@ -29,25 +29,14 @@ def monthly_price_index(contracts: DataFrame) -> DataFrame:
 
     A month is null if no chain of shared models ties it to the first, because nothing then fixes its level.
     """
-    cells = _cells(dated_deals(contracts).withColumn("terms", F.array("month")), MODEL, "actual_price")
-    equations = term_equations(cells, MODEL)
-    later = _tied_to_first(equations.matrix)[1:]
-    solved = np.linalg.solve(equations.matrix[np.ix_(later, later)], equations.vector[later])
-    index = {0: 100.0} | {place: 100 * math.exp(level) for place, level in zip(later, solved)}
-    lines = [(month, equations.row_counts[place], index.get(place)) for place, month in enumerate(equations.terms)]
+    cells = _cells(dated_deals(contracts), (*MODEL, "month"), "actual_price")
+    months = sorted(cells.groupBy("month").sum("row_count").collect())
+    numbers = small_table(cells.sparkSession, enumerate(month for month, _ in months), schema(term=INT, month=DATE))
+    levels = single_term_effects(cells.join(numbers, "month"), MODEL, np.array([rows for _, rows in months]))
+    lines = [(*counted, None if math.isnan(level) else 100 * math.exp(level)) for counted, level in zip(months, levels)]
     return small_table(contracts.sparkSession, lines, PRICE_INDEX)
 
 
-def _tied_to_first(matrix: np.ndarray) -> np.ndarray:
-    """The places of the months that share a model with the first month, directly or through other months."""
-    reached = np.arange(len(matrix)) == 0
-    while True:
-        wider = reached | (matrix[reached] != 0).any(axis=0)
-        if (wider == reached).all():
-            return np.flatnonzero(reached)
-        reached = wider
-
-
 def feature_effects(mart: DataFrame, penalty: float = 0.001) -> DataFrame:
     """The price factor of every brand and segment value, from a ridge regression of log price on all of them.
 
@@ -55,7 +44,7 @@ def feature_effects(mart: DataFrame, penalty: float = 0.001) -> DataFrame:
     """
     terms = F.array(F.lit(_INTERCEPT), *(F.concat(F.lit(f"{segment}="), segment) for segment in SEGMENTS))
     described = mart.withColumns({"brand": F.coalesce(name_key("brand"), F.lit("")), "terms": terms})
-    cells = _cells(described, ("brand",), "estimate_amount")
+    cells = _cells(described, ("brand", "terms"), "estimate_amount")
     (row_count,) = cells.agg(F.sum("row_count")).first()
     if not row_count:
         return small_table(mart.sparkSession, [], PRICE_FACTORS)

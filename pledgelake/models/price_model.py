@@ -1,12 +1,10 @@
 """The price model: a price level for every brand and model, times a factor for each attribute of the item.
 
-On the log scale it is additive, so every suggestion can be explained exactly. Brands and models are typed by hand
-and have no bound, so their levels stay a table and are joined. Attribute values get a factor only if they are common,
-which bounds their number, and are fitted together by ridge regression. Levels are medians and residuals are clipped,
-so that a price with a slipped digit does little harm.
+On the log scale it is additive, so every suggestion can be explained exactly. All inputs are typed by hand and have no
+bound, so the model is a table with a row per value, and is joined. Levels are medians and residuals are clipped, so
+that a price with a slipped digit does little harm. The attributes are fitted together, by ridge regression.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
@@ -14,14 +12,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.functions.choices import looked_up
 from pledgelake.functions.conditions import label_score
 from pledgelake.functions.text import name_key, strip
 from pledgelake.functions.years import year_number
-from pledgelake.models.ridge import Effect, Effects, fit_effects
+from pledgelake.models.ridge import fit_effects
+from pledgelake.operators.joins import attach
 from pledgelake.schemas import BIGINT, DOUBLE, TEXT, schema
 from pledgelake.sources.scratch import materialize
-from pledgelake.sources.tables import small_table
 from pledgelake.sources.warehouse import Table, Warehouse
 
 MODEL_ROWS = schema(feature=TEXT, value=TEXT, log_value=DOUBLE, row_count=BIGINT)
@@ -30,10 +27,8 @@ LEVELS = ("brand", "model")
 TYPED_ATTRIBUTES = ("sub_model", "size", "color", "hardware", "material")
 ATTRIBUTES = (*TYPED_ATTRIBUTES, "color_segment", "condition", "age", "quarter")
 
-# With this share, the nine attributes have at most 3,600 values between them.
-LEAST_VALUE_SHARE = 0.0025
-# A model's own median says too little about its residuals unless it has this many rows.
-LEAST_MODEL_ROWS = 5
+# While the attributes are fitted, a model is pulled towards its brand as if by this many rows.
+BRAND_PRIOR_ROWS = 0.25
 # Every attribute value is pulled towards no effect as if by this many rows.
 PRIOR_ROWS = 5.0
 LARGEST_RESIDUAL = 1.0
@@ -69,13 +64,12 @@ def to_thousandths(log_value: Column) -> Column:
 class PriceModel:
     """A fitted model, as it is stored in the warehouse.
 
-    ``base`` is the log price of an average item, or None if there was nothing to learn from. ``levels`` has the same
-    per brand and per model. ``effects`` has the log factor of each attribute value; any other counts as average.
+    ``base`` is the log price of an average item, or None if there was nothing to learn from. ``tables`` has, for each
+    input, the ``log_value`` of each ``value``: a log price for brands and models, and a log factor for the attributes.
     """
 
     base: float | None
-    levels: DataFrame
-    effects: Effects
+    tables: Mapping[str, DataFrame]
 
     @classmethod
     def train(cls, examples: DataFrame, warehouse: Warehouse, name: str) -> Self:
@@ -83,88 +77,93 @@ class PriceModel:
 
         ``examples`` have ``inputs`` and a positive ``price``. They are read four times, so store them first.
         """
-        examples = examples.select("inputs.*", F.log("price").alias("log_price"))
-        effects = _attribute_effects(examples)
-        lines = [(attribute, value, *fit) for attribute, values in effects.items() for value, fit in values.items()]
-        rows = _levels(examples, effects).union(small_table(warehouse.spark, lines, MODEL_ROWS))
-        warehouse.replace(Table(name, MODEL_ROWS), rows)
+        effects = materialize(attribute_effects(examples))
+        adjusted = _with_entries(examples, _by_feature(effects, ATTRIBUTES))
+        levels = _levels(adjusted, F.log("price") - sum(_log_factors().values()))
+        warehouse.replace(Table(name, MODEL_ROWS, partition_by="feature"), levels.union(effects))
         return cls.load(warehouse, name)
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Self:
-        """Read a published model. Only its base and its bounded number of attribute effects are fetched."""
-        stored, base, effects = warehouse.read(name), None, defaultdict(dict)
-        for feature, value, log_value, row_count in stored.where(~F.col("feature").isin(*LEVELS)).collect():
-            if feature == BASE:
-                base = log_value
-            else:
-                effects[feature][value] = Effect(log_value, row_count)
-        return cls(base, stored.where(F.col("feature").isin(*LEVELS)), dict(effects))
+        """Read a published model. Each input's rows are read apart, so that Spark knows which it can broadcast."""
+        base = warehouse.read(name, [BASE]).first()
+        tables = {feature: warehouse.read(name, [feature]) for feature in LEVELS + ATTRIBUTES}
+        return cls(base and base.log_value, tables)
 
     def predict(self, items: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to rows with ``inputs``; it is null only if the model was fitted on no rows.
 
         ``base_price`` and ``log_factors`` (per input) multiply up to it. ``model_rows`` is the number of examples of
-        the item's model; an unseen model is priced like its brand, and an unseen brand like the average item.
+        the item's model. An unseen model is priced like its brand, and any other unseen value like the average.
         """
-        known = items
-        for feature in LEVELS:
-            level = F.struct("log_value", "row_count").alias(f"_{feature}")
-            entries = self.levels.where(F.col("feature") == feature).select(F.col("value").alias("_value"), level)
-            known = known.join(entries, F.col(f"inputs.{feature}") == F.col("_value"), "left").drop("_value")
         base = F.lit(self.base).cast("double")
         of_brand = F.coalesce("_brand.log_value", base)
         of_model = F.coalesce("_model.log_value", of_brand)
-        factors = {"brand": of_brand - base, "model": of_model - of_brand, **_log_factors(self.effects, "inputs.")}
-        explained = known.withColumn("log_factors", F.struct(*(factor.alias(name) for name, factor in factors.items())))
+        factors = {"brand": of_brand - base, "model": of_model - of_brand, **_log_factors()}
+        log_factors = F.struct(*(factor.alias(name) for name, factor in factors.items()))
+        explained = _with_entries(items, self.tables).withColumn("log_factors", log_factors)
         return explained.select(
             *items.columns,
             F.exp(sum((F.col(f"log_factors.{name}") for name in factors), base)).alias("predicted_price"),
             F.exp(base).alias("base_price"),
             "log_factors",
-            F.coalesce("_model.row_count", F.lit(0)).alias("model_rows"),
+            F.zeroifnull("_model.row_count").alias("model_rows"),
         )
 
 
-def _counted(examples: DataFrame, *keys: str) -> DataFrame:
-    return examples.groupBy(*keys, to_thousandths(F.col("log_price")).alias("log_price")).count()
+def attribute_effects(examples: DataFrame) -> DataFrame:
+    """The log factor of every attribute value, from regressing each price's distance from its model's level on them.
 
+    Every example takes part. The fewer rows its model has, the more it is measured against its brand instead.
+    """
+    levels = materialize(_levels(examples, F.log("price")))
+    base = levels.where(F.col("feature") == BASE).select("log_value").first()
+    of_brand = F.coalesce("_brand.log_value", F.lit(base and base.log_value))
+    trust = F.col("_model.row_count") / (F.col("_model.row_count") + BRAND_PRIOR_ROWS)
+    level = of_brand + F.zeroifnull(trust * (F.col("_model.log_value") - of_brand))
+    distance, limit = F.log("price") - level, F.lit(LARGEST_RESIDUAL)
+    residual = F.greatest(F.least(distance, limit), -limit).alias("residual")
+    residuals = _with_entries(examples, _by_feature(levels, LEVELS)).select("inputs.*", residual)
+    return _centered(fit_effects(residuals, ATTRIBUTES, "residual", PRIOR_ROWS))
+
+
+def _by_feature(rows: DataFrame, features: tuple[str, ...]) -> dict[str, DataFrame]:
+    return {feature: rows.where(F.col("feature") == feature) for feature in features}
 
-def _median_and_rows() -> list[Column]:
-    return [F.percentile("log_price", 0.5, F.col("count")).alias("log_value"), F.sum("count").alias("row_count")]
 
+def _with_entries(items: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add, as ``_<feature>``, the ``log_value`` and ``row_count`` that each feature's table has for the item."""
+    for feature, table in tables.items():
+        entries = table.selectExpr("value as _value", f"struct(log_value, row_count) as _{feature}")
+        items = items.join(entries, F.col(f"inputs.{feature}") == F.col("_value"), "left").drop("_value")
+    return items
 
-def _log_factors(effects: Effects, prefix: str = "") -> dict[str, Column]:
-    def log_factor(attribute: str) -> Column:
-        sizes = {value: effect.size for value, effect in effects.get(attribute, {}).items()}
-        return F.coalesce(looked_up(F.col(prefix + attribute), sizes), F.lit(0.0))
 
-    return {attribute: log_factor(attribute) for attribute in ATTRIBUTES}
+def _log_factors() -> dict[str, Column]:
+    return {attribute: F.zeroifnull(f"_{attribute}.log_value") for attribute in ATTRIBUTES}
 
 
-def _levels(examples: DataFrame, effects: Effects) -> DataFrame:
-    """The median log price per model, per brand and overall, once the attribute effects are taken out."""
-    adjusted = examples.withColumn("log_price", F.col("log_price") - sum(_log_factors(effects).values()))
-    medians = _counted(adjusted, *LEVELS).rollup(*LEVELS).agg(*_median_and_rows())
+def _levels(examples: DataFrame, log_price: Column) -> DataFrame:
+    """The median ``log_price`` per model, per brand and overall."""
+    counts = examples.select("inputs.brand", "inputs.model", to_thousandths(log_price).alias("log_price"))
+    counts = counts.groupBy(*counts.columns).count()
+    medians = counts.rollup(*LEVELS).agg(
+        F.percentile("log_price", 0.5, F.col("count")).alias("log_value"), F.sum("count").alias("row_count")
+    )
     feature = F.when(F.isnotnull("model"), "model").when(F.isnotnull("brand"), "brand").otherwise(BASE)
     named = medians.withColumns({"feature": feature, "value": F.coalesce("model", "brand")})
     return named.where(~F.col("value").eqNullSafe("")).select(*MODEL_ROWS.names)
 
 
-def _attribute_effects(examples: DataFrame) -> Effects:
-    """Regress each price's distance from its model's median on the common attribute values."""
-    medians = _counted(examples, "model").groupBy("model").agg(*_median_and_rows())
-    familiar = materialize(medians.where((F.col("row_count") >= LEAST_MODEL_ROWS) & (F.col("model") != "")))
-    distance, limit = F.col("log_price") - F.col("log_value"), F.lit(LARGEST_RESIDUAL)
-    residuals = examples.join(familiar, "model").withColumn("residual", F.greatest(F.least(distance, limit), -limit))
-    effects = fit_effects(residuals, ATTRIBUTES, "residual", LEAST_VALUE_SHARE, PRIOR_ROWS)
-    return {attribute: _centered(attribute, values) for attribute, values in effects.items()}
+def _centered(effects: DataFrame) -> DataFrame:
+    """Make no effect mean the average value or, for the quarter, the latest one, which is how the future is priced.
 
-
-def _centered(attribute: str, values: Mapping[str, Effect]) -> dict[str, Effect]:
-    """Make no effect mean the average value or, for the quarter, the latest one, which is how the future is priced."""
-    if attribute == "quarter":
-        center = values[max(values)].size
-    else:
-        center = sum(size * rows for size, rows in values.values()) / sum(rows for _, rows in values.values())
-    return {value: Effect(round(size - center, 6), rows) for value, (size, rows) in values.items()}
+    Every quarter keeps its own effect, but a few mistyped years can't claim to be the latest: that is a percentile.
+    """
+    quarters = effects.where(F.col("feature") == "quarter").withColumn("day", F.unix_date(F.try_to_date("value")))
+    latest = quarters.agg(F.percentile("day", 0.9975, F.col("row_count"))).scalar()
+    of_latest = quarters.where(F.col("day") <= latest).agg(F.max_by("effect", "day")).scalar()
+    average = F.sum(F.col("effect") * F.col("row_count")) / F.sum("row_count")
+    center = F.coalesce(F.when(F.col("feature") == "quarter", of_latest), "average")
+    with_average = attach(effects, effects.groupBy("feature").agg(average.alias("average")), ["feature"])
+    return with_average.withColumn("log_value", F.round(F.col("effect") - center, 6)).select(*MODEL_ROWS.names)

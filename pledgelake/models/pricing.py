@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.models.price_model import LEAST_MODEL_ROWS, PriceModel, to_thousandths, with_inputs
+from pledgelake.functions.choices import looked_up
+from pledgelake.models.price_model import PriceModel, to_thousandths, with_inputs
 from pledgelake.operators.filters import awaits_price
 from pledgelake.operators.lookups import single_valued_codes, single_valued_palette
 from pledgelake.operators.medians import group_medians
@@ -29,13 +30,14 @@ CURRENT_MODEL = "models.price"
 HOLDOUT_PREDICTIONS = Table(
     "gold.holdout_predictions", schema(form_id=BIGINT, transaction_date=DATE, price=BIGINT, predicted_price=DOUBLE)
 )
+HOLDOUT_ERROR = Table("reports.holdout_error", schema(holdout_from=DATE, test_rows=BIGINT, model_error=DOUBLE))
 SUGGESTIONS = Table("gold.price_suggestions")
 BACKTEST_REPORT = schema(
     quarter_start=DATE, train_rows=BIGINT, test_rows=BIGINT, baseline_error=DOUBLE, model_error=DOUBLE
 )
 
-# A class of items gets a price range of its own once it has this many calibration rows.
-LEAST_CALIBRATION_ROWS = 30
+# The price range of a class of items is pulled towards that of all items as if by this many calibration rows.
+POOLED_ROWS = 10
 
 
 def examples_of(mart: DataFrame) -> DataFrame:
@@ -55,12 +57,13 @@ def log_error(prediction: Column | str) -> Column:
 
 
 def predict_holdout(mart: DataFrame, warehouse: Warehouse, holdout_from: date) -> DataFrame:
-    """Train on the deals before a day, store and return the predictions for the later ones, and log their error."""
+    """Train on the deals before a day, store and return the predictions for the later ones, and report their error."""
     earlier, later = split_at(examples_of(mart), holdout_from)
     predicted = PriceModel.train(earlier, warehouse, HOLDOUT_MODEL).predict(later)
     stored = warehouse.replace(HOLDOUT_PREDICTIONS, predicted.select(*HOLDOUT_PREDICTIONS.schema.names))
-    (error,) = stored.agg(F.avg(log_error("predicted_price"))).first()
-    log.info("mean absolute log error from %s on: %s", holdout_from, error)
+    report = stored.agg(F.lit(holdout_from), F.count("*"), F.avg(log_error("predicted_price")))
+    report = warehouse.replace(HOLDOUT_ERROR, report.toDF(*HOLDOUT_ERROR.schema.names))
+    log.info("mean absolute log error from %s on: %s", holdout_from, report.first().model_error)
     return stored
 
 
@@ -90,27 +93,30 @@ def predict_ranges(mart: DataFrame, warehouse: Warehouse, holdout_from: date, co
     """For the deals from a day on, a ``low_price`` and ``high_price`` that should enclose ``coverage`` of the prices.
 
     This is split conformal prediction. The model is fitted on four fifths of the earlier deals, and its misses on the
-    other fifth give the range: separately for familiar, rare and unseen models, since the latter are far less sure.
+    other fifth give the range. Rare and unseen models are far less sure, so items are classed by the order of
+    magnitude of their model's rows, and each class blends its own misses with those of all classes.
     """
     earlier, later = split_at(examples_of(mart), holdout_from)
-    calibrates = F.pmod(F.xxhash64("inputs", "transaction_date"), F.lit(5)) == 0
-    fitting, calibration = earlier.where(~calibrates), earlier.where(calibrates)
-    if fitting.isEmpty() or calibration.isEmpty():
-        fitting = calibration = earlier
-    model = PriceModel.train(fitting, warehouse, RANGE_MODEL)
-
-    seen = F.col("model_rows")
-    familiarity = F.when(seen >= LEAST_MODEL_ROWS, "familiar").when(seen > 0, "rare").otherwise("unseen")
+    fold = F.pmod(F.xxhash64("inputs", "transaction_date"), F.lit(5))
+    # Counting from a fold that has rows makes sure that some are left to fit on.
+    calibrates = fold == F.lit(earlier.agg(F.min(fold)).first()[0]) + 1
+    model = PriceModel.train(earlier.where(~calibrates), warehouse, RANGE_MODEL)
+
+    familiarity = F.ceil(F.log10(F.col("model_rows") + 1))
     miss = to_thousandths(F.log(F.col("price") / F.col("predicted_price")))
-    misses = model.predict(calibration).groupBy(familiarity.alias("familiarity"), miss.alias("miss")).count()
+    misses = model.predict(earlier.where(calibrates)).groupBy(familiarity.alias("familiarity"), miss.alias("miss"))
     tails = F.percentile("miss", [(1 - coverage) / 2, (1 + coverage) / 2], F.col("count"))
-    classes = misses.rollup("familiarity").agg(tails, F.sum("count")).collect()
+    classes = {name: fit for name, *fit in misses.count().rollup("familiarity").agg(tails, F.sum("count")).collect()}
+    pooled, _ = classes.pop(None, ([0.0, 0.0], 0))
+
+    def margin(end: int) -> Column:
+        blended = {
+            name: (rows * own[end] + POOLED_ROWS * pooled[end]) / (rows + POOLED_ROWS)
+            for name, (own, rows) in classes.items()
+        }
+        return F.coalesce(looked_up(familiarity, blended), F.lit(pooled[end]))
 
-    margins = F.lit(next((tails for name, tails, _ in classes if name is None), None)).cast("array<double>")
-    for name, own_margins, rows in classes:
-        if name and rows >= LEAST_CALIBRATION_ROWS:
-            margins = F.when(familiarity == name, F.lit(own_margins)).otherwise(margins)
-    low, high = (F.col("predicted_price") * F.exp(F.get(margins, end)) for end in (0, 1))
+    low, high = (F.col("predicted_price") * F.exp(margin(end)) for end in (0, 1))
     return model.predict(later).select("form_id", "price", low.alias("low_price"), high.alias("high_price"))
 
 

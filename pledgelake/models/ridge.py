@@ -1,79 +1,54 @@
-"""Ridge regression on categorical columns, fitted exactly from sums that the tasks take in one pass."""
+"""Ridge regression on categorical columns that may have any number of values.
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+One pass counts how often each two values share a row. That sparse table is the matrix of the normal equations, and
+conjugate gradients solve them with every vector as a table too. Only a few sums per step reach the application.
+"""
+
+from collections.abc import Sequence
+from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.operators.tuning import in_few_tasks
 from pledgelake.sources.scratch import materialize
 
 
-class Effect(NamedTuple):
-    """What one value of a column adds to the label, and the number of rows that this was learnt from."""
-
-    size: float
-    row_count: int
-
-
-Effects = dict[str, dict[str, Effect]]
-
-
-def fit_effects(rows: DataFrame, columns: Sequence[str], label: str, least_share: float, prior_rows: float) -> Effects:
-    """The effect on ``label`` of each value of the non-null text ``columns``, all fitted together.
+def fit_effects(
+    rows: DataFrame, columns: Sequence[str], label: str, prior_rows: float, tolerance: float = 0.003
+) -> DataFrame:
+    """Each ``feature`` and ``value`` of two or more non-null text ``columns``, with its ``effect`` and ``row_count``.
 
-    A value gets an effect only if it has ``least_share`` of the rows, which bounds the size of the equations
-    whatever the data. Every effect is pulled towards zero as if by ``prior_rows`` rows; the intercept isn't.
+    The effects of a row's values add up to its ``label``, without an intercept, and each is pulled towards zero as if
+    by ``prior_rows`` rows. The fit ends once the misfit of the equations has shrunk to the share ``tolerance``.
     """
-    common = _common_values(rows, columns, least_share)
-    terms = [(column, value) for column, values in common.items() for value in values]
-    if not terms:
-        return {}
-    system = _normal_equations(rows, common, label)
-    matrix, vector = system[:, :-1], system[:, -1]
-    sizes = np.linalg.solve(matrix + np.diag([prior_rows] * len(terms) + [0.0]), vector)
-    effects = defaultdict(dict)
-    for (column, value), size, row_count in zip(terms, sizes, matrix.diagonal()):
-        effects[column][value] = Effect(float(size), int(row_count))
-    return dict(effects)
-
-
-def _common_values(rows: DataFrame, columns: Sequence[str], least_share: float) -> dict[str, list[str]]:
-    """The values that have ``least_share`` of the rows, for each column that has any."""
-    counts = materialize(rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count())
-    least_rows = counts.agg(F.sum("count") * (least_share / len(columns))).scalar()
-    common = defaultdict(list)
-    for column, value, _ in sorted(counts.where(F.col("count") >= least_rows).collect()):
-        common[column].append(value)
-    return dict(common)
-
-
-def _normal_equations(rows: DataFrame, common: dict[str, list[str]], label: str) -> np.ndarray:
-    """``[X'X | X'y]``, where X has a column of ones and zeros for each common value and, last, the intercept."""
-    starts = np.cumsum([0, *map(len, common.values())]).tolist()
-    intercept, rare, width = starts[-1], starts[-1] + 1, starts[-1] + 2
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, totals = np.zeros((width, width)), np.zeros(width)
-        for batch in batches:
-            terms = [np.full(len(batch), intercept)]
-            for start, (column, values) in zip(starts, common.items()):
-                terms.append(pc.add(pc.index_in(batch[column], pa.array(values)), start).fill_null(rare).to_numpy())
-            for term in terms:
-                totals += np.bincount(term, batch[label].to_numpy(), width)
-                np.add.at(pairs.ravel(), (term * width + np.array(terms)).ravel(), 1.0)
-        # The rare values were counted under one extra term. Its row is dropped, and the label totals take its column.
-        system = np.column_stack([pairs[:rare, :rare], totals[:rare]]).ravel()
-        cells = np.flatnonzero(system)
-        yield pa.record_batch({"cell": cells, "total": system[cells]})
-
-    partial = in_few_tasks(rows.select(*common, label)).mapInArrow(summed, "cell bigint, total double")
-    sums = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    system = np.zeros(rare * width)
-    system[sums["cell"].to_numpy()] = sums["total"].to_numpy()
-    return system.reshape(rare, width)
+    terms = rows.unpivot([label], list(columns), "feature", "value").groupBy("feature", "value")
+    terms = terms.agg(F.count("*").alias("row_count"), F.sum(label).alias("misfit"))
+    misfit, direction, product = F.col("misfit"), F.col("direction"), F.col("product")
+    diagonal = F.col("row_count") + prior_rows
+    start = {"term": F.xxhash64("feature", "value"), "effect": F.lit(0.0), "direction": misfit / diagonal}
+    state, meetings, good_enough = materialize(terms.withColumns(start)), _meetings(rows, columns), None
+
+    while True:
+        of_others = meetings.join(state.select(F.col("term").alias("other"), "direction"), "other")
+        of_others = of_others.groupBy("term").agg(F.sum(F.col("count") * direction).alias("product"))
+        state = state.drop("product").join(of_others, "term", "left")
+        state = materialize(state.withColumn("product", F.zeroifnull(product) + diagonal * direction))
+        sums = (direction * product, misfit**2 / diagonal, misfit * product / diagonal, product**2 / diagonal)
+        curvature, size, crossed, squared = state.agg(*map(F.sum, sums)).first()
+        if not curvature:
+            break
+        step, good_enough = size / curvature, good_enough or size * tolerance**2
+        state = state.withColumns({"effect": F.col("effect") + step * direction, "misfit": misfit - step * product})
+        next_size = size - 2 * step * crossed + step**2 * squared
+        if next_size <= good_enough:
+            break
+        state = state.withColumn("direction", misfit / diagonal + next_size / size * direction)
+    return state.select("feature", "value", "effect", "row_count")
+
+
+def _meetings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows in which a ``term``, which is the hash of a column and its value, meets an ``other``."""
+    terms = rows.select(*(F.xxhash64(F.lit(column), column).alias(column) for column in columns))
+    pairs = ", ".join(f"struct(`{one}` as term, `{other}` as other)" for one, other in combinations(columns, 2))
+    counts = materialize(terms.selectExpr(f"inline(array({pairs}))").groupBy("term", "other").count())
+    return counts.union(counts.select("other", "term", "count"))

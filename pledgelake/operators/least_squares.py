@@ -1,20 +1,25 @@
 """Exact least squares with one effect per group, for any number of groups.
 
 The model is ``y = effect of the group + sum of the effects of the row's terms``. Groups may be countless, but terms
-are few: months, or segments. Each group's effect has a closed form given the term effects, so Spark can eliminate
-the groups and sum up a small system of equations in the terms alone.
+are bounded: months, or segments. Each group's effect has a closed form given the term effects, so Spark can eliminate
+the groups. That leaves a system of equations in the terms alone, which is summed up if they are a handful, and solved
+without ever being written down if they are many.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.functions.choices import looked_up
+from pledgelake.functions.choices import constant_array, looked_up
+from pledgelake.operators.linking import merge_linked
+from pledgelake.sources.scratch import materialize
+
+_LARGEST_MEAN_MISFIT = 1e-11
 
 
 @dataclass(frozen=True)
@@ -77,3 +82,46 @@ def group_effects(cells: DataFrame, group: Sequence[str], term_effects: dict, gr
     return cells.groupBy(*group).agg(
         F.sum("row_count").alias("row_count"), (unexplained / (F.sum("row_count") + group_penalty)).alias("effect")
     )
+
+
+def single_term_effects(cells: DataFrame, group: Sequence[str], row_counts: np.ndarray) -> np.ndarray:
+    """The effect of each term against that of term 0, or NaN where no chain of shared groups ties the two together.
+
+    ``cells`` has the ``row_count`` and ``y_total`` of each group and ``term``, which is a position in ``row_counts``.
+    Each step of the conjugate gradients is one pass over the cells, so the work follows their number.
+    """
+    cell = F.struct("term", "row_count", "y_total")
+    groups = cells.groupBy(*group).agg(F.collect_list(cell).alias("cells"), F.sum("row_count").alias("group_rows"))
+    groups = materialize(groups.where(F.size("cells") > 1).drop(*group))
+
+    def beyond_group_means(total: Callable[[Column], Column]) -> np.ndarray:
+        """Per term: the sum of a ``total`` of its cells, less what the means of their groups account for."""
+        mean = F.aggregate("cells", F.lit(0.0), lambda so_far, each: so_far + total(each)) / F.col("group_rows")
+        spread = groups.withColumn("mean", mean).select("mean", F.explode("cells").alias("cell"))
+        rest = F.sum(total(F.col("cell")) - F.col("cell.row_count") * F.col("mean"))
+        terms, sums = spread.groupBy("cell.term").agg(rest).toArrow().columns
+        return np.bincount(terms.to_numpy(), sums.to_numpy(), len(row_counts))
+
+    effects, misfit = np.zeros(len(row_counts)), beyond_group_means(lambda each: each["y_total"])
+    direction = misfit / row_counts
+    while np.abs(misfit / row_counts).max(initial=0) > _LARGEST_MEAN_MISFIT:
+        of_term = constant_array(direction.tolist(), float)
+        product = beyond_group_means(lambda each: each["row_count"] * of_term[each["term"]])
+        size = misfit @ (misfit / row_counts)
+        step = size / (direction @ product)
+        effects, misfit = effects + step * direction, misfit - step * product
+        direction = misfit / row_counts + misfit @ (misfit / row_counts) / size * direction
+    return np.where(_lowest_tied_term(groups, len(row_counts)) == 0, effects - effects[:1], np.nan)
+
+
+def _lowest_tied_term(groups: DataFrame, terms: int) -> np.ndarray:
+    """The lowest term that shared groups tie each term to. A pass fetches at most one link per term."""
+    lowest = np.arange(terms)
+    while True:
+        known = constant_array(lowest.tolist(), int)
+        tied = groups.select(F.transform("cells.term", lambda term: known[term]).alias("tied"))
+        ends = tied.withColumn("least", F.array_min("tied")).select(F.explode("tied").alias("term"), "least")
+        links = ends.where("term != least").groupBy("term").min("least").toArrow()
+        if not links.num_rows:
+            return lowest
+        lowest = merge_linked(lowest, np.array(links.columns))

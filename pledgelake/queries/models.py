@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.models import price_effects, pricing
 from pledgelake.models.condition_bands import fit_condition_bands
+from pledgelake.models.palette_proposals import propose_segments
 from pledgelake.models.price_model import PriceModel
 from pledgelake.models.year_model import predict_years
 from pledgelake.plans.mart import mart_rows
-from pledgelake.sources.tables import read_input, read_mart_inputs
+from pledgelake.sources.tables import read_input, read_inputs, read_mart_inputs
 from pledgelake.sources.warehouse import Warehouse
 
 HOLDOUT_FROM = date(2025, 10, 1)
@@ -71,3 +72,9 @@ def price_explanations(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def product_year_model(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Learn to read product years from stamps, and predict the year of every form that wasn't learnt from."""
     return predict_years(read_input(spark, data_dir, "source_contracts"), holdout_from)
+
+
+def palette_segment_proposals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The demand segment that prices suggest for each brand's colour, to complete the palette and question it."""
+    contracts, palette = read_inputs(spark, data_dir, "source_contracts", "color_palette")
+    return propose_segments(contracts, palette, Warehouse(spark, warehouse_dir))

@@ -55,9 +55,17 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(sample_dir):
+    """Ten times as many rows, for models that can't be judged on fewer."""
+    return str(Path(sample_dir).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())

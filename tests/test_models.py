@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from pledgelake.models import pricing
 from pledgelake.models.condition_bands import fit_condition_bands
+from pledgelake.models.palette_proposals import COMPLETED_PALETTE, propose_segments
 from pledgelake.models.price_effects import monthly_price_index
+from pledgelake.models.price_model import ATTRIBUTES, LEVELS, PriceModel, attribute_effects
 from pledgelake.models.ridge import fit_effects
 from pledgelake.plans.mart import mart_rows
 from pledgelake.queries import models
 from pledgelake.queries.build_sql import PRICING_MART
 from pledgelake.queries.prices_sql import DATED_DEALS
 from pledgelake.queries.shared_sql import PRICED
-from pledgelake.schemas import SOURCE_CONTRACT, STAMP
+from pledgelake.schemas import COLOR_PALETTE, SOURCE_CONTRACT, STAMP
 from pledgelake.sources.tables import read_mart_inputs
 from tests.odd_inputs import sound_contract, write_inputs
 from tests.support import duckdb_over, in_order, table_of, tuples
@@ -69,6 +71,20 @@ def test_price_index_follows_chains_of_models_and_is_null_without_one(spark):
     assert index == pytest.approx([100, 110, None, 220, None])
 
 
+def test_price_index_copes_with_far_more_months_than_a_dense_system_could(spark):
+    month = F.col("id") % 60_000
+    deals = spark.range(120_000).withColumns(
+        {
+            **{name: F.lit(value) for name, value in sound_contract(1).items()},
+            "model": (F.col("id") < 60_000).cast("string"),
+            "transaction_date": F.add_months(F.lit(date(2000, 1, 1)), month.cast("int")).cast("timestamp_ntz"),
+            "actual_price": (100 + month % 7) * F.when(F.col("id") < 60_000, 1).otherwise(9),
+        }
+    )
+    index = [value for *_, value in tuples(monthly_price_index(deals))]
+    assert index == pytest.approx([100 + month % 7 for month in range(60_000)])
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_feature_effects_are_the_ridge_fit(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -86,19 +102,39 @@ def test_feature_effects_are_the_ridge_fit(spark, request, data):
     assert found == [(*line, pytest.approx(factor, rel=1e-8)) for *line, factor in expected]
 
 
-def test_attribute_effects_are_the_ridge_fit_on_the_common_values(spark):
+def test_attribute_effects_are_the_ridge_fit_on_all_values(spark):
     random = np.random.default_rng(1)
     items = pd.DataFrame({"size": random.choice(["S", "M", ""], 300), "tag": map(str, range(300))})
     items["color"] = np.where(items["size"] == "S", "ink", random.choice(["ink", "ก=1"], 300))
     items.loc[:2, "color"] = "rare"
     items["label"] = (items["size"] == "M") - 0.5 * (items.color == "ink") + random.normal(0, 0.1, 300)
-    effects = fit_effects(spark.createDataFrame(items).repartition(3), ["size", "tag", "color"], "label", 0.05, 5.0)
+    effects = fit_effects(spark.createDataFrame(items).repartition(3), ["size", "tag", "color"], "label", 5.0, 1e-7)
+
+    dummies = pd.get_dummies(items.drop(columns="label"), prefix_sep="|")
+    design = dummies.to_numpy(float)
+    sizes = np.linalg.solve(design.T @ design + 5.0 * np.eye(design.shape[1]), design.T @ items.label)
+    expected = {name: [pytest.approx(size, abs=1e-6), dummies[name].sum()] for name, size in zip(dummies, sizes)}
+    assert {f"{feature}|{value}": fit for feature, value, *fit in effects.collect()} == expected
+
+
+def examples(spark, count, log_price, **inputs):
+    values = (F.expr(inputs.get(name, "''")).cast("string").alias(name) for name in LEVELS + ATTRIBUTES)
+    return spark.range(count).select(F.struct(*values).alias("inputs"), F.exp(F.expr(log_price)).alias("price"))
+
 
-    dummies = pd.get_dummies(items[["color", "size"]], prefix_sep="|").drop(columns="color|rare")
-    design = dummies.assign(intercept=True).to_numpy(float)
-    sizes = np.linalg.solve(design.T @ design + np.diag([5.0] * dummies.shape[1] + [0]), design.T @ items.label)
-    expected = {name: (pytest.approx(size), dummies[name].sum()) for name, size in zip(dummies, sizes)}
-    assert {f"{column}|{value}": fit for column in effects for value, fit in effects[column].items()} == expected
+def test_the_effects_of_a_thousand_equally_common_sub_models_are_recovered(spark, warehouse):
+    log_price = "8 + id % 3 + id % 1000 / 1000"
+    deals = examples(spark, 150_000, log_price, brand="'A'", model="id % 3", sub_model="id % 1000")
+    model = PriceModel.train(deals, warehouse, "models.sub_models")
+    found = {int(value): effect for value, effect in tuples(model.tables["sub_model"], "value", "log_value")}
+    assert found == pytest.approx({value: value / 1000 - 0.4995 for value in range(1000)}, abs=0.02)
+    assert model.predict(deals).agg(F.max(pricing.log_error("predicted_price"))).first()[0] < 0.02
+
+
+def test_rows_of_rare_models_and_rows_without_a_model_teach_the_attributes_too(spark):
+    deals = examples(spark, 600, "8 + id % 2 / 2", brand="'A'", model="if(id % 3 = 0, string(id), '')", color="id % 2")
+    cheap, dear = tuples(attribute_effects(deals).where("feature = 'color'"), "value", "log_value", "row_count")
+    assert (cheap[2], dear[2]) == (300, 300) and 0.3 < dear[1] - cheap[1] <= 0.5
 
 
 def test_band_ties_go_to_the_smaller_low_band_and_two_scores_give_no_bands(spark):
@@ -114,7 +150,9 @@ def test_price_model_beats_the_median_price_list(spark, sample_dir, warehouse):
     predicted = models.price_model(spark, sample_dir, warehouse.root).toPandas()
     _, test_rows, baseline = median_list_error(sample_dir, HOLDOUT)
     assert len(predicted) == test_rows
-    assert np.log(predicted.predicted_price / predicted.price).abs().mean() < 0.8 * baseline
+    error = np.log(predicted.predicted_price / predicted.price).abs().mean()
+    assert error < 0.8 * baseline
+    assert tuples(warehouse.read(pricing.HOLDOUT_ERROR)) == [(HOLDOUT, test_rows, pytest.approx(error))]
     assert pricing.HOLDOUT_MODEL in warehouse.names()
 
 
@@ -199,6 +237,7 @@ def test_without_training_rows_predictions_are_null(spark, tmp_path):
     assert tuples(models.unpriced_form_scoring(spark, unpriced), "suggested_price") == [(None,)]
     assert models.monthly_price_index(spark, unpriced).isEmpty()
     assert models.price_feature_effects(spark, unpriced).isEmpty()
+    assert models.palette_segment_proposals(spark, unpriced).isEmpty()
 
 
 @pytest.mark.parametrize("copies", [1, 20])
@@ -208,3 +247,23 @@ def test_one_known_price_is_predicted_for_everything(spark, tmp_path, copies):
     price = pytest.approx(1000, rel=1e-3)
     assert tuples(models.price_model(spark, data_dir), "predicted_price") == [(price,)]
     assert tuples(models.price_ranges(spark, data_dir), "low_price", "high_price") == [(price, price)]
+
+
+def test_palette_proposals_mostly_agree_with_the_listed_segments(spark, large_sample_dir):
+    proposals = models.palette_segment_proposals(spark, large_sample_dir)
+    common = proposals.where("row_count >= 100 and listed_segment is not null").toPandas()
+    assert len(common) >= 50 and (common.proposed_segment == common.listed_segment).mean() >= 0.85
+
+
+def test_a_pairs_own_entry_never_sways_its_proposal_and_the_palette_is_completed(spark, warehouse):
+    prices = {"A": 1000, "B": 1010, "C": 1020, "X": 1500, "Y": 1510, "Z": 1520, "NEW": 1490, "ODD": 700, " ": 9}
+    deals = [sound_contract(1, color=color.lower(), actual_price=price) for color, price in prices.items()] * 20
+    segments = {**dict.fromkeys("ABC", "usual"), **dict.fromkeys("XYZ", "rare"), "ODD": "its own", "UNSOLD": "rare"}
+    palette = [{"brand": "Chanel ", "color": color, "color_segment": name} for color, name in segments.items()]
+    contracts = table_of(spark, SOURCE_CONTRACT, deals)
+    assert tuples(propose_segments(contracts, table_of(spark, COLOR_PALETTE, palette), warehouse)) == sorted(
+        ("CHANEL", color, 20, segments.get(color), "rare" if price > 1200 else "usual")
+        for color, price in prices.items()
+        if color.strip()
+    )
+    assert dict(tuples(warehouse.read(COMPLETED_PALETTE), "color", "color_segment")) == segments | {"NEW": "rare"}
