@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from pledgelake.operators.joins import attach
-from pledgelake.operators.tuning import in_few_tasks
+from pledgelake.operators.tuning import grouped_in_lanes
 from pledgelake.schemas import TEXT
 
 # Distinct-count sketches have 2^14 buckets: a standard error of 0.8%, in at most 16 KB.
@@ -45,20 +45,28 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """The exact ``non_null_count`` and a sketched ``distinct_estimate`` of every column. No value is shuffled."""
     hashes = rows.selectExpr(*(f"if(`{name}` is null, null, xxhash64(`{name}`)) as `{name}`" for name in rows.columns))
+    sketches = (
+        F.struct(F.count(hashes[place]).alias("rows"), F.hll_sketch_agg(hashes[place], SKETCH_BITS).alias("sketch"))
+        for place in range(len(rows.columns))
+    )
+    parts = grouped_in_lanes(hashes).agg(*sketches).drop("_lane").toDF(*rows.columns)
 
     def figures(position: int, _: StructField) -> dict[str, Column]:
-        hashed = hashes[position - 1]
-        sketch = F.hll_sketch_agg(hashed, SKETCH_BITS)
-        return {"non_null_count": F.count(hashed), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        part = parts[position - 1]
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(part["sketch"]))
+        return {"non_null_count": F.zeroifnull(F.sum(part["rows"])), "distinct_estimate": estimate}
 
-    return _per_column(in_few_tasks(hashes), figures)
+    return _per_column(parts, figures)
 
 
-def amount_profile(rows: DataFrame, amount: Column) -> DataFrame:
-    """One row that splits ``total_rows`` into null, zero and usable amounts. Negative amounts are usable."""
+def amount_profile(rows: DataFrame, amount: Column, row_count: Column | int = 1) -> DataFrame:
+    """One row that splits ``total_rows`` into null, zero and usable amounts. Negative amounts are usable.
+
+    Rows that are already counted stand for ``row_count`` rows each.
+    """
     classes = {"null_count": amount.isNull(), "zero_count": amount == 0, "usable_count": amount != 0}
-    counts = [F.sum(F.when(test, 1).otherwise(0)).alias(name) for name, test in classes.items()]
-    return rows.agg(F.count("*").alias("total_rows"), *counts)
+    counts = [F.sum(F.when(test, row_count).otherwise(0)).alias(name) for name, test in classes.items()]
+    return rows.agg(F.zeroifnull(F.sum(F.lit(row_count))).alias("total_rows"), *counts)
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -84,7 +92,10 @@ def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float
     # The sketch counts nulls apart, but they take up one place in its answer.
     most_returned = int(1 / (share - tolerance)) + 2
     tracked = max(int(8 / tolerance), most_returned)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(most_returned), F.lit(tracked))
-    sketched = in_few_tasks(rows).agg(top.alias("_top"), F.count(column).alias("total_rows"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+    parts = grouped_in_lanes(rows).agg(sketch.alias("_sketch"), F.count(column).alias("_rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most_returned))
+    sketched = parts.groupBy(F.lit(True)).agg(top.alias("_top"), F.sum("_rows").alias("total_rows"))
     candidates = sketched.select(F.inline("_top"), "total_rows").toDF(column, "estimated_rows", "total_rows")
     return candidates.dropna().where(F.col("estimated_rows") >= F.col("total_rows") * (share - tolerance / 2))

@@ -1,15 +1,19 @@
 """Steps that change how Spark runs a plan, and never its result."""
 
-from pyspark.sql import DataFrame
-
-from pledgelake.session import task_count
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 _MORE_PARTITIONS_THAN_ANY_INPUT = 2**24
+_LANES = 1024
+
 
+def grouped_in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by the keys and a lane, as the first of two levels in which sketches are merged.
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read ``rows`` in no more tasks than a shuffle has, for steps that put out a sketch or a file per task."""
-    return rows.coalesce(task_count(rows.sparkSession))
+    In one level, a single task would merge a key's sketches from every task of the scan. With a million of those, each
+    level merges a thousand.
+    """
+    return rows.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*keys, "_lane")
 
 
 def split_generated_code(rows: DataFrame) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pledgelake.functions.amounts import finite
-from pledgelake.functions.text import name_key
+from pledgelake.functions.text import blank_to_null, name_key
 from pledgelake.functions.times import calendar_day, utc_day
 from pledgelake.operators.filters import is_active, is_priced
+from pledgelake.operators.hot_keys import SLICE, is_hot, slice_hot_keys
 from pledgelake.operators.joins import attach
+from pledgelake.operators.keyed import dedup_keep_last
 from pledgelake.operators.medians import group_medians
 from pledgelake.operators.profiles import SKETCH_BITS
 from pledgelake.operators.running import with_running_total
 from pledgelake.operators.trailing import join_as_of
-from pledgelake.operators.tuning import in_few_tasks
+from pledgelake.operators.tuning import grouped_in_lanes
 from pledgelake.plans.identity import returning_goods
 from pledgelake.plans.prices import MODEL, dated_deals
-from pledgelake.schemas import MONEY_TOTAL
+from pledgelake.rules import EDIT_ORDER
+from pledgelake.schemas import MONEY_TOTAL, STAMP
 from pledgelake.sources.scratch import materialize
 from pledgelake.sources.warehouse import Table, Warehouse
 
@@ -63,14 +66,26 @@ def running_exposure(contracts: DataFrame) -> DataFrame:
     return shared_out.withColumnRenamed("total", "contract_total")
 
 
+def current_loans(forms: DataFrame) -> DataFrame:
+    """The forms whose latest edit is active and has a date and a term, as in that edit.
+
+    Copies and earlier edits don't count, so a cancelled form is gone. A row without an id is a form of its own.
+    """
+    terms = ("transaction_date", "duration", "received_amount", "type", "brand", "picture_url", STAMP)
+    edits = forms.select("form_id", *EDIT_ORDER, *terms)
+    latest = dedup_keep_last(edits.where(F.isnotnull("form_id")), "form_id", (*EDIT_ORDER, *terms))
+    current = latest.union(edits.where(F.isnull("form_id")))
+    return current.where(is_active() & F.isnotnull("transaction_date") & (F.col("duration") > 0))
+
+
 def loan_book(forms: DataFrame) -> DataFrame:
     """Per type of goods and day with a change: what was paid out, what fell due, and what is then still running.
 
-    A loan is an active form with a positive payout and term. It runs from its UTC day until the day before it falls
-    due. The window sees one row per day, so the calendar bounds the work for one type.
+    A loan with a positive payout runs from its UTC day until the day before it falls due. The window sees one row per
+    day, so the calendar bounds the work for one type.
     """
     amount, nothing, start = F.col("received_amount"), F.lit(0), utc_day("transaction_date")
-    loans = forms.where(is_active() & F.isnotnull("transaction_date") & (amount > 0) & (F.col("duration") > 0))
+    loans = current_loans(forms).where(amount > 0)
     events = loans.select("type", amount, F.posexplode(F.array(start, F.date_add(start, "duration"))))
     opens, so_far = F.col("pos") == 0, Window.partitionBy("type").orderBy("day")
     daily = events.groupBy("type", F.col("col").alias("day")).agg(
@@ -87,34 +102,68 @@ def loan_book(forms: DataFrame) -> DataFrame:
 
 
 def double_pledges(forms: DataFrame) -> DataFrame:
-    """The active forms for an item that an earlier form still had in pledge, with the earlier form that runs longest.
+    """The loans on an item that an earlier loan still had in pledge, with the earlier form that runs longest.
 
-    Items are recognised by shared photos and serials. A form's term runs from its first day to its last due day.
-    Earlier terms are reduced to one per day before the window, so the calendar bounds the work for one item.
+    Items are recognised by shared photos and serials. Loans follow each other by time, and then by form id. The loans
+    of a hot item are cut into slices of time, and each slice learns the longest earlier term from a row per slice.
     """
-    active, day = forms.where(is_active()), utc_day("transaction_date")
-    terms = (
-        active.where(F.isnotnull("transaction_date") & (F.col("duration") > 0))
-        .groupBy("form_id")
-        .agg(F.min(day).alias("opened"), F.max(F.date_add(day, "duration")).alias("due"))
+    loans, day = materialize(current_loans(forms)), utc_day("transaction_date")
+    terms = loans.select(
+        "form_id",
+        day.alias("opened"),
+        F.date_add(day, "duration").alias("due"),
+        F.unix_micros("transaction_date").alias("_time"),
     )
-    items = returning_goods(active).where(F.col("item_forms") > 1).drop("item_forms")
-    pledges = materialize(terms.join(items, "form_id"))
+    items = returning_goods(loans).where(F.col("item_forms") > 1).drop("item_forms")
+    pledges = slice_hot_keys(materialize(terms.join(items, "form_id")), ["item_id"], "_time")
+
+    def longest_before(terms: Column | str, order: WindowSpec) -> Column:
+        return F.max(terms).over(order.rowsBetween(Window.unboundedPreceding, -1))
 
     term = F.struct(F.col("due").alias("earlier_due"), F.col("form_id").alias("earlier_form_id"))
-    before = Window.partitionBy("item_id").orderBy("opened").rowsBetween(Window.unboundedPreceding, -1)
-    daily = pledges.groupBy("item_id", "opened").agg(F.max(term).alias("longest"))
-    earlier = daily.withColumn("longest", F.max("longest").over(before)).select("item_id", "opened", "longest.*")
-    return attach(pledges, earlier.where(F.col("earlier_due") > F.col("opened")), ["item_id", "opened"])
+    slices = pledges.where(is_hot()).groupBy("item_id", SLICE).agg(F.max(term).alias("_carried"))
+    carried = slices.withColumn("_carried", longest_before("_carried", Window.partitionBy("item_id").orderBy(SLICE)))
+    in_slice = longest_before(term, Window.partitionBy("item_id", SLICE).orderBy("_time", "form_id"))
+    compared = attach(pledges, carried, ["item_id", SLICE], "left")
+    compared = compared.withColumn("_longest", F.greatest(in_slice, "_carried"))
+    overlapping = compared.where(F.col("_longest.earlier_due") > F.col("opened"))
+    return overlapping.select("form_id", "opened", "due", "item_id", "_longest.*")
+
+
+def borrower_cohorts(contracts: DataFrame) -> DataFrame:
+    """Per week and promotion code of borrowers' first contracts, and per week since: who borrows again, and how much.
+
+    A borrower is a pair of names. Each is reduced to a row per week first, so the calendar bounds both windows.
+    """
+    names, cohort = ["first_name", "last_name"], ["cohort_week", "promo_code"]
+    tidied = {name: F.upper(blank_to_null(name, all_white_space=True)) for name in (*names, "promo_code")}
+    known = contracts.withColumns(tidied).dropna(subset=[*names, "transfer_date"])
+    weekly = known.groupBy(*names, F.date_sub("transfer_date", F.weekday("transfer_date")).alias("week")).agg(
+        F.min_by("promo_code", F.struct("transfer_date", "contract_no")).alias("promo_code"),
+        F.count("*").alias("contracts"),
+        F.sum(finite(F.col("approved_amount"))).alias("approved_total"),
+    )
+    history = Window.partitionBy(*names).orderBy("week")
+    joined = weekly.withColumns(
+        {"cohort_week": F.first("week").over(history), "promo_code": F.first("promo_code").over(history)}
+    )
+    figures = joined.groupBy(*cohort, (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")).agg(
+        F.count("*").alias("active_borrowers"),
+        F.sum("contracts").alias("contracts"),
+        F.coalesce(F.sum("approved_total"), F.lit(0.0)).alias("approved_total"),
+    )
+    size = F.first("active_borrowers").over(Window.partitionBy(*cohort).orderBy("weeks_since"))
+    return figures.select(*cohort, "weeks_since", size.alias("cohort_borrowers"), *figures.columns[-3:])
 
 
 def store_daily_sketches(contracts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return, per day, the number of active forms and a mergeable sketch of their distinct contracts."""
-    daily = (
-        _under_contract(contracts.where(is_active() & F.isnotnull("transaction_date")))
-        .transform(in_few_tasks)
-        .groupBy(calendar_day("transaction_date").alias("deal_day"))
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("contract_num", SKETCH_BITS).alias("sketch"))
+    forms = _under_contract(contracts.where(is_active() & F.isnotnull("transaction_date")))
+    parts = grouped_in_lanes(forms, calendar_day("transaction_date").alias("deal_day")).agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg("contract_num", SKETCH_BITS).alias("sketch")
+    )
+    daily = parts.groupBy("deal_day").agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
     )
     return warehouse.replace(DAILY_CONTRACT_SKETCHES, daily)
 

@@ -10,10 +10,11 @@ from pledgelake.operators.joins import attach
 from pledgelake.operators.medians import group_medians
 from pledgelake.operators.running import with_latest_before
 from pledgelake.operators.trailing import trailing_spread
-from pledgelake.operators.tuning import in_few_tasks
+from pledgelake.operators.tuning import grouped_in_lanes
 from pledgelake.sources.scratch import materialize
 
 MODEL = ("brand", "model")
+QUANTILE_SKETCH_SIZE = 1000
 
 
 def with_name_keys(rows: DataFrame, names: tuple[str, ...] = MODEL) -> DataFrame:
@@ -36,12 +37,15 @@ def dated_deals(contracts: DataFrame, names: tuple[str, ...] = MODEL) -> DataFra
 
 
 def price_guide(contracts: DataFrame) -> DataFrame:
-    """Each model's 10th, 50th and 90th percentile price, from a sketch that is within 0.2% of the true rank."""
-    quantiles = F.percentile_approx("actual_price", [0.1, 0.5, 0.9], 500).alias("quantiles")
-    prices = in_few_tasks(deals(contracts).select(*MODEL, "actual_price"))
-    guide = prices.groupBy(*MODEL).agg(F.count("*").alias("row_count"), quantiles)
-    named = {name: F.get("quantiles", place) for place, name in enumerate(("p10", "p50", "p90"))}
-    return guide.withColumns(named).drop("quantiles")
+    """Each model's 10th, 50th and 90th percentile price, from a sketch that is within about 0.3% of the true rank."""
+    lanes = grouped_in_lanes(deals(contracts), *MODEL)
+    parts = lanes.agg(F.kll_sketch_agg_bigint("actual_price", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    sketches = parts.groupBy(*MODEL).agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).cast("int").alias(f"p{percent}")
+        for percent in (10, 50, 90)
+    )
+    return sketches.select(*MODEL, F.kll_sketch_get_n_bigint("sketch").alias("row_count"), *quantiles)
 
 
 def top_models_by_month(contracts: DataFrame, places: int = 20) -> DataFrame:

@@ -1,11 +1,11 @@
 """Reports for whoever keeps the palette, the year codes and the grading rules by hand: what to add or put right."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import keyword_score, keyword_scores
 from pledgelake.functions.stamps import extract_year
-from pledgelake.functions.text import name_key
+from pledgelake.functions.text import name_key, whole
 from pledgelake.functions.years import year_number
 from pledgelake.operators.dating import classify_stamp
 from pledgelake.operators.filters import is_priced
@@ -71,33 +71,43 @@ def palette_change_impact(contracts: DataFrame, old_palette: DataFrame, new_pale
 def audit_year_codes(contracts: DataFrame, codes: DataFrame, brand: str = LETTER_BRAND) -> DataFrame:
     """Each shape and letter with its ``code_year`` and the ``usual_year`` that appraisers enter for it.
 
-    The evidence is the brand's forms with an entered year and no year written in the stamp. The ``finding`` is
-    "untested" without such forms, "missing" without a code year, and else "confirmed" or "disputed".
+    The evidence is the brand's forms with an entered year and no year written in the stamp. The mart looks a stamp up
+    under its first letter, but only where that is the stamp's one free-standing letter does the form say anything about
+    the code. The others, such as "SQUARE G" under S, are counted as ``unreadable_forms``.
+
+    With evidence the ``finding`` is "confirmed", "disputed" or, without a code year, "missing". Without evidence it is
+    "untested" for a listed code, and "unreadable" for a key that only misread stamps lead to.
     """
     key, entered, code_year = ["shape_type", "letter"], F.col("entered"), F.col("code_year")
+    stamp, year = F.col("normalized_stamp"), year_number(F.trim("product_year"))
+    is_readable = stamp.rlike(whole("[^A-Z]*+[A-Z](?:[^A-Z]++[A-Z]{2,}+)*+[^A-Z]*+"))
     entered_years = (
         classify_stamp(contracts.where(name_key("brand") == brand))
-        .where(extract_year(F.col("normalized_stamp")).isNull())
-        .groupBy(*key, year_number(F.trim("product_year")).alias("entered"))
+        .where(F.isnotnull("letter") & year.isNotNull() & extract_year(stamp).isNull())
+        .groupBy(*key, F.when(is_readable, year).alias("entered"))
         .count()
-        .dropna()
     )
     listed = single_valued_codes(codes).dropna(subset=key).withColumnRenamed("year", "code_year")
+
+    def forms(counts: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(counts, F.col("count"))))
+
     compared = (
-        entered_years.join(listed, key, "full")
-        .groupBy(*key, "code_year")
+        entered_years.join(listed.withColumn("_listed", F.lit(True)), key, "full")
+        .groupBy(*key, "code_year", "_listed")
         .agg(
-            F.max_by(entered, F.struct("count", -entered)).alias("usual_year"),
-            F.zeroifnull(F.sum("count")).alias("dated_forms"),
-            F.sum(F.when(entered == code_year, F.col("count")).otherwise(0)).alias("agreeing_forms"),
+            F.max_by(entered, F.struct(entered.isNotNull(), "count", -entered)).alias("usual_year"),
+            forms(entered.isNotNull()).alias("dated_forms"),
+            forms(entered == code_year).alias("agreeing_forms"),
+            forms(entered.isNull()).alias("unreadable_forms"),
         )
     )
     finding = (
-        F.when(F.isnull("usual_year"), "untested")
+        F.when(F.isnull("usual_year"), F.when(F.col("_listed"), "untested").otherwise("unreadable"))
         .when(code_year.isNull(), "missing")
         .when(code_year == F.col("usual_year"), "confirmed")
     )
-    return compared.withColumn("finding", finding.otherwise("disputed"))
+    return compared.withColumn("finding", finding.otherwise("disputed")).drop("_listed")
 
 
 def frequent_ungraded(contracts: DataFrame, share: float = 0.01, tolerance: float = 0.002) -> DataFrame:

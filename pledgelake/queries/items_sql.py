@@ -1,6 +1,6 @@
 """What the queries of ``items`` return, in DuckDB SQL."""
 
-from pledgelake.queries.shared_sql import WHITE_SPACE, found, named, stripped, utc
+from pledgelake.queries.shared_sql import CURRENT_LOANS, WHITE_SPACE, found, named, stripped, utc
 from pledgelake.schemas import ITEM_COLUMNS
 
 
@@ -68,12 +68,36 @@ RETURNING_GOODS = _items_of("FROM source_contracts")
 
 DOUBLE_PLEDGED_GOODS = f"""
     WITH terms AS MATERIALIZED (
-        SELECT form_id, min(day) AS opened, max(day + duration) AS due, item_id
-        FROM (SELECT *, {utc("transaction_date")}::DATE AS day FROM loan_forms)
-        JOIN ({_items_of("FROM loan_forms WHERE status = 1")}) USING (form_id)
-        WHERE status = 1 AND day IS NOT NULL AND duration > 0 GROUP BY ALL
+        SELECT form_id, {utc("transaction_date")}::DATE AS opened, opened + duration AS due, item_id, transaction_date
+        FROM ({CURRENT_LOANS}) JOIN ({_items_of(CURRENT_LOANS)}) USING (form_id)
     )
-    SELECT later.*, earlier.due AS earlier_due, earlier.form_id AS earlier_form_id
-    FROM terms later JOIN terms earlier
-        ON earlier.item_id = later.item_id AND earlier.opened < later.opened AND later.opened < earlier.due
+    SELECT later.* EXCLUDE (transaction_date), earlier.due AS earlier_due, earlier.form_id AS earlier_form_id
+    FROM terms later JOIN terms earlier ON earlier.item_id = later.item_id AND later.opened < earlier.due
+        AND (earlier.transaction_date, earlier.form_id) < (later.transaction_date, later.form_id)
     QUALIFY row_number() OVER (PARTITION BY later.form_id ORDER BY earlier.due DESC, earlier.form_id DESC) = 1"""
+
+
+def _description(*fields: str, photo: str) -> str:
+    brand, model, *others = (f"nullif(upper({stripped(name)}), '')" for name in ("brand", "model", *fields))
+    usable_photo = f"if(ends_with({stripped(photo)}, 'no-photo.png'), NULL, nullif({stripped(photo)}, ''))"
+    return f"{brand} AS brand, {model} AS model, [{', '.join(others)}, {usable_photo}] AS fields"
+
+
+_LOOKS = ("size", "color", "hardware", "material")
+UNMATCHED_LOAN_LINKS = f"""
+    WITH loans AS MATERIALIZED (
+        SELECT contract_no, {_description(*_LOOKS, "year", "holodc", photo="image_url")}
+        FROM feed_target ANTI JOIN source_contracts ON contract_no = trim(contract_num, ' ')
+    ),
+    forms AS (
+        SELECT form_id, {_description(*_LOOKS, "product_year", "year_stamp_holo_dc", photo="picture_url")}
+        FROM source_contracts WHERE form_id IS NOT NULL
+    ),
+    best AS (
+        SELECT contract_no, form_id, len([n FOR n IN range(1, 8) IF loans.fields[n] = forms.fields[n]]) AS agreeing
+        FROM loans JOIN forms USING (brand, model)
+        WHERE agreeing >= 4 QUALIFY agreeing = max(agreeing) OVER (PARTITION BY contract_no)
+    )
+    SELECT contract_no, if(count(DISTINCT form_id) = 1, min(form_id), NULL) AS form_id,
+        max(agreeing)::INTEGER AS agreeing_fields, count(DISTINCT form_id) AS best_forms
+    FROM loans LEFT JOIN best USING (contract_no) GROUP BY contract_no"""

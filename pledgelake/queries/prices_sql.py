@@ -1,7 +1,7 @@
 """What the queries of ``prices`` return, in DuckDB SQL."""
 
 from pledgelake.queries.build_sql import PRICING_MART
-from pledgelake.queries.shared_sql import PRICED, PRICED_CONTRACTS, found, named, utc
+from pledgelake.queries.shared_sql import CURRENT_LOANS, PRICED, PRICED_CONTRACTS, found, named, utc
 
 DEALS = named(PRICED_CONTRACTS)
 DATED_DEALS = f"""
@@ -144,7 +144,7 @@ CONTRACT_RUNNING_EXPOSURE = f"""
 LOAN_BOOK_BY_DAY = f"""
     WITH loans AS (
         SELECT type, received_amount AS amount, {utc("transaction_date")}::DATE AS opened, opened + duration AS due
-        FROM loan_forms WHERE status = 1 AND transaction_date IS NOT NULL AND received_amount > 0 AND duration > 0
+        FROM ({CURRENT_LOANS}) WHERE received_amount > 0
     ),
     days(type, day) AS (SELECT type, opened FROM loans UNION SELECT type, due FROM loans)
     SELECT days.type, day,

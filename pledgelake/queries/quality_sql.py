@@ -109,8 +109,12 @@ CONDITION_VALUE_COUNTS = f"""
 
 YEAR_CODE_AUDIT = rf"""
     WITH entered AS (
-        SELECT shape_type, letter, product_year::INTEGER AS entered_year, count(*) AS forms
-        FROM ({with_stamp_key("FROM source_contracts")})
+        SELECT shape_type, letter, count(*) AS forms,
+            if([word FOR word IN words IF length(word) = 1] = words[:1], product_year::INTEGER, NULL) AS entered_year
+        FROM (
+            SELECT *, regexp_extract_all(upper(year_stamp_holo_dc), '[A-Z]+') AS words
+            FROM ({with_stamp_key("FROM source_contracts")})
+        )
         WHERE upper(trim(brand, ' ')) = 'HERMES' AND letter IS NOT NULL
             AND regexp_matches(product_year, '^ *\d{{4}} *$') AND NOT regexp_matches(year_stamp_holo_dc, '(19|20)\d\d')
         GROUP BY ALL
@@ -119,11 +123,12 @@ YEAR_CODE_AUDIT = rf"""
         SELECT shape_type, letter, min(year) AS code_year FROM year_codes
         WHERE shape_type IS NOT NULL AND letter IS NOT NULL GROUP BY ALL
     )
-    SELECT shape_type, letter, code_year, first(entered_year ORDER BY forms DESC, entered_year) AS usual_year,
-        coalesce(sum(forms), 0)::BIGINT AS dated_forms,
+    SELECT shape_type, letter, code_year, any_value(entered_year ORDER BY forms DESC, entered_year) AS usual_year,
+        coalesce(sum(forms) FILTER (entered_year IS NOT NULL), 0)::BIGINT AS dated_forms,
         coalesce(sum(forms) FILTER (entered_year = code_year), 0)::BIGINT AS agreeing_forms,
+        coalesce(sum(forms) FILTER (entered_year IS NULL), 0)::BIGINT AS unreadable_forms,
         CASE
-            WHEN dated_forms = 0 THEN 'untested'
+            WHEN dated_forms = 0 THEN if(count(listed.letter) > 0, 'untested', 'unreadable')
             WHEN code_year IS NULL THEN 'missing'
             ELSE if(code_year = usual_year, 'confirmed', 'disputed')
         END AS finding

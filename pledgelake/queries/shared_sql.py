@@ -5,6 +5,15 @@ from pledgelake.rules import GRADES
 PRICED = "status = 1 AND actualprice_status = 1 AND actual_price > 0"
 PRICED_CONTRACTS = f"SELECT * EXCLUDE (status, actualprice_status) FROM source_contracts WHERE {PRICED}"
 ACTIVE_BAGS = "SELECT * FROM loan_forms WHERE type = 'Bag' AND status = 1"
+CURRENT_LOANS = """
+    FROM (
+        FROM loan_forms QUALIFY form_id IS NULL OR 1 = row_number() OVER (
+            PARTITION BY form_id
+            ORDER BY updated_at DESC, actual_price DESC, status DESC, transaction_date DESC, duration DESC,
+                received_amount DESC, type DESC, brand DESC, picture_url DESC, year_stamp_holo_dc DESC
+        )
+    )
+    WHERE status = 1 AND transaction_date IS NOT NULL AND duration > 0"""
 WHITE_SPACE = r"[\t-\r\x85\pZ]"
 
 

@@ -18,6 +18,8 @@ UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     LISTING_TASKS: "64",
+    # By default Spark puts only a few dozen small files into a task.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 MOST_STEPS_AT_ONCE = 4
 

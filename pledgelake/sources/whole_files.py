@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.functions.text import find
-from pledgelake.operators.tuning import in_few_tasks
 from pledgelake.schemas import TEXT, schema
 from pledgelake.sources.files import FileFormat
 from pledgelake.sources.storage import Storage
@@ -60,6 +59,4 @@ def _identified(files: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     file_id = F.coalesce(find(path, r"_(-?\d+)\.\w+\z", 1).try_cast("bigint"), F.xxhash64(path))
     saved_at = F.col("_metadata.file_modification_time")
-    identified = files.select(file_id.alias("file_id"), path.alias("file_path"), saved_at.alias("saved_at"), "content")
-    # Spark puts only a few dozen small files into a task, and each task would write a tiny file of its own.
-    return in_few_tasks(identified)
+    return files.select(file_id.alias("file_id"), path.alias("file_path"), saved_at.alias("saved_at"), "content")
