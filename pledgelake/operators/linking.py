@@ -1,7 +1,8 @@
 """Grouping things that are linked, directly or through a chain, by what they share."""
 
-from collections.abc import Iterator
-from itertools import batched, count
+from collections.abc import Iterable, Iterator
+from hashlib import sha1
+from itertools import accumulate, batched, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,27 @@ def single_edit_tokens(rows: DataFrame, text: str, scope: str) -> DataFrame:
     inserting, deleting or replacing at most one code point turns one into the other.
 
     A token is a digest of what stands before and after a gap, where the gap is either one code point wide or empty.
+    The digests of all beginnings and all endings are chained, so the work is linear in the length of a text.
     """
-    gaps = rows.withColumn("_gap", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    kept_before, resumes_at = F.shiftright("_gap", 1), F.shiftright(F.col("_gap") + 3, 1)
-    parts = [F.length(scope), kept_before, scope, F.left(text, kept_before), F.substr(text, resumes_at)]
-    return gaps.withColumn("token", F.unhex(F.sha1(F.concat_ws(" ", *parts)))).drop("_gap")
+
+    def chained(characters: Iterable[str], start: str) -> list[bytes]:
+        first = _digest(start.encode())
+        return list(accumulate(characters, lambda so_far, more: _digest(so_far + more.encode()), initial=first))
+
+    def tokens_of(scope_name: str, name: str) -> list[bytes]:
+        before, after = chained(name, scope_name), chained(reversed(name), "")[::-1]
+        return [_digest(start + end) for start, end in chain(zip(before, after), zip(before, after[1:]))]
+
+    @F.arrow_udf("array<binary>")
+    def tokens(scopes: pa.Array, names: pa.Array) -> pa.Array:
+        return pa.array(map(tokens_of, scopes.to_pylist(), names.to_pylist()), pa.list_(pa.binary()))
+
+    ship_library(rows.sparkSession)
+    return rows.withColumn("token", F.explode(tokens(F.make_valid_utf8(scope), F.make_valid_utf8(text))))
+
+
+def _digest(content: bytes) -> bytes:
+    return sha1(content).digest()
 
 
 def link_groups(holdings: DataFrame, member: str, token: str) -> DataFrame:

@@ -3,11 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark numbers the files of a write with five digits.
+FILES_IN_NAME_ORDER = 100_000
 
-def sort_by_key(rows: DataFrame, key: str) -> DataFrame:
-    """Sort ascending, with nulls last. Rows with the same key may span partitions, so a hot key is shared out."""
-    with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    return with_origin.orderBy(F.asc_nulls_last(key), "_origin").drop("_origin")
+
+def sort_by_key(rows: DataFrame, key: str, max_partitions: int = FILES_IN_NAME_ORDER) -> DataFrame:
+    """Sort ascending, with nulls last, into at most ``max_partitions``.
+
+    Rows with the same key may span partitions, so a hot key is shared out.
+    """
+    with_origin, order = rows.withColumn("_origin", F.spark_partition_id()), (F.asc_nulls_last(key), "_origin")
+    settings = rows.sparkSession.conf
+    planned = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    # A stated number of partitions keeps Spark from merging small ones, so it is stated only where it binds.
+    count = [max_partitions] if int(planned or settings.get("spark.sql.shuffle.partitions")) > max_partitions else []
+    return with_origin.repartitionByRange(*count, *order).sortWithinPartitions(*order).drop("_origin")
 
 
 def preview(rows: DataFrame, *order: str, count: int = 20) -> DataFrame:

@@ -2,25 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import attach
 from pledgelake.operators.medians import holds_middle, log_scale, pick_median
 from pledgelake.sources.scratch import materialize
 
-# All but the two outer bands lie within a standard deviation of the group's mean, where medians tend to fall.
-BANDS = 14
+# Each histogram narrows the search down to one or two of this many bands.
+BANDS = 20
+HISTOGRAMS = 2
+_FIGURES = ("rows_below", "row_count", "low", "high")
 
 
 def trailing_spread(rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int) -> DataFrame:
     """Per group and day: the ``row_count``, ``low``, exact ``median`` and ``high`` of the ``days`` days before it.
 
     A day with no rows in that range is left out. Keys, day and value must not be null.
+    """
+    near_middle = values_near_middle(rows, keys, day, value, days)
+    medians = pick_median(near_middle, [*keys, "_day"], value, "_rows", "median", carried=["low", "high"])
+    return medians.select(*keys, F.date_from_unix_date("_day").alias(day), "row_count", "low", "median", "high")
+
+
+def values_near_middle(rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int) -> DataFrame:
+    """For each group and day, only those distinct values of the days before it that lie close to their median.
 
-    Copying every value to each of the days that it counts for would multiply the data by ``days``. Instead, a window
-    over one row of band counts per day finds the band in which each day's median lies, and only the distinct values
-    of that band are fetched. The calendar is handled in periods, each with its own bands, so they follow a trend.
+    Copying every value to each of the days that it counts for would multiply the data by ``days``. Instead, windows
+    over one row of counts per day find the band of each day's median, and then a band within that. A value then meets
+    a single row, which lists the days that want its band, so the join makes no more rows than it is given. The
+    calendar is handled in periods, each with its own bands, so they follow a trend.
     """
     period_days = 3 * days
     day_number = F.unix_date(day)
@@ -29,53 +40,71 @@ def trailing_spread(rows: DataFrame, keys: Sequence[str], day: str, value: str,
     group = [*keys, "_period"]
     banded = materialize(_counted_in_bands(dated, group, value))
 
-    middle_bands = _middle_bands(banded, group, value, days)
-    wanted = middle_bands.where(F.floor(F.col("_day") / period_days) == F.col("_period"))
-    near_middle = (
-        banded.withColumnRenamed("_day", "_earlier_day")
-        .join(wanted, [*group, "_band"])
-        .where((F.col("_day") - F.col("_earlier_day")).between(1, days))
-    )
-    medians = pick_median(near_middle, [*keys, "_day"], value, "_rows", "median", carried=["low", "high"])
-    return medians.select(*keys, F.date_from_unix_date("_day").alias(day), "row_count", "low", "median", "high")
+    wanted = _whole_ranges(banded, group, value, days).where(F.floor(F.col("_day") / period_days) == F.col("_period"))
+    for finer in reversed(range(HISTOGRAMS)):
+        wanted = _narrowed(wanted, banded.withColumn("_band", F.floor(F.col("_band") / BANDS**finer)), group, days)
+
+    asking = wanted.groupBy(*group, "_band").agg(F.collect_list(F.struct("_day", *_FIGURES)).alias("_asking"))
+    in_range = F.filter("_asking", lambda asker: (asker["_day"] - F.col("_day")).between(1, days))
+    copies = attach(banded, asking, [*group, "_band"]).select(*keys, value, "_rows", F.inline(in_range))
+    return copies.groupBy(*keys, "_day", *_FIGURES, value).agg(F.sum("_rows").alias("_rows"))
 
 
 def _counted_in_bands(dated: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each distinct value of each group and day, with its number of rows and its band."""
-    scaled, mean, deviation = log_scale(value), F.col("_mean"), F.col("_deviation")
+    """Each distinct value of each group and day, with its number of rows and its finest band.
+
+    Bands are equal slices of a logistic curve that is fitted to the group, so they hold similar numbers of rows.
+    """
+    scaled, count = log_scale(value), BANDS**HISTOGRAMS
     scales = dated.groupBy(*group).agg(F.avg(scaled).alias("_mean"), F.stddev(scaled).alias("_deviation"))
-    band = F.coalesce(F.width_bucket(scaled, mean - deviation, mean + deviation, BANDS - 2).cast("int"), F.lit(0))
+    deviations = F.zeroifnull(F.try_divide(scaled - F.col("_mean"), "_deviation"))
+    band = F.least(F.floor(count / (1 + F.exp(-1.8 * deviations))), F.lit(count - 1))
     counts = dated.groupBy(*group, "_day", value).agg(F.count("*").alias("_rows"))
     return attach(counts, materialize(scales), group).select(*counts.columns, band.alias("_band"))
 
 
-def _middle_bands(banded: DataFrame, group: Sequence[str], value: str, days: int) -> DataFrame:
-    """For each day, the one or two bands that hold the middle of the range before it."""
-    up_to_band = [f"_up_to_{band}" for band in range(BANDS)]
+def _range_total(counts: str, by_day: WindowSpec, days: int) -> Column:
+    """The sum over the ``days`` days before. Spark sums a sliding frame anew for every row, but not a growing one."""
+    to_end, to_start = (by_day.rangeBetween(Window.unboundedPreceding, last) for last in (-1, -days - 1))
+    return F.zeroifnull(F.sum(counts).over(to_end)) - F.zeroifnull(F.sum(counts).over(to_start))
+
+
+def _whole_ranges(banded: DataFrame, group: Sequence[str], value: str, days: int) -> DataFrame:
+    """The figures of the range before each day, with all of its values as band 0."""
     daily = banded.groupBy(*group, "_day").agg(
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-        *(F.expr(f"sum(if(_band <= {band}, _rows, 0)) as {name}") for band, name in enumerate(up_to_band)),
+        F.min(value).alias("low"), F.max(value).alias("high"), F.sum("_rows").alias("_rows")
     )
     by_day = Window.partitionBy(*group).orderBy("_day")
-    in_range = by_day.rangeBetween(-days, -1)
-    # Spark sums a sliding frame anew for every row, but carries a growing frame forward.
-    to_end, to_start = (by_day.rangeBetween(Window.unboundedPreceding, last) for last in (-1, -days - 1))
     ranges = daily.select(
         *group,
         "_day",
-        F.min("low").over(in_range).alias("low"),
-        F.max("high").over(in_range).alias("high"),
-        F.array(*(total.over(to_end) - F.zeroifnull(total.over(to_start)) for total in map(F.sum, up_to_band))),
-    ).toDF(*group, "_day", "low", "high", "_up_to")
-    bands = (
-        ranges.select("*", F.posexplode("_up_to").alias("_band", "_through"))
-        .withColumn("rows_below", F.zeroifnull(F.get("_up_to", F.col("_band") - 1)))
-        .withColumn("row_count", F.element_at("_up_to", -1))
+        F.lit(0).alias("_band"),
+        F.lit(0).alias("rows_below"),
+        _range_total("_rows", by_day, days).alias("row_count"),
+        F.min("low").over(by_day.rangeBetween(-days, -1)).alias("low"),
+        F.max("high").over(by_day.rangeBetween(-days, -1)).alias("high"),
+    )
+    return ranges.where(F.col("row_count") > 0)
+
+
+def _narrowed(wanted: DataFrame, banded: DataFrame, group: Sequence[str], days: int) -> DataFrame:
+    """Replace each day's wanted band by those one or two of the finer bands within it that hold the middle."""
+    up_to_part = [f"_up_to_{part}" for part in range(BANDS)]
+    parts = banded.withColumns({"_part": F.col("_band") % BANDS, "_band": F.floor(F.col("_band") / BANDS)})
+    daily = parts.unionByName(wanted, allowMissingColumns=True).groupBy(*group, "_band", "_day")
+    daily = daily.agg(
+        *(F.max(figure).alias(figure) for figure in _FIGURES),
+        *(F.expr(f"sum(if(_part <= {part}, _rows, 0)) as {name}") for part, name in enumerate(up_to_part)),
     )
-    in_band = F.col("_through") - F.col("rows_below")
-    is_middle = (in_band > 0) & holds_middle(F.col("rows_below"), in_band, F.col("row_count"))
-    return bands.where(is_middle).drop("_up_to", "_through")
+    by_day = Window.partitionBy(*group, "_band").orderBy("_day")
+    ranges = daily.withColumn("_up_to", F.array(*(_range_total(name, by_day, days) for name in up_to_part)))
+    split = ranges.where(F.isnotnull("row_count")).select("*", F.posexplode("_up_to").alias("_part", "_through"))
+
+    before = F.zeroifnull(F.get("_up_to", F.col("_part") - 1))
+    below, in_part = F.col("rows_below") + before, F.col("_through") - before
+    middle = split.where((in_part > 0) & holds_middle(below, in_part, F.col("row_count")))
+    finer = middle.withColumns({"_band": F.col("_band") * BANDS + F.col("_part"), "rows_below": below})
+    return finer.select(*wanted.columns)
 
 
 def join_as_of(rows: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, known_on: str) -> DataFrame:

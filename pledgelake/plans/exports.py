@@ -16,10 +16,7 @@ COMPLETION_MESSAGES = Table("exports.completion_messages", format="json")
 
 
 def export_sorted(contracts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the export with headed CSV files that, in name order, run by form id. Returns it with ``sort_rank``.
-
-    Spark numbers its files with five digits, so name order holds for up to 100,000 shuffle partitions.
-    """
+    """Replace the export with headed CSV files that, in name order, run by form id. Returns it with ``sort_rank``."""
     exported = warehouse.replace(SORTED_CONTRACTS, sort_by_key(contracts, "form_id"))
     ranked = with_rank(exported, "form_id", "sort_rank", same_values=contracts)
     return ranked.select("sort_rank", *SOURCE_CONTRACT.names)

@@ -7,7 +7,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pledgelake.operators.joins import attach, with_key_in
+from pledgelake.operators import trailing
+from pledgelake.operators.joins import attach, broadcast_if_small, with_key_in
+from pledgelake.operators.linking import single_edit_tokens
+from pledgelake.operators.ordering import sort_by_key
 from pledgelake.plans.legacy import gold_rows
 from pledgelake.plans.mart import mart_rows
 from pledgelake.queries import build, feed, items, legacy, prices, quality
@@ -100,11 +103,51 @@ def test_a_hot_key_is_split_when_its_figures_are_joined_back(hot_rows):
     assert joined.toArrow().num_rows == 60_000 and "skew=true" in plan_of(joined)
 
 
+def test_a_side_is_broadcast_only_up_to_its_measured_size(spark, hot_rows):
+    names = spark.range(100).selectExpr("id as key", "repeat('x', 100) as name")
+    assert "Broadcast" in plan_of(hot_rows.join(broadcast_if_small(names, 20_000), "key"))
+    assert "Broadcast" not in plan_of(hot_rows.join(broadcast_if_small(names, 5_000), "key"))
+
+
 def test_a_hot_key_is_split_in_a_semi_join_that_is_grouped_by_that_key(hot_rows):
     totals = with_key_in(hot_rows, hot_rows, "key").groupBy("key").sum("id")
     assert totals.toArrow().num_rows == 9_999 and "skew=true" in plan_of(totals)
 
 
+def test_one_hot_model_makes_no_pairs_and_shuffles_few_rows_for_its_trailing_medians(spark, monkeypatch):
+    joins = []
+    monkeypatch.setattr(trailing, "attach", lambda *sides: joins.append(sides) or attach(*sides))
+    deals = spark.range(100_000).selectExpr(
+        "'hot' as model", "date_from_unix_date(int(id % 730)) as day", "int(exp(11 + randn(1) / 3)) as price"
+    )
+    assert trailing.values_near_middle(deals, ["model"], "day", "price", 90).count() < 35_000
+
+    def most_per_key(side):
+        return side.groupBy(*keys).count().agg(F.max("count")).first()[0]
+
+    values, asking, keys = joins[-1]
+    assert most_per_key(values) < 300 and most_per_key(asking) == 1
+
+
+def test_a_sort_makes_no_more_partitions_than_file_names_can_order(spark):
+    ordered = sort_by_key(spark.range(0, 1000, 1, 4).withColumn("key", -F.col("id")), "key", max_partitions=3)
+    keys, partitions = zip(*ordered.select("key", F.spark_partition_id()).collect())
+    assert list(keys) == sorted(keys) and set(partitions) == {0, 1, 2}
+
+
+def test_edit_tokens_of_a_very_long_name_take_linear_work(spark):
+    names = spark.range(2).selectExpr("'brand' as scope", "concat(repeat('ab', 50000), id, repeat('c', 50000)) as text")
+    tokens = single_edit_tokens(names, "text", "scope")
+    assert tokens.groupBy("token").count().where("count > 1").count() == 1
+
+
+@pytest.mark.parametrize(
+    "query", [prices.approx_price_quantiles, quality.approx_column_cardinality, quality.approx_frequent_ungraded]
+)
+def test_sketches_leave_the_size_of_their_scan_to_spark(spark, sample_dir, query):
+    assert "Coalesce" not in plan_of(query(spark, sample_dir))
+
+
 def failing_once(rows):
     """The same rows, from tasks whose first attempt fails after it has handed them all on."""
 
