@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 FEED_CONTRACTS = Table("bronze.feed_contracts", FEED_CONTRACT, partition_by="transfer_date", cluster_by="contract_no")
 INVALID_RESPONSES = Table("quarantine.feed_responses", schema(response_id=BIGINT, fetched_at=INSTANT, fault=TEXT))
+INGEST_COUNTERS = Table("reports.feed_ingest")
 LOOKBACK_DAYS = 2
 
 # What says which of two rows came later: for rows that are already unpacked, and for those inside responses.
@@ -84,7 +85,7 @@ def set_aside_invalid(responses: DataFrame, warehouse: Warehouse) -> None:
 
 
 def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> Row:
-    """Upsert the rows of scanned responses, and return the source, skipped, upserted and duplicate row counts."""
+    """Upsert the rows of scanned responses, and store and return the source, skipped, upserted and duplicate rows."""
     with cached(responses):
         set_aside_invalid(responses, warehouse)
         raw = response_rows(responses)
@@ -92,7 +93,7 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> Row:
         _, counters = side_by_side(
             warehouse.spark,
             lambda: upsert(warehouse, FEED_CONTRACTS, placed, RESPONSE_ORDER, finish=_clean_the_rest),
-            ingest_counters(raw, cleaned_field("contract_no")).first,
+            lambda: warehouse.replace(INGEST_COUNTERS, ingest_counters(raw, cleaned_field("contract_no"))).first(),
         )
     log.info("ingested the feed: %s", counters.asDict())
     return counters

@@ -1,7 +1,5 @@
 """The older rule set, which takes the bags of the wide forms table through bronze, silver and gold."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +8,23 @@ from pledgelake.functions.years import plate_segment
 from pledgelake.operators.columns import cast_columns, empty_text_to_null, fill_unknown, snake_case_columns
 from pledgelake.operators.dating import audit_stamp_year, decode_letter_stamp, decode_serial_year
 from pledgelake.operators.filters import filter_category, filter_unmapped, filter_usable_amount
-from pledgelake.operators.grading import grade_by_percent, impute_median
+from pledgelake.operators.grading import fill_scores, grade_by_percent, median_score
+from pledgelake.operators.joins import attach_scalar
 from pledgelake.operators.lookups import join_color_segment
 from pledgelake.operators.profiles import amount_profile
 from pledgelake.operators.tuning import split_generated_code
 from pledgelake.plans.lookups import lookups_from_documents
 from pledgelake.rules import LETTER_BRAND
 from pledgelake.schemas import LEGACY_GOLD, LEGACY_SILVER, LOAN_FORM, STAMP
+from pledgelake.session import side_by_side
+from pledgelake.sources.tables import small_table
 from pledgelake.sources.warehouse import Table, Warehouse
 
-log = logging.getLogger(__name__)
-
 BAG_BULK_LOAD = Table("exports.bag_forms", LOAN_FORM, format="bulk_csv")
 BAG_BRONZE = Table("bronze.bag_forms", LOAN_FORM)
 BAG_SILVER = Table("silver.bag_forms", LEGACY_SILVER)
 BAG_GOLD = Table("gold.bag_prices", LEGACY_GOLD)
+BAG_AMOUNTS = Table("reports.bag_amounts")
 STAMP_AUDIT = Table("reports.stamp_audit")
 UNRESOLVED_STAMPS = Table("reports.unresolved_stamps")
 
@@ -56,19 +56,29 @@ def bag_amount_profile(forms: DataFrame) -> DataFrame:
     return amount_profile(silver_rows(forms), effective_price())
 
 
-def gold_rows(forms: DataFrame, documents: DataFrame) -> DataFrame:
+def _graded_bags(forms: DataFrame) -> DataFrame:
+    return grade_by_percent(silver_rows(forms).withColumn("estimate_amount", effective_price()))
+
+
+def bag_tallies(forms: DataFrame) -> DataFrame:
+    """The ``row_count`` of the active bags per ``score`` and ``sign`` of the amount, for the median and the profile."""
+    sign = F.signum("estimate_amount").alias("sign")
+    return _graded_bags(forms).groupBy("score", sign).agg(F.count("*").alias("row_count"))
+
+
+def gold_rows(forms: DataFrame, documents: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """The pricing features of the active bags by the older rules, with both lookups taken from JSON documents.
 
     Unlike the mart's rules, these grade by percent bands, match colours with case, date only two brands, keep
-    negative amounts, and have no default score.
+    negative amounts, and have no default score. ``tallies`` are the ``bag_tallies``, if the caller has them already.
     """
     palette, codes = lookups_from_documents(documents)
+    usable = filter_usable_amount(bag_tallies(forms) if tallies is None else tallies, "sign", keep_negative=True)
     features = (
-        silver_rows(forms)
-        .withColumn("estimate_amount", effective_price())
+        _graded_bags(forms)
         .transform(filter_usable_amount, "estimate_amount", keep_negative=True)
-        .transform(grade_by_percent)
-        .transform(impute_median, default=None)
+        .transform(attach_scalar, "median_score", median_score(usable, default=None))
+        .transform(fill_scores, F.col("median_score"))
         .transform(join_color_segment, palette, ignore_case=False)
         .transform(split_generated_code)
         .transform(decode_serial_year)
@@ -81,9 +91,15 @@ def gold_rows(forms: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def publish_gold(forms: DataFrame, documents: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the older gold table and return it. If the load fails, the earlier table stays."""
-    log.info("amounts of the active bags: %s", bag_amount_profile(forms).first().asDict())
-    return warehouse.replace(BAG_GOLD, _snapshot(warehouse, BAG_GOLD, gold_rows(forms, documents)))
+    """Replace the older gold table and its amount profile, and return the table. A failed load changes no gold."""
+    tallies = bag_tallies(forms)
+    tallies = small_table(warehouse.spark, tallies.collect(), tallies.schema)
+    _, snapshot = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace(BAG_AMOUNTS, amount_profile(tallies, F.col("sign"), F.col("row_count"))),
+        lambda: _snapshot(warehouse, BAG_GOLD, gold_rows(forms, documents, tallies)),
+    )
+    return warehouse.replace(BAG_GOLD, snapshot)
 
 
 def audit_stamps(forms: DataFrame, brand: str = LETTER_BRAND) -> DataFrame:

@@ -13,7 +13,7 @@ from pledgelake.operators.filters import is_active, is_confirmed, is_priced
 from pledgelake.operators.joins import with_key_in
 from pledgelake.plans.daily_build import POSITIVE_ESTIMATE, STAGING_CHECKS
 from pledgelake.schemas import LOAN_FORM, MONEY, TEXT, amended
-from pledgelake.sources.scratch import materialize
+from pledgelake.sources.scratch import materialize, staged
 from pledgelake.sources.warehouse import Table, Warehouse
 
 SOURCE_CHECKS = replace(
@@ -72,10 +72,11 @@ def quarantine_forms(forms: DataFrame, warehouse: Warehouse) -> DataFrame:
         effective_price().cast(MONEY).alias("amount"),
         F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items())).alias("reasons"),
     )
-    drafts = [
-        warehouse.draft(CLEAN_FORMS, judged.where(F.col("reasons") == "").select(*forms.columns)),
-        warehouse.draft(QUARANTINED_FORMS, judged.where(F.col("reasons") != "")),
-    ]
+    with staged(judged) as stored:
+        drafts = [
+            warehouse.draft(CLEAN_FORMS, stored.where(F.col("reasons") == "").select(*forms.columns)),
+            warehouse.draft(QUARANTINED_FORMS, stored.where(F.col("reasons") != "")),
+        ]
     require_row_count(sum(warehouse.read_version(draft).count() for draft in drafts), checked.count())
     for draft in drafts:
         warehouse.publish(draft)

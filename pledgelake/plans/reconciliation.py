@@ -24,13 +24,16 @@ log = logging.getLogger(__name__)
 
 DIFFERENCES = Table("reports.gold_differences")
 DIFFERENCES_CSV = Table("exports.gold_differences", format="csv")
+DIFFERENCE_TOTALS = Table("reports.gold_difference_totals")
+FIRST_DIFFERENCES = Table("reports.first_gold_differences")
 UNCOMPARED_FORMS = Table("reports.uncompared_forms")
 
 
 def compare_tables(warehouse: Warehouse, new_name: str, old_name: str, key: str = "form_id") -> DataFrame:
     """Compare two stored tables cell by cell, save the differences, also as CSV, and return them.
 
-    Keys that a table repeats can't be compared and are listed apart. The totals and first differences are logged.
+    Keys that a table repeats can't be compared and are listed apart. So are the totals and the first differences,
+    which are logged as well.
     """
     new, old = warehouse.read(new_name), warehouse.read(old_name)
     differences, _ = side_by_side(
@@ -40,8 +43,8 @@ def compare_tables(warehouse: Warehouse, new_name: str, old_name: str, key: str
     )
     totals, first_differences, _ = side_by_side(
         warehouse.spark,
-        diff_totals(differences, key).first,
-        preview(differences, key, "column").collect,
+        lambda: warehouse.replace(DIFFERENCE_TOTALS, diff_totals(differences, key)).first(),
+        lambda: warehouse.replace(FIRST_DIFFERENCES, preview(differences, key, "column")).collect(),
         lambda: warehouse.replace(DIFFERENCES_CSV, differences),
     )
     log.info("%s and %s differ in %d rows and %d cells", new_name, old_name, *totals)

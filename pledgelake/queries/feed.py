@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.plans import feed, feed_reports
+from pledgelake.operators.keyed import merge_upsert
+from pledgelake.plans import feed, feed_reports, loans
 from pledgelake.session import side_by_side
 from pledgelake.sources.feed_responses import (
     invalid_responses,
@@ -101,3 +102,9 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of amounts and dates that the ingest turns into null."""
     return feed_reports.parse_failures(read_input(spark, data_dir, "feed_rows"))
+
+
+def borrower_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new borrowers by the promotion code that they came with: how many borrow again, and how much."""
+    raw, earlier = read_inputs(spark, data_dir, "feed_rows", "feed_target")
+    return loans.borrower_cohorts(merge_upsert(earlier, feed.latest_contracts(raw), "contract_no"))

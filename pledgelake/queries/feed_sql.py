@@ -140,3 +140,24 @@ FEED_PARSE_FAILURES = f"""
         UNION ALL SELECT 'transfer_date', transfer_date, arrival_id FROM kept WHERE {_DATE} IS NULL
     )
     WHERE text IS NOT NULL GROUP BY ALL"""
+
+_FIRST_NAME, _LAST_NAME, _PROMO_CODE = (
+    f"nullif(upper({stripped(name)}), '')" for name in ("first_name", "last_name", "promo_code")
+)
+BORROWER_COHORTS = f"""
+    WITH contracts AS (
+        SELECT [{_FIRST_NAME}, {_LAST_NAME}] AS borrower, {_PROMO_CODE} AS code, contract_no, transfer_date,
+            date_trunc('week', transfer_date)::DATE AS week, approved_amount
+        FROM ({merged(LATEST_FEED_ROWS)}) WHERE list_count(borrower) = 2 AND transfer_date IS NOT NULL
+    ),
+    followed AS (
+        SELECT *, first_value(week) OVER history AS cohort_week, first_value(code) OVER history AS promo_code
+        FROM contracts WINDOW history AS (PARTITION BY borrower ORDER BY transfer_date, contract_no)
+    )
+    SELECT cohort_week, promo_code, ((week - cohort_week) // 7)::INTEGER AS weeks_since, cohort_borrowers,
+        count(DISTINCT borrower) AS active_borrowers, count(*) AS contracts,
+        coalesce(sum(approved_amount) FILTER (isfinite(approved_amount)), 0) AS approved_total
+    FROM (
+        SELECT *, count(DISTINCT borrower) OVER (PARTITION BY cohort_week, promo_code) AS cohort_borrowers FROM followed
+    )
+    GROUP BY ALL"""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.functions.text import format_word_caps
-from pledgelake.plans import identity, loans
+from pledgelake.plans import identity, loan_tracing, loans
 from pledgelake.schemas import ITEM_COLUMNS
-from pledgelake.sources.tables import read_input
+from pledgelake.sources.tables import read_input, read_inputs
 
 
 def word_caps_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +27,8 @@ def returning_goods(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_pledged_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that pledge an item before its earlier pledge fell due, which is a renewal or else a fraud."""
     return loans.double_pledges(read_input(spark, data_dir, "loan_forms"))
+
+
+def unmatched_loan_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid-out loans whose contract number no form carries, traced to their form by the item's description."""
+    return loan_tracing.trace_loans(*read_inputs(spark, data_dir, "feed_target", "source_contracts"))

@@ -1,6 +1,6 @@
 """What the queries of ``legacy`` return, in DuckDB SQL."""
 
-from pledgelake.queries.shared_sql import ACTIVE_BAGS, CONDITION_SEGMENT, GRADE_LABEL, WHITE_SPACE, found
+from pledgelake.queries.shared_sql import ACTIVE_BAGS, CONDITION_SEGMENT, GRADE_LABEL, PRICED, WHITE_SPACE, found, utc
 from pledgelake.schemas import ITEM_COLUMNS, LOAN_FORM, STAMP, TEXT
 
 _BEFORE_WORD, _AFTER_WORD = r"(?:^|[^\pL\pN_])", r"(?:[^\pL\pN_]|$)"
@@ -165,3 +165,17 @@ STAMP_AUDIT_UNRESOLVED = f"SELECT * EXCLUDE (year_mapping) FROM ({STAMP_AUDIT})
 STAMP_AUDIT_MISSES = f"""
     SELECT {STAMP}, year_letter, count(*) AS row_count, min(form_id) AS first_form_id
     FROM ({STAMP_AUDIT_UNRESOLVED}) GROUP BY ALL"""
+
+LEGACY_FORMS_MIGRATION = f"""
+    WITH latest AS (
+        SELECT DISTINCT contract_num, {utc("transaction_date")} AS transaction_date, form_id, brand, model, sub_model,
+            size, color, hardware, material, picture_url, condition, year_stamp_holo_dc, product_year,
+            round(estimate_amount) AS estimate_amount, actual_price, status, actualprice_status
+        FROM loan_forms ANTI JOIN source_contracts USING (form_id) WHERE form_id IS NOT NULL
+        QUALIFY updated_at IS NOT DISTINCT FROM max(updated_at) OVER (PARTITION BY form_id)
+    )
+    FROM source_contracts
+    UNION ALL SELECT * REPLACE (estimate_amount::INTEGER AS estimate_amount)
+    FROM (FROM latest QUALIFY count(*) OVER (PARTITION BY form_id) = 1)
+    WHERE (estimate_amount NOT BETWEEN -2147483648 AND 2147483647) IS NOT TRUE
+        AND ({PRICED} AND (brand || model || sub_model || condition) IS NULL) IS NOT TRUE"""
