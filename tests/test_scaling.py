@@ -4,7 +4,6 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pledgelake.operators import trailing
@@ -19,7 +18,7 @@ from pledgelake.sources.files import listing_in_few_tasks
 from pledgelake.sources.tables import read_inputs, read_mart_inputs
 from pledgelake.sources.warehouse import Table, in_partitions
 from pledgelake.sources.whole_files import land_files, scan_files
-from tests.support import plan_of, tuples
+from tests.support import failing_once, plan_of, tuples
 
 # The JVM interprets methods that have more bytes than this instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -148,17 +147,6 @@ def test_sketches_leave_the_size_of_their_scan_to_spark(spark, sample_dir, query
     assert "Coalesce" not in plan_of(query(spark, sample_dir))
 
 
-def failing_once(rows):
-    """The same rows, from tasks whose first attempt fails after it has handed them all on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("failure made up for the test")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_tasks_that_run_twice_write_each_row_and_file_once(spark, warehouse, tmp_path, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     files = spark.range(0, 40, 1, 2).selectExpr("id as file_id", "repeat('ก\r\n', id + 1) as content")
