@@ -5,18 +5,22 @@ columns that they were given. Null values, empty and long texts, repeated rows a
 operators in ``pledgelake.llm`` describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.llm import exact_dedup, mixing, packing, quality, simhash
 from pledgelake.llm.documents import is_held_out
 from pledgelake.llm.settings import END_OF_DOCUMENT, KEPT_COPY, RECIPE, SIMHASH, TOKENIZER_FILE, read_table
 from pledgelake.llm.tokens import tokenizer_path
+from pledgelake.session import create_session
 from pledgelake.sources.scratch import materialize
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the folder's labelled documents, and keeps all if there
-    are none. A null text is judged as an empty one.
+    """Drop what the quality classifier rejects. A null text is judged as an empty one.
+
+    The classifier learns from the folder's labelled documents, and keeps everything if there are none.
     """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return quality.drop_low_quality(docs, quality.train_quality_model(read_table(spark, sf_dir, "documents"), labels))
@@ -28,12 +32,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep exactly one row, with the smallest id, of each group that SimHash links. Texts without words are one group."""
+    """Keep exactly one row, with the smallest id, of each group that SimHash links. Wordless texts are one group."""
     return simhash.drop_near_duplicates(docs, SIMHASH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the recipe's mixture, in which a scarce document comes twice. A null language or source is an unlisted one."""
+    """Draw the recipe's mixture, in which scarce documents come twice. A null language or source counts as unlisted."""
     return mixing.mix(docs, RECIPE)
 
 
@@ -52,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read from there."""
+    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(create_session(), args.data)).write.parquet(args.output)

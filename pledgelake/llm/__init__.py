@@ -1,6 +1,6 @@
 """Turning a text corpus into training data for language models.
 
-The operators take *documents*: any DataFrame with an integer ``doc_id`` and a string ``text``. Unless one says otherwise:
+The operators take *documents*: any DataFrame with an integer ``doc_id`` and a string ``text``. Unless stated otherwise:
 
 - A null text counts as empty, and a text is always read whole, however long it is.
 - A null id is carried through, and ranks after every other id wherever ids decide.

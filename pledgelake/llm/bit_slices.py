@@ -49,7 +49,8 @@ def lanes_within(
         lanes = lanes & ~carry
         if (plane + 2) % _PLANES_BETWEEN_CHECKS == 0:
             alive = np.flatnonzero(lanes)
-            running, probes, blocks, lanes, *digits = (each[alive] for each in (running, probes, blocks, lanes, *digits))
+            running, probes, blocks, lanes = running[alive], probes[alive], blocks[alive], lanes[alive]
+            digits = [digit[alive] for digit in digits]
             if not alive.size:
                 break
     return running, lanes

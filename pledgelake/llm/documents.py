@@ -49,7 +49,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows so that each slice has about ``size`` bytes of ``column``, which bounds a task's memory."""
+    """Cut a batch between rows into slices with about ``size`` bytes of ``column``, to bound a task's memory."""
     lengths = pc.binary_length(batch[column]).to_numpy()
     _, starts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
     for start, end in zip(starts, [*starts[1:], len(batch)]):

@@ -25,10 +25,11 @@ def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGL
     """
 
     def hashes(words: Column) -> Column:
-        starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1))))
-        return F.transform(
-            starts, lambda start: F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))), 1)
-        )
+        def of_shingle(start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))), 1)
+
+        last_start = F.greatest(F.size(words) - shingle_words + 1, F.lit(1))
+        return F.transform(F.when(F.size(words) > 0, F.sequence(F.lit(1), last_start)), of_shingle)
 
     every_hash = computed_once(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), hashes)
     return F.coalesce(F.sort_array(F.array_distinct(scale_down(every_hash, fraction))), F.array())
@@ -63,7 +64,8 @@ def encode(hashes: Column) -> Column:
 
 def decode(text: Column) -> Column:
     """The sketch that ``encode`` wrote."""
-    return F.transform(F.regexp_extract_all(text, F.lit(".{16}"), 0), lambda value: F.conv(value, 16, 10).cast("bigint"))
+    digits = F.regexp_extract_all(text, F.lit(".{16}"), 0)
+    return F.transform(digits, lambda value: F.conv(value, 16, 10).cast("bigint"))
 
 
 def containment_in_corpus(

@@ -88,8 +88,8 @@ def cross_entropy_difference(
     counts = materialize(_count(corpora, ngrams))
     if background is None:
         counts = counts.withColumn("background", F.col("scored"))
-    bits = [(-F.log2(model)).alias(model) for model in MODELS]
-    losses = materialize(_probabilities(counts, ngrams, order, discount).where("scored > 0").select("gram", "scored", *bits))
+    needed = _probabilities(counts, ngrams, order, discount).where(F.col("scored") > 0)
+    losses = materialize(needed.select("gram", "scored", *((-F.log2(model)).alias(model) for model in MODELS)))
 
     all_tokens = scored.agg(F.sum("n_tokens")).first()[0] or 0
     is_frequent = F.col("scored") >= all_tokens / max_broadcast_grams

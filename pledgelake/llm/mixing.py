@@ -4,7 +4,7 @@ The token budget flows down the tree in proportion to the weights. What a node c
 only what a whole subtree can't supply goes to that subtree's siblings. Each leaf then reads its documents in seeded
 order, epoch after epoch, until its budget is used.
 
-No text is shuffled or sorted for this. Token counts alone give each leaf a cut-off, and the rest is a filter.
+No text is shuffled for this. Token counts alone give each leaf a cut-off, and the rest is a filter.
 """
 
 from collections.abc import Mapping, Sequence
@@ -77,6 +77,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, details:
     misses its budget by at most half a document. Rows that agree in leaf, id and text count as one for that, and are
     drawn together. If the corpus can't fill the budget, every document with a weight is drawn ``max_epochs`` times.
 
+    Each partition comes epoch by epoch in its seeded order, so the copies of a document don't follow each other.
     ``details`` adds, or replaces, ``domain``, ``n_tokens``, the copy's ``epoch`` from 0, and its ``sort_key`` there.
     """
     placed = _placed(docs, recipe, tokens)
@@ -87,10 +88,9 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, details:
     copies = F.col("full_epochs") + F.when(in_last_epoch, 1).otherwise(0)
     epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     drawn = attach(placed, broadcast_if_small(leaves), LEVELS).withColumn("epoch", F.explode(epochs))
-    if details:
-        added = {name: F.col(name) for name in ("domain", "n_tokens", "epoch")}
-        for name, value in {**added, "sort_key": _sort_key(recipe.seed, "epoch")}.items():
-            drawn = drawn.withColumn("row", F.col("row").withField(name, value))
+    drawn = drawn.withColumn("sort_key", _sort_key(recipe.seed, "epoch")).sortWithinPartitions("epoch", "sort_key")
+    for name in ("domain", "n_tokens", "epoch", "sort_key") if details else ():
+        drawn = drawn.withColumn("row", F.col("row").withField(name, F.col(name)))
     return drawn.select("row.*")
 
 

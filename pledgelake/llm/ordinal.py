@@ -1,7 +1,8 @@
 """Cumulative-link ordinal regression on a bounded set of sparse, binary examples.
 
 An example's score is the sum of its features' weights, and its level is above ``k`` with the probability
-``sigmoid(score - thresholds[k])``. All levels share the weights (McCullagh, "Regression models for ordinal data", 1980).
+``sigmoid(score - thresholds[k])``. All levels share the weights. See McCullagh, "Regression models for ordinal
+data", 1980.
 """
 
 from collections import deque
@@ -20,7 +21,7 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Examples:
-    """Example ``owners[i]`` has feature ``features[i]``. Example ``j`` has ``levels[j]`` and occurs ``counts[j]`` times."""
+    """Example ``owners[i]`` has ``features[i]``. Example ``j`` has ``levels[j]``, and occurs ``counts[j]`` times."""
 
     owners: np.ndarray
     features: np.ndarray

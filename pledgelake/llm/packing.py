@@ -64,4 +64,5 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0, sequence_length: int
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_length) * ID_BYTES
     padded = F.rpad(ids, width.cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.boundary").alias("boundaries"))
+    boundaries = F.col("pieces.boundary").alias("boundaries")
+    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", boundaries)

@@ -70,7 +70,7 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each component of ``near_duplicates``: one with its smallest id, or null if it has no other."""
+    """Exactly one row of each component of ``near_duplicates``: one with its smallest id, if it has any."""
     ship_library(docs.sparkSession)
     rows = materialize(docs.select(identity().alias("document"), _fingerprint(settings).alias("fingerprint")))
     grouped = materialize(_with_group(rows.groupBy("document", "fingerprint").count(), settings))

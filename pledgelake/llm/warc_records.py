@@ -9,6 +9,8 @@ from typing import BinaryIO
 
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_END = b"\r\n\r\n"
+# No more than this is held in memory on the word of bytes that haven't been checked yet.
+HELD_BYTES = 16 << 20
 
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _FIELD = re.compile(r"([!-9;-~]+):([^\r\n]*)\r\n")
@@ -58,12 +60,7 @@ def read_record(stream: BinaryIO, size: int) -> Record:
     fields = _read_fields(stream)
     if not fields.keys() >= _REQUIRED_FIELDS or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("incomplete header")
-    length = int(fields["content-length"])
-    if stream.tell() + length + len(RECORD_END) > size:
-        raise Damage("record is cut off")
-    record = Record(fields, stream.read(length))
-    if stream.read(len(RECORD_END)) != RECORD_END:
-        raise Damage("wrong content length")
+    record = Record(fields, _read_block(stream, int(fields["content-length"]), size))
     if not _has_digest(record.block, fields.get("warc-block-digest")):
         raise Damage("wrong block digest")
     # A block digest covers the payload too, and crawlers disagree on whether to undo HTTP chunking for the other.
@@ -72,10 +69,29 @@ def read_record(stream: BinaryIO, size: int) -> Record:
     return record
 
 
+def _read_block(stream: BinaryIO, length: int, size: int) -> bytes:
+    """The content block. A long one is read only once the end of the record is known to follow it."""
+    start = stream.tell()
+    if start + length + len(RECORD_END) > size:
+        raise Damage("record is cut off")
+    if length > HELD_BYTES:
+        stream.seek(start + length)
+        _read_record_end(stream)
+        stream.seek(start)
+    block = stream.read(length)
+    _read_record_end(stream)
+    return block
+
+
+def _read_record_end(stream: BinaryIO) -> None:
+    if stream.read(len(RECORD_END)) != RECORD_END:
+        raise Damage("wrong content length")
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     """The header up to its blank line. A required field that comes twice means that two headers have run together."""
     fields, name = {}, None
-    while (raw := stream.readline()) != b"\r\n":
+    while (raw := stream.readline(HELD_BYTES)) != b"\r\n":
         line = raw.decode(errors="replace")
         if name and (continued := _CONTINUATION.fullmatch(line)):
             fields[name] += f" {continued[1].strip()}"

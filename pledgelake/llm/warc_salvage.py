@@ -13,14 +13,12 @@ from dataclasses import dataclass
 from io import BytesIO
 from typing import BinaryIO
 
-from pledgelake.llm.warc_records import VERSION_LINE, Damage, Record, read_record
+from pledgelake.llm.warc_records import HELD_BYTES, VERSION_LINE, Damage, Record, read_record
 
 _GZIP_SIGNATURE = b"\x1f\x8b\x08"
 _UNIT_START = re.compile(_GZIP_SIGNATURE + b"|" + VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/1.1\r\n")
 _READ_BYTES = 1 << 14
-# A member that inflates to more than this, such as a file that was compressed as a whole, isn't held in memory.
-HELD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -65,7 +63,10 @@ def _starts_member(stream: BinaryIO) -> bool:
 
 
 def _open_member(stream: BinaryIO) -> tuple[Iterator[Extent], int]:
-    """Check the gzip member at the stream's position against its checksum. Return what it holds, and where it ends."""
+    """Check the gzip member at the stream's position against its checksum. Return what it holds, and where it ends.
+
+    A large member, such as a file that was compressed as a whole, isn't held in memory but inflated a second time.
+    """
     start, inflater, content, inflated = stream.tell(), zlib.decompressobj(wbits=31), BytesIO(), 0
     while not inflater.eof:
         if not (compressed := stream.read(_READ_BYTES)):

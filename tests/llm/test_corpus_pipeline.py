@@ -32,7 +32,8 @@ def test_each_stage_takes_effect_and_passes_on_all_columns(spark, tmp_path):
     assert kept["exact_dedup"] == kept["quality"] - Counter([110])
     assert kept["near_dedup"] == kept["exact_dedup"] - Counter([301])
     assert set(kept["mixing"]) < set(kept["near_dedup"]) and set(kept["mixing"].values()) == {1, 2}
-    assert Counter(row.doc_id for row in corpus_pipeline.run(spark, folder).where("start = 0").collect()) == kept["mixing"]
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert Counter(piece.doc_id for piece in pieces.where("start = 0").collect()) == kept["mixing"]
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pledgelake.llm import fingerprints
-from pledgelake.llm.fingerprints import containment_in_corpus, sketch
+from pledgelake.llm.fingerprints import containment_in_corpus, decode, encode, merge, scale_down, sketch
 from tests.llm.corpora import ODD_ROWS, RUNS_PYTHON, documents, prose
 from tests.support import applied, in_order, plan_of, tuples
 
@@ -23,13 +23,13 @@ def test_a_sketch_holds_every_hash_below_the_threshold(spark, fraction):
     texts = [row[1] for row in ODD_ROWS]
     expected = [sketched_plainly(text, fraction) for text in texts]
     assert applied(spark, lambda text: sketch(text, fraction), texts) == expected
-    assert applied(spark, lambda text: fingerprints.decode(fingerprints.encode(sketch(text, fraction))), texts) == expected
+    assert applied(spark, lambda text: decode(encode(sketch(text, fraction))), texts) == expected
 
 
 def test_sketches_merge_and_scale_down(spark):
     first, second = prose(1, 900), prose(2, 500)
-    assert compared(spark, fingerprints.merge, first, second) == sorted({*sketched_plainly(first), *sketched_plainly(second)})
-    assert applied(spark, lambda text: fingerprints.scale_down(sketch(text), 0.02), [first]) == [sketched_plainly(first, 0.02)]
+    assert compared(spark, merge, first, second) == sorted({*sketched_plainly(first), *sketched_plainly(second)})
+    assert applied(spark, lambda text: scale_down(sketch(text), 0.02), [first]) == [sketched_plainly(first, 0.02)]
 
 
 def test_containment_is_estimated_between_very_unequal_texts(spark):

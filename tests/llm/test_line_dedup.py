@@ -29,7 +29,7 @@ def cleaned_plainly(rows, window=3):
 def test_later_windows_are_merged_into_spans_and_removed(spark):
     texts = {1: "abcdef", 2: "xabcdyydefz", 3: "abzcd", 4: "abcdef", 5: "ab", 6: "qqqq"}
     result = remove_repeated_lines(documents(spark, [(doc_id, "\n".join(text)) for doc_id, text in texts.items()]))
-    assert [(text.replace("\n", ""), spans) for _, text, spans in tuples(result, "doc_id", "text", "removed_spans")] == [
+    assert [(row.text.replace("\n", ""), row.removed_spans) for row in result.orderBy("doc_id").collect()] == [
         ("abcdef", []),
         ("xyyz", [(1, 5), (7, 10)]),
         ("abzcd", []),

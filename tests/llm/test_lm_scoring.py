@@ -44,10 +44,10 @@ def scored_plainly(vocabulary, rows, target, background, order):
     )
 
 
-@pytest.mark.parametrize(("order", "max_broadcast_grams"), [(1, 1 << 22), (2, 1000), (3, 1)])
-def test_odd_rows_score_as_under_plain_models(spark, odd_docs, vocabulary, order, max_broadcast_grams):
+@pytest.mark.parametrize(("order", "broadcast"), [(1, 1 << 22), (2, 1000), (3, 1)])
+def test_odd_rows_score_as_under_plain_models(spark, odd_docs, vocabulary, order, broadcast):
     target = documents(spark, enumerate(TARGET))
-    scores = cross_entropy_difference(odd_docs, target, vocabulary, order=order, max_broadcast_grams=max_broadcast_grams)
+    scores = cross_entropy_difference(odd_docs, target, vocabulary, order=order, max_broadcast_grams=broadcast)
     expected = scored_plainly(vocabulary, ODD_ROWS, TARGET, [row[1] for row in ODD_ROWS], order)
     assert tuples(scores) == [pytest.approx(row) for row in expected]
 

@@ -70,6 +70,12 @@ def test_repeated_rows_are_drawn_together(spark):
     assert list(Counter(tuples(drawn)).values()) == [4] * 5
 
 
+def test_a_partition_comes_epoch_by_epoch_in_a_new_order_each_time(spark):
+    docs = documents(spark, [(n, "text") for n in range(30)], partitions=1)
+    drawn = [row.doc_id for row in mix(docs, Recipe({"all": Domain(1)}, corpus_share=2, max_epochs=2)).collect()]
+    assert sorted(drawn[:30]) == sorted(drawn[30:]) == list(range(30)) and drawn[:30] != drawn[30:]
+
+
 def test_no_documents(no_docs):
     assert mix(no_docs, RECIPE).isEmpty()
 
@@ -81,7 +87,8 @@ def test_a_faulty_recipe_is_refused(domains):
 
 
 def test_the_query_meets_every_budget_and_runs_no_python(spark, sample_dir, written_plans):
-    docs, result, drawn = read_table(spark, sample_dir, "documents"), source_mixture(spark, sample_dir), defaultdict(int)
+    docs, result = read_table(spark, sample_dir, "documents"), source_mixture(spark, sample_dir)
+    drawn = defaultdict(int)
     for *leaf, tokens in tuples(result, *LEVELS, "n_tokens"):
         drawn[tuple(leaf)] += tokens
     longest = docs.groupBy("lang", "source").agg(F.max(F.size(F.split("text", r"\s+")) + 1).alias("longest"))

@@ -13,7 +13,7 @@ from pledgelake.llm import tokens
 from pledgelake.llm.packing import assemble_sequences, pack
 from pledgelake.llm.queries import packed_pieces
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import in_order, plan_of, tuples
+from tests.support import failing_once, in_order, plan_of, tuples
 
 FRAGMENTS = [" ", "\t", "\n", "\x0b", "\x1c", "\x85", "\xa0", "́", "Σ", "İ", "'s", "<|endoftext|>", "1", "a", "!"]
 
@@ -68,6 +68,13 @@ def test_a_last_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, voc
     assert (sequence.n_tokens, ids_of(sequence.ids)[2:]) == (4, [1, 1])
 
 
+def test_tasks_that_run_twice_leave_no_gap_and_no_overlap(spark, vocabulary):
+    docs = spark.range(0, 90, 1, 3).selectExpr("id as doc_id", "repeat('a ', id % 7) as text")
+    pieces = tuples(pack(failing_once(docs), vocabulary, 1, sequence_length=16), "sequence_id", "offset", "length")
+    places = [16 * sequence_id + offset + token for sequence_id, offset, length in pieces for token in range(length)]
+    assert places == list(range(sum(number % 7 + 1 for number in range(90))))
+
+
 def test_no_documents(no_docs, vocabulary):
     assert assemble_sequences(pack(no_docs, vocabulary, 1)).isEmpty()
 

@@ -40,7 +40,8 @@ def grouped_plainly(rows):
     values = {value for _, value in prints}
     group = components(values, close_plainly(values, 4))
     smallest = {group[value]: doc_id for doc_id, value in sorted(prints, key=lambda row: id_rank(row[0]), reverse=True)}
-    return in_order((doc_id, value, smallest[group[value]]) for doc_id, value in prints), in_order(zip(smallest.values()))
+    kept_ids = in_order(zip(smallest.values()))
+    return in_order((doc_id, value, smallest[group[value]]) for doc_id, value in prints), kept_ids
 
 
 def clustered_fingerprints(count, seed=0):
@@ -89,7 +90,8 @@ def test_odd_rows_and_near_copies(spark):
     rows = [*ODD_ROWS, (23, long_text), (21, f"{long_text} more"), (22, f"Also {long_text}")]
     docs, (expected, kept_ids) = with_clashing_columns(documents(spark, rows)), grouped_plainly(rows)
     assert [row[2] for row in expected if row[0] in (21, 22, 23)] == [21, 21, 21]
-    assert in_order((doc_id, value % 2**64, group) for doc_id, value, group in tuples(near_duplicates(docs))) == expected
+    found = near_duplicates(docs).collect()
+    assert in_order((doc_id, value % 2**64, group) for doc_id, value, group in found) == expected
 
     kept = in_order(map(tuple, drop_near_duplicates(docs).collect()))
     assert [row[:1] for row in kept] == kept_ids

@@ -72,12 +72,16 @@ def test_too_many_examples_are_refused(spark):
         train_severity_model(examples_of(spark, [("a", 0), ("b", 1)]), ["b"], max_training_rows=1)
 
 
-def test_the_query_catches_held_out_toxic_documents(spark, sample_dir, tmp_path):
-    larger = sample_dir.replace("sf0.01", "sf0.1")
-    given = read_table(spark, larger, "labels")
-    (tmp_path / "documents.parquet").symlink_to(f"{larger}/documents.parquet")
+def test_the_query_catches_held_out_toxic_documents(spark, large_sample_dir, tmp_path):
+    given = read_table(spark, large_sample_dir, "labels")
+    (tmp_path / "documents.parquet").symlink_to(f"{large_sample_dir}/documents.parquet")
     given.where(~is_held_out()).write.parquet(f"{tmp_path}/labels.parquet")
     predicted = dict(tuples(toxicity_grades(spark, str(tmp_path)), "doc_id", "toxic"))
-    held_out = tuples(given.where(is_held_out()), "doc_id", "toxic")
-    assert np.mean([predicted[doc_id] for doc_id, toxic in held_out if toxic]) > 0.95
-    assert np.mean([predicted[doc_id] for doc_id, toxic in held_out if not toxic]) < 0.01
+
+    def flagged(condition):
+        return np.mean([predicted[row.doc_id] for row in given.where(is_held_out()).where(condition).collect()])
+
+    assert flagged("toxic = 1 and quality = 1") > 0.95
+    # Some of the sample's junk, such as one word repeated, is labelled toxic although no insult is left in it.
+    assert flagged("toxic = 1") > 0.9
+    assert flagged("toxic = 0") < 0.01

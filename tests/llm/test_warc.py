@@ -18,7 +18,7 @@ from pledgelake.llm.warc_records import format_record
 from pledgelake.schemas import schema
 from pledgelake.sources.tables import small_table
 from tests.llm.corpora import id_rank, prose, with_clashing_columns
-from tests.support import in_order, tuples
+from tests.support import failing_once, in_order, tuples
 
 PAGE = schema(page_id=LongType(), url=StringType(), html=StringType())
 
@@ -127,6 +127,14 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
         warc.write_archives(pages, str(folder))
 
 
+def test_tasks_that_run_twice_write_each_record_once(spark, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    pages = spark.range(0, 60, 1, 3).selectExpr("id as page_id", "'u' as url", "string(id % 40) as html")
+    warc.write_archives(failing_once(pages), str(tmp_path))
+    records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path)), "page_id")
+    assert tuples(records, "page_id", "original.page_id") == [(number, number % 40) for number in range(60)]
+
+
 def test_a_lost_response_is_logged_and_its_revisit_has_no_original(spark, tmp_path):
     pages = small_table(spark, [(1, "u", "twice"), (2, "u", "once"), (3, "u", "twice")], PAGE).coalesce(1)
     warc.write_archives(pages, str(tmp_path))
