@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 96 << 20
+# What a row takes in a hash table, beyond its values.
+_BYTES_PER_ROW = 64
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -13,7 +15,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
     This is for joins in which shuffling the other side would cost far more than Spark's own threshold assumes.
     """
-    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW)).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
