@@ -14,19 +14,19 @@ from pledgelake.sources.scratch import materialize
 
 
 def fit_effects(
-    rows: DataFrame, columns: Sequence[str], label: str, prior_rows: float, tolerance: float = 0.003
+    rows: DataFrame, columns: Sequence[str], label: str, prior_rows: float, tolerance: float = 0.01
 ) -> DataFrame:
     """Each ``feature`` and ``value`` of two or more non-null text ``columns``, with its ``effect`` and ``row_count``.
 
     The effects of a row's values add up to its ``label``, without an intercept, and each is pulled towards zero as if
-    by ``prior_rows`` rows. The fit ends once the misfit of the equations has shrunk to the share ``tolerance``.
+    by ``prior_rows`` rows. The fit ends with the first step that adds under ``tolerance`` of what it explains.
     """
     terms = rows.unpivot([label], list(columns), "feature", "value").groupBy("feature", "value")
     terms = terms.agg(F.count("*").alias("row_count"), F.sum(label).alias("misfit"))
     misfit, direction, product = F.col("misfit"), F.col("direction"), F.col("product")
     diagonal = F.col("row_count") + prior_rows
     start = {"term": F.xxhash64("feature", "value"), "effect": F.lit(0.0), "direction": misfit / diagonal}
-    state, meetings, good_enough = materialize(terms.withColumns(start)), _meetings(rows, columns), None
+    state, meetings, explained = materialize(terms.withColumns(start)), _meetings(rows, columns), 0.0
 
     while True:
         of_others = meetings.join(state.select(F.col("term").alias("other"), "direction"), "other")
@@ -37,11 +37,12 @@ def fit_effects(
         curvature, size, crossed, squared = state.agg(*map(F.sum, sums)).first()
         if not curvature:
             break
-        step, good_enough = size / curvature, good_enough or size * tolerance**2
+        step = size / curvature
         state = state.withColumns({"effect": F.col("effect") + step * direction, "misfit": misfit - step * product})
-        next_size = size - 2 * step * crossed + step**2 * squared
-        if next_size <= good_enough:
+        explained += step * size
+        if step * size <= tolerance * explained:
             break
+        next_size = size - 2 * step * crossed + step**2 * squared
         state = state.withColumn("direction", misfit / diagonal + next_size / size * direction)
     return state.select("feature", "value", "effect", "row_count")
 

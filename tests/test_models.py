@@ -108,7 +108,7 @@ def test_attribute_effects_are_the_ridge_fit_on_all_values(spark):
     items["color"] = np.where(items["size"] == "S", "ink", random.choice(["ink", "ก=1"], 300))
     items.loc[:2, "color"] = "rare"
     items["label"] = (items["size"] == "M") - 0.5 * (items.color == "ink") + random.normal(0, 0.1, 300)
-    effects = fit_effects(spark.createDataFrame(items).repartition(3), ["size", "tag", "color"], "label", 5.0, 1e-7)
+    effects = fit_effects(spark.createDataFrame(items).repartition(3), ["size", "tag", "color"], "label", 5.0, 1e-14)
 
     dummies = pd.get_dummies(items.drop(columns="label"), prefix_sep="|")
     design = dummies.to_numpy(float)
