@@ -79,7 +79,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     contested = materialize(judged.where(~F.col("wins") | (F.col("count") > 1)).select("document", "wins"))
 
     candidates = boxed(docs, document=identity())
-    kept = candidates.join(contested, "document", "left_anti")
+    # The contested rows grow with the corpus, so they are never broadcast, and a trial on a sample runs the real plan.
+    kept = candidates.join(contested.hint("merge"), "document", "left_anti")
     repeated_winners = contested.where("wins")
     if not repeated_winners.isEmpty():
         once = candidates.join(repeated_winners, "document", "left_semi").dropDuplicates(["document"])
