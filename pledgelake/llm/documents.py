@@ -26,6 +26,19 @@ def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
 
 
+def positions(start: Column, end: Column) -> Column:
+    """The integers from ``start`` to just before ``end``, or none."""
+    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+
+
+def run_of(parts: Column, start: Column, length: int, separator: str) -> Column:
+    """Up to ``length`` words or lines from position ``start`` on, joined.
+
+    Within a lambda, ``slice`` would copy the whole array each time, which is quadratic in the length of a text.
+    """
+    return F.concat_ws(separator, *(F.get(parts, start + step) for step in range(length)))
+
+
 def is_held_out(folds: int = 5) -> Column:
     """Whether a row is in the one of ``folds`` whose labels are kept for measuring a classifier. A null id isn't."""
     return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))

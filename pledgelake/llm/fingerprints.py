@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.choices import computed_once
-from pledgelake.llm.documents import whole_text
+from pledgelake.llm.documents import positions, run_of, whole_text
 from pledgelake.operators.joins import attach
 from pledgelake.sources.scratch import materialize
 
@@ -26,13 +26,13 @@ def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGL
 
     def hashes(words: Column) -> Column:
         def of_shingle(start: Column) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))), 1)
+            return F.shiftrightunsigned(F.xxhash64(run_of(words, start, shingle_words, " ")), 1)
 
-        last_start = F.greatest(F.size(words) - shingle_words + 1, F.lit(1))
-        return F.transform(F.when(F.size(words) > 0, F.sequence(F.lit(1), last_start)), of_shingle)
+        shingles = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
+        return F.transform(positions(F.lit(0), shingles), of_shingle)
 
-    every_hash = computed_once(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), hashes)
-    return F.coalesce(F.sort_array(F.array_distinct(scale_down(every_hash, fraction))), F.array())
+    every_hash = computed_once(F.regexp_extract_all(F.lower(F.ifnull(text, F.lit(""))), F.lit(r"\S+"), 0), hashes)
+    return F.sort_array(F.array_distinct(scale_down(every_hash, fraction)))
 
 
 def scale_down(hashes: Column, fraction: float) -> Column:

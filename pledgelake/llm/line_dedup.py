@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelake.functions.choices import computed_once
-from pledgelake.llm.documents import identity, ids_and_texts
+from pledgelake.llm.documents import identity, ids_and_texts, positions, run_of
 from pledgelake.operators.joins import attach
 from pledgelake.sources.scratch import materialize
 
@@ -47,8 +47,8 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     """A row per window: its ``document``, its first ``line``, and the ``high`` and ``low`` half of its hash."""
 
     def passages(lines: Column) -> Column:
-        starts = F.when(F.size(lines) >= window, F.sequence(F.lit(1), F.size(lines) - window + 1))
-        return F.transform(starts, lambda start: F.array_join(F.slice(lines, start, window), "\n"))
+        starts = positions(F.lit(0), F.size(lines) - window + 1)
+        return F.transform(starts, lambda start: run_of(lines, start, window, "\n"))
 
     windows = texts.select("document", F.posexplode(computed_once(_lines(), passages)).alias("line", "passage"))
     halves = (F.xxhash64(F.lit(name), "passage").alias(name) for name in ("high", "low"))
@@ -77,4 +77,4 @@ def _outside(lines: Column, spans: Column) -> Column:
     """The lines before, between and after the sorted spans."""
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.size(lines))
-    return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
+    return F.transform(F.flatten(F.zip_with(starts, ends, positions)), lambda line: lines[line])

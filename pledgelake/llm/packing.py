@@ -6,9 +6,10 @@ since the first pass is a written table, a task that runs twice can't disturb th
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgelake.functions.choices import computed_once
 from pledgelake.llm.tokens import ID_BYTES, ID_TYPE, tokenize
 from pledgelake.operators.joins import broadcast_if_small
 from pledgelake.sources.scratch import materialize
@@ -34,21 +35,29 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, sequence_length: int = SE
     before = F.sum("total").over(Window.orderBy("partition")) - F.col("total")
     bases = materialize(totals.select("partition", before.alias("base")))
     placed = stored.join(broadcast_if_small(bases), "partition").withColumn("first", F.col("base") + F.col("position"))
+    pieces = computed_once(F.col("ids"), lambda ids: _cut(ids, F.col("first"), F.col("n_tokens"), sequence_length))
+    return placed.select("doc_id", F.inline(pieces))
+
+
+def _cut(ids: Column, first: Column, n_tokens: Column, sequence_length: int) -> Column:
+    """The pieces of a document whose first token has the global offset ``first``."""
+    end = first + n_tokens
+
+    def piece(sequence_id: Column) -> Column:
+        opening = sequence_id * sequence_length
+        begin = F.greatest(first, opening)
+        start, length = begin - first, F.least(end, opening + sequence_length) - begin
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            n_tokens.alias("doc_tokens"),
+            sequence_id.alias("sequence_id"),
+            (begin - opening).alias("offset"),
+            F.substring(ids, (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")).alias("ids"),
+        )
 
-    first, end = F.col("first"), F.col("first") + F.col("n_tokens")
     spanned = F.sequence(*(F.call_function("div", token, F.lit(sequence_length)) for token in (first, end - 1)))
-    opening = F.col("sequence_id") * sequence_length
-    begin = F.greatest(first, opening)
-    start, length = begin - first, F.least(end, opening + sequence_length) - begin
-    return placed.withColumn("sequence_id", F.explode(spanned)).select(
-        "doc_id",
-        start.alias("start"),
-        length.alias("length"),
-        F.col("n_tokens").alias("doc_tokens"),
-        "sequence_id",
-        (begin - opening).alias("offset"),
-        F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")).alias("ids"),
-    )
+    return F.transform(spanned, piece)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -40,6 +40,11 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
     assert compared(spark, fingerprints.resemblance, small, book) == pytest.approx(0.012, abs=0.003)
 
 
+def test_a_text_of_a_million_words_is_sketched_in_linear_time(spark):
+    book = spark.range(1).selectExpr("array_join(sequence(id, 999999), ' ') as text")
+    assert book.select(F.size(sketch(F.col("text")))).first()[0] == pytest.approx(1_000_000 / 8, rel=0.02)
+
+
 def test_an_empty_sketch_gives_no_estimate(spark):
     assert compared(spark, fingerprints.containment, None, prose(1, 99)) is None
     assert compared(spark, fingerprints.resemblance, " ", "") is None

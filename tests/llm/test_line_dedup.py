@@ -51,6 +51,11 @@ def test_odd_rows(odd_docs):
     assert tuples(remove_repeated_lines(odd_docs), *COLUMNS) == cleaned_plainly(ODD_ROWS)
 
 
+def test_a_text_of_very_many_lines_and_spans_is_cleaned_in_linear_time(spark):
+    rows = [(1, "\n".join(f"{number}\nsame\nthree\nlines" for number in range(75_000)))]
+    assert tuples(remove_repeated_lines(documents(spark, rows)), *COLUMNS) == cleaned_plainly(rows)
+
+
 def test_no_documents(no_docs):
     assert remove_repeated_lines(no_docs).isEmpty()
 
