@@ -26,6 +26,14 @@ def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
 
 
+def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The columns of the struct ``row`` again, with the given ones added or put in their place."""
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def positions(start: Column, end: Column) -> Column:
     """The integers from ``start`` to just before ``end``, or none."""
     return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelake.functions.choices import computed_once
-from pledgelake.llm.documents import identity, ids_and_texts, positions, run_of
+from pledgelake.llm.documents import boxed, identity, positions, run_of, unboxed, whole_text
 from pledgelake.operators.joins import attach
 from pledgelake.sources.scratch import materialize
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
-    """Each row's ``doc_id`` and ``text``, without the lines of every window that occurred earlier in the corpus.
+    """Each row, with its ``text`` rid of the lines of every window that occurred earlier in the corpus.
 
     A window is any ``window`` consecutive lines, which end at a line feed and are compared as they are, by a 128-bit
     hash. Its first occurrence is the earliest in the document with the smallest id. Lines that a later occurrence
@@ -20,27 +20,26 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     Rows that agree in both id and text are the same document, and get the same result. Different texts under one id
     are ordered by their hash.
 
-    ``n_lines`` and ``removed_lines`` count lines of the original, and ``removed_spans`` lists the merged stretches
-    that went, from line ``start``, counted from 0, to just before line ``end``.
+    Three columns are added or replaced. ``n_lines`` and ``removed_lines`` count lines of the original, and
+    ``removed_spans`` lists the merged stretches that went, from line ``start``, counted from 0, to just before ``end``.
     """
     if window < 1:
         raise ValueError("a window has at least one line")
-    texts = ids_and_texts(docs).withColumn("document", identity())
+    texts = boxed(docs, document=identity())
     later = _later_occurrences(materialize(_windows(texts, window)))
     marked = texts.join(materialize(_merged_spans(later, window)), "document", "left")
-    marked = marked.select("doc_id", _lines().alias("lines"), F.coalesce("spans", F.array()).alias("removed_spans"))
-    removed = F.aggregate("removed_spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return marked.select(
-        "doc_id",
-        F.array_join(_outside(F.col("lines"), F.col("removed_spans")), "\n").alias("text"),
-        F.size("lines").alias("n_lines"),
-        removed.alias("removed_lines"),
-        "removed_spans",
+    lines, spans = F.col("lines"), F.coalesce("spans", F.array())
+    return unboxed(
+        marked.withColumn("lines", _lines()),
+        text=F.array_join(_outside(lines, spans), "\n"),
+        n_lines=F.size(lines),
+        removed_lines=F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"]),
+        removed_spans=spans,
     )
 
 
 def _lines() -> Column:
-    return F.split("text", "\n")
+    return F.split(whole_text("row.text"), "\n")
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelake.functions.choices import first_match, looked_up
-from pledgelake.llm.documents import boxed, whole_text
+from pledgelake.llm.documents import boxed, unboxed, whole_text
 from pledgelake.operators.joins import attach, broadcast_if_small
 from pledgelake.sources.scratch import materialize
 
@@ -89,9 +89,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, details:
     epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     drawn = attach(placed, broadcast_if_small(leaves), LEVELS).withColumn("epoch", F.explode(epochs))
     drawn = drawn.withColumn("sort_key", _sort_key(recipe.seed, "epoch")).sortWithinPartitions("epoch", "sort_key")
-    for name in ("domain", "n_tokens", "epoch", "sort_key") if details else ():
-        drawn = drawn.withColumn("row", F.col("row").withField(name, F.col(name)))
-    return drawn.select("row.*")
+    added = ("domain", "n_tokens", "epoch", "sort_key") if details else ()
+    return unboxed(drawn, **{name: F.col(name) for name in added})
 
 
 def _placed(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:

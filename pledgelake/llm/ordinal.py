@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Rounds off the corner of the absolute value, so that the penalty has a gradient everywhere.
+# Smooths the corner of the absolute value, so that the penalty has a gradient everywhere.
 _SMOOTHING = 1e-3
 _RIDGE = 1e-2
 _REMEMBERED_STEPS = 20

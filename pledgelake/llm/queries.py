@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.llm import exact_dedup, line_dedup, lm_scoring, mixing, packing, quality, simhash, toxicity, warc
-from pledgelake.llm.documents import is_held_out, labelled_sample
+from pledgelake.llm.documents import is_held_out, labelled_sample, whole_text
+from pledgelake.llm.fingerprints import encode, sketch
 from pledgelake.llm.settings import END_OF_DOCUMENT, KEPT_COPY, RECIPE, SIMHASH, TOKENIZER_FILE, read_table
 from pledgelake.llm.tokens import tokenizer_path
 from pledgelake.llm.warc_records import sha1_base32
@@ -87,4 +88,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the runs of three or more lines that came earlier in the corpus."""
-    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a sketch of its shingles, from which its overlap with any other text can be estimated."""
+    return read_table(spark, data_dir, "documents").select("doc_id", encode(sketch(whole_text())).alias("fingerprint"))

@@ -12,7 +12,7 @@ SIMHASH = SimHash(shingle_words=4, radius=4)
 RECIPE = Recipe(
     domains={
         "web": Domain(0.5, sources={"src0": 3}, languages={"en": 4}),
-        "reference": Domain(0.3, sources={"src1": 3, "src2": 2, "src3": 1, "src4": 1, "src5": 1}, languages={"en": 2}),
+        "books": Domain(0.3, sources={"src1": 3, "src2": 2, "src3": 1, "src4": 1, "src5": 1}, languages={"en": 2}),
         "news": Domain(0.2, sources={"src6": 2, "src7": 1, "src8": 1, "src9": 1}, languages={"en": 3}),
     },
     corpus_share=0.8,

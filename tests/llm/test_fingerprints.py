@@ -4,6 +4,8 @@ from xxhash import xxh64_intdigest
 
 from pledgelake.llm import fingerprints
 from pledgelake.llm.fingerprints import containment_in_corpus, decode, encode, merge, scale_down, sketch
+from pledgelake.llm.queries import document_fingerprints
+from pledgelake.llm.settings import read_table
 from tests.llm.corpora import ODD_ROWS, RUNS_PYTHON, documents, prose
 from tests.support import applied, in_order, plan_of, tuples
 
@@ -64,3 +66,11 @@ def test_containment_in_a_corpus_uses_all_of_its_texts_and_no_python(spark, odd_
 def test_no_documents(odd_docs, no_docs):
     assert containment_in_corpus(no_docs, odd_docs).isEmpty()
     assert set(tuples(containment_in_corpus(odd_docs, no_docs), "containment")) == {(None,), (0.0,)}
+
+
+def test_the_query_fingerprints_every_document_without_a_shuffle(spark, sample_dir):
+    result, texts = document_fingerprints(spark, sample_dir), read_table(spark, sample_dir, "documents")
+    assert "Exchange" not in plan_of(result) and tuples(result) == [
+        (doc_id, "".join(f"{value:016x}" for value in sketched_plainly(text)))
+        for doc_id, text in tuples(texts, "doc_id", "text")
+    ]

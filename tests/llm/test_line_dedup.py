@@ -5,7 +5,7 @@ import pytest
 
 from pledgelake.llm.line_dedup import remove_repeated_lines
 from pledgelake.llm.queries import texts_without_repeated_lines
-from tests.llm.corpora import ODD_ROWS, RUNS_PYTHON, documents, id_rank
+from tests.llm.corpora import CLASHING, ODD_ROWS, RUNS_PYTHON, documents, id_rank
 from tests.support import in_order, plan_of, tuples
 
 COLUMNS = ("doc_id", "text", "n_lines", "removed_lines")
@@ -48,7 +48,9 @@ def test_random_texts_are_cleaned_as_by_a_single_pass(spark, window):
 
 
 def test_odd_rows(odd_docs):
-    assert tuples(remove_repeated_lines(odd_docs), *COLUMNS) == cleaned_plainly(ODD_ROWS)
+    cleaned = remove_repeated_lines(odd_docs.withColumn("n_lines", odd_docs.lang))
+    assert tuples(cleaned, *COLUMNS) == cleaned_plainly(ODD_ROWS)
+    assert cleaned.columns[:-3] == odd_docs.columns and tuple(cleaned.first())[4:-3] == CLASHING
 
 
 def test_a_text_of_very_many_lines_and_spans_is_cleaned_in_linear_time(spark):
