@@ -93,6 +93,7 @@ def single_term_effects(cells: DataFrame, group: Sequence[str], row_counts: np.n
     cell = F.struct("term", "row_count", "y_total")
     groups = cells.groupBy(*group).agg(F.collect_list(cell).alias("cells"), F.sum("row_count").alias("group_rows"))
     groups = materialize(groups.where(F.size("cells") > 1).drop(*group))
+    tied_to = _lowest_tied_term(groups, len(row_counts))
 
     def beyond_group_means(total: Callable[[Column], Column]) -> np.ndarray:
         """Per term: the sum of a ``total`` of its cells, less what the means of their groups account for."""
@@ -100,7 +101,9 @@ def single_term_effects(cells: DataFrame, group: Sequence[str], row_counts: np.n
         spread = groups.withColumn("mean", mean).select("mean", F.explode("cells").alias("cell"))
         rest = F.sum(total(F.col("cell")) - F.col("cell.row_count") * F.col("mean"))
         terms, sums = spread.groupBy("cell.term").agg(rest).toArrow().columns
-        return np.bincount(terms.to_numpy(), sums.to_numpy(), len(row_counts))
+        rests = np.bincount(terms.to_numpy(), sums.to_numpy(), len(row_counts))
+        # Over tied terms these cancel. No step could remove what rounding leaves of that, so it is taken out here.
+        return rests - row_counts * np.bincount(tied_to, rests)[tied_to] / np.bincount(tied_to, row_counts)[tied_to]
 
     effects, misfit = np.zeros(len(row_counts)), beyond_group_means(lambda each: each["y_total"])
     direction = misfit / row_counts
@@ -111,7 +114,7 @@ def single_term_effects(cells: DataFrame, group: Sequence[str], row_counts: np.n
         step = size / (direction @ product)
         effects, misfit = effects + step * direction, misfit - step * product
         direction = misfit / row_counts + misfit @ (misfit / row_counts) / size * direction
-    return np.where(_lowest_tied_term(groups, len(row_counts)) == 0, effects - effects[:1], np.nan)
+    return np.where(tied_to == 0, effects - effects[:1], np.nan)
 
 
 def _lowest_tied_term(groups: DataFrame, terms: int) -> np.ndarray:
