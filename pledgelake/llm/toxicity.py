@@ -1,8 +1,11 @@
 """Grading how toxic a text is, by ordinal regression on the words and word stems that it contains.
 
 A feature is present or absent, and isn't divided by the length of the text: an insult is no milder for standing in a
-long document. The *examples* that the functions here take are rows of ``text`` and an integer ``label``, as from
-``labelled_sample``, where 0 is harmless and higher is worse.
+long document. An *insult* is a term that hardly any harmless example uses. One more feature says whether a text has
+any, which lets the first count for more than the following ones.
+
+The *examples* that the functions here take are rows of ``text`` and an integer ``label``, as from ``labelled_sample``,
+where 0 is harmless and higher is worse.
 """
 
 import re
@@ -24,6 +27,7 @@ MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 4096
 # The likelihood-ratio statistic that a term reaches by chance about once in 100,000 tries.
 MIN_EVIDENCE = 19.5
+INSULT_SHARE = 0.9
 STEM_LENGTHS = (5, 7)
 
 _WORD = re.compile(r"\w+")
@@ -39,15 +43,21 @@ def terms_of(text: str) -> set[str]:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A weight per term, the ``grades`` in ascending order, and the threshold between each grade and the next."""
+    """The ``terms`` as from ``select_terms``, with ``weights`` for each of them and, last, for having any insult.
+
+    The ``grades`` ascend, and ``thresholds`` has the score between each grade and the next.
+    """
 
-    weights: Mapping[str, float]
+    terms: Mapping[str, float]
+    weights: Sequence[float]
     grades: Sequence[int]
     thresholds: Sequence[float]
 
 
-def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS, min_evidence: float = MIN_EVIDENCE) -> list[str]:
-    """The terms that are significantly more common in toxic examples than in harmless ones, the clearest first."""
+def select_terms(
+    examples: DataFrame, max_terms: int = MAX_TERMS, min_evidence: float = MIN_EVIDENCE
+) -> dict[str, float]:
+    """The terms that are most significantly more common in toxic examples, each with the toxic share of its uses."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +71,7 @@ def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS, min_evidence:
     flagged = examples.select("text", (F.col("label") > 0).cast("bigint").alias("toxic"))
     total, all_toxic = flagged.agg(F.count("*"), F.sum("toxic")).first()
     if not all_toxic or all_toxic == total:
-        return []
+        return {}
     counts = flagged.mapInArrow(count_terms, "term string, toxic_sum bigint, toxic_count bigint").groupBy("term")
     counts = counts.agg(F.sum("toxic_sum").alias("toxic"), F.sum("toxic_count").alias("uses"))
 
@@ -72,23 +82,24 @@ def select_terms(examples: DataFrame, max_terms: int = MAX_TERMS, min_evidence:
     apart = log_likelihood(toxic, uses) + log_likelihood(all_toxic - toxic, total - uses)
     evidence = 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(total)))
     telling = counts.where((toxic / uses > all_toxic / total) & (evidence >= min_evidence))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return {row.term: row.toxic / row.uses for row in telling.orderBy(evidence.desc(), "term").take(max_terms)}
 
 
-def grade_by_variety(examples: DataFrame, terms: Sequence[str], cuts: Sequence[int] = (4, 7)) -> DataFrame:
+def grade_by_variety(examples: DataFrame, terms: Mapping[str, float], cuts: Sequence[int] = (4, 7)) -> DataFrame:
     """Turn labels that only say toxic or not into grades, for want of graded ones.
 
-    A toxic example has grade 1, and one more for each of the ``cuts`` that its number of words among ``terms`` reaches.
+    A toxic example has grade 1, and one more for each of the ``cuts`` that its number of different insults reaches.
     """
     ship_library(examples.sparkSession)
-    words = [term for term in terms if not term.endswith(_STEM_MARK)]
-    variety = F.size(_term_numbers(F.when(F.col("label") > 0, F.col("text")).otherwise(""), words))
+    words = {term: share for term, share in terms.items() if share >= INSULT_SHARE and not term.endswith(_STEM_MARK)}
+    found = _features(F.when(F.col("label") > 0, F.col("text")).otherwise(""), words)
+    variety = F.size(F.array_remove(found, len(words)))
     grade = sum((F.col("variety") >= cut).cast("int") for cut in cuts) + (F.col("label") > 0).cast("int")
     return examples.withColumn("variety", variety).select("text", grade.alias("label"))
 
 
 def train_severity_model(
-    examples: DataFrame, terms: Sequence[str], penalty: float = 0.5, max_training_rows: int = MAX_TRAINING_ROWS
+    examples: DataFrame, terms: Mapping[str, float], penalty: float = 0.5, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> SeverityModel:
     """Fit a weight for each of the ``terms``, and a threshold between each two grades that the examples have.
 
@@ -98,14 +109,14 @@ def train_severity_model(
     if examples.count() > max_training_rows:
         raise ValueError(f"there are over {max_training_rows} examples; draw a sample or raise max_training_rows")
     ship_library(examples.sparkSession)
-    patterns = examples.groupBy(_term_numbers(F.col("text"), terms).alias("terms"), "label").count()
+    patterns = examples.groupBy(_features(F.col("text"), terms).alias("terms"), "label").count()
     table = patterns.withColumn("hash", F.xxhash64("terms", "label")).toArrow().sort_by("hash")
     grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
     owners, features = (part(table["terms"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
     weights, thresholds = fit_cumulative_link(
-        Examples(owners, features, levels, table["count"].to_numpy()), len(terms), penalty
+        Examples(owners, features, levels, table["count"].to_numpy()), len(terms) + 1, penalty
     )
-    return SeverityModel(dict(zip(terms, weights.tolist())), grades.tolist() or [0], thresholds.tolist())
+    return SeverityModel(terms, weights.tolist(), grades.tolist() or [0], thresholds.tolist())
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -115,8 +126,8 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     has no terms, and scores like any text without a known one.
     """
     ship_library(docs.sparkSession)
-    weights = constant_array(model.weights.values(), float)
-    found = docs.select("doc_id", _term_numbers(whole_text(), list(model.weights)).alias("terms"))
+    weights = constant_array(model.weights, float)
+    found = docs.select("doc_id", _features(whole_text(), model.terms).alias("terms"))
     scored = found.withColumn("score", F.aggregate("terms", F.lit(0.0), lambda score, term: score + weights[term]))
 
     margins = [F.col("score") - threshold for threshold in model.thresholds]
@@ -133,13 +144,17 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     )
 
 
-def _term_numbers(text: Column, terms: Sequence[str]) -> Column:
-    """The ascending positions in ``terms`` of those that a text contains."""
+def _features(text: Column, terms: Mapping[str, float]) -> Column:
+    """The ascending positions in ``terms`` of those that a text contains, and the next position if one is an insult."""
     numbers = {term: number for number, term in enumerate(terms)}
 
+    def of_text(content: str) -> list[int]:
+        found = terms_of(content) & numbers.keys()
+        has_insult = any(terms[term] >= INSULT_SHARE for term in found)
+        return sorted(map(numbers.get, found)) + [len(terms)] * has_insult
+
     @F.arrow_udf("array<int>")
-    def term_numbers(texts: pa.Array) -> pa.Array:
-        found = (filter(numbers.__contains__, terms_of(text.as_py())) for text in texts)
-        return pa.array([sorted(map(numbers.get, known)) for known in found], pa.list_(pa.int32()))
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([of_text(each.as_py()) for each in texts], pa.list_(pa.int32()))
 
-    return term_numbers(text)
+    return features(text)

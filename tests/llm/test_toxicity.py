@@ -43,7 +43,7 @@ def test_grades_are_predicted_for_long_texts_and_new_inflections(spark):
 
 
 def test_odd_rows_get_the_expectation_over_all_grades(odd_docs):
-    model = SeverityModel({"two": 1.0, "words": 1.5, "xxxxx-": 4.0}, [0, 1, 5], [2.0, 3.0])
+    model = SeverityModel({"two": 0.3, "words": 0.5, "xxxxx-": 1.0}, [1.0, 1.5, 3.0, 1.0], [0, 1, 5], [2.0, 3.0])
     scores = tuples(score_toxicity(odd_docs, model))
     assert len(scores) == len(ODD_ROWS)
     for doc_id, severity, grade, probability, toxic in scores:
@@ -54,9 +54,9 @@ def test_odd_rows_get_the_expectation_over_all_grades(odd_docs):
 
 
 def test_flags_become_grades_by_the_number_of_different_toxic_words(spark):
-    rows = [("a b c", 0), ("plain", 1), ("a a a", 1), ("a b", 1), ("c b a", 1)]
-    graded = grade_by_variety(examples_of(spark, rows), ["a", "b", "c"], cuts=(2, 3))
-    assert dict(tuples(graded)) == {"a b c": 0, "plain": 1, "a a a": 1, "a b": 2, "c b a": 3}
+    rows = [("a b c", 0), ("plain", 1), ("a a the", 1), ("a b", 1), ("c b a", 1)]
+    graded = grade_by_variety(examples_of(spark, rows), {"a": 1.0, "b": 1.0, "c": 0.95, "the": 0.2}, cuts=(2, 3))
+    assert dict(tuples(graded)) == {"a b c": 0, "plain": 1, "a a the": 1, "a b": 2, "c b a": 3}
 
 
 @pytest.mark.parametrize(("rows", "grade"), [([], 0), ([(None, 0), ("a", None)], 0), ([("a", 2), ("", 2)], 2)])
@@ -69,7 +69,7 @@ def test_a_single_grade_is_always_predicted(spark, no_docs, rows, grade):
 
 def test_too_many_examples_are_refused(spark):
     with pytest.raises(ValueError, match="over 1 examples"):
-        train_severity_model(examples_of(spark, [("a", 0), ("b", 1)]), ["b"], max_training_rows=1)
+        train_severity_model(examples_of(spark, [("a", 0), ("b", 1)]), {"b": 1.0}, max_training_rows=1)
 
 
 def test_the_query_catches_held_out_toxic_documents(spark, large_sample_dir, tmp_path):
