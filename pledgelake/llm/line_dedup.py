@@ -27,7 +27,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         raise ValueError("a window has at least one line")
     texts = boxed(docs, document=identity())
     later = _later_occurrences(materialize(_windows(texts, window)))
-    marked = texts.join(materialize(_merged_spans(later, window)), "document", "left")
+    # The spans grow with the corpus, so they are never broadcast, and a trial on a sample runs the real plan.
+    marked = texts.join(materialize(_merged_spans(later, window)).hint("merge"), "document", "left")
     lines, spans = F.col("lines"), F.coalesce("spans", F.array())
     return unboxed(
         marked.withColumn("lines", _lines()),
