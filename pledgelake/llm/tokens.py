@@ -5,9 +5,11 @@ faster than an array, and it is what a trainer maps into memory.
 """
 
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import batched, chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ ID_BYTES = ID_TYPE.itemsize
 
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 2048
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STOPS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_STOPS}]?)")
 _SPACING_PROBE = " One two\tthree\nfour\x0b5\x0c6\r(seven)  eight's ? "
 
 
@@ -66,25 +70,31 @@ def unpack_ids(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Encoder:
-    """Turns texts into ids, and remembers the ids of words if the tokenizer ignores the white space between them.
+    """Turns texts into ids. It takes two short cuts, each only if probes show that the tokenizer allows it.
 
-    Most words of a text have been seen before, so this is several times faster than tokenizing each text anew.
+    If the white space between words doesn't matter, it remembers the ids of words, most of which come again. And if
+    the letters of a plain word are just respelt one by one, it hands new ones straight to the tokenizer's model.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._spelling = {ord(character): self._respelt(character) for character in _LATIN_LETTERS + _STOPS}
+
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([*added, _SPACING_PROBE])
-        whole, *words = self._tokenized([probe, *probe.split()]).to_pylist()
-        self._ignores_spacing = whole == b"".join(words)
+        spaced = " ".join([*added, _SPACING_PROBE])
+        self._ignores_spacing = self._text_ids(spaced) == sum(map(self._text_ids, spaced.split()), [])
+        stems = [_LATIN_LETTERS, *(f"{inner}a{inner}" for inner in [*added, *_LATIN_LETTERS])]
+        words = [stem + stop for stem in stems for stop in ["", *_STOPS]]
+        self._only_respells = all(self._word_ids(word) == self._text_ids(word) for word in words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         if not self._ignores_spacing:
-            return self._tokenized(texts.to_pylist())
+            return _packed(map(self._text_ids, texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         numbered = words.values.dictionary_encode()
         ids = self._ids_of(numbered.dictionary).take(numbered.indices)
@@ -99,15 +109,34 @@ class _Encoder:
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenized, batched(new.to_pylist(), _WORDS_PER_CALL))])
+        new_ids = _packed(map(self._word_ids if self._only_respells else self._text_ids, new.to_pylist()))
+        self._ids = pa.concat_arrays([self._ids, new_ids])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
-    def _tokenized(self, texts: list[str] | tuple[str, ...]) -> pa.Array:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32) * ID_BYTES
-        values = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._text_ids(word)
+        parts = (part.translate(self._spelling) for part in plain.groups() if part)
+        return [token.id for part in parts for token in self._model.tokenize(part)]
+
+    def _respelt(self, character: str) -> str:
+        """What the steps before the model make of a character."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str(character) if normalizer else character
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normalized)) if splitter else normalized
+
+
+def _packed(runs: Iterable[list[int]]) -> pa.Array:
+    ids, ends = array("I"), [0]
+    for run in runs:
+        ids.extend(run)
+        ends.append(len(ids) * ID_BYTES)
+    buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(np.asarray(ids, ID_TYPE))]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
 
 
 @cache

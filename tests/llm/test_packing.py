@@ -16,6 +16,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import failing_once, in_order, plan_of, tuples
 
 FRAGMENTS = [" ", "\t", "\n", "\x0b", "\x1c", "\x85", "\xa0", "́", "Σ", "İ", "'s", "<|endoftext|>", "1", "a", "!"]
+FRAGMENTS += ["Word", "É", "ß", "ÿ", "×", ".", ","]
 
 
 def ids_of(value):
