@@ -81,11 +81,12 @@ def cross_entropy_difference(
     if not 0 < discount <= 1:
         raise ValueError("the discount must be above 0 and at most 1")
     ngrams = NGrams(order, vocabulary_size(tokenizer))
-    scored = materialize(tokenize(docs, tokenizer, ngrams.boundary), compression="zstd")
-    corpora = {"scored": scored, "target": tokenize(target, tokenizer, ngrams.boundary)}
-    if background is not None:
-        corpora["background"] = tokenize(background, tokenizer, ngrams.boundary)
-    counts = materialize(_count(corpora, ngrams))
+    corpora = {
+        name: materialize(tokenize(rows, tokenizer, ngrams.boundary), compression="zstd")
+        for name, rows in {"scored": docs, "target": target, "background": background}.items()
+        if rows is not None
+    }
+    scored, counts = corpora["scored"], materialize(_count(corpora, ngrams))
     if background is None:
         counts = counts.withColumn("background", F.col("scored"))
     needed = _probabilities(counts, ngrams, order, discount).where(F.col("scored") > 0)
