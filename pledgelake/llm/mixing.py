@@ -19,8 +19,8 @@ from pledgelake.operators.joins import attach, broadcast_if_small
 from pledgelake.sources.scratch import materialize
 
 LEVELS = ("domain", "lang", "source")
-# The cut-off is found among the leading bits of the sort keys first, and then among the keys that have those bits.
-_DROPPED_BITS = (48, 0)
+# The cut-off is found a few leading bits at a time, each time among the sort keys that have the bits found so far.
+_DROPPED_BITS = (56, 44, 0)
 
 
 @dataclass(frozen=True)
@@ -164,7 +164,7 @@ def _share_out(nodes: DataFrame, budgets: DataFrame, parent: Sequence[str]) -> D
 def _cutoffs(measured: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Each leaf's number of ``full_epochs``, and as ``cutoff`` the greatest sort key that is drawn in the next one.
 
-    This is a radix selection, so even of the largest leaf only a 65,536th is ever sorted.
+    This is a radix selection, so even of the largest leaf only a millionth is ever sorted.
     """
     full_epochs = F.expr("budget div available").cast("int").alias("full_epochs")
     leaves = budgets.select(*LEVELS, full_epochs, (F.col("budget") % F.col("available")).alias("left"))
