@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from pledgelake.sources.scratch import materialize
 
+# With this many draws beyond twice its size, even the smallest sample is all but sure to be filled.
+_SPARE_DRAWS = 100
+
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that aren't UTF-8 are replacement characters."""
@@ -64,11 +67,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     what lets the labels be broadcast, so that no text is shuffled.
     """
     given = labels.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")).dropna()
-    usable = given.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = materialize(usable.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    usable = materialize(given.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    draw = F.xxhash64("doc_id")
+    chosen = materialize(_shortlist(usable, draw, max_rows).orderBy(draw).limit(max_rows))
     return ids_and_texts(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
+def _shortlist(rows: DataFrame, draw: Column, count: int) -> DataFrame:
+    """The rows whose uniform 64-bit ``draw`` has a chance of being among the ``count`` lowest.
+
+    A sorted limit alone would send up to ``count`` rows of every partition to one task.
+    """
+    share = (2 * count + _SPARE_DRAWS) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share)
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows into slices with about ``size`` bytes of ``column``, to bound a task's memory."""
     lengths = pc.binary_length(batch[column]).to_numpy()

@@ -2,8 +2,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from pledgelake.llm.documents import labelled_sample
+from pledgelake.llm.documents import _shortlist, labelled_sample
 from pledgelake.llm.quality import drop_low_quality, score_quality, text_statistics, train_quality_model
 from pledgelake.llm.queries import quality_scores
 from pledgelake.llm.settings import read_table
@@ -59,6 +61,17 @@ def test_the_training_sample_is_bounded_and_spent_on_known_documents(spark):
     assert labelled_sample(docs, labels(spark, [(n, 1, 0) for n in range(1000)] * 2), "quality", 30).count() == 30
 
 
+def test_the_sample_is_the_lowest_hashes_of_all_labelled_ids(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "string(id) as text", "1 as quality")
+    by_signed_hash = sorted(range(20_000), key=lambda n: xxh64_intdigest(n.to_bytes(8, "little"), 42) ^ 1 << 63)
+    assert {int(row.text) for row in labelled_sample(rows, rows, "quality", 40).collect()} == set(by_signed_hash[:40])
+
+
+@pytest.mark.parametrize("labelled", [2_000, 2_000_000])
+def test_the_task_that_picks_the_sample_reads_no_more_as_the_labels_grow(spark, labelled):
+    assert 500 <= _shortlist(spark.range(labelled), F.xxhash64("id"), 500).count() < 1300
+
+
 def test_no_documents(spark, no_docs):
     assert score_quality(no_docs, train_quality_model(no_docs, labels(spark, [(1, 1, 0)]))).isEmpty()
 
