@@ -9,8 +9,9 @@ a task passes on a spanning forest of what it finds, never the pairs.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from pledgelake.sources.task_files import ship_library
 
 HASH_SEED = 42
 _HASHES_AT_ONCE = (1 << 16) - 1
+# An estimate of the bucket size at which comparing a fingerprint costs as much as shuffling it.
+_BALANCED_BUCKET = 1024
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class SimHash:
 
     The other two settings never change a result. ``key_chunks`` trades copies of each fingerprint against the size of
     the buckets: at radius 4, 2 makes 15 copies under 21-bit keys, and 3 makes 35 under 27-bit keys, which pays beyond
-    a few billion fingerprints. A bucket of over ``part_size`` fingerprints is cut into parts of about that size.
+    a few billion fingerprints. The operators on documents raise it by themselves, as ``sized_for`` does. A bucket of
+    over ``part_size`` fingerprints is cut into parts of about that size.
     """
 
     shingle_words: int = 4
@@ -48,6 +52,19 @@ class SimHash:
         if min(self.shingle_words, self.radius + 1, self.key_chunks, self.part_size) < 1:
             raise ValueError("the radius can't be negative, and the other settings must be positive")
 
+    def sized_for(self, documents: int) -> "SimHash":
+        """These settings, with keys as much longer as pays. Under keys of a fixed length the search is quadratic."""
+
+        def cost(key_chunks: int) -> float:
+            chunks = self.radius + key_chunks
+            bucket_size = documents / 2 ** (BITS * key_chunks / chunks)
+            return comb(chunks, key_chunks) * (1 + bucket_size / _BALANCED_BUCKET)
+
+        key_chunks = self.key_chunks
+        while cost(key_chunks + 1) < cost(key_chunks):
+            key_chunks += 1
+        return replace(self, key_chunks=key_chunks)
+
     def key_masks(self) -> list[int]:
         """The bits of each choice of chunks, as signed 64-bit integers."""
         count = self.radius + self.key_chunks
@@ -64,7 +81,7 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
     """
     ship_library(docs.sparkSession)
     rows = materialize(docs.select("doc_id", _fingerprint(settings).alias("fingerprint")))
-    grouped = materialize(_with_group(rows, settings))
+    grouped = materialize(_with_group(rows, settings.sized_for(rows.count())))
     components = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return attach(grouped, materialize(components), ["group"]).select("doc_id", "fingerprint", "component_id")
 
@@ -73,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Exactly one row of each component of ``near_duplicates``: one with its smallest id, if it has any."""
     ship_library(docs.sparkSession)
     rows = materialize(docs.select(identity().alias("document"), _fingerprint(settings).alias("fingerprint")))
-    grouped = materialize(_with_group(rows.groupBy("document", "fingerprint").count(), settings))
+    counted = rows.groupBy("document", "fingerprint").count()
+    grouped = materialize(_with_group(counted, settings.sized_for(rows.count())))
     winners = materialize(grouped.groupBy("group").agg(F.min("document").alias("winner")))
     judged = attach(grouped, winners, ["group"]).withColumn("wins", F.col("document") == F.col("winner"))
     contested = materialize(judged.where(~F.col("wins") | (F.col("count") > 1)).select("document", "wins"))

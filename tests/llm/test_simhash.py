@@ -70,7 +70,10 @@ def test_blocks_without_a_match_are_abandoned_before_the_later_planes():
     assert not matched.size
 
 
-@pytest.mark.parametrize("search", [SimHash(), SimHash(part_size=16), SimHash(radius=3, key_chunks=1, part_size=50)])
+@pytest.mark.parametrize(
+    "search",
+    [SimHash(), SimHash(part_size=16), SimHash(radius=3, key_chunks=1, part_size=50), SimHash().sized_for(10**11)],
+)
 def test_links_connect_what_all_close_pairs_would(spark, settings, search):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     values = clustered_fingerprints(700).view(np.int64).tolist()
@@ -79,6 +82,15 @@ def test_links_connect_what_all_close_pairs_would(spark, settings, search):
     assert components(values, links) == components(values, close_plainly(values, search.radius))
 
 
+@pytest.mark.parametrize(("count", "copies"), [(0, 15), (10**9, 15), (5 * 10**10, 35), (10**12, 70)])
+def test_keys_lengthen_with_the_corpus_so_that_buckets_stay_small(count, copies):
+    search = SimHash().sized_for(count)
+    assert len(search.key_masks()) == copies
+    assert count >> min((mask % 2**64).bit_count() for mask in search.key_masks()) < search.part_size
+    assert (search.shingle_words, search.radius) == (4, 4)
+    assert SimHash(radius=0).sized_for(count) == SimHash(radius=0)
+
+
 def test_a_crowded_bucket_is_cut_into_small_tiles(spark):
     crowd = spark.range(1024).select(F.col("id").alias("fingerprint"))
     tiles = simhash._tiles(crowd, SimHash(part_size=16)).groupBy("tile").count()
