@@ -36,8 +36,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the severity of toxic texts from the labelled documents, and grade all of them."""
-    docs = read_table(spark, data_dir, "documents")
-    examples = labelled_sample(docs, read_table(spark, data_dir, "labels"), "toxic", toxicity.MAX_TRAINING_ROWS)
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    examples = materialize(labelled_sample(docs, labels, "toxic", toxicity.MAX_TRAINING_ROWS))
     terms = toxicity.select_terms(examples)
     model = toxicity.train_severity_model(toxicity.grade_by_variety(examples, terms), terms)
     return toxicity.score_toxicity(docs, model)

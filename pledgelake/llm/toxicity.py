@@ -5,7 +5,7 @@ long document. An *insult* is a term that hardly any harmless example uses. One
 any, which lets the first count for more than the following ones.
 
 The *examples* that the functions here take are rows of ``text`` and an integer ``label``, as from ``labelled_sample``,
-where 0 is harmless and higher is worse.
+where 0 is harmless and higher is worse. Training reads them several times, so store them first.
 """
 
 import re
