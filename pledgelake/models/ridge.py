@@ -1,52 +1,75 @@
 """Ridge regression on categorical columns that may have any number of values.
 
 One pass counts how often each two values share a row. That sparse table is the matrix of the normal equations, and
-conjugate gradients solve them with every vector as a table too. Only a few sums per step reach the application.
+conjugate gradients solve them with every vector as a table too. They start from a direct solution for the most common
+values, which only saves steps. Just those values' equations, and a few sums per step, reach the application.
 """
 
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pledgelake.schemas import BIGINT, DOUBLE, schema
 from pledgelake.sources.scratch import materialize
+from pledgelake.sources.tables import small_table
+
+START_VALUES = 1000
 
 
 def fit_effects(
-    rows: DataFrame, columns: Sequence[str], label: str, prior_rows: float, tolerance: float = 0.01
+    rows: DataFrame, columns: Sequence[str], label: str, prior_rows: float, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each ``feature`` and ``value`` of two or more non-null text ``columns``, with its ``effect`` and ``row_count``.
 
     The effects of a row's values add up to its ``label``, without an intercept, and each is pulled towards zero as if
-    by ``prior_rows`` rows. The fit ends with the first step that adds under ``tolerance`` of what it explains.
+    by ``prior_rows`` rows. The fit ends once every value's equation is off by at most ``tolerance`` per row. What a
+    step explains is no guide: telling apart values that mostly come together explains little, but moves them far.
     """
     terms = rows.unpivot([label], list(columns), "feature", "value").groupBy("feature", "value")
     terms = terms.agg(F.count("*").alias("row_count"), F.sum(label).alias("misfit"))
+    terms, meetings = materialize(terms.withColumn("term", F.xxhash64("feature", "value"))), _meetings(rows, columns)
     misfit, direction, product = F.col("misfit"), F.col("direction"), F.col("product")
     diagonal = F.col("row_count") + prior_rows
-    start = {"term": F.xxhash64("feature", "value"), "effect": F.lit(0.0), "direction": misfit / diagonal}
-    state, meetings, explained = materialize(terms.withColumns(start)), _meetings(rows, columns), 0.0
 
-    while True:
-        of_others = meetings.join(state.select(F.col("term").alias("other"), "direction"), "other")
-        of_others = of_others.groupBy("term").agg(F.sum(F.col("count") * direction).alias("product"))
+    def with_product(state: DataFrame, vector: str) -> DataFrame:
+        of_others = meetings.join(state.select(F.col("term").alias("other"), vector), "other")
+        of_others = of_others.groupBy("term").agg(F.sum(F.col("count") * F.col(vector)).alias("product"))
         state = state.drop("product").join(of_others, "term", "left")
-        state = materialize(state.withColumn("product", F.zeroifnull(product) + diagonal * direction))
+        return materialize(state.withColumn("product", F.zeroifnull(product) + diagonal * F.col(vector)))
+
+    start = terms.join(F.broadcast(_start_effects(terms, meetings, prior_rows)), "term", "left")
+    state = with_product(start.withColumn("effect", F.zeroifnull("effect")), "effect")
+    state = state.withColumn("misfit", misfit - product).withColumn("direction", misfit / diagonal)
+
+    while True:
+        state = with_product(state, "direction")
         sums = (direction * product, misfit**2 / diagonal, misfit * product / diagonal, product**2 / diagonal)
-        curvature, size, crossed, squared = state.agg(*map(F.sum, sums)).first()
-        if not curvature:
+        curvature, size, crossed, squared, worst = state.agg(*map(F.sum, sums), F.max(F.abs(misfit) / diagonal)).first()
+        if not curvature or worst <= tolerance:
             break
         step = size / curvature
         state = state.withColumns({"effect": F.col("effect") + step * direction, "misfit": misfit - step * product})
-        explained += step * size
-        if step * size <= tolerance * explained:
-            break
         next_size = size - 2 * step * crossed + step**2 * squared
         state = state.withColumn("direction", misfit / diagonal + next_size / size * direction)
     return state.select("feature", "value", "effect", "row_count")
 
 
+def _start_effects(terms: DataFrame, meetings: DataFrame, prior_rows: float) -> DataFrame:
+    """The ``effect`` that each of the most common terms would have if no other term had any."""
+    common = terms.orderBy(F.desc("row_count"), "term").limit(START_VALUES).select("term", "row_count", "misfit")
+    hashes, row_counts, totals = (column.to_numpy() for column in common.toArrow().sort_by("term").columns)
+    for side in ("term", "other"):
+        meetings = meetings.join(F.broadcast(common.select(F.col("term").alias(side))), side, "left_semi")
+    *sides, counts = (column.to_numpy() for column in meetings.select("term", "other", "count").toArrow().columns)
+    matrix = np.diag(row_counts + float(prior_rows))
+    np.add.at(matrix, tuple(np.searchsorted(hashes, sides)), counts)
+    effects = zip(hashes.tolist(), np.linalg.lstsq(matrix, totals, rcond=None)[0].tolist())
+    return small_table(terms.sparkSession, effects, schema(term=BIGINT, effect=DOUBLE))
+
+
 def _meetings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of rows in which a ``term``, which is the hash of a column and its value, meets an ``other``."""
     terms = rows.select(*(F.xxhash64(F.lit(column), column).alias(column) for column in columns))

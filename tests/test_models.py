@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pledgelake.models import pricing
+from pledgelake.models import pricing, ridge
 from pledgelake.models.condition_bands import fit_condition_bands
 from pledgelake.models.palette_proposals import COMPLETED_PALETTE, propose_segments
 from pledgelake.models.price_effects import monthly_price_index
@@ -117,6 +117,34 @@ def test_attribute_effects_are_the_ridge_fit_on_all_values(spark):
     assert {f"{feature}|{value}": fit for feature, value, *fit in effects.collect()} == expected
 
 
+@pytest.mark.parametrize(
+    ("counts", "start_values"),
+    [
+        ((95_000, 5_000, 5_000, 195_000), None),
+        ((95_000, 5_000, 5_000, 195_000), 0),
+        ((13_500, 1_500, 1_500, 283_500), 3),
+    ],
+    ids=["hot", "hot_by_steps_alone", "rarer_than_the_start_values"],
+)
+def test_a_material_gets_no_credit_for_a_sub_model_usually_made_of_it(spark, monkeypatch, counts, start_values):
+    if start_values is not None:
+        monkeypatch.setattr(ridge, "START_VALUES", start_values)
+    cells = pd.DataFrame({"sub_model": ["hot", "hot", "plain", "plain"], "material": ["silk", "calf"] * 2})
+    cells = cells.merge(pd.DataFrame({"condition": ["new", "worn"]}), how="cross")
+    copies = np.repeat(counts, 2) // 2
+    labels = math.log(1.35) * (cells.sub_model == "hot") + np.where(cells.condition == "new", 0.5, -0.5)
+    rows = spark.createDataFrame(cells.assign(label=labels, copies=copies))
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    effects = fit_effects(rows, list(cells), "label", 5.0)
+    found = {f"{row.feature}|{row.value}": row.effect for row in effects.collect()}
+
+    dummies = pd.get_dummies(cells, prefix_sep="|")
+    design = dummies.to_numpy(float)
+    exact = np.linalg.solve(design.T * copies @ design + 5.0 * np.eye(6), design.T * copies @ labels)
+    assert found == pytest.approx(dict(zip(dummies, exact)), abs=1e-6)
+    assert math.exp(found["material|silk"] - found["material|calf"]) == pytest.approx(1, abs=0.005)
+
+
 def examples(spark, count, log_price, **inputs):
     values = (F.expr(inputs.get(name, "''")).cast("string").alias(name) for name in LEVELS + ATTRIBUTES)
     return spark.range(count).select(F.struct(*values).alias("inputs"), F.exp(F.expr(log_price)).alias("price"))
