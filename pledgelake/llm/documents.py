@@ -61,16 +61,19 @@ def identity() -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """The ``text`` and ``label`` of the documents behind at most ``max_rows`` labelled ids, chosen by hash.
+    """The ``text`` and ``label`` of at most ``max_rows`` labelled ids, chosen by hash, in one row for each id.
 
-    Null labels and labels of unknown ids are ignored, and an id with several labels takes the greatest. The bound is
-    what lets the labels be broadcast, so that no text is shuffled.
+    Null labels and labels of unknown ids are ignored, and an id with several labels or texts takes the greatest. The
+    bound is what lets the labels be broadcast, so that only the texts of repeated ids are shuffled.
     """
     given = labels.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")).dropna()
-    usable = materialize(given.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    usable = materialize(given.join(docs.groupBy("doc_id").count(), "doc_id"))
     draw = F.xxhash64("doc_id")
     chosen = materialize(_shortlist(usable, draw, max_rows).orderBy(draw).limit(max_rows))
-    return ids_and_texts(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    texts, is_single = ids_and_texts(docs), F.col("count") == 1
+    single, repeated = (texts.join(F.broadcast(chosen.where(part)), "doc_id") for part in (is_single, ~is_single))
+    reduced = repeated.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return single.select("text", "label").union(reduced.select("text", "label"))
 
 
 def _shortlist(rows: DataFrame, draw: Column, count: int) -> DataFrame:

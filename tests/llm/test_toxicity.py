@@ -72,6 +72,14 @@ def test_too_many_examples_are_refused(spark):
         train_severity_model(examples_of(spark, [("a", 0), ("b", 1)]), {"b": 1.0}, max_training_rows=1)
 
 
+def test_repeated_rows_do_not_overfill_a_full_sample(spark):
+    docs = documents(spark, [(1, "plain"), (2, "zonk"), (2, "zonk"), (3, None), (3, "bozz"), (3, "twib")])
+    examples = labelled_sample(docs, labels(spark, [(1, 1, 0), (2, 1, 1), (3, 1, 1)]), "toxic", 3)
+    model = train_severity_model(examples, {"zonk": 1.0, "twib": 1.0}, max_training_rows=3)
+    assert sorted(tuples(examples)) == [("plain", 0), ("twib", 1), ("zonk", 1)]
+    assert len(score_toxicity(docs, model).collect()) == 6
+
+
 def test_the_query_catches_held_out_toxic_documents(spark, large_sample_dir, tmp_path):
     given = read_table(spark, large_sample_dir, "labels")
     (tmp_path / "documents.parquet").symlink_to(f"{large_sample_dir}/documents.parquet")
