@@ -3,20 +3,32 @@
 Comparing each loan with each form of its model would be quadratic in a popular model. Instead both sides list every
 choice of enough fields as a key. Two descriptions agree in those fields if and only if they share that key, and the
 forms of a key are counted before they meet any loan.
+
+A description has up to 64 keys, which are too many to shuffle. But every choice includes one of four anchors, so a
+description travels once per anchor, to the block of those with the same values there, and is only then made into keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgelake.functions.choices import constant_array, first_match
 from pledgelake.functions.text import strip
-from pledgelake.operators.joins import attach
+from pledgelake.operators.joins import attach, broadcast_if_small, with_key_in
 from pledgelake.plans.identity import PLACEHOLDER_PHOTO
 from pledgelake.plans.prices import MODEL
 from pledgelake.schemas import STAMP
+from pledgelake.session import task_count
 from pledgelake.sources.scratch import materialize
 
 FIELDS = ("size", "color", "hardware", "material", "year", "holodc", "image_url")
 LEAST_AGREEING_FIELDS = 4
+# Four fields without the photo can't be spread over three pairs without completing one.
+ANCHORS = (("image_url",), ("year", "holodc"), ("size", "color"), ("hardware", "material"))
+# Few enough for a task to sort their keys in memory.
+BLOCK_ROWS_PER_TASK = 200_000
+SAMPLE_ROWS_PER_TASK = 100
 _AS_IN_THE_FEED = {"product_year": "year", STAMP: "holodc", "picture_url": "image_url"}
 _KEY = [*MODEL, *FIELDS]
 
@@ -28,24 +40,26 @@ def trace_loans(loans: DataFrame, contracts: DataFrame) -> DataFrame:
     """
     numbers = contracts.select(F.trim("contract_num").alias("contract_no")).distinct()
     unmatched = materialize(_described(loans.join(numbers, "contract_no", "left_anti"), "contract_no"))
-    asked = materialize(_keys(unmatched))
-
-    forms = _described(contracts.where(F.isnotnull("form_id")).withColumnsRenamed(_AS_IN_THE_FEED), "form_id")
-    # Nearly every photo is unique. Forgetting those that no loan has spares two thirds of the keys.
-    photos = unmatched.select("image_url", F.col("image_url").alias("_asked_for")).distinct()
-    forms = attach(forms, photos, ["image_url"], "left").withColumn("image_url", F.coalesce("_asked_for", F.lit("")))
-    forms = forms.select("form_id", *_KEY, F.xxhash64(*_KEY).alias("description"))
-    holders = materialize(attach(_keys(forms), materialize(asked.select(*_KEY).distinct()), _KEY, "left_semi"))
-
-    matches = attach(asked, _alike_forms(holders), _KEY).drop(*_KEY)
-    found = matches.distinct().groupBy("contract_no", "agreeing_fields")
-    found = found.agg(F.sum("forms").alias("best_forms"), F.min("form_id").alias("form_id"))
-    best = found.groupBy("contract_no").agg(F.max(F.struct("agreeing_fields", "best_forms", "form_id")).alias("best"))
-    return unmatched.join(best, "contract_no", "left").select(
+    forms = _forms(contracts)
+
+    shared = _shared_keys(unmatched, forms)
+    found = shared.groupBy("contract_no", F.bit_count("choice").alias("agreeing_fields")).agg(
+        F.sum("steady_forms").alias("steady_forms"),
+        F.min("least_form").alias("form_id"),
+        F.bit_or(F.when(F.col("some_vary"), F.col("choice")).otherwise(0)).alias("open_fields"),
+    )
+    most = F.max(F.struct("agreeing_fields", "steady_forms", "form_id", "open_fields"))
+    best = found.groupBy("contract_no").agg(most.alias("best")).select("contract_no", "best.*")
+
+    question = F.struct(*MODEL, *_only(F.col("open_fields")), "agreeing_fields")
+    traced = unmatched.join(best, "contract_no", "left")
+    traced = materialize(traced.withColumn("question", F.when(F.col("open_fields") > 0, question)).drop(*_KEY))
+    best_forms = F.zeroifnull("steady_forms") + F.zeroifnull("varying_forms")
+    return attach(traced, _varying_forms(traced, forms), ["question"], "left").select(
         "contract_no",
-        F.when(F.col("best.best_forms") == 1, F.col("best.form_id")).alias("form_id"),
-        "best.agreeing_fields",
-        F.zeroifnull("best.best_forms").alias("best_forms"),
+        F.when(best_forms == 1, F.col("form_id")).alias("form_id"),
+        "agreeing_fields",
+        best_forms.alias("best_forms"),
     )
 
 
@@ -60,28 +74,102 @@ def _described(rows: DataFrame, identifier: str) -> DataFrame:
     return rows.select(identifier, *map(compared, _KEY))
 
 
-def _keys(described: DataFrame) -> DataFrame:
-    """A row for each choice of enough filled fields, with the others emptied and the number of ``agreeing_fields``."""
-    choices = [choice for choice in range(1 << len(FIELDS)) if choice.bit_count() >= LEAST_AGREEING_FIELDS]
-    empty = sum(F.when(F.col(name) == "", 1 << bit).otherwise(0) for bit, name in enumerate(FIELDS))
-    named = described.where((F.col("brand") != "") & (F.col("model") != "")).withColumn("_empty", empty)
-    possible = F.filter(F.lit(choices), lambda choice: choice.bitwiseAND(F.col("_empty")) == 0)
-    kept = {name: F.expr(f"if(getbit(_choice, {bit}) = 1, {name}, '')") for bit, name in enumerate(FIELDS)}
-    chosen = named.withColumn("_choice", F.explode(possible))
-    return chosen.withColumns({**kept, "agreeing_fields": F.bit_count("_choice")}).drop("_empty", "_choice")
+def _forms(contracts: DataFrame) -> DataFrame:
+    """The described rows of all forms. A form ``varies`` if its rows differ in their description, else it is steady."""
+    named = contracts.where(F.isnotnull("form_id")).withColumnsRenamed(_AS_IN_THE_FEED)
+    forms = materialize(_described(named, "form_id"))
+    description = F.xxhash64(*_KEY)
+    varying = forms.groupBy("form_id").agg((F.min(description) != F.max(description)).alias("varies")).where("varies")
+    return attach(forms, broadcast_if_small(materialize(varying)), ["form_id"], "left").fillna(False, "varies")
 
 
-def _alike_forms(holders: DataFrame) -> DataFrame:
-    """Per key, the number of ``forms`` that hold it and the least ``form_id``, split so that no form can count twice.
+def _shared_keys(loans: DataFrame, forms: DataFrame) -> DataFrame:
+    """Each ``choice`` of fields in which a loan agrees with any form, with figures on the forms that hold that key.
 
-    A single description shares only one key of the best size with a loan, so all such forms of a key are one row. A
-    form with several descriptions may share more, so it is merged only with forms of the same descriptions, under
-    a ``kind`` by which a loan recognises them again.
+    A block that is too large for one task is spread by its keys instead, after each task has counted its own part.
     """
-    per_form = holders.groupBy("form_id").agg(
-        (F.min("description") != F.max("description")).alias("_varies"),
-        F.sum_distinct(F.col("description").cast("decimal(38, 0)")).alias("_descriptions"),
+    figures = {
+        "steady_forms": F.count_if(~F.col("varies")),
+        "least_form": F.min("form_id"),
+        "some_vary": F.bool_or("varies"),
+    }
+    both = loans.unionByName(forms, allowMissingColumns=True)
+    rows = both.count()
+    crowded = F.col("block").isin(_crowded_blocks(both, rows))
+    asked = _blocks(loans)
+
+    # Spark would size the tasks by the shuffled rows, not by their keys. A join keeps a count that both sides have.
+    tasks = max(task_count(both.sparkSession), rows * len(ANCHORS) // BLOCK_ROWS_PER_TASK)
+    gathered = _blocks(both).where(~crowded).repartition(tasks, "block")
+    with_loans = asked.select("block").distinct().repartition(tasks, "block")
+    wanted = gathered.join(with_loans.hint("shuffle_hash"), "block").distinct()
+    # The block keeps the keys in their task, and the leading hash spares its sort most comparisons of text.
+    same_key = Window.partitionBy(F.xxhash64(*_KEY), "block", *_KEY)
+    in_blocks = _keys(wanted).select(
+        "contract_no", "choice", *(figure.over(same_key).alias(name) for name, figure in figures.items())
     )
-    kinds = per_form.where("_varies").select("form_id", F.col("_descriptions").alias("kind"))
-    classed = attach(holders, kinds, ["form_id"], "left").groupBy(*_KEY, "kind")
-    return classed.agg(F.count_distinct("form_id").alias("forms"), F.min("form_id").alias("form_id"))
+
+    held = _keys(_blocks(forms).where(crowded).distinct()).groupBy(*_KEY)
+    counted = held.agg(*(figure.alias(name) for name, figure in figures.items()))
+    spread = attach(_keys(asked.where(crowded)), counted, _KEY).select(*in_blocks.columns)
+    return in_blocks.dropna(subset=["contract_no", "least_form"]).unionByName(spread).distinct()
+
+
+def _varying_forms(traced: DataFrame, forms: DataFrame) -> DataFrame:
+    """Per ``question``, a description and its ``agreeing_fields``, the number of ``varying_forms`` that reach those.
+
+    A steady form shares only one key of the best size with a loan, so the counts of its keys add up. One that varies
+    may share more, so it is counted by its id: once for all loans that agree with such forms in the same values.
+    """
+    questions = _blocks(traced.select("question").dropna().distinct().select("question", "question.*"))
+    asked = _keys(questions).where(F.bit_count("choice") == F.col("agreeing_fields")).select("question", *_KEY)
+    held = _keys(with_key_in(_blocks(forms.where("varies")), questions, "block")).select("form_id", *_KEY)
+    return attach(held, asked, _KEY).groupBy("question").agg(F.count_distinct("form_id").alias("varying_forms"))
+
+
+def _crowded_blocks(described: DataFrame, rows: int) -> list[int]:
+    """The blocks that exceed one task's share, by a sample. It affects how the work is spread, never the result."""
+    tasks = task_count(described.sparkSession)
+    sample = described.sample(min(1.0, SAMPLE_ROWS_PER_TASK * tasks / max(rows, 1)), seed=0)
+    sizes = _blocks(sample).groupBy("block").count()
+    return [row.block for row in sizes.where(F.col("count") > SAMPLE_ROWS_PER_TASK * len(ANCHORS)).collect()]
+
+
+def _blocks(described: DataFrame) -> DataFrame:
+    """A row for each ``anchor`` under which a description has keys. Its ``block`` is a hash, which only routes it."""
+    empty = sum(F.when(F.col(name) == "", _bits([name])).otherwise(0) for name in FIELDS)
+    named = described.where((F.col("brand") != "") & (F.col("model") != "")).withColumn("empty", empty)
+    anchored = named.withColumn("anchor", F.explode(constant_array(map(_bits, ANCHORS), int)))
+    block = F.xxhash64(*MODEL, *_only(F.col("anchor")))
+    # All keys with the photo are under the first anchor, so the others needn't carry it.
+    photo = F.when(F.col("anchor") == _bits(["image_url"]), F.col("image_url")).otherwise("")
+    return anchored.where(F.exists(_choices(), _is_filled)).withColumns({"block": block, "image_url": photo})
+
+
+def _keys(blocks: DataFrame) -> DataFrame:
+    """A row for each ``choice`` of filled fields under the row's anchor, with the other fields emptied."""
+    chosen = blocks.withColumn("choice", F.explode(_choices())).where(_is_filled(F.col("choice")))
+    return chosen.select(*chosen.drop("anchor", "empty", *FIELDS).columns, *_only(F.col("choice")))
+
+
+def _choices() -> Column:
+    """The choices of enough fields under the row's anchor. Each belongs to the first anchor that it includes."""
+    under = {_bits(anchor): [] for anchor in ANCHORS}
+    for choice in range(1 << len(FIELDS)):
+        if choice.bit_count() >= LEAST_AGREEING_FIELDS:
+            under[next(anchor for anchor in under if choice & anchor == anchor)].append(choice)
+    return first_match((F.col("anchor") == anchor, constant_array(choices, int)) for anchor, choices in under.items())
+
+
+def _is_filled(choice: Column) -> Column:
+    return choice.bitwiseAND(F.col("empty")) == 0
+
+
+def _only(choice: Column) -> list[Column]:
+    """All fields, of which those outside the choice are emptied."""
+    return [F.when(choice.bitwiseAND(_bits([name])) != 0, F.col(name)).otherwise("").alias(name) for name in FIELDS]
+
+
+def _bits(names: Iterable[str]) -> int:
+    """A choice of fields as a number, with a bit for each."""
+    return sum(1 << FIELDS.index(name) for name in names)

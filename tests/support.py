@@ -43,6 +43,22 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the rows that all shuffles on the way write."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    rows.toArrow()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def failing_once(rows):
     """The same rows, from tasks whose first attempt fails after it has handed them all on."""
 
